@@ -1,0 +1,102 @@
+"""In-task endings for the contraction algorithms.
+
+Spark contracts a graph until the rest is below a checked size. Further Spark stages on that rest would be all
+overhead, so one of these functions finishes it.
+"""
+
+import random
+from collections import defaultdict, deque
+
+import numpy as np
+import pandas as pd
+
+from knotwork.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def _dense(first: pd.Series, second: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct nodes, and both columns as positions among them."""
+    nodes, positions = np.unique(np.concatenate([first, second]), return_inverse=True)
+    return nodes, positions[: len(first)], positions[len(first) :]
+
+
+def _lists_by(size: int, keys: np.ndarray, values) -> list[list]:
+    lists = [[] for _ in range(size)]
+    for key, value in zip(keys.tolist(), values):
+        lists[key].append(value)
+    return lists
+
+
+def finish_components(links: pd.DataFrame) -> pd.DataFrame:
+    """Connected components of (a, b) links, by hooking roots and jumping pointers."""
+    nodes, a, b = _dense(links["a"], links["b"])
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+
+def finish_strong_components(arcs: pd.DataFrame) -> pd.DataFrame:
+    """Strongly connected components of (tail, head) arcs, by Kosaraju's two searches."""
+    nodes, tails, heads = _dense(arcs["tail"], arcs["head"])
+    successors, predecessors = _lists_by(len(nodes), tails, heads.tolist()), _lists_by(len(nodes), heads, tails.tolist())
+    seen, finished, stack = set(), [], [(node, False) for node in range(len(nodes))]
+    while stack:
+        node, leaving = stack.pop()
+        if leaving:
+            finished.append(node)
+        elif node not in seen:
+            seen.add(node)
+            stack += [(node, True), *((successor, False) for successor in successors[node])]
+    root, stack = [-1] * len(nodes), [(node, node) for node in finished]
+    while stack:
+        node, origin = stack.pop()
+        if root[node] < 0:
+            root[node] = origin
+            stack += [(predecessor, origin) for predecessor in predecessors[node]]
+    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+
+def _move_one_by_one(neighbors: list[list], degrees: list[float], penalty: float, seed: int) -> list[int]:
+    """Move single nodes to their best community until none gains, revisiting only the neighbours of a move."""
+    community, totals = list(range(len(degrees))), list(degrees)
+    queue = deque(random.Random(seed).sample(community, len(community)))
+    waiting = set(queue)
+    while queue:
+        node = queue.popleft()
+        waiting.remove(node)
+        home, pull = community[node], penalty * degrees[node]
+        weights = defaultdict(float, {home: 0.0})
+        for other, weight in neighbors[node]:
+            weights[community[other]] += weight
+        totals[home] -= degrees[node]
+        best = community[node] = max(weights, key=lambda option: weights[option] - pull * totals[option])
+        totals[best] += degrees[node]
+        if best != home:
+            woken = [other for other, _ in neighbors[node] if other not in waiting and community[other] != best]
+            queue.extend(woken)
+            waiting.update(woken)
+    return community
+
+
+def finish_communities(arcs: pd.DataFrame, seed: int) -> pd.DataFrame:
+    """The last Louvain levels for the weighted arcs of one scope."""
+    arcs = arcs.sort_values(["node", "neighbor"])
+    nodes, tails, heads = _dense(arcs["node"], arcs["neighbor"])
+    weights, penalty = arcs["weight"].to_numpy(), float(arcs["penalty"].iloc[0])
+    degrees, member_of = np.zeros(len(nodes)), np.arange(len(nodes))
+    degrees[tails] = arcs["degree"]
+    while True:
+        neighbors = _lists_by(len(degrees), tails, zip(heads.tolist(), weights.tolist()))
+        kept, merged = np.unique(_move_one_by_one(neighbors, degrees.tolist(), penalty, seed), return_inverse=True)
+        if len(kept) == len(degrees):
+            break
+        member_of, degrees = merged[member_of], np.bincount(merged, degrees)
+        crossing = merged[tails] != merged[heads]
+        pairs, pair_of = np.unique((merged[tails] * len(kept) + merged[heads])[crossing], return_inverse=True)
+        (tails, heads), weights = np.divmod(pairs, len(kept)), np.bincount(pair_of, weights[crossing])
+    _, first_member = np.unique(member_of, return_index=True)
+    return pd.DataFrame({"scope": arcs["scope"].iloc[0], "node": nodes, "community": nodes[first_member[member_of]]})
