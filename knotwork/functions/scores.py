@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 # Scores that agree to this many decimals count as tied.
 SCORE_DECIMALS = 6
 
-_COARSE_GRID = 2.0**12
-_FINE_GRID = 2.0**48
+_COARSE_GRID = f"{2**12}D"
+_FINE_GRID = f"{2**48}D"
 
 
 def comparable(score: str | Column) -> Column:
@@ -19,12 +19,12 @@ def best_first(score: str | Column, *tie_breaks: str) -> list[Column]:
     return [comparable(score).desc(), *map(F.col, tie_breaks)]
 
 
-def stable_sum(value: Column) -> Column:
-    """A sum that comes out the same whatever the order of its terms.
+def stable_sum(term: str) -> Column:
+    """Aggregate: the sum of the SQL expression `term`, which comes out the same whatever the order of the rows.
 
     Each term is split into a multiple of 2^-12 and a remainder that is a multiple of 2^-48. Such multiples add
     exactly while they fit a double's 53 bits; past that, this is merely as accurate as a plain sum.
     """
-    coarse = F.rint(value * _COARSE_GRID)
-    fine = F.rint((value - coarse / _COARSE_GRID) * _FINE_GRID)
-    return F.sum(coarse) / _COARSE_GRID + F.sum(fine) / _FINE_GRID
+    coarse = f"rint(({term}) * {_COARSE_GRID})"
+    fine = f"rint((({term}) - {coarse} / {_COARSE_GRID}) * {_FINE_GRID})"
+    return F.expr(f"sum({coarse}) / {_COARSE_GRID} + sum({fine}) / {_FINE_GRID}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from knotwork.operators.relational import both_directions, skew_join
@@ -16,9 +16,10 @@ COLLISION_BITS = 12
 
 
 def distinct_vertices(vertices: DataFrame) -> DataFrame:
-    """One row per non-null id, with its smallest non-null name and type."""
+    """One row per non-null id, with the smallest non-null value of each other column."""
     known = vertices.where(F.col("id").isNotNull())
-    return known.groupBy("id").agg(F.min("name").alias("name"), F.min("type").alias("type"))
+    attributes = [F.min(name).alias(name) for name in vertices.columns if name != "id"]
+    return known.groupBy("id").agg(*attributes) if attributes else known.distinct()
 
 
 def with_node_numbers(vertices: DataFrame, collision_bits: int = COLLISION_BITS) -> DataFrame:
@@ -61,9 +62,12 @@ class Graph:
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> Graph:
-        """The graph whose vertices, all without name or type, are the ends of `edges`."""
-        ends = edges.selectExpr("explode(array(src, dst)) AS id", "string(NULL) AS name", "string(NULL) AS type")
-        return cls.from_tables(ends, edges)
+        """The graph whose vertices are the ends of `edges`."""
+        return cls.from_tables(edges.selectExpr("explode(array(src, dst)) AS id"), edges)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.vertices.sparkSession
 
     def with_edges(self, edges: DataFrame) -> Graph:
         """The same vertices with other edge rows."""

@@ -52,7 +52,7 @@ def disambiguate(lookup: DataFrame, scored: DataFrame) -> DataFrame:
     choices = names.agg(
         F.count("*").alias("num_entities"),
         most_important()["id"].alias("entity_id"),
-        (most_important()["pagerank"] / stable_sum(F.col("pagerank"))).alias("score_share"),
+        (most_important()["pagerank"] / stable_sum("pagerank")).alias("score_share"),
     )
     return choices.where("num_entities > 1")
 

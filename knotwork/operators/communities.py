@@ -89,7 +89,7 @@ def partition_statistics(graph: Graph, communities: DataFrame) -> DataFrame:
         F.min(size).alias("smallest_size"),
         F.min_by("group_name", F.when(is_community, F.struct(-size, "group_name"))).alias("largest_community_id"),
         (F.max(size) / F.sum(size)).alias("largest_share"),
-        stable_sum(F.when(is_community, F.col("contribution"))).alias("modularity"),
+        stable_sum(f"if(group_name = {UNASSIGNED}, NULL, contribution)").alias("modularity"),
     )
 
 

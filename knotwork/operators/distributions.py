@@ -69,14 +69,15 @@ def size_histogram(summary: DataFrame, bins: int = SIZE_BINS) -> DataFrame:
 def score_statistics(scored: DataFrame, num_vertices: int) -> DataFrame:
     """One row with the extremes, the exact median, and the share of all score held by the top percent."""
     ordered = number_rows(scored.select("pagerank", "node"), ["pagerank", "node"], "position")
-    score, position = F.col("pagerank"), F.col("position")
-    in_middle = position.between((num_vertices - 1) // 2, num_vertices // 2)
-    in_top_percent = position >= num_vertices - (num_vertices + 99) // 100
+    score = F.col("pagerank")
+    in_middle = F.col("position").between((num_vertices - 1) // 2, num_vertices // 2)
+    below_top_percent = num_vertices - (num_vertices + 99) // 100
+    top_percent = stable_sum(f"if(position < {below_top_percent}, 0, pagerank)")
     return ordered.agg(
         F.min(score).alias("min_pagerank"),
         F.avg(F.when(in_middle, score)).alias("median_pagerank"),
         F.max(score).alias("max_pagerank"),
-        (stable_sum(F.when(in_top_percent, score)) / stable_sum(score)).alias("top_percent_share"),
+        (top_percent / stable_sum("pagerank")).alias("top_percent_share"),
     )
 
 
@@ -99,12 +100,12 @@ def compare_scorings(scorings: Mapping[int, DataFrame], top_count: int) -> DataF
     side_by_side = reduce(lambda left, right: left.join(right, "node"), columns)
 
     def comparison(first: int, second: int) -> Column:
-        difference = F.abs(F.col(f"score_{first}") - F.col(f"score_{second}"))
+        difference = f"abs(score_{first} - score_{second})"
         return F.struct(
             F.lit(first).alias("first"),
             F.lit(second).alias("second"),
             stable_sum(difference).alias("sum_abs_diff"),
-            F.max(difference).alias("max_abs_diff"),
+            F.max(F.expr(difference)).alias("max_abs_diff"),
             F.count_if(F.col(f"top_{first}") & F.col(f"top_{second}")).alias("top_overlap"),
         )
 

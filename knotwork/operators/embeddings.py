@@ -74,7 +74,7 @@ def embed_texts(texts: DataFrame, key: str, rarities: DataFrame, dimensions: int
     slots = (
         weighted.selectExpr(key, "idf", f"explode(array({hashes})) AS hash")
         .groupBy(key, F.expr(f"int(pmod(hash, {dimensions})) AS slot"))
-        .agg(stable_sum(F.expr("if(hash < 0, -idf, idf)")).alias("value"))
+        .agg(stable_sum("if(hash < 0, -idf, idf)").alias("value"))
     )
     sparse = slots.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("slots"))
     dense = F.expr(f"transform(sequence(0, {dimensions - 1}), slot -> coalesce(slots[slot], 0D))")

@@ -1,13 +1,14 @@
 """Exact top-k TF-IDF search of the articles for many questions at once.
 
-Joining every question word to all articles that hold it is dominated by the common words. As in the MaxScore method
-(Turtle and Flood, 1995), a question's commonest words are instead only looked up in articles found some other way,
-as long as they could not lift an article into the results by themselves.
+Joining every question word to all articles that hold it would grow with questions times articles. As in the threshold
+algorithm (Fagin, Lotem and Naor, 2001), each word's articles are instead read from the most occurrences down, and
+only as far as an article not yet seen could still enter the results.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from knotwork.concurrency import concurrently
 from knotwork.functions.scores import SCORE_DECIMALS, best_first, stable_sum
 from knotwork.functions.text import words
 from knotwork.operators.articles import article_words
@@ -22,50 +23,71 @@ STOP_WORD_RATIO = 10
 _TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
 
-def _weight(occurrences: str = "occurrences") -> Column:
-    return (1 + F.log(occurrences)) * F.col("idf")
+def _levels(postings: DataFrame, num_documents: int) -> DataFrame:
+    """One row for each word that is no stop word and each number of `occurrences` that it has in some article.
 
+    `depth` counts the articles down to that level, and `step` is the score that they have over the next lower one.
+    """
+    of_word = Window.partitionBy("word")
+    from_top = of_word.orderBy(F.desc("occurrences"))
+    levels = postings.groupBy("word", "occurrences").count()
+    levels = levels.withColumns(
+        {
+            "documents": F.sum("count").over(of_word),
+            "depth": F.sum("count").over(from_top),
+            "lower": F.lead("occurrences").over(from_top),
+        }
+    )
+    return levels.where(f"documents * {STOP_WORD_RATIO} <= {num_documents}").selectExpr(
+        "word",
+        "occurrences",
+        "depth",
+        "lower IS NULL AS is_last",
+        f"ln({num_documents} / documents) AS idf",
+        f"ln({num_documents} / documents) * (1 + ln(occurrences) - coalesce(1 + ln(lower), 0)) AS step",
+    )
+
+
+def _best_articles(candidates: DataFrame, terms: DataFrame, postings: DataFrame, count: int) -> DataFrame:
+    """(search, doc_id, score, rank) for the best of the (search, doc_id) `candidates`, scored on all `terms`."""
+    hits = skew_join(skew_join(candidates.distinct(), terms, "search"), postings, ["word", "doc_id"])
+    scores = hits.groupBy("search", "doc_id").agg(stable_sum("(1 + ln(occurrences)) * idf").alias("score"))
+    return top_per_group(scores, "search", best_first("score", "doc_id"), count)
 
-def _search_terms(searches: DataFrame, postings: DataFrame, num_documents: int) -> DataFrame:
-    """(search, word, idf, ceiling, rest): the most that a word can add, and the most that all commoner ones can."""
-    vocabulary = (
-        postings.groupBy("word")
-        .agg(F.count("*").alias("documents"), F.max("occurrences").alias("most"))
-        .where(F.col("documents") * STOP_WORD_RATIO <= num_documents)
-        .withColumn("idf", F.log(num_documents / F.col("documents")))
-        .withColumn("ceiling", _weight("most"))
+
+def _levels_to_read(terms: DataFrame, levels: DataFrame, bars: DataFrame) -> DataFrame:
+    """The (search, word, occurrences, depth) levels, shallowest first, that may hold an article reaching the `bar`.
+
+    Reading also ends when only one word has levels left, because that word's best articles are known.
+    """
+    unread = Window.partitionBy("search").orderBy(F.desc("depth"), "word").rowsBetween(Window.unboundedPreceding, 0)
+    options = skew_join(terms.drop("idf").join(bars, "search"), levels, "word").withColumns(
+        {"ceiling": F.sum("step").over(unread), "open_words": F.count_if("is_last").over(unread)}
     )
-    commoner = Window.partitionBy("search").orderBy("idf", "word").rowsBetween(Window.unboundedPreceding, -1)
-    rest = F.coalesce(F.sum("ceiling").over(commoner), F.lit(0.0)).alias("rest")
-    return skew_join(searches, vocabulary, "word").select("search", "word", "idf", "ceiling", rest)
+    return options.where("open_words > 1 AND ceiling >= bar").select("search", "word", "occurrences", "depth")
 
 
 def search_articles(articles: DataFrame, questions: DataFrame, count: int = RESULTS) -> DataFrame:
     """(question_id, rank, doc_id, score), scoring `(1 + ln tf) * ln(N / df)` over a question's distinct words."""
-    documents, num_documents = stage_and_count(article_words(articles))
     asked = questions.select("question_id", F.array_sort(F.array_distinct(words(F.col("question")))).alias("words"))
+    asked, (documents, num_documents) = concurrently(
+        articles.sparkSession, lambda: stage(asked), lambda: stage_and_count(article_words(articles))
+    )
     # Questions with the same words are searched once.
-    asked = stage(asked.withColumn("search", F.unhex(F.sha2(F.array_join("words", " "), 256))))
-    searches = asked.select("search", F.explode("words").alias("word")).distinct()
-    occurrences = documents.select("doc_id", F.explode("words").alias("word"))
-    relevant = skew_join(occurrences, searches.select("word").distinct(), "word", "left_semi")
-    postings = stage(relevant.groupBy("word", "doc_id").agg(F.count("*").alias("occurrences")))
-    terms = stage(_search_terms(searches, postings, num_documents))
-
-    # The best articles of each single word give a score that the results must reach. They also include every
-    # result that holds nothing but the commonest word, so that word never has to be scanned.
-    leaders = top_per_group(postings, "word", [F.desc("occurrences"), F.col("doc_id")], count)
-    seeds = stage(skew_join(terms, leaders, "word").select("search", "doc_id", "rank", _weight().alias("score")))
-    bars = seeds.where(F.col("rank") == count).groupBy("search").agg((F.max("score") - _TIE_MARGIN).alias("bar"))
-    terms = terms.join(bars, "search", "left").withColumn("scan", F.expr("rest > 0 AND ceiling + rest >= nvl(bar, 0)"))
-
-    def add_up(found: DataFrame, hits: DataFrame) -> DataFrame:
-        scores = found.union(hits.select("search", "doc_id", _weight()))
-        return scores.groupBy("search", "doc_id").agg(stable_sum(F.col("score")).alias("score"))
-
-    scanned = skew_join(postings, terms.where("scan"), "word")
-    found = stage(add_up(seeds.selectExpr("search", "doc_id", "0D AS score"), scanned))
-    lookups = skew_join(found.drop("score"), terms.where("NOT scan"), "search")
-    scores = add_up(found, skew_join(lookups, postings, ["word", "doc_id"]))
-    best = top_per_group(scores, "search", best_first("score", "doc_id"), count)
-    return skew_join(asked, best, "search").select("question_id", "rank", "doc_id", "score")
+    searches = asked.groupBy("words").agg(F.min("question_id").alias("search"))
+    wanted = asked.select(F.explode("words").alias("word")).distinct()
+    occurrences = skew_join(documents.select("doc_id", F.explode("words").alias("word")), wanted, "word", "left_semi")
+    postings = stage(occurrences.groupBy("word", "doc_id").agg(F.count("*").alias("occurrences")))
+    levels = stage(_levels(postings, num_documents))
+    rarities = levels.where("is_last").select("word", "idf")
+    terms = stage(skew_join(searches.select("search", F.explode("words").alias("word")), rarities, "word"))
+
+    # The leading articles of each single word give a score that the results must reach.
+    lead = 2 * count
+    leaders = top_per_group(postings, "word", [F.desc("occurrences"), F.col("doc_id")], lead)
+    first = stage(_best_articles(skew_join(terms, leaders, "word").select("search", "doc_id"), terms, postings, count))
+    bars = first.where(F.col("rank") == count).select("search", (F.col("score") - _TIE_MARGIN).alias("bar"))
+    deeper = _levels_to_read(terms, levels, bars).where(F.col("depth") > lead)
+    candidates = skew_join(postings, deeper, ["word", "occurrences"]).select("search", "doc_id")
+    best = _best_articles(candidates.union(first.select("search", "doc_id")), terms, postings, count)
+    return skew_join(asked, searches.join(best, "search"), "words").select("question_id", "rank", "doc_id", "score")

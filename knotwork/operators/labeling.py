@@ -9,6 +9,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.concurrency import concurrently
 from knotwork.functions.scores import stable_sum
 from knotwork.functions.text import WORD
 from knotwork.graph import Graph
@@ -82,30 +83,32 @@ def _strongest(votes: DataFrame, key: str, name: str) -> DataFrame:
     return votes.groupBy(key).agg(F.min_by("topic", F.struct(-F.col("strength"), "topic")).alias(name))
 
 
+def _spread(seeds: DataFrame, links: DataFrame, steps: int) -> DataFrame:
+    """(node, topic, strength): each node's strongest few topics after `steps` steps from the `seeds`."""
+    arcs = both_directions(links.where("a != b"), "a", "b")
+    degrees = arcs.groupBy("node").count()
+    for end in ("node", "neighbor"):
+        arcs = skew_join(arcs, degrees.toDF(end, f"{end}_degree"), end)
+    arcs = stage(arcs.selectExpr("node", "neighbor", "1 / sqrt(node_degree) / sqrt(neighbor_degree) AS weight"))
+    beliefs = seeds
+    for _ in range(steps):
+        heard = skew_join(arcs, beliefs, "node").selectExpr("neighbor", "topic", "strength * weight")
+        summed = seeds.union(heard).groupBy("node", "topic").agg(stable_sum("strength").alias("strength"))
+        beliefs = stage(top_per_group(summed, "node", [F.desc("strength"), F.col("topic")], TOPICS_PER_VERTEX))
+    return beliefs
+
+
 def propagate_topics(graph: Graph, labels: DataFrame, steps: int = SPREADING_STEPS) -> DataFrame:
     """(id, known_topic, held_out, predicted_topic), by label spreading (Zhou et al., 2004).
 
     Topics spread from the training labels for a few steps, weakened by the degrees they pass, so that hubs do not
     decide for everyone. A vertex further away than that takes the commonest training label of its component.
     """
-    vertices = stage(_with_known(graph, labels, "topic", "known_topic"))
+    vertices, links = stage(_with_known(graph, labels, "topic", "known_topic")), stage(graph.links())
     seeds = vertices.where("NOT held_out").selectExpr("node", "known_topic AS topic", "1D AS strength").dropna()
-    links = stage(graph.links())
-    adjacency = both_directions(links.where("a != b"), "a", "b")
-    degrees = stage(adjacency.groupBy("node").count())
-    for end in ("node", "neighbor"):
-        adjacency = skew_join(adjacency, degrees.toDF(end, f"{end}_degree"), end)
-    adjacency = stage(adjacency.selectExpr("node", "neighbor", "1 / sqrt(node_degree) / sqrt(neighbor_degree) AS weight"))
-
-    beliefs = seeds
-    for _ in range(steps):
-        heard = skew_join(adjacency, beliefs, "node").selectExpr("neighbor", "topic", "strength * weight")
-        summed = seeds.union(heard).groupBy("node", "topic").agg(stable_sum(F.col("strength")).alias("strength"))
-        beliefs = stage(top_per_group(summed, "node", [F.desc("strength"), F.col("topic")], TOPICS_PER_VERTEX))
-
-    components = component_labels(links)
-    counts = seeds.join(components, "node").groupBy("component", "topic").agg(F.count("*").alias("strength"))
-    inferred = vertices.join(_strongest(beliefs, "node", "nearby"), "node", "left").join(components, "node", "left")
+    beliefs, parts = concurrently(graph.spark, lambda: _spread(seeds, links, steps), lambda: component_labels(links))
+    counts = seeds.join(parts, "node").groupBy("component", "topic").agg(F.count("*").alias("strength"))
+    inferred = vertices.join(_strongest(beliefs, "node", "nearby"), "node", "left").join(parts, "node", "left")
     inferred = skew_join(inferred, _strongest(counts, "component", "commonest"), "component", "left")
     prediction = "coalesce(if(held_out, NULL, known_topic), nearby, commonest) AS predicted_topic"
     return inferred.selectExpr("id", "known_topic", "held_out", prediction)

@@ -1,26 +1,27 @@
 """Multi-level Louvain community detection (Blondel et al., 2008) as joins and aggregations.
 
-On each level the nodes move to the neighbouring community that raises modularity most, and the communities become
-the nodes of the next level. On the way back down every level's nodes get to move again, which repairs early
-mistakes. Nodes move in two pseudo-random halves, because neighbours that move together mostly trade places.
-
-A level is a table of arcs, two for each link between different nodes:
-`(scope, penalty, node, degree, neighbor, neighbor_degree, weight)`. A scope is an independent problem, such as one
-resolution or one component, and its penalty is `resolution / (2 * links)`. Weights and degrees are whole numbers
-and all choices are drawn from the node numbers, so the result does not depend on row order or partitioning.
+On the way up, nodes gather in stars around the neighbours that raise modularity most, and the stars become the nodes
+of the next level. On the way back down, each level's nodes start in their star's community and move to the
+neighbouring community that suits them best, which repairs early mistakes.
+
+A level is a table of arcs, two for each link: `(scope, penalty, node, degree, neighbor, neighbor_degree, weight)`.
+A scope is an independent problem, either the whole graph or one component, and its penalty is
+`resolution / (2 * links)`. Weights and degrees are whole numbers and all choices are drawn from the node numbers, so
+the result does not depend on row order or partitioning.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.concurrency import concurrently
+from knotwork.functions.scores import stable_sum
 from knotwork.graph import Graph
 from knotwork.operators.components import component_labels, draw, name_components
-from knotwork.operators.relational import both_directions, number_rows, number_rows_per_group, skew_join
+from knotwork.operators.relational import both_directions, number_rows, skew_join
 from knotwork.operators.remainders import finish_communities
 from knotwork.schemas import UNASSIGNED
 from knotwork.sources.staging import stage, stage_and_count, stage_and_measure, temporary_stages
@@ -34,173 +35,149 @@ REMAINDER_LINKS = 150_000
 # nodes move one by one from the start.
 TINY_SCOPE_LINKS = 500
 
-# Contraction has settled when a level still has more than this share of the nodes of the level below.
-SETTLED_SHARE = 0.99
+# Small scopes are finished together, in batches of about this many arcs.
+BATCH_ARCS = 20_000
 
-_NODE = ["scope", "node"]
-_COMMUNITY = ["scope", "community"]
-_MOVER = ["scope", "node", "penalty", "degree"]
-_OPTION = ["community", "total", "size"]
+# Contraction stops once further merging cannot add more modularity than this.
+MIN_HEADROOM = 0.001
+
+# What joining the two ends of an arc adds to the modularity, in units of one link.
+_GAIN = "weight - penalty * degree * neighbor_degree"
 
 
 @dataclass(frozen=True)
 class Louvain:
     """Partitions the vertices that have an edge, ignoring direction and repeats.
 
-    `passes` is how often each node may move on a level, both before contraction and after it. Communities are
-    numbered from 0 without gaps, largest first.
+    Communities are numbered from 0 without gaps, largest first. A higher `resolution` gives smaller communities.
     """
 
     seed: int = SEED
-    passes: int = 1
     remainder_links: int = REMAINDER_LINKS
 
-    def __post_init__(self):
-        if self.passes < 1:
-            raise ValueError(f"Louvain needs at least one pass per level, not {self.passes}")
-
     def run(self, graph: Graph, resolution: float = 1.0) -> DataFrame:
         """All vertices with their `community_id`, which is -1 for those without edges."""
-        found = _numbered(self._at_resolutions(graph, [resolution])).drop("scope")
+        (found,) = self._at_resolutions(graph, [resolution])
         return graph.vertices.join(found, "node", "left").fillna({"community_id": UNASSIGNED})
 
     def run_at_resolutions(self, graph: Graph, resolutions: Sequence[float]) -> DataFrame:
-        """The vertices with an edge, once per `resolution`. All resolutions share the same Spark stages."""
-        found = _numbered(self._at_resolutions(graph, resolutions), per_scope=True)
-        resolution = F.lit([float(value) for value in resolutions])[F.col("scope").cast("int")]
-        return graph.vertices.join(found.withColumn("resolution", resolution).drop("scope"), "node")
+        """The vertices with an edge, once per `resolution`. The runs share the first level's arcs."""
+        labelled = (
+            found.withColumn("resolution", F.lit(float(resolution)))
+            for resolution, found in zip(resolutions, self._at_resolutions(graph, resolutions))
+        )
+        return graph.vertices.join(reduce(DataFrame.union, labelled), "node")
 
     def run_per_component(self, graph: Graph, resolution: float = 1.0) -> DataFrame:
         """The vertices with an edge and their `component_id`, clustering each component as a graph of its own."""
-        links = stage(graph.links())
-        components = component_labels(links)
-        scoped = skew_join(links, components.toDF("a", "scope"), "a")
-        sizes = scoped.groupBy("scope").agg(F.count("*").alias("scope_links"))
-        scoped = stage(skew_join(scoped, sizes, "scope").withColumn("resolution", F.lit(float(resolution))))
-        found = _numbered(self._partition(scoped)).drop("scope")
-        return name_components(graph.vertices, components).join(found, "node")
-
-    def _at_resolutions(self, graph: Graph, resolutions: Sequence[float]) -> DataFrame:
-        if not resolutions or min(resolutions) <= 0:
-            raise ValueError(f"Resolutions must be positive, not {list(resolutions)}")
-        links, count = stage_and_count(graph.links())
-        scopes = F.posexplode(F.lit([float(value) for value in resolutions])).alias("scope", "resolution")
-        scoped = links.select("a", "b", F.lit(count).cast("bigint").alias("scope_links"), scopes)
-        return self._partition(scoped.withColumn("scope", F.col("scope").cast("bigint")))
-
-    def _partition(self, links: DataFrame) -> DataFrame:
-        """(scope, node, community) for the ends of (scope, resolution, scope_links, a, b) links."""
+        _require_positive([resolution])
         with temporary_stages() as keep:
-            links = links.selectExpr(
-                "*", "resolution / (2 * scope_links) AS penalty", f"scope_links <= {TINY_SCOPE_LINKS} AS tiny"
+            links = stage(graph.links())
+            components = keep(component_labels(links))
+            sizes = skew_join(links, components.toDF("a", "scope"), "a").groupBy("scope").count()
+            scopes = skew_join(components.toDF("node", "scope"), sizes, "scope").select(
+                "node",
+                "scope",
+                (resolution / (2 * F.col("count"))).alias("penalty"),
+                (F.col("count") <= TINY_SCOPE_LINKS).alias("tiny"),
             )
-            ends = both_directions(links, "a", "b", "scope", "penalty", "tiny")
-            nodes, present = stage_and_measure(
-                ends.groupBy(*_NODE, "tiny").agg(
-                    F.count("*").alias("degree"), F.expr("every(node = neighbor) AS only_loop")
-                ),
-                tiny=F.max("tiny"),
-                large=F.max(~F.col("tiny")),
+            arcs, metrics = stage_and_measure(skew_join(_first_arcs(links), scopes, "node"), tiny=F.count_if("tiny"))
+            tiny, large = concurrently(
+                graph.spark,
+                lambda: stage(self._finish(arcs.where("tiny"), metrics["tiny"])),
+                lambda: self._solve_level(arcs.where("NOT tiny")),
             )
-            arcs = ends.where("node != neighbor").withColumn("weight", F.lit(1).cast("bigint"))
-            for end, degree in (("node", "degree"), ("neighbor", "neighbor_degree")):
-                arcs = skew_join(arcs, nodes.select(*_NODE, "degree").toDF("scope", end, degree), ["scope", end])
-            parts = [keep(nodes).where("only_loop").selectExpr(*_NODE, "node AS community")]
-            if present["tiny"]:
-                parts.append(keep(stage(self._finish(arcs.where("tiny")))))
-            if present["large"]:
-                parts.append(keep(self._solve_level(stage(arcs.where("NOT tiny").drop("tiny")))))
-            return reduce(DataFrame.union, (part.select(*_NODE, "community") for part in parts))
-
-    def _solve_level(self, arcs: DataFrame, level: int = 0, nodes_below: float = math.inf) -> DataFrame:
-        """The stored (scope, node, penalty, degree, community) assignment of the nodes of one level."""
-        state, nodes = stage_and_count(self._move_lone_nodes(arcs, level))
-        for turn in range(1, 2 * self.passes):
-            state = stage(self._move_nodes(arcs, state, level, turn))
-        if nodes > SETTLED_SHARE * nodes_below:
-            return state
-        contracted, size = stage_and_count(_contract(arcs, state))
-        if size == 0:
-            return state
-        if self._fits_one_task(contracted, size):
-            above = self._finish(contracted)
-        else:
-            above = self._solve_level(contracted, level + 1, nodes)
-        parents = above.selectExpr("scope", "node AS community", "community AS parent")
-        merged = skew_join(state, parents, _COMMUNITY, "left")
-        state = stage(merged.withColumn("community", F.coalesce("parent", "community")).drop("parent"))
-        for turn in range(2 * self.passes):
-            state = stage(self._move_nodes(arcs, state, level, turn))
-        return state
+            found = keep(tiny).union(keep(large))
+        return name_components(graph.vertices, components).join(_numbered(found), "node")
 
-    def _fits_one_task(self, arcs: DataFrame, size: int) -> bool:
-        limit = 2 * self.remainder_links
-        return size <= limit or arcs.groupBy("scope").count().where(F.col("count") > limit).isEmpty()
+    def _at_resolutions(self, graph: Graph, resolutions: Sequence[float]) -> list[DataFrame]:
+        """(node, community_id) for each resolution, with the whole graph as one scope."""
+        _require_positive(resolutions)
 
-    def _finish(self, arcs: DataFrame) -> DataFrame:
-        seed = self.seed
-        return arcs.groupBy("scope").applyInPandas(
-            lambda scope: finish_communities(scope, seed), "scope bigint, node bigint, community bigint"
-        )
+        def solve(resolution: float) -> DataFrame:
+            scoped = arcs.withColumns({"scope": F.lit(0), "penalty": F.lit(resolution / max(size, 1))})
+            return stage(self._finish(scoped, size)) if size <= 2 * TINY_SCOPE_LINKS else self._solve_level(scoped)
 
-    def _may_move(self, level: int, turn: int) -> Column:
-        """Whether it is a node's turn. Two consecutive turns cover every node once."""
-        return (draw("node", self.seed, level, turn // 2, "half") < 0) == F.lit(turn % 2 == 0)
+        with temporary_stages() as keep:
+            arcs, size = stage_and_count(_first_arcs(graph.links()))
+            runs = concurrently(graph.spark, *(partial(solve, resolution) for resolution in resolutions))
+            found = [keep(run) for run in runs]
+        return [_numbered(assignment) for assignment in found]
+
+    def _solve_level(self, arcs: DataFrame, level: int = 0) -> DataFrame:
+        """The stored (node, community) assignment of the nodes of one level."""
+        placed = stage(_with_totals(self._gather_in_stars(arcs, level)))
+        contracted, metrics = stage_and_measure(
+            _contract(arcs, placed),
+            size=F.count("*"),
+            headroom=stable_sum(f"penalty * greatest({_GAIN}, 0)"),
+        )
+        if (metrics["headroom"] or 0) > MIN_HEADROOM:
+            if self._fits_one_task(contracted, metrics["size"]):
+                above = stage(self._finish(contracted, metrics["size"]))
+            else:
+                above = self._solve_level(contracted, level + 1)
+            merged = skew_join(placed, above.toDF("community", "parent"), "community", "left")
+            placed = _with_totals(
+                merged.selectExpr("node", "degree", "penalty", "coalesce(parent, community) AS community")
+            )
+        return stage(_move_nodes(arcs, placed))
 
-    def _move_lone_nodes(self, arcs: DataFrame, level: int) -> DataFrame:
-        """The first turn of a level. Every community is still one node, so the arcs hold all that is needed."""
+    def _gather_in_stars(self, arcs: DataFrame, level: int) -> DataFrame:
+        """Each node follows its best neighbour if that one is heavier, unless it has followers itself."""
         option = F.struct(
-            F.expr("weight - penalty * degree * neighbor_degree AS gain"),
-            draw("neighbor", self.seed, level, 0).alias("draw"),
-            "neighbor_degree",
-            "neighbor",
-        )
-        nodes = arcs.groupBy(*_NODE, "penalty", "degree").agg(F.max(option).alias("best"))
-        moves = self._may_move(level, 0) & F.expr(
-            "best.gain > 0 AND array(best.neighbor_degree, best.draw) > array(degree, draw)"
+            F.expr(_GAIN).alias("gain"),
+            draw("neighbor", self.seed, level).alias("draw"),
+            F.col("neighbor_degree").alias("degree"),
+            F.col("neighbor").alias("node"),
         )
-        community = F.when(moves, F.col("best.neighbor")).otherwise(F.col("node")).alias("community")
-        nodes = nodes.withColumn("draw", draw("node", self.seed, level, 0))
-        return nodes.select(*_NODE, "penalty", "degree", community)
-
-    def _move_nodes(self, arcs: DataFrame, state: DataFrame, level: int, turn: int) -> DataFrame:
-        """Move half of the nodes to their best community, staying on a tie.
-
-        A lone node joins another lone node only if that one is heavier, so the two never just swap.
-        """
-        placed = _with_community_totals(state)
-        heard = skew_join(
-            arcs.where(self._may_move(level, turn)),
-            placed.selectExpr("scope", "node AS neighbor", *_OPTION),
-            ["scope", "neighbor"],
+        nodes = arcs.groupBy("node", "degree", "penalty").agg(
+            F.max(option).alias("best"), draw("node", self.seed, level).alias("draw")
         )
-        columns = [*_MOVER, *_OPTION]
-        options = (
-            heard.selectExpr(*columns, "weight", "false AS own")
-            .union(placed.selectExpr(*columns, "0L AS weight", "true AS own"))
-            .groupBy(*columns)
-            .agg(F.expr("sum(weight) AS weight"), F.expr("max(own) AS own"))
+        follows = "best.gain > 0 AND array(best.degree, best.draw) > array(degree, draw)"
+        wishes = nodes.selectExpr(
+            "*", f"if({follows}, best.node, node) AS leader", f"if({follows}, best.degree, degree) AS leader_degree"
         )
-        gain = F.expr("weight - penalty * degree * (total - if(own, degree, 0)) AS gain")
-        option = F.struct(gain, "own", draw("community", self.seed, level, turn).alias("draw"), *_OPTION)
-        nodes = options.groupBy(*_MOVER).agg(
-            F.max(option).alias("best"), F.max(F.when(F.col("own"), option)).alias("home")
+        # Every wish also binds its leader to stay.
+        both_ends = "stack(2, node, degree, leader, leader_degree) AS (node, degree)"
+        community = F.expr("if(any(node = leader), node, max(leader)) AS community")
+        return wishes.selectExpr(both_ends, "penalty", "leader").groupBy("node", "degree", "penalty").agg(community)
+
+    def _fits_one_task(self, arcs: DataFrame, size: int) -> bool:
+        limit = 2 * self.remainder_links
+        return size <= limit or arcs.groupBy("scope").count().where(F.col("count") > limit).isEmpty()
+
+    def _finish(self, arcs: DataFrame, size: int) -> DataFrame:
+        seed, batch = self.seed, F.pmod(F.xxhash64("scope"), F.lit(size // BATCH_ARCS + 1))
+        return arcs.groupBy(batch).applyInPandas(
+            lambda scopes: finish_communities(scopes, seed), "node bigint, community bigint"
         )
-        waits = "best.size = 1 AND home.size = 1 AND array(best.total, best.draw) < array(home.total, home.draw)"
-        return nodes.selectExpr(*_MOVER, f"if({waits}, home.community, best.community) AS community")
 
 
-def _with_community_totals(state: DataFrame) -> DataFrame:
-    """Add the summed degree (`total`) and the node count (`size`) of each node's community."""
-    totals = state.groupBy(*_COMMUNITY).agg(F.expr("sum(degree) AS total"), F.expr("count(*) AS size"))
-    return skew_join(state, totals, _COMMUNITY)
+def _require_positive(resolutions: Sequence[float]) -> None:
+    if not resolutions or min(resolutions) <= 0:
+        raise ValueError(f"Resolutions must be positive, not {list(resolutions)}")
+
+
+def _first_arcs(links: DataFrame) -> DataFrame:
+    """The arcs of distinct (a, b) links. A loop adds 2 to its node's degree but draws it nowhere, so it weighs 0."""
+    arcs = both_directions(links, "a", "b")
+    degrees = arcs.groupBy("node").count()
+    for end, degree in (("neighbor", "neighbor_degree"), ("node", "degree")):
+        arcs = skew_join(arcs, degrees.toDF(end, degree), end)
+    return arcs.withColumn("weight", F.expr("bigint(node != neighbor)"))
 
 
-def _contract(arcs: DataFrame, state: DataFrame) -> DataFrame:
+def _with_totals(nodes: DataFrame) -> DataFrame:
+    """Add `total`, the summed degree of each node's community."""
+    return skew_join(nodes, nodes.groupBy("community").agg(F.sum("degree").alias("total")), "community")
+
+
+def _contract(arcs: DataFrame, placed: DataFrame) -> DataFrame:
     """The arcs between communities. A community linked to no other is final and drops out here."""
-    placed = _with_community_totals(state).select(*_NODE, "community", "total")
-    for end in ("node", "neighbor"):
-        arcs = skew_join(arcs, placed.toDF("scope", end, f"{end}_community", f"{end}_total"), ["scope", end])
+    homes = placed.select("node", "community", "total")
+    for end in ("neighbor", "node"):
+        arcs = skew_join(arcs, homes.toDF(end, f"{end}_community", f"{end}_total"), end)
     return (
         arcs.where("node_community != neighbor_community")
         .groupBy("scope", "penalty", "node_community", "node_total", "neighbor_community", "neighbor_total")
@@ -209,11 +186,21 @@ def _contract(arcs: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(assignment: DataFrame, per_scope: bool = False) -> DataFrame:
-    """(scope, node, community_id), with ids counting from 0, largest community first."""
-    sizes, order = assignment.groupBy(*_COMMUNITY).count(), [F.desc("count"), "community"]
-    if per_scope:
-        ids = number_rows_per_group(sizes, "scope", order, "community_id")
-    else:
-        ids = number_rows(sizes, order, "community_id")
-    return skew_join(assignment, ids, _COMMUNITY).select(*_NODE, "community_id")
+def _move_nodes(arcs: DataFrame, placed: DataFrame) -> DataFrame:
+    """(node, community) after every node has moved to its best community, staying on a tie."""
+    columns = ["node", "degree", "penalty", "community", "total"]
+    heard = skew_join(arcs, placed.selectExpr("node AS neighbor", "community", "total"), "neighbor")
+    options = (
+        heard.selectExpr(*columns, "weight", "false AS own")
+        .union(placed.selectExpr(*columns, "0L AS weight", "true AS own"))
+        .groupBy(*columns)
+        .agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
+    )
+    gain = F.expr("weight - penalty * degree * (total - if(own, degree, 0))")
+    return options.groupBy("node").agg(F.max(F.struct(gain, "own", "community"))["community"].alias("community"))
+
+
+def _numbered(assignment: DataFrame) -> DataFrame:
+    """(node, community_id), with ids counting from 0, largest community first."""
+    ids = number_rows(assignment.groupBy("community").count(), [F.desc("count"), "community"], "community_id")
+    return skew_join(assignment, ids, "community").select("node", "community_id")

@@ -31,11 +31,10 @@ HUB_FANOUT = 100_000
 
 def transition_shares(edges: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
     """One row per (node, target): the node's `fanout`, and for each weighting the share of its rank sent there."""
-    pairs = edges.groupBy(F.col("src_node").alias("node"), F.col("dst_node").alias("target")).agg(
-        *(stable_sum(weight.cast("double")).alias(name) for name, weight in weights.items())
-    )
+    weighted = edges.withColumns(dict(weights)).selectExpr("src_node AS node", "dst_node AS target", *weights)
+    pairs = weighted.groupBy("node", "target").agg(*(stable_sum(f"double({name})").alias(name) for name in weights))
     totals = pairs.groupBy("node").agg(
-        F.count("*").alias("fanout"), *(stable_sum(F.col(name)).alias(f"total_{name}") for name in weights)
+        F.count("*").alias("fanout"), *(stable_sum(name).alias(f"total_{name}") for name in weights)
     )
     shares = (f"coalesce(try_divide({name}, total_{name}), 0) AS {name}" for name in weights)
     return skew_join(pairs, totals, "node").selectExpr("node", "target", "fanout", *shares)
@@ -84,7 +83,8 @@ class PageRank:
         )
         self.fingerprint = metrics["fingerprint"] or 0
         self._has_hub = (metrics["fanout"] or 0) > hub_fanout
-        self._shares = self._partitioned(shares.drop("fanout"))
+        # Spark infers this filter for all iterations but the last. Stating it lets that one share their shuffle.
+        self._shares = self._partitioned(shares.drop("fanout").where("target IS NOT NULL"))
 
     def run(self, iterations: int = ITERATIONS) -> DataFrame:
         """The vertices with their scores after a fixed number of iterations."""
@@ -120,18 +120,19 @@ class PageRank:
         if until < progress.iterations:
             raise ValueError(f"Cannot go from iteration {progress.iterations} to iteration {until}")
         passed_on = self._inflow_sums({name: self._rank(name) for name in self.columns})
-        totals = {name: F.coalesce(stable_sum(F.col(f"inflow_{name}")), F.lit(0.0)) for name in self.columns}
+        totals = {name: stable_sum(f"inflow_{name}") for name in self.columns}
         receiver = F.col("target").alias("node")
         while progress.iterations < until:
             steps = min(ITERATIONS_PER_STAGE, until - progress.iterations)
             inflow = progress.inflow
             for _ in range(steps):
                 if inflow is None:
-                    initial = dict.fromkeys(self.columns, F.lit(progress.initial_rank))
+                    initial = dict.fromkeys(self.columns, f"{progress.initial_rank}D")
                     inflow = self._shares.groupBy(receiver).agg(*self._inflow_sums(initial))
                 else:
                     inflow = self._shares_with(inflow).groupBy(receiver).agg(*passed_on)
-            progress = Progress(progress.iterations + steps, *stage_and_measure(inflow, **totals))
+            inflow, sums = stage_and_measure(inflow, **totals)
+            progress = Progress(progress.iterations + steps, inflow, {name: sums[name] or 0.0 for name in sums})
         return progress
 
     def scores(self, progress: Progress) -> DataFrame:
@@ -140,15 +141,16 @@ class PageRank:
         if progress.inflow is None or count == 0:
             return vertices.withColumns(dict.fromkeys(self.columns, F.lit(1.0)))
         means = {name: reset + (1 - reset) * total / count for name, total in progress.total_inflow.items()}
-        scaled = ((self._rank(name) / means[name]).alias(name) for name in self.columns)
-        return vertices.join(progress.inflow, "node", "left").select(*vertices.drop(*self.columns).columns, *scaled)
+        scaled = {name: F.expr(self._rank(name)) / means[name] for name in self.columns}
+        inflows = (f"inflow_{name}" for name in self.columns)
+        return vertices.join(progress.inflow, "node", "left").withColumns(scaled).drop(*inflows)
 
-    def _rank(self, name: str) -> Column:
-        return self.reset_probability + (1 - self.reset_probability) * F.coalesce(f"inflow_{name}", F.lit(0.0))
+    def _rank(self, name: str) -> str:
+        return f"({self.reset_probability}D + {1 - self.reset_probability}D * coalesce(inflow_{name}, 0D))"
 
     @staticmethod
-    def _inflow_sums(ranks: Mapping[str, Column]) -> list[Column]:
-        return [stable_sum(rank * F.col(name)).alias(f"inflow_{name}") for name, rank in ranks.items()]
+    def _inflow_sums(ranks: Mapping[str, str]) -> list[Column]:
+        return [stable_sum(f"{rank} * {name}").alias(f"inflow_{name}") for name, rank in ranks.items()]
 
     def _partitioned(self, frame: DataFrame) -> DataFrame:
         return frame.repartition(self._num_partitions, "node") if self._num_partitions else frame
@@ -166,7 +168,7 @@ class PageRank:
         return self._shares.join(inflow, "node", "left")
 
     def _largest_rise(self, first: Progress, previous: Progress, latest: Progress) -> float:
-        ranks = F.array(*map(self._rank, self.columns))
+        ranks = F.array(*(F.expr(self._rank(name)) for name in self.columns))
         joined = first.inflow.select("node", ranks.alias("base"))
         for name, progress in (("earlier", previous), ("later", latest)):
             joined = joined.join(progress.inflow.select("node", ranks.alias(name)), "node")

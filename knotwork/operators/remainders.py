@@ -42,7 +42,8 @@ def finish_components(links: pd.DataFrame) -> pd.DataFrame:
 def finish_strong_components(arcs: pd.DataFrame) -> pd.DataFrame:
     """Strongly connected components of (tail, head) arcs, by Kosaraju's two searches."""
     nodes, tails, heads = _dense(arcs["tail"], arcs["head"])
-    successors, predecessors = _lists_by(len(nodes), tails, heads.tolist()), _lists_by(len(nodes), heads, tails.tolist())
+    successors = _lists_by(len(nodes), tails, heads.tolist())
+    predecessors = _lists_by(len(nodes), heads, tails.tolist())
     seen, finished, stack = set(), [], [(node, False) for node in range(len(nodes))]
     while stack:
         node, leaving = stack.pop()
@@ -60,7 +61,7 @@ def finish_strong_components(arcs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "component": nodes[root]})
 
 
-def _move_one_by_one(neighbors: list[list], degrees: list[float], penalty: float, seed: int) -> list[int]:
+def _move_one_by_one(neighbors: list[list], degrees: list[float], penalties: list[float], seed: int) -> list[int]:
     """Move single nodes to their best community until none gains, revisiting only the neighbours of a move."""
     community, totals = list(range(len(degrees))), list(degrees)
     queue = deque(random.Random(seed).sample(community, len(community)))
@@ -68,7 +69,7 @@ def _move_one_by_one(neighbors: list[list], degrees: list[float], penalty: float
     while queue:
         node = queue.popleft()
         waiting.remove(node)
-        home, pull = community[node], penalty * degrees[node]
+        home, pull = community[node], penalties[node] * degrees[node]
         weights = defaultdict(float, {home: 0.0})
         for other, weight in neighbors[node]:
             weights[community[other]] += weight
@@ -83,20 +84,21 @@ def _move_one_by_one(neighbors: list[list], degrees: list[float], penalty: float
 
 
 def finish_communities(arcs: pd.DataFrame, seed: int) -> pd.DataFrame:
-    """The last Louvain levels for the weighted arcs of one scope."""
+    """The last Louvain levels for the weighted arcs of one or more whole scopes."""
     arcs = arcs.sort_values(["node", "neighbor"])
     nodes, tails, heads = _dense(arcs["node"], arcs["neighbor"])
-    weights, penalty = arcs["weight"].to_numpy(), float(arcs["penalty"].iloc[0])
-    degrees, member_of = np.zeros(len(nodes)), np.arange(len(nodes))
-    degrees[tails] = arcs["degree"]
+    weights, member_of = arcs["weight"].to_numpy(), np.arange(len(nodes))
+    degrees, penalties = np.zeros((2, len(nodes)))
+    degrees[tails], penalties[tails] = arcs["degree"], arcs["penalty"]
     while True:
         neighbors = _lists_by(len(degrees), tails, zip(heads.tolist(), weights.tolist()))
-        kept, merged = np.unique(_move_one_by_one(neighbors, degrees.tolist(), penalty, seed), return_inverse=True)
+        moved = _move_one_by_one(neighbors, degrees.tolist(), penalties.tolist(), seed)
+        kept, merged = np.unique(moved, return_inverse=True)
         if len(kept) == len(degrees):
             break
-        member_of, degrees = merged[member_of], np.bincount(merged, degrees)
+        member_of, degrees, penalties = merged[member_of], np.bincount(merged, degrees), penalties[kept]
         crossing = merged[tails] != merged[heads]
         pairs, pair_of = np.unique((merged[tails] * len(kept) + merged[heads])[crossing], return_inverse=True)
         (tails, heads), weights = np.divmod(pairs, len(kept)), np.bincount(pair_of, weights[crossing])
     _, first_member = np.unique(member_of, return_index=True)
-    return pd.DataFrame({"scope": arcs["scope"].iloc[0], "node": nodes, "community": nodes[first_member[member_of]]})
+    return pd.DataFrame({"node": nodes, "community": nodes[first_member[member_of]]})

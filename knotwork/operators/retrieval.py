@@ -85,7 +85,7 @@ def ranking_quality(candidates: DataFrame, scored: DataFrame, similarity_weight:
     every_method = scored.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(methods))).alias("method"))
 
     def mean(column: str) -> Column:
-        return F.try_divide(stable_sum(F.col(column)), F.count(column))
+        return F.try_divide(stable_sum(column), F.count(column))
 
     return (
         questions.unionByName(every_method, allowMissingColumns=True)

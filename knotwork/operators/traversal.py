@@ -18,6 +18,12 @@ WALK_STEPS = 10
 WALK_MIN_SCORE = 0.02
 WALK_MAX_ERROR = 0.0049
 
+# Only this close to the anchors does knowing a vertex's distance save more work than finding it out costs.
+EXACT_DISTANCES = 2
+
+# Each edge into a vertex is joined to all its scores, so a hub's edges are split into lanes of about this many.
+LANE_EDGES = 2000
+
 
 def recall_two_hops(anchors: DataFrame, graph: Graph, scored: DataFrame, count: int = NEARBY_ENTITIES) -> DataFrame:
     """Each question's `count` most important vertices one or two undirected hops from its anchors.
@@ -118,14 +124,17 @@ def connect_anchors(anchors: DataFrame, graph: Graph) -> DataFrame:
     )
 
 
-def _steps_from(starts: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
-    """(node, distance) for the nodes within `steps` directed steps of `starts`."""
+def _reachable(shares: DataFrame, starts: DataFrame) -> DataFrame:
+    """(node, distance, lanes) for the nodes that a walk from `starts` may reach, in no fewer than `distance` steps.
+
+    A node's scores are sent back along all its incoming edges, which are dealt into `lanes` of bounded size.
+    """
     reached = starts.withColumn("distance", F.lit(0))
-    for step in range(steps):
-        frontier = reached.where(F.col("distance") == step)
-        moved = skew_join(shares, frontier, "node").selectExpr("target AS node", "distance + 1 AS distance")
+    for step in range(EXACT_DISTANCES):
+        moved = skew_join(shares, reached.where(f"distance = {step}"), "node").select("target", F.lit(step + 1))
         reached = stage(reached.union(moved).groupBy("node").agg(F.min("distance").alias("distance")))
-    return reached
+    nodes = reached.union(shares.select("target", F.lit(EXACT_DISTANCES + 1))).groupBy("node")
+    return nodes.agg(F.min("distance").alias("distance"), F.ceil(F.count("*") / LANE_EDGES).alias("lanes"))
 
 
 def personalized_pagerank(
@@ -143,26 +152,25 @@ def personalized_pagerank(
     are left out at each step (Sarlos et al., 2006). Averaging never enlarges such an error, so the bound holds on any
     graph, and as a vertex's scores sum to at most 1, it keeps at most `steps / max_error` of them.
     """
-    damping, score = 1 - reset_probability, F.col("score")
+    damping = 1 - reset_probability
     with temporary_stages() as keep:
-        shares = stage(transition_shares(graph.edges, {"share": F.lit(1.0)}))
-        distances = _steps_from(anchors.select("node").distinct(), shares, steps)
-        shares = stage(skew_join(shares, distances, "node"))
-        visits = None
-        for distance in range(steps, -1, -1):
-            in_range = F.col("distance") <= distance
-            terms = distances.where(in_range).select("node", F.col("node").alias("seen"), F.lit(reset_probability).alias("score"))
-            if visits is not None:
-                onward = skew_join(shares.where(in_range), visits.withColumnRenamed("node", "target"), "target")
-                terms = terms.union(onward.select("node", "seen", damping * F.col("share") * score))
-            visits = terms.groupBy("node", "seen").agg(stable_sum(score).alias("score"))
-            if distance > 0:
-                visits = visits.where(score * damping**distance >= max_error / steps)
-            visits = stage(visits)
-        keep(visits)
-    starts = skew_join(anchors, anchors.groupBy("question_id").count(), "question_id")
-    scores = skew_join(starts, visits, "node").groupBy("question_id", "seen").agg(stable_sum(score / F.col("count")).alias("score"))
-    reported = scores.where(score >= min_score - max_error)
-    return skew_join(reported, graph.vertices.selectExpr("node AS seen", "id AS entity_id"), "seen").select(
-        "question_id", "entity_id", "score"
-    )
+        shares = stage(transition_shares(graph.edges, {"share": F.lit(1.0)}).drop("fanout"))
+        nodes = stage(_reachable(shares, anchors.select("node").distinct()))
+        into = nodes.selectExpr("node AS target", "lanes AS target_lanes")
+        shares = skew_join(skew_join(shares, into, "target"), nodes, "node")
+        shares = stage(shares.withColumn("lane", F.expr("pmod(xxhash64(node), target_lanes)")).drop("target_lanes"))
+        stays = nodes.selectExpr("node", "lanes", "node AS seen", f"{reset_probability}D AS score", "distance")
+        visits = stays
+        for distance in reversed(range(steps)):
+            sent = visits.selectExpr("node AS target", "explode(sequence(0L, lanes - 1)) AS lane", "seen", "score")
+            onward = skew_join(shares, sent, ["target", "lane"]).selectExpr(
+                "node", "lanes", "seen", f"{damping}D * share * score", "distance"
+            )
+            terms = stays.union(onward).where(f"distance <= {distance}")
+            summed = terms.groupBy("node", "lanes", "seen").agg(stable_sum("score").alias("score"))
+            visits = stage(summed.where(f"score * {damping**distance}D >= {max_error / steps}D"))
+        starts = skew_join(anchors, anchors.groupBy("question_id").count(), "question_id")
+        mixed = skew_join(starts, visits, "node").groupBy("question_id", "seen")
+        scores = mixed.agg(stable_sum("score / count").alias("score")).where(F.col("score") >= min_score - max_error)
+        named = skew_join(scores, graph.vertices.selectExpr("node AS seen", "id AS entity_id"), "seen")
+        return keep(stage(named.select("question_id", "entity_id", "score")))

@@ -4,10 +4,11 @@ import logging
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork import schemas
+from knotwork.concurrency import concurrently
 from knotwork.functions.vectors import is_finite
 from knotwork.graph import Graph
 from knotwork.operators.communities import assigned, summarize_communities
@@ -15,7 +16,7 @@ from knotwork.operators.louvain import Louvain
 from knotwork.operators.pagerank import ITERATIONS, RESET_PROBABILITY, PageRank
 from knotwork.operators.score_reports import TOP_COUNT, top_vertices
 from knotwork.operators.validation import InvalidDataError, check_graph_tables, key_violations
-from knotwork.sources.files import publish_json_lines, read_json_lines
+from knotwork.sources.files import publish_json_lines, read_json_lines, write_json_lines
 from knotwork.sources.filesystem import is_committed
 from knotwork.sources.graph_files import read_graph_tables
 from knotwork.sources.staging import stage_and_measure
@@ -66,15 +67,13 @@ class EnrichmentJob:
 
     @cached_property
     def graph(self) -> Graph:
-        return Graph.from_tables(*self._tables()).topology()
+        return Graph.from_tables(*self._tables())
 
     def run(self) -> DataFrame:
         """Do every step and return the enriched vertices."""
-        self.check_input()
-        self.score()
-        enriched = self.detect_communities()
-        self.summarize()
-        self.show_top()
+        concurrently(self.spark, self.check_input, lambda: self.graph)
+        enriched = self.enrich()
+        concurrently(self.spark, self.summarize, self.show_top)
         return enriched
 
     def check_input(self) -> dict[str, int]:
@@ -83,33 +82,35 @@ class EnrichmentJob:
         log.log(logging.WARNING if any(violations.values()) else logging.INFO, "Input key defects: %s", violations)
         return violations
 
-    def score(self) -> DataFrame:
-        """Compute PageRank and publish the scored vertices and the top list."""
-        return self.publish_scores(PageRank(self.graph, self.reset_probability).run(self.iterations))
+    def enrich(self) -> DataFrame:
+        """`score` and `detect_communities` side by side, resolving the edges' ends only once."""
+        graph = self.graph.topology()
+        scored, found = concurrently(
+            self.spark, lambda: self.score(graph), lambda: self.louvain.run(graph, self.resolution)
+        )
+        return self._publish_enriched(scored, found)
 
-    def publish_scores(self, scored: DataFrame) -> DataFrame:
-        """Replace the scored vertices, and the top list, which is a single file with the best vertex first."""
-        published = publish_json_lines(scored.select(*schemas.VERTEX_COLUMNS, "pagerank"), self.scored_path)
-        top = publish_json_lines(top_vertices(published, self.top_count).drop("rank"), self.top_path)
-        for row in top_vertices(top, SHOWN_VERTICES).collect():
-            log.info("%s %s: %.4f", "Best vertex" if row["rank"] == 1 else f"No. {row['rank']}", row.name, row.pagerank)
+    def score(self, graph: Graph | None = None) -> DataFrame:
+        """Compute PageRank, on the job's own graph by default, and publish the scored vertices and the top list."""
+        scored = self._scores(graph or self.graph)
+        published, _ = concurrently(
+            self.spark, lambda: publish_json_lines(scored, self.scored_path), lambda: self._publish_top(scored)
+        )
         return published
 
+    def score_top(self) -> DataFrame:
+        """Compute PageRank and publish the top list alone."""
+        return self._publish_top(self._scores(self.graph))
+
     def detect_communities(self) -> DataFrame:
         """Find communities and publish them merged into the saved scores."""
-        scored = self.read_scored()
-        found = self.louvain.run(self.graph, self.resolution).select("id", "community_id")
-        merged = scored.join(found, "id", "left").fillna({"community_id": schemas.UNASSIGNED})
-        enriched = publish_json_lines(merged, self.enriched_path)
-        rows, communities = enriched.agg(F.count("*"), F.coalesce(F.max("community_id") + 1, F.lit(0))).first()
-        log.info("Found %d communities among %d vertices", communities, rows)
-        self._require_every_vertex(rows)
-        return enriched
+        return self._publish_enriched(self.read_scored(), self.louvain.run(self.graph, self.resolution))
 
     def summarize(self) -> DataFrame:
         """Publish each community's size and top members, largest community first."""
         largest_first = [F.desc("size"), "community_id"]
-        summary = publish_json_lines(summarize_communities(self.read_enriched()).orderBy(*largest_first), self.summary_path)
+        summary = summarize_communities(self.read_enriched()).orderBy(*largest_first)
+        summary = publish_json_lines(summary, self.summary_path)
         largest = F.min_by(F.struct(*summary.columns), F.struct(-F.col("size"), "community_id"))
         log.info("%d communities; the largest is %s", *assigned(summary).agg(F.count("*"), largest).first())
         return summary
@@ -129,7 +130,7 @@ class EnrichmentJob:
         found_types = dict(self.spark.read.json(self.enriched_path).dtypes)
         for column, expected in (("pagerank", "double"), ("community_id", "bigint")):
             if found_types and found_types.get(column) != expected:
-                raise InvalidDataError(f"{column} is {found_types.get(column)} in {self.enriched_path}, not {expected}")
+                raise InvalidDataError(f"{column} is {found_types.get(column)}, not {expected}: {self.enriched_path}")
 
         score, community = F.col("pagerank"), F.col("community_id")
         measured = self.read_enriched().agg(
@@ -162,6 +163,25 @@ class EnrichmentJob:
     def _tables(self) -> tuple[DataFrame, DataFrame]:
         return read_graph_tables(self.spark, self.vertices_path, self.edges_path, self.input_format)
 
+    def _scores(self, graph: Graph) -> DataFrame:
+        return PageRank(graph, self.reset_probability).run(self.iterations).select(*schemas.VERTEX_COLUMNS, "pagerank")
+
+    def _publish_top(self, scored: DataFrame) -> DataFrame:
+        """Replace the top list, which is a single file with the best vertex first."""
+        top = publish_json_lines(top_vertices(scored, self.top_count).drop("rank"), self.top_path)
+        for rank, row in enumerate(top.take(SHOWN_VERTICES), 1):
+            log.info("%s %s: %.4f", "Best vertex" if rank == 1 else f"No. {rank}", row.name, row.pagerank)
+        return top
+
+    def _publish_enriched(self, scored: DataFrame, communities: DataFrame) -> DataFrame:
+        merged = scored.join(communities.select("id", "community_id"), "id", "left")
+        found = Observation()
+        merged = merged.observe(found, F.expr("coalesce(max(community_id) + 1, 0) AS communities"))
+        rows = write_json_lines(merged.fillna({"community_id": schemas.UNASSIGNED}), self.enriched_path)
+        log.info("Found %d communities among %d vertices", found.get["communities"], rows)
+        self._require_every_vertex(rows)
+        return self.read_enriched()
+
     def _read(self, path: str, schema: str) -> DataFrame:
         self._require_finished(path)
         return read_json_lines(self.spark, path, schema)

@@ -26,7 +26,7 @@ class ResumablePageRank:
         if save_every < 1:
             raise ValueError(f"save_every must be at least 1, not {save_every}")
         self._pagerank = pagerank
-        self._spark = pagerank.graph.vertices.sparkSession
+        self._spark = pagerank.graph.spark
         self._path = path
         self._save_every = save_every
 

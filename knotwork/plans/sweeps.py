@@ -36,7 +36,7 @@ def _timed(experiment: Callable[..., DataFrame], *arguments) -> tuple[Row, float
 
 
 def _score_totals(graph: Graph) -> DataFrame:
-    return PageRank(graph).run().agg(F.coalesce(stable_sum(F.col("pagerank")), F.lit(0.0)), F.max("pagerank"))
+    return PageRank(graph).run().agg(F.coalesce(stable_sum("pagerank"), F.lit(0.0)), F.max("pagerank"))
 
 
 def _community_count(graph: Graph) -> DataFrame:
@@ -44,9 +44,9 @@ def _community_count(graph: Graph) -> DataFrame:
 
 
 def _partitioned_scores(vertices: DataFrame, edges: DataFrame, partitions: int) -> DataFrame:
-    graph = Graph.from_tables(vertices.repartition(partitions), edges.repartition(partitions))
+    graph = Graph.from_tables(vertices.select("id").repartition(partitions), edges.repartition(partitions))
     scored = PageRank(graph, num_partitions=partitions).run()
-    return scored.agg(F.count("*"), F.max("pagerank"), stable_sum(F.col("pagerank") ** 2), most_important()["id"])
+    return scored.agg(F.count("*"), F.max("pagerank"), stable_sum("pagerank * pagerank"), most_important()["id"])
 
 
 def sweep_scale(graph: Graph, path: str, fractions: Sequence[float] = FRACTIONS, seed: int = SEED) -> DataFrame:
@@ -58,7 +58,7 @@ def sweep_scale(graph: Graph, path: str, fractions: Sequence[float] = FRACTIONS,
         scores, pagerank_seconds = _timed(_score_totals, sample)
         communities, louvain_seconds = _timed(_community_count, sample)
         rows.append((fraction, f"{fraction:.0%}", *sizes, *scores, *communities, pagerank_seconds, louvain_seconds))
-    return publish_csv(literal_table(graph.vertices.sparkSession, rows, SCALE_RESULTS).coalesce(1), path)
+    return publish_csv(literal_table(graph.spark, rows, SCALE_RESULTS).coalesce(1), path)
 
 
 def sweep_partitions(

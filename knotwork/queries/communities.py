@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from knotwork.concurrency import concurrently
 from knotwork.operators import components, strong_components
 from knotwork.operators.communities import (
     assigned,
@@ -43,7 +44,7 @@ def louvain_within_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of communities, the largest and smallest, and the modularity that they reach."""
-    graph = read_graph(spark, data_dir).topology()
+    graph = read_graph(spark, data_dir, "name").topology()
     communities = stage(Louvain().run(graph))
     examples = communities.where("community_id = 0 AND name IS NOT NULL").orderBy("id").take(3)
     log.info("The largest community includes %s", [row.name for row in examples])
@@ -57,7 +58,7 @@ def community_topic_purity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouping_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modularity terms of grouping by type and by topic, as yardsticks for detected communities."""
-    graph = read_graph(spark, data_dir)
+    graph = read_graph(spark, data_dir, "type")
     return modularity_terms(graph, stage(_with_topics(graph.vertices, data_dir)), ["type", "topic"])
 
 
@@ -68,9 +69,9 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each component's size, edges and top members, showing whether one giant component dominates."""
-    graph = read_graph(spark, data_dir).topology()
-    members = components.connected_components(graph).join(PageRank(graph).run().select("node", "pagerank"), "node")
-    return summarize_components(graph, members)
+    graph = read_graph(spark, data_dir, "name").topology()
+    members, scored = concurrently(spark, lambda: components.connected_components(graph), lambda: PageRank(graph).run())
+    return summarize_components(graph, members.join(scored.select("node", "pagerank"), "node"))
 
 
 def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,7 @@ def job_on_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None
 def enriched_job(spark: SparkSession, data_dir: str, output_dir: str | None) -> EnrichmentJob:
     """The enrichment job, run as far as the published enriched vertices."""
     job = job_on_tables(spark, data_dir, output_dir)
-    job.score()
-    job.detect_communities()
+    job.enrich()
     return job
 
 
@@ -48,9 +47,7 @@ def pagerank_step(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def pagerank_top100(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The hundred most important entities, as published in the top list."""
-    job = job_on_tables(spark, data_dir, output_dir)
-    job.score()
-    return top_vertices(job.read_top())
+    return top_vertices(job_on_tables(spark, data_dir, output_dir).score_top())
 
 
 def pagerank_rerun_overwrite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 
 def refine_entity_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fine type for every entity, learned from the labelled ones' names and relations."""
-    types = stage(labeling.refine_types(read_graph(spark, data_dir), read_table(spark, data_dir, "entity_labels")))
+    graph = read_graph(spark, data_dir, "name", "type")
+    types = stage(labeling.refine_types(graph, read_table(spark, data_dir, "entity_labels")))
     log.info("Accuracy on %d held-out types: %s", *labeling.held_out_accuracy(types, "known_type", "predicted_type"))
     return types
 
@@ -43,7 +44,7 @@ def learn_fusion_ranker(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def learn_edge_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far to trust each extracted fact, learned from those that curated edges confirm."""
-    examples = stage(calibration.fact_examples(read_graph(spark, data_dir)))
+    examples = stage(calibration.fact_examples(read_graph(spark, data_dir, "type")))
     model = LogisticModel.fit(examples.where("NOT held_out"), calibration.FACT_FEATURES, "confirmed")
     facts = examples.select(*FACT_COLUMNS, "confirmed", "held_out", model.probability().alias("confidence"))
     log.info("Area under the ROC curve on held-out facts: %.3f", held_out_auc(facts, "confidence", "confirmed"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from knotwork.concurrency import concurrently
 from knotwork.operators import retrieval, traversal
 from knotwork.operators.embeddings import community_centroids, embed_summaries
 from knotwork.operators.louvain import Louvain
@@ -13,13 +14,13 @@ from knotwork.sources.staging import output_folder, stage
 from knotwork.sources.tables import read_graph, read_table, read_tables
 
 
-def _scored_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(PageRank(read_graph(spark, data_dir)).run().select("id", "name", "pagerank"))
+def _scored_vertices(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    return stage(PageRank(read_graph(spark, data_dir, *attributes)).run().drop("node"))
 
 
 def _anchors(vertices: DataFrame, data_dir: str) -> DataFrame:
     questions, lookup = read_tables(vertices.sparkSession, data_dir, "questions", "entity_lookup")
-    return stage(retrieval.find_anchors(questions, lookup, vertices.drop("name", "type")))
+    return stage(retrieval.find_anchors(questions, lookup, vertices))
 
 
 def _question_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ def _question_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's ten most important candidate entities."""
-    return retrieval.rank_by_importance(read_table(spark, data_dir, "candidates"), _scored_vertices(spark, data_dir))
+    scored = _scored_vertices(spark, data_dir, "name")
+    return retrieval.rank_by_importance(read_table(spark, data_dir, "candidates"), scored)
 
 
 def fuse_similarity_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,8 @@ def rank_candidate_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each entity that a question names, the five most important others in its community."""
     graph = read_graph(spark, data_dir).topology()
-    enriched = stage(Louvain().run(graph).join(PageRank(graph).run().select("node", "pagerank"), "node"))
+    communities, scored = concurrently(spark, lambda: Louvain().run(graph), lambda: PageRank(graph).run())
+    enriched = stage(communities.join(scored.select("node", "pagerank"), "node").drop("node"))
     return retrieval.recall_community_peers(_anchors(enriched, data_dir), enriched)
 
 

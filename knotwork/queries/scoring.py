@@ -62,13 +62,13 @@ def pagerank_self_loop_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_vertex_edge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the edges to the top hundred entities come from; a wholly extracted following suggests noise."""
-    graph = read_graph(spark, data_dir)
+    graph = read_graph(spark, data_dir, "name")
     return score_reports.sources_of_top_vertices(graph, PageRank(graph).run())
 
 
 def prune_low_score_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The published core graph without low-scoring entities, as its vertices with their remaining edge counts."""
-    graph = read_graph(spark, data_dir)
+    graph = read_graph(spark, data_dir, "name", "type")
     core = score_reports.core_graph(graph, PageRank(graph).run())
     edges = stage(core.edges)
     write_graph_tables(core.vertices, edges, f"{output_folder(spark, output_dir)}/core_graph")

@@ -1,15 +1,17 @@
 """The soundness and shape of the graph, and ways to sample, store and export it."""
 
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork.concurrency import concurrently
 from knotwork.operators import structure, validation
 from knotwork.operators.sampling import FRACTIONS, VertexSampler
 from knotwork.plans import exports
 from knotwork.sources.graph_files import write_graph_tables
-from knotwork.sources.staging import output_folder
+from knotwork.sources.staging import output_folder, stage
 from knotwork.sources.tables import read_graph, read_table, read_tables, table_path
 
 
@@ -79,13 +81,16 @@ def hop_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_subgraph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Published samples of a quarter, half and all of the vertices, with each one's edge counts in its sample."""
-    folder, sampler, samples = output_folder(spark, output_dir), VertexSampler(read_graph(spark, data_dir)), []
-    for fraction in FRACTIONS:
+    folder, graph = output_folder(spark, output_dir), read_graph(spark, data_dir, "name", "type")
+    sampler = VertexSampler(replace(graph, edges=stage(graph.edges)))
+
+    def publish(fraction: float) -> DataFrame:
         sample = sampler.sample(fraction)
         write_graph_tables(sample.vertices, sample.edges, f"{folder}/sample_{fraction}")
         counted = structure.with_edge_counts(sample.vertices, sample.edges)
-        samples.append(counted.select(F.lit(fraction).alias("fraction"), "id", "out_edges", "in_edges"))
-    return reduce(DataFrame.union, samples)
+        return counted.select(F.lit(fraction).alias("fraction"), "id", "out_edges", "in_edges")
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(publish, fraction) for fraction in FRACTIONS)))
 
 
 def export_graph_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,5 +108,6 @@ def store_graph_by_type(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def degree_balanced_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The graph stored in 50 buckets that share the high-degree vertices evenly, as each vertex's bucket."""
-    vertices, _ = exports.store_by_degree(read_graph(spark, data_dir), output_folder(spark, output_dir))
+    graph = read_graph(spark, data_dir, "name", "type")
+    vertices, _ = exports.store_by_degree(graph, output_folder(spark, output_dir))
     return vertices.select("id", "degree", "bucket")

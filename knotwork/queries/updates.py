@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.graph import Graph
 from knotwork.operators.changes import edges_after
-from knotwork.operators.pagerank import PageRank
 from knotwork.plans.updates import ChangingEdges, CommunityStore
 from knotwork.queries.enrichment import job_on_tables
 from knotwork.sources.staging import output_folder, stage
@@ -22,7 +21,7 @@ ARRIVAL_COLUMNS = {"graph_lines": "line_no", "edge_changes": "logged_at", "quest
 
 
 def _after_changes(graph: Graph, data_dir: str) -> Graph:
-    return graph.with_edges(edges_after(*read_tables(graph.vertices.sparkSession, data_dir, "edges", "edge_changes")))
+    return graph.with_edges(edges_after(*read_tables(graph.spark, data_dir, "edges", "edge_changes")))
 
 
 def _backfill(
@@ -45,7 +44,7 @@ def pagerank_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     """Each vertex's published score before and after the edge changes."""
     job = job_on_tables(spark, data_dir, output_dir)
     before = stage(job.score().selectExpr("id", "pagerank AS pagerank_before"))
-    after = job.publish_scores(PageRank(_after_changes(job.graph, data_dir)).run())
+    after = job.score(_after_changes(job.graph, data_dir))
     both = before.join(after.selectExpr("id", "pagerank AS pagerank_after"), "id")
     return both.selectExpr("*", "pagerank_after / pagerank_before AS change_ratio")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork import schemas
+from knotwork.concurrency import concurrently
 from knotwork.graph import Graph
 from knotwork.sources.files import read_csv, read_json_lines, read_parquet, write_json_lines
 
@@ -26,6 +27,9 @@ def load_graph(spark: SparkSession, vertices_path: str, edges_path: str, file_fo
 def write_graph_tables(vertices: DataFrame, edges: DataFrame, path: str) -> tuple[str, str]:
     """Write `vertices` and `edges` folders of JSON Lines, without internal node numbers, and return their paths."""
     paths = f"{path}/vertices", f"{path}/edges"
-    write_json_lines(vertices.drop("node"), paths[0])
-    write_json_lines(edges.drop("src_node", "dst_node"), paths[1])
+    concurrently(
+        vertices.sparkSession,
+        lambda: write_json_lines(vertices.drop("node"), paths[0]),
+        lambda: write_json_lines(edges.drop("src_node", "dst_node"), paths[1]),
+    )
     return paths

@@ -57,7 +57,7 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or frame.sparkSession
     path = f"{_staging_folder(shared_folder(spark), spark.sparkContext.applicationId)}/{uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     staged = spark.read.schema(frame.schema).parquet(path)
     _track(staged, path)
     return staged

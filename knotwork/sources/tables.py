@@ -24,9 +24,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_graph(spark: SparkSession, data_dir: str) -> Graph:
-    """The graph formed by the `vertices` and `edges` tables."""
-    return Graph.from_tables(*read_tables(spark, data_dir, "vertices", "edges"))
+def read_graph(spark: SparkSession, data_dir: str, *attributes: str) -> Graph:
+    """The graph formed by the `vertices` and `edges` tables. Of a vertex, only its id and `attributes` are read."""
+    vertices, edges = read_tables(spark, data_dir, "vertices", "edges")
+    return Graph.from_tables(vertices.select("id", *attributes), edges)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -80,7 +80,7 @@ def test_numbering_restarts_in_each_group_even_one_that_spans_partitions(skewed)
 
 
 def test_stable_sums_do_not_depend_on_partitioning(spark):
-    value = F.exp(F.sin("id") * 10)
-    totals = [spark.range(20_000, numPartitions=n).agg(stable_sum(value), F.sum(value)).first() for n in (1, 3, 7, 13)]
+    splits = (spark.range(20_000, numPartitions=n).selectExpr("exp(sin(id) * 10) AS x") for n in (1, 3, 7, 13))
+    totals = [values.agg(stable_sum("x"), F.sum("x")).first() for values in splits]
     assert len({stable for stable, _ in totals}) == 1 < len({plain for _, plain in totals})
     assert totals[0][0] == pytest.approx(totals[0][1], rel=1e-12)

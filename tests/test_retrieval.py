@@ -23,7 +23,7 @@ def vertices(finished_job):
 @pytest.fixture(scope="module")
 def anchors(spark, data_dir, finished_job):
     tables = read_tables(spark, data_dir, "questions", "entity_lookup")
-    return stage(retrieval.find_anchors(*tables, finished_job.read_enriched()))
+    return stage(retrieval.find_anchors(*tables, finished_job.read_enriched().select("id", "community_id")))
 
 
 @pytest.fixture(scope="module")
