@@ -1,56 +1,50 @@
 """Strict parsing of lines that should each hold one JSON object, with built-in expressions only."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PADDING = " \t\r\n"
-_ENVELOPE = "items array<map<string,string>>, problem string"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "problem",
-}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# No JSON text other than a marked string can begin with this letter.
-_STRING_MARK = "s"
+# A string literal, whose text is captured only if it is a key.
+_STRING_TEXT = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_STRING = rf'"(?:({_STRING_TEXT})"(?=\s*:)|{_STRING_TEXT}")'
 
 
 def strip_padding(line: Column) -> Column:
+    """The line without spaces, tabs and line breaks at its ends."""
     return F.btrim(line, F.lit(_PADDING))
 
 
-def object_entries(line: Column) -> Column:
-    """The (key, value) pairs of a line in their order, or null unless the line is exactly one standard JSON object.
+def is_json_object(line: Column) -> Column:
+    """Whether the line is exactly one standard JSON object, padding allowed.
 
-    Strings are unescaped, JSON null is null, and any other value is its JSON text. Spark's parser ignores whatever
-    follows the first value, so the line is parsed between two seals made from its own hash: only a single whole
-    object leaves both of them in place.
+    Spark's parser ignores whatever follows the first value, so `{"a": 1} junk` would pass. The line is therefore
+    parsed as the first element of an array whose second is the line's own hash. Only a single whole value leaves
+    the hash in second place, and no line can imitate its own hash.
     """
-    key = F.xxhash64(line).cast("string")
-    seal = F.concat(F.lit('{"'), key, F.lit('":0}'))
-    envelope = F.concat(F.lit('{"items":['), seal, F.lit(","), line, F.lit(","), seal, F.lit("]}"))
+    seal = F.xxhash64(line).cast("string")
+    values = F.from_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")), "array<string>", _STANDARD_JSON)
+    return strip_padding(line).startswith("{") & F.get(values, 1).eqNullSafe(seal)
 
-    def unseal(parsed: Column) -> Column:
-        items = parsed["items"]
-        sealed = F.map_contains_key(F.get(items, 0), key) & F.map_contains_key(F.get(items, 2), key)
-        return F.when(parsed["problem"].isNull() & (F.size(items) == 3) & sealed, F.map_entries(F.get(items, 1)))
 
-    # Binding the parsed envelope to a lambda variable parses it once rather than at every use.
-    return F.transform(F.array(F.from_json(envelope, _ENVELOPE, _STANDARD_JSON)), unseal)[0]
+def object_fields(json_object: Column, names: Sequence[str]) -> Column:
+    """A struct of the named top-level fields. Of repeated keys the last counts, and a non-string is its JSON text."""
+    return F.from_json(json_object, ", ".join(f"{name} string" for name in names), _STANDARD_JSON)
 
 
-def field_value(entries: Column, name: str | Column) -> Column:
-    """The value of the last entry called `name`, or null if there is none."""
-    return F.try_element_at(F.filter(entries, lambda entry: entry["key"] == name), F.lit(-1))["value"]
+def object_shape(json_object: Column) -> Column:
+    """The object with every string value emptied. Billions of records share a handful of shapes."""
+    return F.regexp_replace(json_object, _KEY_OR_STRING, '"$1"')
 
 
-def entry_kinds(line: Column) -> Column:
-    """Like `object_entries`, with each value replaced by its kind: 'string', 'null' or 'other'."""
+def field_kinds(shape: Column) -> Column:
+    """The (field, kind) pairs of an `object_shape` in their order, where a kind is 'string', 'null' or 'other'."""
 
     def describe(entry: Column) -> Column:
-        value = entry["value"]
-        kind = F.when(value.isNull(), "null").when(value.startswith(_STRING_MARK), "string").otherwise("other")
-        return F.struct(F.substr(entry["key"], F.lit(len(_STRING_MARK) + 1)).alias("key"), kind.alias("value"))
+        kind = F.when(entry["value"].isNull(), "null").when(entry["value"] == "", "string").otherwise("other")
+        return F.struct(entry["key"].alias("field"), kind.alias("kind"))
 
-    return F.transform(object_entries(F.regexp_replace(line, _STRING_LITERAL, f'"{_STRING_MARK}$1"')), describe)
+    return F.transform(F.map_entries(F.from_json(shape, "map<string,string>")), describe)

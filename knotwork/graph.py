@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from knotwork.operators.relational import both_directions, skew_join
-from knotwork.schemas import FACT_COLUMNS
+from knotwork.operators.relational import both_directions, join_both_ends, skew_join
+from knotwork.schemas import EDGE_ENDS, FACT_COLUMNS
 from knotwork.sources.staging import stage, stage_and_count
 
 # The low bits of a node number tell apart the ids whose hashes agree in all other bits.
@@ -32,8 +32,24 @@ def with_node_numbers(vertices: DataFrame, collision_bits: int = COLLISION_BITS)
 
 def with_end_values(edges: DataFrame, vertices: DataFrame, column: str, how: str = "inner") -> DataFrame:
     """Add a vertex column for both ends of each edge, as `src_<column>` and `dst_<column>`."""
-    for end in ("src", "dst"):
-        edges = skew_join(edges, vertices.selectExpr(f"id AS {end}", f"{column} AS {end}_{column}"), end, how)
+    return join_both_ends(edges, vertices.select("id", column), EDGE_ENDS, how)
+
+
+def with_end_nodes(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The edges between `vertices`, with the `src_node` and `dst_node` numbers of their ends.
+
+    This is the largest join of most jobs, so ids are matched by a 128-bit fingerprint that is taken during the scan,
+    and are shuffled only for jobs that use them. The chance that any two of 10^11 ids share one is about 10^-17.
+    """
+
+    def fingerprint(column: str) -> dict[str, Column]:
+        return {f"{column}_hash{half}": F.xxhash64(F.lit(half), column) for half in range(2)}
+
+    edges = edges.dropna(subset=EDGE_ENDS).withColumns(fingerprint("src") | fingerprint("dst"))
+    nodes = vertices.select(*fingerprint("id").values(), "node")
+    for end in EDGE_ENDS:
+        keys = list(fingerprint(end))
+        edges = skew_join(edges, nodes.toDF(*keys, f"{end}_node"), keys).drop(*keys)
     return edges
 
 
@@ -58,7 +74,7 @@ class Graph:
     def from_tables(cls, vertices: DataFrame, edges: DataFrame) -> Graph:
         """Fold repeated vertex ids, and leave out null ids and the edges with an end that is no vertex."""
         vertices, count = stage_and_count(with_node_numbers(distinct_vertices(vertices)))
-        return cls(vertices, with_end_values(edges, vertices, "node"), count)
+        return cls(vertices, with_end_nodes(edges, vertices), count)
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> Graph:
@@ -71,14 +87,12 @@ class Graph:
 
     def with_edges(self, edges: DataFrame) -> Graph:
         """The same vertices with other edge rows."""
-        return replace(self, edges=with_end_values(edges, self.vertices, "node"))
+        return replace(self, edges=with_end_nodes(edges, self.vertices))
 
     def induced(self, vertices: DataFrame) -> Graph:
         """The subgraph on some rows of `self.vertices`: the edges that have both ends among them."""
         vertices, count = stage_and_count(vertices)
-        edges = self.edges
-        for end in ("src_node", "dst_node"):
-            edges = skew_join(edges, vertices.select(F.col("node").alias(end)), end, "left_semi")
+        edges = join_both_ends(self.edges, vertices.select("node"), ("src_node", "dst_node"), "left_semi")
         return Graph(vertices, edges, count)
 
     def topology(self) -> Graph:
@@ -91,4 +105,4 @@ class Graph:
 
     def adjacency(self) -> DataFrame:
         """One (node, neighbor) row for each vertex and each other vertex joined to it in either direction."""
-        return both_directions(self.links().where("a != b"), "a", "b")
+        return both_directions(self.links().where("a != b"))

@@ -29,20 +29,24 @@ def article_words(articles: DataFrame) -> DataFrame:
     return texts.select("doc_id", words(F.col("text")).alias("words"))
 
 
-def find_names(documents: DataFrame, lookup: DataFrame) -> DataFrame:
-    """(doc_id, first_word, last_word, id) wherever the words of a raw name occur in the stored `documents`.
+def name_phrases(lookup: DataFrame) -> DataFrame:
+    """The distinct (words, id) pairs of the lookup's raw names."""
+    return alias_pairs(lookup).select(words(F.col("raw_name")).alias("words"), "id").distinct()
 
-    The lookup grows with the graph, so it is joined rather than broadcast. The opening words at each position tell
+
+def find_names(documents: DataFrame, names: DataFrame) -> DataFrame:
+    """(doc_id, first_word, last_word, id) wherever one of the (words, id) `names` occurs in the stored `documents`.
+
+    The names grow with the graph, so they are joined rather than broadcast. The opening words at each position tell
     which name lengths are worth trying there, and only those spans are cut out and compared in full.
     """
-    spelled = alias_pairs(lookup).select("id", words(F.col("raw_name")).alias("words"))
     names = stage(
-        spelled.selectExpr(
+        names.selectExpr(
             "id",
             "array_join(words, ' ') AS phrase",
             "size(words) AS length",
             f"xxhash64(slice(words, 1, {OPENING_WORDS})) AS opening",
-        ).distinct()
+        )
     )
     at_position = ", ".join(f"xxhash64(slice(words, i + 1, {n}))" for n in range(1, OPENING_WORDS + 1))
     openings = documents.selectExpr(
@@ -53,7 +57,8 @@ def find_names(documents: DataFrame, lookup: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("first_word", "length")).alias("spans"))
     )
-    cut_out = "struct(span.first_word, span.length, array_join(slice(words, span.first_word, span.length), ' ') AS phrase)"
+    phrase = "array_join(slice(words, span.first_word, span.length), ' ')"
+    cut_out = f"struct(span.first_word, span.length, {phrase} AS phrase)"
     phrases = documents.join(spans, "doc_id").selectExpr("doc_id", f"inline(transform(spans, span -> {cut_out}))")
     return skew_join(phrases, names.where("length > 0"), ["phrase", "length"]).selectExpr(
         "doc_id", "bigint(first_word) AS first_word", "bigint(first_word + length - 1) AS last_word", "id"
@@ -62,7 +67,7 @@ def find_names(documents: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def link_mentions(articles: DataFrame, lookup: DataFrame) -> DataFrame:
     """(doc_id, entity_id, num_mentions, first_word). Matches that end at the same word are one mention."""
-    matches = find_names(stage(article_words(articles)), lookup)
+    matches = find_names(stage(article_words(articles)), name_phrases(lookup))
     return matches.groupBy("doc_id", F.col("id").alias("entity_id")).agg(
         F.count_distinct("last_word").alias("num_mentions"), F.min("first_word").alias("first_word")
     )

@@ -17,7 +17,7 @@ from knotwork.operators.labeling import is_held_out
 from knotwork.operators.relational import null_safe_join
 from knotwork.operators.retrieval import candidate_pairs
 from knotwork.schemas import EXTRACTED, FACT_COLUMNS, SEED
-from knotwork.sources.staging import stage_and_measure
+from knotwork.sources.staging import stage, stage_and_measure
 from knotwork.sources.tables import literal_table
 
 REGULARIZATION = 1e-3
@@ -58,19 +58,22 @@ class LogisticModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> LogisticModel:
+        """The model that `to_table` saved."""
         return cls(**table.first().asDict())
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row, for saving."""
         return literal_table(spark, [(self.intercept, dict(self.weights))], self.SCHEMA)
 
     def probability(self) -> Column:
+        """The predicted probability, for rows that have the features as columns."""
         log_odds = sum((weight * F.col(name) for name, weight in sorted(self.weights.items())), F.lit(self.intercept))
         return 1 / (1 + F.exp(-log_odds))
 
 
 def held_out_auc(rows: DataFrame, score: str, label: str) -> float:
     """The area under the ROC curve of `score` on the held-out rows whose `label` is known."""
-    judged = rows.where(F.col("held_out") & F.isnotnull(label)).select(score, F.col(label).cast("double").alias("label"))
+    judged = rows.where("held_out").select(score, F.col(label).cast("double").alias("label")).dropna()
     return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(judged)
 
 
@@ -121,3 +124,10 @@ def fact_examples(graph: Graph) -> DataFrame:
         "ln(dst_facts) AS log_dst_facts",
         "like_facts / (dst_facts + 2) AS typicality",
     )
+
+
+def fact_confidences(graph: Graph) -> DataFrame:
+    """The distinct extracted facts with their `confidence`, the learned chance that a curated edge confirms them."""
+    examples = stage(fact_examples(graph))
+    model = LogisticModel.fit(examples.where("NOT held_out"), FACT_FEATURES, "confirmed")
+    return examples.select(*FACT_COLUMNS, "confirmed", "held_out", model.probability().alias("confidence"))

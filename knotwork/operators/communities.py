@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.scores import best_first, stable_sum
 from knotwork.graph import Graph
-from knotwork.operators.relational import both_directions, number_rows, skew_join, top_per_group
+from knotwork.operators.relational import (
+    both_directions,
+    join_both_ends,
+    number_rows,
+    ranked_list,
+    skew_join,
+    top_per_group,
+)
 from knotwork.operators.structure import with_edge_counts
 from knotwork.schemas import UNASSIGNED
 from knotwork.sources.staging import stage, stage_and_count
@@ -21,13 +28,14 @@ def assigned(vertices: DataFrame) -> DataFrame:
 
 
 def community_sizes(vertices: DataFrame) -> DataFrame:
+    """(community_id, size) for each value of `community_id`."""
     return vertices.groupBy("community_id").agg(F.count("*").alias("size"))
 
 
 def with_top_members(groups: DataFrame, scored: DataFrame, key: str, count: int = TOP_MEMBERS) -> DataFrame:
     """Add `top_members` to one row per group: the names of its highest-scoring named vertices, best first."""
     leaders = top_per_group(scored.where("name IS NOT NULL"), key, best_first("pagerank", "id"), count)
-    names = leaders.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("rank", "name")))["name"].alias("top_members"))
+    names = leaders.groupBy(key).agg(ranked_list("name").alias("top_members"))
     return groups.join(names, key, "left").withColumn("top_members", F.coalesce("top_members", F.array()))
 
 
@@ -38,7 +46,7 @@ def summarize_communities(enriched: DataFrame, count: int = TOP_MEMBERS) -> Data
 
 def summarize_components(graph: Graph, members: DataFrame, count: int = TOP_MEMBERS) -> DataFrame:
     """Size, edge rows, share of the vertices and top members for each `component_id` of the scored `members`."""
-    members = stage(with_edge_counts(members, graph.edges).select("id", "name", "pagerank", "component_id", "out_edges"))
+    members = stage(with_edge_counts(members.select("node", "id", "name", "pagerank", "component_id"), graph.edges))
     totals = members.groupBy("component_id").agg(
         F.count("*").alias("size"),
         F.sum("out_edges").alias("edge_rows"),
@@ -54,9 +62,8 @@ def modularity_terms(graph: Graph, members: DataFrame, groupings: Sequence[str])
     """
     links, num_links = stage_and_count(graph.links())
     groups = members.select("node", F.array(*groupings).alias("groups"))
-    for end in ("a", "b"):
-        links = skew_join(links, groups.toDF(end, f"groups_{end}"), end)
-    ends = both_directions(links, "groups_a", "groups_b").selectExpr("posexplode(node)", "neighbor")
+    links = join_both_ends(links, groups)
+    ends = both_directions(links, "a_groups", "b_groups").selectExpr("posexplode(node)", "neighbor")
     rows = ends.selectExpr("pos", "col", "false AS is_vertex", "col <=> neighbor[pos] AS is_inner").union(
         groups.selectExpr("posexplode(groups)", "true", "false")
     )

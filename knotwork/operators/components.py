@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.graph import Graph
-from knotwork.operators.relational import both_directions, skew_join
+from knotwork.operators.relational import both_directions, join_both_ends, skew_join
 from knotwork.operators.remainders import finish_components
 from knotwork.sources.staging import stage, stage_and_count, temporary_stages
 
@@ -25,11 +25,11 @@ def draw(node: str | Column, *salt: object) -> Column:
 def _label_by_contraction(links: DataFrame, remainder_links: int, level: int) -> DataFrame:
     lowest = F.min_by("neighbor", draw("neighbor", level))
     parent = F.when(draw(lowest, level) < draw("node", level), lowest).otherwise(F.col("node"))
-    parents = stage(both_directions(links, "a", "b").groupBy("node").agg(parent.alias("parent")))
-    for end in ("a", "b"):
-        links = skew_join(links, parents.toDF(end, f"parent_{end}"), end)
-    crossing = links.selectExpr("least(parent_a, parent_b) AS a", "greatest(parent_a, parent_b) AS b").where("a != b")
-    contracted, size = stage_and_count(crossing.distinct())
+    parents = stage(both_directions(links).groupBy("node").agg(parent.alias("parent")))
+    merged = join_both_ends(links, parents).selectExpr(
+        "least(a_parent, b_parent) AS a", "greatest(a_parent, b_parent) AS b"
+    )
+    contracted, size = stage_and_count(merged.where("a != b").distinct())
     if size == 0:
         return stage(parents.toDF("node", "component"))
     if size <= remainder_links:

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.json_objects import entry_kinds, field_value, object_entries, strip_padding
+from knotwork.functions.json_objects import field_kinds, is_json_object, object_fields, object_shape, strip_padding
 from knotwork.operators.relational import number_rows_per_group, skew_join
 from knotwork.schemas import EDGE_COLUMNS, VERTEX_COLUMNS
 from knotwork.sources.staging import stage
@@ -24,20 +24,13 @@ def in_folder(lines: DataFrame, folder: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Add the fields of a `folder` record and the line's `kind`: blank, malformed, keyless or good."""
-    entries = F.col("entries")
-    keyless = reduce(or_, map(F.isnull, REQUIRED_FIELDS[folder]))
-    kind = (
-        F.when(strip_padding(F.col("line_text")) == "", BLANK)
-        .when(entries.isNull(), MALFORMED)
-        .when(keyless, KEYLESS)
-        .otherwise(GOOD)
-    )
-    return (
-        lines.withColumn("entries", object_entries(F.col("line_text")))
-        .withColumns({name: field_value(entries, name) for name in FIELDS[folder]})
-        .withColumn("kind", kind)
-        .drop("entries")
-    )
+    line = F.col("line_text")
+    record = F.when(is_json_object(line), object_fields(line, FIELDS[folder]))
+    keyless = reduce(or_, (F.isnull(f"record.{name}") for name in REQUIRED_FIELDS[folder]))
+    kind = F.when(strip_padding(line) == "", BLANK).when(F.isnull("record"), MALFORMED).when(keyless, KEYLESS)
+    # Spark would copy a plain column's parsing into every later filter; a generated column is parsed once.
+    parsed = lines.withColumn("record", F.explode(F.array(record)))
+    return parsed.select(*lines.columns, "record.*", kind.otherwise(GOOD).alias("kind"))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -71,31 +64,32 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """For each expected or occurring field, the objects in which it is a string, null, something else or absent."""
-    objects = lines.where(F.col("folder").isin(*FIELDS)).select("folder", entry_kinds(F.col("line_text")).alias("entries"))
-    # Each object also reports one null field, whose count is the folder's number of objects.
-    keys = F.array_append(F.array_distinct("entries.key"), F.lit(None).cast("string"))
-    fields = F.transform(keys, lambda key: F.struct(key.alias("field"), field_value(F.col("entries"), key).alias("kind")))
-    declared = [(folder, field, "expected") for folder, names in FIELDS.items() for field in names]
-    counts = stage(
-        objects.select("folder", F.inline(fields))
-        .union(literal_table(lines.sparkSession, declared, "folder string, field string, kind string"))
+    line = F.col("line_text")
+    objects = lines.where(F.col("folder").isin(*FIELDS) & is_json_object(line))
+    shapes = stage(objects.groupBy("folder", object_shape(line).alias("shape")).agg(F.count("*").alias("lines")))
+    found = (
+        shapes.select("*", F.posexplode(field_kinds(F.col("shape"))).alias("position", "entry"))
+        .groupBy("folder", "shape", "lines", "entry.field")
+        .agg(F.max_by("entry.kind", "position").alias("kind"))
+    )
+    declared = [(folder, field, "expected", 0) for folder, names in FIELDS.items() for field in names]
+    declared = literal_table(lines.sparkSession, declared, "folder string, field string, kind string, lines bigint")
+    per_kind = (F.expr(f"sum(if(kind = '{kind}', lines, 0)) AS {kind}_lines") for kind in ("string", "null", "other"))
+    counts = (
+        declared.union(found.select(declared.columns))
         .groupBy("folder", "field")
-        .agg(
-            F.count("*").alias("objects"),
-            F.bool_or(F.col("kind") == "expected").alias("expected"),
-            *(F.count_if(F.col("kind") == kind).alias(f"{kind}_lines") for kind in ("string", "null", "other")),
-        )
+        .agg(F.expr("any(kind = 'expected') AS expected"), *per_kind)
     )
-    totals = counts.where("field IS NULL").select("folder", "objects")
-    report = skew_join(counts.where("field IS NOT NULL").drop("objects"), totals, "folder", "left")
+    totals = shapes.groupBy("folder").agg(F.sum("lines").alias("objects"))
     absent = F.expr("coalesce(objects, 0) - string_lines - null_lines - other_lines")
-    return report.withColumn("absent_lines", absent).drop("objects")
+    return skew_join(counts, totals, "folder", "left").withColumn("absent_lines", absent).drop("objects")
 
 
 def files_to_merge(lines: DataFrame) -> DataFrame:
     """Each folder's `part-*.json` files or, if it has none, all its `*.json` files."""
     name = F.col("file_name")
-    files = lines.where(name.endswith(".json")).select("folder", name, name.startswith("part-").alias("is_part")).distinct()
+    files = lines.where(name.endswith(".json")).select("folder", name).distinct()
+    files = files.withColumn("is_part", name.startswith("part-"))
     folders = files.groupBy("folder").agg(F.max("is_part").alias("is_part"))
     return skew_join(files, folders, ["folder", "is_part"]).drop("is_part")
 

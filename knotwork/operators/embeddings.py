@@ -38,7 +38,8 @@ def embed_vertices(graph: Graph, steps: int = SMOOTHING_STEPS, seed: int = SEED)
         length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
         for _ in range(steps):
             scaled = vectors.selectExpr("*", f"{_SCALE} * weight / {length} AS factor")
-            sent = scaled.selectExpr("node AS neighbor", "weight", *(f"rint({axis} * factor) AS {axis}" for axis in axes))
+            rounded = (f"rint({axis} * factor) AS {axis}" for axis in axes)
+            sent = scaled.selectExpr("node AS neighbor", "weight", *rounded)
             own_weight = F.expr("max(weight) FILTER (WHERE node = neighbor) AS weight")
             heard = skew_join(near, sent, "neighbor").groupBy("node")
             vectors = stage(heard.agg(own_weight, *(F.expr(f"sum({axis}) AS {axis}") for axis in axes)))

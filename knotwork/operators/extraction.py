@@ -7,7 +7,7 @@ which outvotes their individual mistakes, and the learned patterns are then appl
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from knotwork.operators.articles import article_words, find_names
+from knotwork.operators.articles import article_words, find_names, name_phrases
 from knotwork.operators.relational import skew_join
 from knotwork.operators.triples import stated_facts
 from knotwork.schemas import EXTRACTED
@@ -22,9 +22,10 @@ def neighbouring_names(articles: DataFrame, lookup: DataFrame) -> DataFrame:
     A name inside a longer one is ignored, and an ambiguous name is read as its smallest id.
     """
     documents = stage(article_words(articles))
-    in_text = Window.partitionBy("doc_id").orderBy("first_word", F.desc("last_word"), "id")
+    matches = find_names(documents, name_phrases(lookup).groupBy("words").agg(F.min("id").alias("id")))
+    in_text = Window.partitionBy("doc_id").orderBy("first_word", F.desc("last_word"))
     covered_to = F.max("last_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    names = find_names(documents, lookup).withColumn("covered_to", covered_to).where("last_word > coalesce(covered_to, 0)")
+    names = matches.withColumn("covered_to", covered_to).where("last_word > coalesce(covered_to, 0)")
     gap = F.struct(
         F.col("id").alias("first_id"),
         F.lead("id").over(in_text).alias("second_id"),
@@ -50,7 +51,8 @@ def learn_patterns(pairs: DataFrame, labels: DataFrame, min_confidence: float =
         "trim(relation) AS predicate",
         "stack(2, src, dst, false, dst, src, true) AS (first_id, second_id, inverted)",
     )
-    votes = pairs.join(either_way, ["doc_id", "first_id", "second_id"]).groupBy("pattern", "predicate", "inverted").count()
+    labelled = pairs.join(either_way, ["doc_id", "first_id", "second_id"])
+    votes = labelled.groupBy("pattern", "predicate", "inverted").count()
     winners = votes.groupBy("pattern").agg(
         F.max(F.struct("count", "predicate", "inverted")).alias("winner"),
         (F.max("count") / (F.sum("count") + 1)).alias("confidence"),

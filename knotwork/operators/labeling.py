@@ -14,7 +14,7 @@ from knotwork.functions.scores import stable_sum
 from knotwork.functions.text import WORD
 from knotwork.graph import Graph
 from knotwork.operators.components import component_labels
-from knotwork.operators.relational import both_directions, skew_join, top_per_group
+from knotwork.operators.relational import both_directions, join_both_ends, skew_join, top_per_group
 from knotwork.sources.staging import stage, stage_and_count
 
 # The classifier's size is bounded by this many features; rarer ones carry too little evidence to learn from.
@@ -85,11 +85,10 @@ def _strongest(votes: DataFrame, key: str, name: str) -> DataFrame:
 
 def _spread(seeds: DataFrame, links: DataFrame, steps: int) -> DataFrame:
     """(node, topic, strength): each node's strongest few topics after `steps` steps from the `seeds`."""
-    arcs = both_directions(links.where("a != b"), "a", "b")
-    degrees = arcs.groupBy("node").count()
-    for end in ("node", "neighbor"):
-        arcs = skew_join(arcs, degrees.toDF(end, f"{end}_degree"), end)
-    arcs = stage(arcs.selectExpr("node", "neighbor", "1 / sqrt(node_degree) / sqrt(neighbor_degree) AS weight"))
+    links = links.where("a != b")
+    degrees = both_directions(links).groupBy("node").agg(F.count("*").alias("degree"))
+    weight = "1 / sqrt(a_degree) / sqrt(b_degree) AS weight"
+    arcs = stage(join_both_ends(links, degrees).selectExpr("stack(2, a, b, b, a) AS (node, neighbor)", weight))
     beliefs = seeds
     for _ in range(steps):
         heard = skew_join(arcs, beliefs, "node").selectExpr("neighbor", "topic", "strength * weight")

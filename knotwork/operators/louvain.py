@@ -1,13 +1,15 @@
 """Multi-level Louvain community detection (Blondel et al., 2008) as joins and aggregations.
 
-On the way up, nodes gather in stars around the neighbours that raise modularity most, and the stars become the nodes
-of the next level. On the way back down, each level's nodes start in their star's community and move to the
-neighbouring community that suits them best, which repairs early mistakes.
-
-A level is a table of arcs, two for each link: `(scope, penalty, node, degree, neighbor, neighbor_degree, weight)`.
-A scope is an independent problem, either the whole graph or one component, and its penalty is
-`resolution / (2 * links)`. Weights and degrees are whole numbers and all choices are drawn from the node numbers, so
-the result does not depend on row order or partitioning.
+The textbook method moves one node at a time. Here all nodes act at once, in two phases:
+
+1. On the way up, nodes gather in stars around the neighbours that raise modularity most, and the stars become the
+   nodes of the next level. A star's centre never moves, so two nodes cannot swap places and miss each other.
+2. On the way back down, each level's nodes start in their star's community and move to the neighbouring community
+   that suits them best, which repairs early mistakes.
+
+A level is a table of links: `(scope, penalty, a, a_degree, b, b_degree, weight)`. A scope is an independent problem,
+either the whole graph or one part of it, and its penalty is `resolution / (2 * links)`. Weights and degrees are whole
+numbers and all choices are drawn from the node numbers, so the result does not depend on row order or partitioning.
 """
 
 from collections.abc import Sequence
@@ -21,7 +23,7 @@ from knotwork.concurrency import concurrently
 from knotwork.functions.scores import stable_sum
 from knotwork.graph import Graph
 from knotwork.operators.components import component_labels, draw, name_components
-from knotwork.operators.relational import both_directions, number_rows, skew_join
+from knotwork.operators.relational import join_both_ends, number_rows, skew_join
 from knotwork.operators.remainders import finish_communities
 from knotwork.schemas import UNASSIGNED
 from knotwork.sources.staging import stage, stage_and_count, stage_and_measure, temporary_stages
@@ -35,15 +37,12 @@ REMAINDER_LINKS = 150_000
 # nodes move one by one from the start.
 TINY_SCOPE_LINKS = 500
 
-# Small scopes are finished together, in batches of about this many arcs.
-BATCH_ARCS = 20_000
+# Small scopes are finished together, in batches of about this many links.
+BATCH_LINKS = 10_000
 
 # Contraction stops once further merging cannot add more modularity than this.
 MIN_HEADROOM = 0.001
 
-# What joining the two ends of an arc adds to the modularity, in units of one link.
-_GAIN = "weight - penalty * degree * neighbor_degree"
-
 
 @dataclass(frozen=True)
 class Louvain:
@@ -61,7 +60,7 @@ class Louvain:
         return graph.vertices.join(found, "node", "left").fillna({"community_id": UNASSIGNED})
 
     def run_at_resolutions(self, graph: Graph, resolutions: Sequence[float]) -> DataFrame:
-        """The vertices with an edge, once per `resolution`. The runs share the first level's arcs."""
+        """The vertices with an edge, once per `resolution`. The runs share the first level's links."""
         labelled = (
             found.withColumn("resolution", F.lit(float(resolution)))
             for resolution, found in zip(resolutions, self._at_resolutions(graph, resolutions))
@@ -70,70 +69,71 @@ class Louvain:
 
     def run_per_component(self, graph: Graph, resolution: float = 1.0) -> DataFrame:
         """The vertices with an edge and their `component_id`, clustering each component as a graph of its own."""
+        links = stage(graph.links())
+        components = component_labels(links)
+        found = self.run_per_scope(skew_join(links, components.toDF("a", "scope"), "a"), resolution)
+        return name_components(graph.vertices, components).join(found, "node")
+
+    def run_per_scope(self, links: DataFrame, resolution: float = 1.0) -> DataFrame:
+        """(node, community_id) for distinct (scope, a, b) links, where scopes are graphs with no node in common."""
         _require_positive([resolution])
         with temporary_stages() as keep:
-            links = stage(graph.links())
-            components = keep(component_labels(links))
-            sizes = skew_join(links, components.toDF("a", "scope"), "a").groupBy("scope").count()
-            scopes = skew_join(components.toDF("node", "scope"), sizes, "scope").select(
-                "node",
-                "scope",
-                (resolution / (2 * F.col("count"))).alias("penalty"),
-                (F.col("count") <= TINY_SCOPE_LINKS).alias("tiny"),
+            links = stage(links)
+            scopes = links.groupBy("scope").agg(
+                (resolution / (2 * F.count("*"))).alias("penalty"), (F.count("*") <= TINY_SCOPE_LINKS).alias("tiny")
             )
-            arcs, metrics = stage_and_measure(skew_join(_first_arcs(links), scopes, "node"), tiny=F.count_if("tiny"))
+            level, counts = stage_and_measure(skew_join(_first_level(links), scopes, "scope"), tiny=F.count_if("tiny"))
             tiny, large = concurrently(
-                graph.spark,
-                lambda: stage(self._finish(arcs.where("tiny"), metrics["tiny"])),
-                lambda: self._solve_level(arcs.where("NOT tiny")),
+                links.sparkSession,
+                lambda: self._finish(level.where("tiny"), counts["tiny"]),
+                lambda: self._solve(level.where("NOT tiny")),
             )
             found = keep(tiny).union(keep(large))
-        return name_components(graph.vertices, components).join(_numbered(found), "node")
+        return _numbered(found)
 
     def _at_resolutions(self, graph: Graph, resolutions: Sequence[float]) -> list[DataFrame]:
         """(node, community_id) for each resolution, with the whole graph as one scope."""
         _require_positive(resolutions)
 
         def solve(resolution: float) -> DataFrame:
-            scoped = arcs.withColumns({"scope": F.lit(0), "penalty": F.lit(resolution / max(size, 1))})
-            return stage(self._finish(scoped, size)) if size <= 2 * TINY_SCOPE_LINKS else self._solve_level(scoped)
+            scoped = level.withColumns({"scope": F.lit(0), "penalty": F.lit(resolution / max(2 * size, 1))})
+            return self._finish(scoped, size) if size <= TINY_SCOPE_LINKS else self._solve(scoped)
 
         with temporary_stages() as keep:
-            arcs, size = stage_and_count(_first_arcs(graph.links()))
+            level, size = stage_and_count(_first_level(graph.links()))
             runs = concurrently(graph.spark, *(partial(solve, resolution) for resolution in resolutions))
             found = [keep(run) for run in runs]
         return [_numbered(assignment) for assignment in found]
 
-    def _solve_level(self, arcs: DataFrame, level: int = 0) -> DataFrame:
+    def _solve(self, level: DataFrame, depth: int = 0) -> DataFrame:
         """The stored (node, community) assignment of the nodes of one level."""
-        placed = stage(_with_totals(self._gather_in_stars(arcs, level)))
+        placed = stage(_with_totals(self._gather_in_stars(level, depth)))
         contracted, metrics = stage_and_measure(
-            _contract(arcs, placed),
+            _contract(level, placed),
             size=F.count("*"),
-            headroom=stable_sum(f"penalty * greatest({_GAIN}, 0)"),
+            headroom=stable_sum("2 * penalty * greatest(weight - penalty * a_degree * b_degree, 0)"),
         )
         if (metrics["headroom"] or 0) > MIN_HEADROOM:
             if self._fits_one_task(contracted, metrics["size"]):
-                above = stage(self._finish(contracted, metrics["size"]))
+                above = self._finish(contracted, metrics["size"])
             else:
-                above = self._solve_level(contracted, level + 1)
+                above = self._solve(contracted, depth + 1)
             merged = skew_join(placed, above.toDF("community", "parent"), "community", "left")
             placed = _with_totals(
                 merged.selectExpr("node", "degree", "penalty", "coalesce(parent, community) AS community")
             )
-        return stage(_move_nodes(arcs, placed))
+        return stage(_move_nodes(level, placed))
 
-    def _gather_in_stars(self, arcs: DataFrame, level: int) -> DataFrame:
+    def _gather_in_stars(self, level: DataFrame, depth: int) -> DataFrame:
         """Each node follows its best neighbour if that one is heavier, unless it has followers itself."""
         option = F.struct(
-            F.expr(_GAIN).alias("gain"),
-            draw("neighbor", self.seed, level).alias("draw"),
+            F.expr("weight - penalty * degree * neighbor_degree AS gain"),
+            draw("neighbor", self.seed, depth).alias("draw"),
             F.col("neighbor_degree").alias("degree"),
             F.col("neighbor").alias("node"),
         )
-        nodes = arcs.groupBy("node", "degree", "penalty").agg(
-            F.max(option).alias("best"), draw("node", self.seed, level).alias("draw")
-        )
+        choice = F.max(option).alias("best"), draw("node", self.seed, depth).alias("draw")
+        nodes = _arcs(level).groupBy("node", "degree", "penalty").agg(*choice)
         follows = "best.gain > 0 AND array(best.degree, best.draw) > array(degree, draw)"
         wishes = nodes.selectExpr(
             "*", f"if({follows}, best.node, node) AS leader", f"if({follows}, best.degree, degree) AS leader_degree"
@@ -143,15 +143,16 @@ class Louvain:
         community = F.expr("if(any(node = leader), node, max(leader)) AS community")
         return wishes.selectExpr(both_ends, "penalty", "leader").groupBy("node", "degree", "penalty").agg(community)
 
-    def _fits_one_task(self, arcs: DataFrame, size: int) -> bool:
-        limit = 2 * self.remainder_links
-        return size <= limit or arcs.groupBy("scope").count().where(F.col("count") > limit).isEmpty()
+    def _fits_one_task(self, level: DataFrame, size: int) -> bool:
+        """Whether no scope has more than `remainder_links` links."""
+        limit = self.remainder_links
+        return size <= limit or level.groupBy("scope").count().where(F.col("count") > limit).isEmpty()
 
-    def _finish(self, arcs: DataFrame, size: int) -> DataFrame:
-        seed, batch = self.seed, F.pmod(F.xxhash64("scope"), F.lit(size // BATCH_ARCS + 1))
-        return arcs.groupBy(batch).applyInPandas(
-            lambda scopes: finish_communities(scopes, seed), "node bigint, community bigint"
-        )
+    def _finish(self, level: DataFrame, size: int) -> DataFrame:
+        """Like `_solve` for a level whose scopes are all small, spreading whole scopes over the tasks."""
+        seed, batch = self.seed, F.pmod(F.xxhash64("scope"), F.lit(size // BATCH_LINKS + 1))
+        schema = "node bigint, community bigint"
+        return stage(level.groupBy(batch).applyInPandas(lambda scopes: finish_communities(scopes, seed), schema))
 
 
 def _require_positive(resolutions: Sequence[float]) -> None:
@@ -159,13 +160,19 @@ def _require_positive(resolutions: Sequence[float]) -> None:
         raise ValueError(f"Resolutions must be positive, not {list(resolutions)}")
 
 
-def _first_arcs(links: DataFrame) -> DataFrame:
-    """The arcs of distinct (a, b) links. A loop adds 2 to its node's degree but draws it nowhere, so it weighs 0."""
-    arcs = both_directions(links, "a", "b")
-    degrees = arcs.groupBy("node").count()
-    for end, degree in (("neighbor", "neighbor_degree"), ("node", "degree")):
-        arcs = skew_join(arcs, degrees.toDF(end, degree), end)
-    return arcs.withColumn("weight", F.expr("bigint(node != neighbor)"))
+def _first_level(links: DataFrame) -> DataFrame:
+    """Add degrees and weights to distinct links. A loop adds 2 to a degree but draws its node nowhere: it weighs 0."""
+    degrees = links.selectExpr("stack(2, a, b) AS node").groupBy("node").agg(F.count("*").alias("degree"))
+    return join_both_ends(links, degrees).withColumn("weight", F.expr("bigint(a != b)"))
+
+
+def _arcs(level: DataFrame) -> DataFrame:
+    """Each link as seen from either end."""
+    return level.selectExpr(
+        "stack(2, a, a_degree, b, b_degree, b, b_degree, a, a_degree) AS (node, degree, neighbor, neighbor_degree)",
+        "penalty",
+        "weight",
+    )
 
 
 def _with_totals(nodes: DataFrame) -> DataFrame:
@@ -173,23 +180,23 @@ def _with_totals(nodes: DataFrame) -> DataFrame:
     return skew_join(nodes, nodes.groupBy("community").agg(F.sum("degree").alias("total")), "community")
 
 
-def _contract(arcs: DataFrame, placed: DataFrame) -> DataFrame:
-    """The arcs between communities. A community linked to no other is final and drops out here."""
-    homes = placed.select("node", "community", "total")
-    for end in ("neighbor", "node"):
-        arcs = skew_join(arcs, homes.toDF(end, f"{end}_community", f"{end}_total"), end)
-    return (
-        arcs.where("node_community != neighbor_community")
-        .groupBy("scope", "penalty", "node_community", "node_total", "neighbor_community", "neighbor_total")
-        .sum("weight")
-        .toDF("scope", "penalty", "node", "degree", "neighbor", "neighbor_degree", "weight")
-    )
+def _contract(level: DataFrame, placed: DataFrame) -> DataFrame:
+    """The next level: the links between communities. A community linked to no other is final and drops out here."""
+    crossing = join_both_ends(level, placed.select("node", "community", "total")).where("a_community != b_community")
+    return crossing.groupBy(
+        "scope",
+        "penalty",
+        F.expr("least(a_community, b_community) AS a"),
+        F.expr("if(a_community < b_community, a_total, b_total) AS a_degree"),
+        F.expr("greatest(a_community, b_community) AS b"),
+        F.expr("if(a_community < b_community, b_total, a_total) AS b_degree"),
+    ).agg(F.sum("weight").alias("weight"))
 
 
-def _move_nodes(arcs: DataFrame, placed: DataFrame) -> DataFrame:
+def _move_nodes(level: DataFrame, placed: DataFrame) -> DataFrame:
     """(node, community) after every node has moved to its best community, staying on a tie."""
     columns = ["node", "degree", "penalty", "community", "total"]
-    heard = skew_join(arcs, placed.selectExpr("node AS neighbor", "community", "total"), "neighbor")
+    heard = skew_join(_arcs(level), placed.selectExpr("node AS neighbor", "community", "total"), "neighbor")
     options = (
         heard.selectExpr(*columns, "weight", "false AS own")
         .union(placed.selectExpr(*columns, "0L AS weight", "true AS own"))

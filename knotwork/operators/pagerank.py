@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 RESET_PROBABILITY = 0.15
 ITERATIONS = 10
+TOLERANCE = 0.005
 
 # This many iterations run as one Spark query before their result is stored and the lineage cut.
 ITERATIONS_PER_STAGE = 10
@@ -98,7 +99,7 @@ class PageRank:
             scorings[iterations] = self.scores(progress)
         return scorings
 
-    def run_until_settled(self, tolerance: float = 0.005) -> DataFrame:
+    def run_until_settled(self, tolerance: float = TOLERANCE) -> DataFrame:
         """The vertices with scores that are each within the relative `tolerance` of their limit.
 
         Started from the reset probability, ranks only rise. Later blocks of iterations spread the latest rise

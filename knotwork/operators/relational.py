@@ -39,6 +39,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return skew_join(left.withColumn("_key", key), right.withColumn("_key", key).drop(*on), "_key", how).drop("_key")
 
 
+def join_both_ends(
+    pairs: DataFrame, values: DataFrame, ends: Sequence[str] = ("a", "b"), how: str = "inner"
+) -> DataFrame:
+    """Look up both `ends` of each pair in the first column of `values`, adding the others as `<end>_<column>`."""
+    for end in ends:
+        pairs = skew_join(pairs, values.toDF(end, *(f"{end}_{name}" for name in values.columns[1:])), end, how)
+    return pairs
+
+
 def top_rows(frame: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows in one sorted partition, with a leading `rank` column that counts from 1."""
     rank = (F.monotonically_increasing_id() + 1).cast("int")
@@ -60,6 +69,11 @@ def top_per_group(frame: DataFrame, group: str | Sequence[str], order: Sequence[
     return keep_best(frame, *_names(group))
 
 
+def ranked_list(value: str | Column) -> Column:
+    """Aggregate: the values of the rows that `top_per_group` kept, as an array in the order of their rank."""
+    return F.sort_array(F.collect_list(F.named_struct(F.lit("rank"), "rank", F.lit("value"), value)))["value"]
+
+
 def number_rows(frame: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows from 0 without gaps in the total order `order`, without gathering them in one task.
 
@@ -86,9 +100,6 @@ def number_rows_per_group(frame: DataFrame, group: str | Sequence[str], order: S
     return skew_join(numbered, firsts, group).withColumn(name, F.col(name) - F.col("_first")).drop("_first")
 
 
-def both_directions(pairs: DataFrame, first: str, second: str, *carried: str) -> DataFrame:
+def both_directions(pairs: DataFrame, first: str = "a", second: str = "b") -> DataFrame:
     """Each pair as two (node, neighbor) rows, made in one pass over `pairs`."""
-    ends = F.expr(
-        f"inline(array(struct({first} AS node, {second} AS neighbor), struct({second} AS node, {first} AS neighbor)))"
-    )
-    return pairs.select(ends, *carried)
+    return pairs.selectExpr(f"stack(2, {first}, {second}, {second}, {first}) AS (node, neighbor)")

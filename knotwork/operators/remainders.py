@@ -83,13 +83,14 @@ def _move_one_by_one(neighbors: list[list], degrees: list[float], penalties: lis
     return community
 
 
-def finish_communities(arcs: pd.DataFrame, seed: int) -> pd.DataFrame:
-    """The last Louvain levels for the weighted arcs of one or more whole scopes."""
-    arcs = arcs.sort_values(["node", "neighbor"])
-    nodes, tails, heads = _dense(arcs["node"], arcs["neighbor"])
+def finish_communities(links: pd.DataFrame, seed: int) -> pd.DataFrame:
+    """The last Louvain levels for the weighted links of one or more whole scopes."""
+    mirrored = links.assign(a=links["b"], b=links["a"], a_degree=links["b_degree"])
+    arcs = pd.concat([links, mirrored]).sort_values(["a", "b"])
+    nodes, tails, heads = _dense(arcs["a"], arcs["b"])
     weights, member_of = arcs["weight"].to_numpy(), np.arange(len(nodes))
     degrees, penalties = np.zeros((2, len(nodes)))
-    degrees[tails], penalties[tails] = arcs["degree"], arcs["penalty"]
+    degrees[tails], penalties[tails] = arcs["a_degree"], arcs["penalty"]
     while True:
         neighbors = _lists_by(len(degrees), tails, zip(heads.tolist(), weights.tolist()))
         moved = _move_one_by_one(neighbors, degrees.tolist(), penalties.tolist(), seed)

@@ -9,12 +9,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.scores import best_first, comparable, stable_sum
+from knotwork.functions.scores import best_first, stable_sum
 from knotwork.functions.vectors import is_finite
 from knotwork.graph import distinct_facts, with_end_values
 from knotwork.operators.aliases import question_mentions, vertices_by_alias
 from knotwork.operators.communities import assigned
-from knotwork.operators.relational import number_rows_per_group, skew_join, top_per_group
+from knotwork.operators.relational import number_rows_per_group, ranked_list, skew_join, top_per_group
 from knotwork.schemas import FACT_COLUMNS
 from knotwork.sources.staging import stage
 
@@ -63,7 +63,9 @@ def rank_by_fusion(
     return best.select("question_id", "rank", "entity_id", "similarity", "pagerank", "fused_score")
 
 
-def ranking_quality(candidates: DataFrame, scored: DataFrame, similarity_weight: float = SIMILARITY_WEIGHT) -> DataFrame:
+def ranking_quality(
+    candidates: DataFrame, scored: DataFrame, similarity_weight: float = SIMILARITY_WEIGHT
+) -> DataFrame:
     """Mean reciprocal rank and recall of ranking the judged candidates by similarity, PageRank and their fusion."""
     methods = {"similarity": "similarity", "pagerank": "pagerank", "fusion": "fused_score"}
     judged = with_fused_score(candidates, scored, similarity_weight).where("relevant IS NOT NULL")
@@ -106,21 +108,20 @@ def rank_facts(anchors: DataFrame, edges: DataFrame, scored: DataFrame, count: i
     )
     per_anchor = top_per_group(skew_join(facts, anchors.select("id").distinct(), "id", "left_semi"), "id", order, count)
     offered = skew_join(anchors.select("question_id", "id"), per_anchor, "id").drop("id", "rank").distinct()
-    return top_per_group(offered, "question_id", order, count).select("question_id", "rank", *FACT_COLUMNS, "edge_score")
+    best = top_per_group(offered, "question_id", order, count)
+    return best.select("question_id", "rank", *FACT_COLUMNS, "edge_score")
 
 
 def recall_community_peers(anchors: DataFrame, enriched: DataFrame, count: int = COMMUNITY_PEERS) -> DataFrame:
     """For each question and anchor, the `count` most important other members of the anchor's community."""
     # One spare leader makes up for the anchor being a leader itself.
     leaders = top_per_group(assigned(enriched), "community_id", best_first("pagerank", "id"), count + 1)
-    lists = leaders.groupBy("community_id").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "id", "pagerank"))).alias("leaders")
-    )
+    lists = leaders.groupBy("community_id").agg(ranked_list(F.struct("id", "pagerank")).alias("leaders"))
     peers = skew_join(assigned(anchors), lists, "community_id").selectExpr(
-        "*", f"posexplode(slice(filter(leaders, leader -> leader.id != id), 1, {count})) AS (position, peer)"
+        "*", f"posexplode(slice(filter(leaders, leader -> leader.id != id), 1, {count})) AS (ahead, peer)"
     )
     return peers.selectExpr(
-        "question_id", "id AS anchor_id", "position + 1 AS rank", "peer.id AS entity_id", "community_id", "peer.pagerank"
+        "question_id", "id AS anchor_id", "ahead + 1 AS rank", "peer.id AS entity_id", "community_id", "peer.pagerank"
     )
 
 
@@ -133,54 +134,3 @@ def mark_community_candidates(candidates: DataFrame, anchors: DataFrame, communi
     return marked.selectExpr(
         "question_id", "entity_id", "similarity", "is_anchor", "community_id", "is_anchor OR is_near AS keep"
     )
-
-
-def facts_among(members: DataFrame, edges: DataFrame, scored: DataFrame) -> DataFrame:
-    """(question_id, src, relation, dst, score, line) for the facts with both ends among a question's `members`.
-
-    A fact is fetched through whichever end has fewer facts and then checked at the other, so naming a hub does not
-    pull in the hub's edges.
-    """
-    entities = scored.join(members.select("id").distinct(), "id", "left_semi").selectExpr(
-        "id", "struct(coalesce(name, id) AS name, pagerank) AS entity"
-    )
-    facts = stage(
-        with_end_values(distinct_facts(edges), stage(entities), "entity").selectExpr(
-            *FACT_COLUMNS,
-            "src_entity.pagerank + dst_entity.pagerank AS score",
-            "concat_ws(' | ', src_entity.name, relation, dst_entity.name) AS line",
-        )
-    )
-    degrees = facts.selectExpr("explode(array(src, dst)) AS id").groupBy("id").count()
-    filed = with_end_values(facts, degrees, "count").selectExpr(
-        *facts.columns, "if(src_count <= dst_count, src, dst) AS id", "if(src_count <= dst_count, dst, src) AS other"
-    )
-    fetched = skew_join(members, filed, "id")
-    both_ends = skew_join(fetched, members.withColumnRenamed("id", "other"), ["question_id", "other"], "left_semi")
-    return both_ends.drop("id", "other")
-
-
-def build_contexts(
-    questions: DataFrame, lookup: DataFrame, candidates: DataFrame, edges: DataFrame, enriched: DataFrame
-) -> DataFrame:
-    """One prompt-ready row per question: its anchors, best candidates and community peers, and the facts among them."""
-    anchors = stage(find_anchors(questions, lookup, enriched.select("id", "community_id")))
-    members = stage(
-        anchors.select("question_id", "id", F.lit(True).alias("is_anchor"))
-        .union(rank_by_fusion(candidates, enriched).select("question_id", "entity_id", F.lit(False)))
-        .union(recall_community_peers(anchors, enriched).select("question_id", "entity_id", F.lit(False)))
-        .groupBy("question_id", "id")
-        .agg(F.max("is_anchor").alias("is_anchor"))
-    )
-    entities = members.groupBy("question_id").agg(
-        F.count_if("is_anchor").alias("num_anchors"), F.sort_array(F.collect_list("id")).alias("entity_ids")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(-comparable("score"), *FACT_COLUMNS, "line")))
-    facts = (
-        facts_among(members.drop("is_anchor"), edges, enriched)
-        .groupBy("question_id")
-        .agg(F.count("*").alias("num_facts"), F.array_join(in_order["line"], "\n").alias("context"))
-    )
-    contexts = questions.select("question_id").join(entities, "question_id", "left").join(facts, "question_id", "left")
-    contexts = contexts.withColumn("entity_ids", F.coalesce("entity_ids", F.array()))
-    return contexts.fillna({"num_anchors": 0, "num_facts": 0, "context": ""})

@@ -1,16 +1,19 @@
 """Views of PageRank scores that show where they come from and what to keep."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.scores import best_first, comparable
+from knotwork.functions.scores import best_first, comparable, stable_sum
 from knotwork.graph import Graph
-from knotwork.operators.pagerank import PageRank
-from knotwork.operators.relational import skew_join, top_rows
-from knotwork.schemas import EXTRACTED, SEED
+from knotwork.operators.pagerank import PageRank, transition_shares
+from knotwork.operators.relational import skew_join, top_per_group, top_rows
+from knotwork.schemas import EXTRACTED, FACT_COLUMNS, SEED
 from knotwork.sources.staging import stage
 
 TOP_COUNT = 100
+CONTRIBUTORS = 5
 UNCURATED_WEIGHT = 0.5
 CORE_THRESHOLD = 0.5
 
@@ -36,6 +39,19 @@ def source_weighted_scores(graph: Graph, uncurated_weight: float = UNCURATED_WEI
     return PageRank(graph, weights={"pagerank": F.when(_from_source(SEED), 1.0).otherwise(uncurated_weight)}).run()
 
 
+def confidence_weighted_scores(graph: Graph, confidences: DataFrame) -> DataFrame:
+    """Plain scores beside `pagerank_trusted`, in which an edge that is not curated weighs its fact's `confidence`.
+
+    `confidences` has at most one row per (src, relation, dst). A fact without one weighs their mean.
+    """
+    mean = F.try_divide(stable_sum("confidence"), F.count("confidence"))
+    usual = confidences.agg(F.coalesce(mean, F.lit(UNCURATED_WEIGHT))).first()[0]
+    edges = skew_join(graph.edges, confidences.select(*FACT_COLUMNS, "confidence"), FACT_COLUMNS, "left")
+    trust = F.when(_from_source(SEED), 1.0).otherwise(F.coalesce("confidence", F.lit(usual)))
+    weights = {"pagerank": F.lit(1.0), "pagerank_trusted": trust}
+    return PageRank(replace(graph, edges=edges), weights=weights).run().select("id", *weights)
+
+
 def self_loop_effect(graph: Graph) -> DataFrame:
     """For each vertex with a loop, its `loop_rows` and its scores with and without all loops in the graph."""
     is_loop = F.col("src_node") == F.col("dst_node")
@@ -61,6 +77,21 @@ def sources_of_top_vertices(graph: Graph, scored: DataFrame, count: int = TOP_CO
     return report.select("rank", "id", "name", "pagerank", *kinds, "extracted_share")
 
 
+def contributors_of_top_vertices(
+    graph: Graph, scored: DataFrame, count: int = TOP_COUNT, contributors: int = CONTRIBUTORS
+) -> DataFrame:
+    """For each top vertex, the vertices that pass it the most score, and each one's share of all that it receives."""
+    top = stage(top_vertices(scored, count).selectExpr("node AS target", "id"))
+    shares = skew_join(transition_shares(graph.edges, {"share": F.lit(1.0)}), top, "target")
+    senders = scored.selectExpr("node", "id AS contributor_id", "name AS contributor_name", "pagerank")
+    flows = stage(skew_join(shares, senders, "node").withColumn("flow", F.col("pagerank") * F.col("share")))
+    totals = flows.groupBy("id").agg(stable_sum("flow").alias("inflow"))
+    largest = top_per_group(flows, "id", best_first("flow", "contributor_id"), contributors)
+    return largest.join(totals, "id").selectExpr(
+        "id", "rank", "contributor_id", "contributor_name", "flow / inflow AS inflow_share"
+    )
+
+
 def core_graph(graph: Graph, scored: DataFrame, threshold: float = CORE_THRESHOLD) -> Graph:
     """The scored vertices that reach `threshold`, with the edges between them."""
     return graph.induced(scored.where(comparable("pagerank") >= threshold))

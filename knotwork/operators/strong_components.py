@@ -91,18 +91,18 @@ def _split_by_lowest_labels(arcs: DataFrame, level: int) -> tuple[DataFrame, Dat
     """
     steps = arcs.selectExpr("stack(2, true, tail, head, false, head, tail) AS (forward, node, next)")
     starts = arcs.selectExpr("explode(array(tail, head)) AS node").distinct()
-    state = stage(starts.selectExpr("explode(array(true, false)) AS forward", "node", "node AS lowest", "true AS fresh"))
+    state = stage(starts.selectExpr("stack(2, true, false) AS forward", "node", "node AS lowest", "true AS fresh"))
     number = draw("lowest", level)
     changed = True
     while changed:
-        offers = skew_join(steps, state.where("fresh"), ["forward", "node"]).select("forward", "next", "lowest", "fresh")
+        offers = skew_join(steps, state.where("fresh"), ["forward", "node"]).drop("node")
         merged = state.withColumn("fresh", F.lit(False)).union(offers).groupBy("forward", "node")
         improved = F.min(number) < F.min(F.when(~F.col("fresh"), number))
         state, metrics = stage_and_measure(
             merged.agg(F.min_by("lowest", number).alias("lowest"), improved.alias("fresh")), changed=F.max("fresh")
         )
         changed = metrics["changed"]
-    pair = F.expr("struct(max(lowest) FILTER (WHERE forward) AS above, max(lowest) FILTER (WHERE NOT forward) AS below)")
+    pair = F.struct(F.max_by("lowest", "forward").alias("above"), F.min_by("lowest", "forward").alias("below"))
     pairs = stage(state.groupBy("node").agg(pair.alias("pair")))
     undecided = _at_both_ends(arcs, pairs.where("pair.above != pair.below")).where("at_tail = at_head")
     found = pairs.where("pair.above = pair.below").selectExpr("node", "pair.above AS component")

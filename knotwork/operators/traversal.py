@@ -1,87 +1,71 @@
-"""Multi-hop retrieval around each question's anchors, arranged so that hubs are never expanded per question.
+"""Multi-hop retrieval around each question's anchors, arranged so that hubs are not expanded per question.
 
-`anchors` is a stored table with one (question_id, node, id) row for each vertex that a question names.
+`anchors` is a stored table with one (question_id, node, id) row for each vertex that a question names. Both searches
+first number the vertices in the order that decides their result, so that they compare and shuffle only that `place`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.scores import comparable, stable_sum
+from knotwork.functions.scores import best_first
 from knotwork.graph import Graph
-from knotwork.operators.pagerank import RESET_PROBABILITY, transition_shares
-from knotwork.operators.relational import skew_join, top_per_group
-from knotwork.sources.staging import stage, stage_and_measure, temporary_stages
+from knotwork.operators.relational import both_directions, join_both_ends, number_rows, skew_join, top_per_group
+from knotwork.sources.staging import stage, stage_and_measure
 
 NEARBY_ENTITIES = 20
 
-WALK_STEPS = 10
-WALK_MIN_SCORE = 0.02
-WALK_MAX_ERROR = 0.0049
+# A question with more anchors than this is expanded by itself, so that it does not lengthen every vertex's shortlist.
+SHORTLIST_ANCHORS = 50
 
-# Only this close to the anchors does knowing a vertex's distance save more work than finding it out costs.
-EXACT_DISTANCES = 2
 
-# Each edge into a vertex is joined to all its scores, so a hub's edges are split into lanes of about this many.
-LANE_EDGES = 2000
-
-
-def recall_two_hops(anchors: DataFrame, graph: Graph, scored: DataFrame, count: int = NEARBY_ENTITIES) -> DataFrame:
-    """Each question's `count` most important vertices one or two undirected hops from its anchors.
-
-    A result is outranked by fewer than `count` other results and by the question's anchors, in whichever
-    neighbourhood it is found. So each vertex passes on only that many of its neighbours and nothing is lost.
+def recall_two_hops(
+    anchors: DataFrame,
+    graph: Graph,
+    scored: DataFrame,
+    count: int = NEARBY_ENTITIES,
+    shortlist_anchors: int = SHORTLIST_ANCHORS,
+) -> DataFrame:
+    """Each question's `count` most important vertices one or two undirected hops from its anchors."""
+    ranked = number_rows(scored.select("node", "id", "pagerank"), best_first("pagerank", "id"), "place")
+    adjacency = stage(skew_join(graph.adjacency(), ranked.selectExpr("node AS neighbor", "place"), "neighbor"))
+    sized = skew_join(anchors.select("question_id", "node"), anchors.groupBy("question_id").count(), "question_id")
+    starts, metrics = stage_and_measure(skew_join(sized, ranked.select("node", "place"), "node"), most=F.max("count"))
+    most, crowded = metrics["most"] or 0, F.col("count") > shortlist_anchors
+
+    offered = _shortlisted_nearby(starts.where(~crowded), adjacency, count + min(most, shortlist_anchors))
+    if most > shortlist_anchors:
+        offered = offered.unionByName(_all_nearby(starts.where(crowded), adjacency))
+    reached = offered.unionByName(starts.selectExpr("question_id", "place", "0 AS hops"))
+    nearest = reached.groupBy("question_id", "place").agg(F.min("hops").alias("hops")).where("hops > 0")
+    best = top_per_group(nearest, "question_id", [F.col("place")], count)
+    return skew_join(best, ranked, "place").selectExpr("question_id", "rank", "id AS entity_id", "hops", "pagerank")
+
+
+def _shortlisted_nearby(starts: DataFrame, adjacency: DataFrame, length: int) -> DataFrame:
+    """(question_id, place, hops) for the best `length` vertices around each anchor.
+
+    In whichever neighbourhood a result is found, only better results and the question's anchors can outrank it. So
+    nothing is lost when each vertex passes on a shortlist as long as the results and the anchors together.
     """
-    order = [F.desc("importance"), F.col("id")]
-    reached = ["id", "pagerank", "importance"]
 
-    def best_per_node(rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, "node", order, deepest)
-
-    needs = anchors.groupBy("question_id").agg((F.count("*") + count).alias("depth"))
-    starts, metrics = stage_and_measure(
-        skew_join(anchors, needs, "question_id").groupBy("node").agg(F.max("depth").alias("depth")), depth=F.max("depth")
-    )
-    deepest = metrics["depth"] or count
-    targets = scored.select(F.col("node").alias("neighbor"), "id", "pagerank", comparable("pagerank").alias("importance"))
-    adjacency = stage(skew_join(graph.adjacency(), targets, "neighbor"))
+    def shortlist(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, "node", [F.col("place")], length)
 
-    first_hop = skew_join(adjacency, starts, "node")
+    first_hop = skew_join(adjacency, starts.select("node").distinct(), "node", "left_semi")
     middles = first_hop.selectExpr("neighbor AS node").distinct()
-    onward = best_per_node(skew_join(adjacency, middles, "node", "left_semi")).selectExpr("node AS neighbor", "rank", *reached)
-    second_hop = skew_join(first_hop.drop(*reached), onward, "neighbor").where("rank <= depth")
-    per_anchor = best_per_node(
-        first_hop.selectExpr("node", "depth", *reached, "1 AS hops")
-        .union(second_hop.selectExpr("node", "depth", *reached, "2"))
-        .groupBy("node", "depth", *reached)
-        .agg(F.min("hops").alias("hops"))
-    ).where("rank <= depth")
+    onward = shortlist(skew_join(adjacency, middles, "node", "left_semi")).selectExpr("node AS neighbor", "place")
+    second_hop = skew_join(first_hop.drop("place"), onward, "neighbor")
+    both = first_hop.selectExpr("node", "place", "1 AS hops").union(second_hop.selectExpr("node", "place", "2"))
+    per_anchor = shortlist(both.groupBy("node", "place").agg(F.min("hops").alias("hops")))
+    return skew_join(starts.select("question_id", "node"), per_anchor, "node").select("question_id", "place", "hops")
 
-    offered = skew_join(anchors.select("question_id", "node"), per_anchor, "node")
-    nearest = offered.groupBy("question_id", *reached).agg(F.min("hops").alias("hops"))
-    best = top_per_group(nearest.join(anchors, ["question_id", "id"], "left_anti"), "question_id", order, count)
-    return best.selectExpr("question_id", "rank", "id AS entity_id", "hops", "pagerank")
 
-
-def _from_lighter_end(pairs: DataFrame) -> DataFrame:
-    """Add `near` and `far` to (a, b) pairs of (degree, node) structs; `near` is the end with fewer neighbours."""
-    return pairs.selectExpr("*", "least(a, b) AS near", "greatest(a, b) AS far")
-
-
-def _step_from_near(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """Repeat each pair for every neighbour of its `near` end, which is added as `via` with its `via_id`."""
-    return skew_join(adjacency, pairs.withColumn("node", F.col("near.node")), "node").drop("node")
-
-
-def _smallest_common_neighbour(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """(near, far, middle_id) for those of the pairs that have a common neighbour."""
-    stepped = _step_from_near(pairs.select("near", "far").distinct(), adjacency)
-    closed = skew_join(
-        stepped.selectExpr("*", "via.node AS node", "far.node AS neighbor"),
-        adjacency.selectExpr("node", "via.node AS neighbor"),
-        ["node", "neighbor"],
-        "left_semi",
-    )
-    return closed.groupBy("near", "far").agg(F.min("via_id").alias("middle_id"))
+def _all_nearby(starts: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """(question_id, place, hops) for everything around the anchors, passing each link once per question and hop."""
+    first_hop = skew_join(adjacency, starts.select("question_id", "node"), "node")
+    second_hop = skew_join(adjacency, first_hop.selectExpr("question_id", "neighbor AS node").distinct(), "node")
+    columns = "question_id", "place"
+    return first_hop.selectExpr(*columns, "1 AS hops").union(second_hop.selectExpr(*columns, "2"))
 
 
 def connect_anchors(anchors: DataFrame, graph: Graph) -> DataFrame:
@@ -90,87 +74,58 @@ def connect_anchors(anchors: DataFrame, graph: Graph) -> DataFrame:
     Each distinct pair is solved once, and every step is taken from the end with fewer neighbours. A hub is only
     ever probed for a given link, unless the other end is a hub too.
     """
-    neighbors = stage(graph.adjacency())
-    degrees = neighbors.groupBy("node").count()
-    points = stage(graph.vertices.join(degrees, "node").selectExpr("node", "id", "struct(count AS degree, node) AS point"))
-    adjacency = stage(skew_join(neighbors, points.toDF("neighbor", "via_id", "via"), "neighbor").drop("neighbor"))
-
-    ends = skew_join(anchors, points.drop("id"), "node", "left").select("question_id", "id", "point")
+    links = stage(graph.links().where("a != b"))
+    degrees = both_directions(links).groupBy("node").agg(F.count("*").alias("degree"))
+    linked = number_rows(graph.vertices.select("node", "id").join(degrees, "node"), ["id"], "place")
+    points = linked.selectExpr("node", "struct(degree, place) AS point")
+    arcs = both_directions(join_both_ends(links, points), "a_point", "b_point")
+    adjacency = stage(arcs.selectExpr("node.place AS place", "neighbor AS via"))
+
+    ends = skew_join(anchors, points, "node", "left").select("question_id", "id", "point")
     asked = skew_join(ends.toDF("question_id", "id_a", "a"), ends.toDF("question_id", "id_b", "b"), "question_id")
     asked = stage(asked.where("id_a < id_b"))
-    pairs = _from_lighter_end(asked.drop("question_id").dropna().distinct())
-    linked = neighbors.withColumn("linked", F.lit(True))
-    pairs = stage(skew_join(pairs.selectExpr("*", "a.node AS node", "b.node AS neighbor"), linked, ["node", "neighbor"], "left"))
-    middles = _smallest_common_neighbour(pairs.where("linked IS NULL"), adjacency)
-    short_path = "CASE WHEN linked THEN array(id_a, id_b) WHEN middle_id IS NOT NULL THEN array(id_a, middle_id, id_b) END"
-    pairs = stage(
-        pairs.join(middles, ["near", "far"], "left").selectExpr(
-            "id_a", "id_b", "near", "far", "near = a AS forward", f"{short_path} AS path"
-        )
-    )
+    routes = _shortest_routes(asked.select("a", "b").dropna().distinct(), adjacency)
+    routes = routes.selectExpr("a", "b", "size(stops) + 1 AS hops", "get(stops, 0) AS stop1", "get(stops, 1) AS stop2")
+    routes = join_both_ends(routes, linked.select("place", "id"), ("stop1", "stop2"), "left")
+    path = F.when(F.isnotnull("hops"), F.array_compact(F.array("id_a", "stop1_id", "stop2_id", "id_b")))
+    answered = skew_join(asked, routes, ["a", "b"], "left")
+    return answered.select("question_id", "id_a", "id_b", "hops", path.alias("path"))
+
+
+def _shortest_routes(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """(a, b, stops) for the pairs of (degree, place) points within three hops; `stops` are the places between."""
+    direct = adjacency.selectExpr("place", "via AS b", "true AS is_link")
+    pairs = stage(skew_join(pairs.withColumn("place", F.col("a.place")), direct, ["place", "b"], "left").drop("place"))
+    pairs = _from_lighter_end(pairs, "a", "b")
+    middles = _smallest_common_neighbor(pairs.where("is_link IS NULL"), adjacency)
+    few_stops = F.expr("CASE WHEN is_link THEN array() WHEN middle IS NOT NULL THEN array(middle) END AS stops")
+    pairs = stage(pairs.join(middles, ["near", "far"], "left").select("a", "b", "near", "far", few_stops))
 
     # Three hops are one step from the lighter end followed by two hops.
-    stepped = _step_from_near(pairs.where("path IS NULL"), adjacency)
-    rests = stage(_from_lighter_end(stepped.selectExpr("id_a", "id_b", "forward", "via_id", "via AS a", "far AS b")))
-    long_path = F.expr("if(forward, array(id_a, via_id, middle_id, id_b), array(id_a, middle_id, via_id, id_b))")
-    long_paths = (
-        skew_join(rests, _smallest_common_neighbour(rests, adjacency), ["near", "far"])
-        .groupBy("id_a", "id_b")
-        .agg(F.min(long_path).alias("path"))
-    )
-    paths = pairs.where("path IS NOT NULL").select("id_a", "id_b", "path").union(long_paths)
-    return skew_join(asked, paths, ["id_a", "id_b"], "left").selectExpr(
-        "question_id", "id_a", "id_b", "array_size(path) - 1 AS hops", "path"
-    )
+    rests = stage(_from_lighter_end(_step_from_near(pairs.where("stops IS NULL"), adjacency), "via", "far"))
+    two_stops = F.expr("if(a < b, array(via.place, middle), array(middle, via.place))")
+    joined = skew_join(rests, _smallest_common_neighbor(rests, adjacency), ["near", "far"])
+    long_routes = joined.groupBy("a", "b").agg(F.min(two_stops).alias("stops"))
+    return pairs.where("stops IS NOT NULL").select("a", "b", "stops").union(long_routes)
 
 
-def _reachable(shares: DataFrame, starts: DataFrame) -> DataFrame:
-    """(node, distance, lanes) for the nodes that a walk from `starts` may reach, in no fewer than `distance` steps.
+def _from_lighter_end(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Set `near` to whichever of two points has fewer neighbours, and `far` to the other."""
+    return pairs.withColumns({"near": F.least(first, second), "far": F.greatest(first, second)})
 
-    A node's scores are sent back along all its incoming edges, which are dealt into `lanes` of bounded size.
-    """
-    reached = starts.withColumn("distance", F.lit(0))
-    for step in range(EXACT_DISTANCES):
-        moved = skew_join(shares, reached.where(f"distance = {step}"), "node").select("target", F.lit(step + 1))
-        reached = stage(reached.union(moved).groupBy("node").agg(F.min("distance").alias("distance")))
-    nodes = reached.union(shares.select("target", F.lit(EXACT_DISTANCES + 1))).groupBy("node")
-    return nodes.agg(F.min("distance").alias("distance"), F.ceil(F.count("*") / LANE_EDGES).alias("lanes"))
 
+def _step_from_near(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """Repeat each pair for every neighbour of its `near` end, which is added as `via`."""
+    return skew_join(adjacency, pairs.withColumn("place", F.col("near.place")), "place").drop("place")
 
-def personalized_pagerank(
-    anchors: DataFrame,
-    graph: Graph,
-    reset_probability: float = RESET_PROBABILITY,
-    steps: int = WALK_STEPS,
-    min_score: float = WALK_MIN_SCORE,
-    max_error: float = WALK_MAX_ERROR,
-) -> DataFrame:
-    """(question_id, entity_id, score): where walks of up to `steps` steps from a question's anchors spend their time.
 
-    Every vertex whose true score reaches `min_score` is reported, at most `max_error` too low. Walks are not
-    followed per question. Instead a vertex's scores are built from those of its successors, and negligible entries
-    are left out at each step (Sarlos et al., 2006). Averaging never enlarges such an error, so the bound holds on any
-    graph, and as a vertex's scores sum to at most 1, it keeps at most `steps / max_error` of them.
-    """
-    damping = 1 - reset_probability
-    with temporary_stages() as keep:
-        shares = stage(transition_shares(graph.edges, {"share": F.lit(1.0)}).drop("fanout"))
-        nodes = stage(_reachable(shares, anchors.select("node").distinct()))
-        into = nodes.selectExpr("node AS target", "lanes AS target_lanes")
-        shares = skew_join(skew_join(shares, into, "target"), nodes, "node")
-        shares = stage(shares.withColumn("lane", F.expr("pmod(xxhash64(node), target_lanes)")).drop("target_lanes"))
-        stays = nodes.selectExpr("node", "lanes", "node AS seen", f"{reset_probability}D AS score", "distance")
-        visits = stays
-        for distance in reversed(range(steps)):
-            sent = visits.selectExpr("node AS target", "explode(sequence(0L, lanes - 1)) AS lane", "seen", "score")
-            onward = skew_join(shares, sent, ["target", "lane"]).selectExpr(
-                "node", "lanes", "seen", f"{damping}D * share * score", "distance"
-            )
-            terms = stays.union(onward).where(f"distance <= {distance}")
-            summed = terms.groupBy("node", "lanes", "seen").agg(stable_sum("score").alias("score"))
-            visits = stage(summed.where(f"score * {damping**distance}D >= {max_error / steps}D"))
-        starts = skew_join(anchors, anchors.groupBy("question_id").count(), "question_id")
-        mixed = skew_join(starts, visits, "node").groupBy("question_id", "seen")
-        scores = mixed.agg(stable_sum("score / count").alias("score")).where(F.col("score") >= min_score - max_error)
-        named = skew_join(scores, graph.vertices.selectExpr("node AS seen", "id AS entity_id"), "seen")
-        return keep(stage(named.select("question_id", "entity_id", "score")))
+def _smallest_common_neighbor(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """(near, far, middle) for those of the pairs that have a common neighbour."""
+    stepped = _step_from_near(pairs.select("near", "far").distinct(), adjacency)
+    closed = skew_join(
+        stepped.selectExpr("near", "far", "via.place AS place", "far.place AS goal"),
+        adjacency.selectExpr("place", "via.place AS goal"),
+        ["place", "goal"],
+        "left_semi",
+    )
+    return closed.groupBy("near", "far").agg(F.min("place").alias("middle"))

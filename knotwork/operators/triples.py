@@ -59,7 +59,7 @@ def edges_of(resolved: DataFrame) -> DataFrame:
 
 def stated_facts(extracted: DataFrame, lookup: DataFrame) -> DataFrame:
     """Distinct (doc_id, src, relation, dst) for extractions with known names. An ambiguous name means all its ids."""
-    statements = extracted.select("doc_id", "subject", F.col("predicate").alias("relation"), "object").dropna().distinct()
+    statements = extracted.selectExpr("doc_id", "subject", "predicate AS relation", "object").dropna().distinct()
     for part, end in ENDS.items():
         statements = skew_join(statements, alias_pairs(lookup).toDF(part, end), part)
     return statements.select("doc_id", *FACT_COLUMNS).distinct()

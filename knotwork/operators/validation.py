@@ -5,20 +5,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.concurrency import concurrently
 from knotwork.functions.text import entity_id
-from knotwork.graph import with_end_values
+from knotwork.graph import Graph, distinct_facts, with_end_values
 from knotwork.operators.relational import skew_join
 from knotwork.schemas import EDGE_COLUMNS, EXTRACTED, SEED, VERTEX_COLUMNS
 
 # The checks whose violations change which rows form the graph.
 KEY_CHECKS = ("null_id", "repeated_id", "null_end", "dangling")
 
+# A relation counts as single-valued when at least this share of its curated subjects have one object.
+SINGLE_VALUED_SHARE = 0.9
+
 
 class InvalidDataError(ValueError):
     """A table or file breaks a rule that the job was asked to enforce."""
 
 
 def require_string_columns(table: DataFrame, name: str, columns: Sequence[str]) -> None:
+    """Fail, naming them, if any of `columns` is missing or not a string."""
     types = dict(table.dtypes)
     wrong = [f"{column} is {types.get(column, 'missing')}" for column in columns if types.get(column) != "string"]
     if wrong:
@@ -33,6 +38,7 @@ def with_known_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def count_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct values of `columns`, with the number of `copies` of each."""
     return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
@@ -73,13 +79,22 @@ def check_graph_tables(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return _tally(ids, vertex_checks).union(_tally(distinct_edges, edge_checks))
 
 
-def key_violations(report: DataFrame, strict: bool = False) -> dict[str, int]:
-    """The counts of null keys, repeated ids and dangling edges in a check report. `strict` fails on any of them."""
-    found = dict(report.where(F.col("check_name").isin(*KEY_CHECKS)).select("check_name", "violations").collect())
-    if strict and any(found.values()):
-        broken = ", ".join(f"{name}: {rows}" for name, rows in found.items() if rows)
-        raise InvalidDataError(f"The graph has rows that break its key rules ({broken})")
-    return found
+def count_key_defects(vertices: DataFrame, edges: DataFrame, graph: Graph) -> dict[str, int]:
+    """The `KEY_CHECKS` alone, as the difference between the tables and the `graph` built from them. Needs no join."""
+    (vertex_rows, with_id), (edge_rows, null_ends), kept_edges = concurrently(
+        graph.spark,
+        vertices.selectExpr("count(*)", "count(id)").first,
+        edges.selectExpr("count(*)", "count_if(src IS NULL OR dst IS NULL)").first,
+        graph.edges.count,
+    )
+    counts = vertex_rows - with_id, with_id - graph.num_vertices, null_ends, edge_rows - kept_edges
+    return dict(zip(KEY_CHECKS, counts))
+
+
+def require_sound_keys(violations: Mapping[str, int]) -> None:
+    """Fail if any of the `KEY_CHECKS` has violations."""
+    if broken := [f"{name}: {violations[name]}" for name in KEY_CHECKS if violations[name]]:
+        raise InvalidDataError(f"The graph has rows that break its key rules ({', '.join(broken)})")
 
 
 def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -119,3 +134,15 @@ def mismatched_vertex_ids(vertices: DataFrame) -> DataFrame:
     matching = named.where("id = expected_id").select("id").distinct().withColumn("has_matching_row", F.lit(True))
     mismatched = named.where("id != expected_id").distinct()
     return skew_join(mismatched, matching, "id", "left").fillna({"has_matching_row": False})
+
+
+def conflicting_facts(edges: DataFrame, min_share: float = SINGLE_VALUED_SHARE) -> DataFrame:
+    """The extracted facts that give a single-valued relation another object than the subject's only curated one.
+
+    `single_share` is the share of the relation's curated subjects that have one object.
+    """
+    curated, extracted = (distinct_facts(edges.where(F.col("source") == source)) for source in (SEED, EXTRACTED))
+    subjects = curated.groupBy("src", "relation").agg(F.when(F.count("*") == 1, F.min("dst")).alias("curated_dst"))
+    relations = subjects.groupBy("relation").agg((F.count("curated_dst") / F.count("*")).alias("single_share"))
+    conflicts = skew_join(extracted, subjects, ["src", "relation"]).where("dst != curated_dst")
+    return skew_join(conflicts, relations.where(F.col("single_share") >= min_share), "relation")

@@ -15,7 +15,7 @@ from knotwork.operators.communities import assigned, summarize_communities
 from knotwork.operators.louvain import Louvain
 from knotwork.operators.pagerank import ITERATIONS, RESET_PROBABILITY, PageRank
 from knotwork.operators.score_reports import TOP_COUNT, top_vertices
-from knotwork.operators.validation import InvalidDataError, check_graph_tables, key_violations
+from knotwork.operators.validation import InvalidDataError, count_key_defects, require_sound_keys
 from knotwork.sources.files import publish_json_lines, read_json_lines, write_json_lines
 from knotwork.sources.filesystem import is_committed
 from knotwork.sources.graph_files import read_graph_tables
@@ -69,22 +69,29 @@ class EnrichmentJob:
     def graph(self) -> Graph:
         return Graph.from_tables(*self._tables())
 
+    @cached_property
+    def topology(self) -> Graph:
+        """The graph with its edges resolved and stored, for the steps that share them."""
+        return self.graph.topology()
+
     def run(self) -> DataFrame:
         """Do every step and return the enriched vertices."""
-        concurrently(self.spark, self.check_input, lambda: self.graph)
+        self.check_input()
         enriched = self.enrich()
         concurrently(self.spark, self.summarize, self.show_top)
         return enriched
 
     def check_input(self) -> dict[str, int]:
-        """Report the rows that the graph will fold or leave out. A strict job fails on them instead."""
-        violations = key_violations(check_graph_tables(*self._tables()), self.strict)
-        log.log(logging.WARNING if any(violations.values()) else logging.INFO, "Input key defects: %s", violations)
-        return violations
+        """Report the rows that the graph folds or leaves out. A strict job fails on them instead."""
+        defects = count_key_defects(*self._tables(), self.topology)
+        log.log(logging.WARNING if any(defects.values()) else logging.INFO, "Input key defects: %s", defects)
+        if self.strict:
+            require_sound_keys(defects)
+        return defects
 
     def enrich(self) -> DataFrame:
         """`score` and `detect_communities` side by side, resolving the edges' ends only once."""
-        graph = self.graph.topology()
+        graph = self.topology
         scored, found = concurrently(
             self.spark, lambda: self.score(graph), lambda: self.louvain.run(graph, self.resolution)
         )

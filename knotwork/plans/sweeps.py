@@ -1,4 +1,4 @@
-"""Scalability experiments: run times against graph size and against partition count, published as CSV."""
+"""Scalability experiments: run times against graph size, partition count and stored layout, published as CSV."""
 
 from collections.abc import Callable, Sequence
 from time import perf_counter
@@ -12,6 +12,7 @@ from knotwork.operators.aliases import most_important
 from knotwork.operators.louvain import Louvain
 from knotwork.operators.pagerank import PageRank
 from knotwork.operators.sampling import FRACTIONS, SEED, VertexSampler
+from knotwork.plans.exports import store_by_degree, store_by_type
 from knotwork.sources.files import publish_csv
 from knotwork.sources.staging import temporary_stages
 from knotwork.sources.tables import literal_table
@@ -22,10 +23,9 @@ SCALE_RESULTS = (
     "fraction double, label string, num_vertices bigint, num_edges bigint, pagerank_sum double, max_pagerank double, "
     "num_communities bigint, pagerank_sec double, louvain_sec double"
 )
-PARTITION_RESULTS = (
-    "partitions int, label string, num_vertices bigint, max_pagerank double, sum_squares double, top_id string, "
-    "pagerank_sec double"
-)
+TIMED_CHECKSUMS = "num_vertices bigint, max_pagerank double, sum_squares double, top_id string, pagerank_sec double"
+PARTITION_RESULTS = f"partitions int, label string, {TIMED_CHECKSUMS}"
+LAYOUT_RESULTS = f"layout string, num_folders bigint, largest_folder_share double, {TIMED_CHECKSUMS}"
 
 
 def _timed(experiment: Callable[..., DataFrame], *arguments) -> tuple[Row, float]:
@@ -43,9 +43,11 @@ def _community_count(graph: Graph) -> DataFrame:
     return Louvain().run(graph).agg(F.coalesce(F.max("community_id") + 1, F.lit(0)))
 
 
-def _partitioned_scores(vertices: DataFrame, edges: DataFrame, partitions: int) -> DataFrame:
-    graph = Graph.from_tables(vertices.select("id").repartition(partitions), edges.repartition(partitions))
-    scored = PageRank(graph, num_partitions=partitions).run()
+def _score_checksums(vertices: DataFrame, edges: DataFrame, partitions: int | None = None) -> DataFrame:
+    vertices = vertices.select("id")
+    if partitions:
+        vertices, edges = vertices.repartition(partitions), edges.repartition(partitions)
+    scored = PageRank(Graph.from_tables(vertices, edges), num_partitions=partitions).run()
     return scored.agg(F.count("*"), F.max("pagerank"), stable_sum("pagerank * pagerank"), most_important()["id"])
 
 
@@ -67,6 +69,25 @@ def sweep_partitions(
     """Run PageRank from the raw tables once per partition count, recording checksums of the scores and the time."""
     rows = []
     for partitions in partition_counts:
-        checksums, seconds = _timed(_partitioned_scores, vertices, edges, partitions)
+        checksums, seconds = _timed(_score_checksums, vertices, edges, partitions)
         rows.append((partitions, f"{partitions} partitions", *checksums, seconds))
     return publish_csv(literal_table(vertices.sparkSession, rows, PARTITION_RESULTS).coalesce(1), path)
+
+
+def sweep_layouts(vertices: DataFrame, edges: DataFrame, output_dir: str) -> DataFrame:
+    """Run PageRank on the tables as delivered, stored by type and stored by degree, and see how even each layout is.
+
+    `num_folders` counts the folders that hold edges, and `largest_folder_share` is the fullest one's share of them.
+    """
+    layouts = {
+        "as delivered": (vertices, edges, F.lit("")),
+        "by type": (*store_by_type(vertices, edges, f"{output_dir}/by_type"), "type_folder"),
+        "by degree": (*store_by_degree(Graph.from_tables(vertices, edges), f"{output_dir}/by_degree"), "bucket"),
+    }
+    rows = []
+    for layout, (stored_vertices, stored_edges, folder) in layouts.items():
+        balance = stored_edges.groupBy(folder).count().agg(F.count("*"), F.max("count") / F.sum("count")).first()
+        checksums, seconds = _timed(_score_checksums, stored_vertices, stored_edges)
+        rows.append((layout, *balance, *checksums, seconds))
+    results = literal_table(vertices.sparkSession, rows, LAYOUT_RESULTS)
+    return publish_csv(results.coalesce(1), f"{output_dir}/layout_results")

@@ -1,11 +1,12 @@
 """Communities and components: finding them and judging them."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.concurrency import concurrently
-from knotwork.operators import components, strong_components
+from knotwork.operators import community_profiles, components, strong_components
 from knotwork.operators.communities import (
     assigned,
     modularity_terms,
@@ -20,6 +21,8 @@ from knotwork.sources.tables import read_graph, read_table
 
 log = logging.getLogger(__name__)
 
+RESOLUTIONS = (0.5, 1.0, 2.0)
+
 
 def _with_topics(vertices: DataFrame, data_dir: str) -> DataFrame:
     labels = read_table(vertices.sparkSession, data_dir, "entity_labels")
@@ -31,9 +34,11 @@ def louvain_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned(Louvain().run(read_graph(spark, data_dir))).select("id", "community_id")
 
 
-def louvain_resolution_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coarser, standard and finer communities, at resolutions 0.5, 1 and 2."""
-    found = Louvain().run_at_resolutions(read_graph(spark, data_dir), [0.5, 1.0, 2.0])
+def louvain_resolution_sweep(
+    spark: SparkSession, data_dir: str, resolutions: Sequence[float] = RESOLUTIONS
+) -> DataFrame:
+    """Coarser, standard and finer communities, to merge tiny ones or break up oversized ones."""
+    found = Louvain().run_at_resolutions(read_graph(spark, data_dir), resolutions)
     return found.select("resolution", "id", "community_id")
 
 
@@ -56,6 +61,39 @@ def community_topic_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_purity(_with_topics(Louvain().run(read_graph(spark, data_dir)), data_dir))
 
 
+def community_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each community is separated from the rest, and whether it is connected in itself."""
+    graph = read_graph(spark, data_dir).topology()
+    return community_profiles.community_cohesion(graph, stage(Louvain().run(graph).drop("id")))
+
+
+def community_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges between communities, so that retrieval can step from one community to its neighbours."""
+    graph = read_graph(spark, data_dir)
+    return community_profiles.community_links(graph, stage(Louvain().run(graph).drop("id")))
+
+
+def bridge_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entities that join several communities, and how evenly their neighbours spread over them."""
+    graph = read_graph(spark, data_dir, "name").topology()
+    return community_profiles.bridge_vertices(graph, stage(Louvain().run(graph)))
+
+
+def split_large_communities(
+    spark: SparkSession, data_dir: str, max_size: int = community_profiles.MAX_COMMUNITY_SIZE
+) -> DataFrame:
+    """A second level of communities inside the oversized ones, leaving all others whole."""
+    graph = read_graph(spark, data_dir).topology()
+    split = community_profiles.split_large_communities(graph, stage(Louvain().run(graph)), max_size)
+    return split.select("id", "community_id", "subcommunity")
+
+
+def community_spot_check(spark: SparkSession, data_dir: str, seed: int = community_profiles.SAMPLE_SEED) -> DataFrame:
+    """Twenty random communities with ten random members each, to see by eye whether the members belong together."""
+    communities = stage(Louvain().run(read_graph(spark, data_dir, "name")))
+    return community_profiles.sample_communities(communities, seed=seed)
+
+
 def grouping_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modularity terms of grouping by type and by topic, as yardsticks for detected communities."""
     graph = read_graph(spark, data_dir, "type")

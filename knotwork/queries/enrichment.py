@@ -1,14 +1,16 @@
 """The enrichment job, its single steps, and what is derived from its published files."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.operators.distributions import score_histogram, size_histogram
+from knotwork.operators.sampling import FRACTIONS, SEED
 from knotwork.operators.score_reports import top_vertices
 from knotwork.plans.enrichment import EnrichmentJob
-from knotwork.plans.sweeps import sweep_partitions, sweep_scale
+from knotwork.plans.sweeps import PARTITION_COUNTS, sweep_layouts, sweep_partitions, sweep_scale
 from knotwork.schemas import UNASSIGNED
 from knotwork.sources.graph_files import write_graph_tables
 from knotwork.sources.staging import output_folder
@@ -94,12 +96,26 @@ def community_size_histogram(spark: SparkSession, data_dir: str, output_dir: str
     return size_histogram(community_summary(spark, data_dir, output_dir))
 
 
-def scale_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sizes, results and run times of PageRank and Louvain on a quarter, half and all of the vertices."""
-    return sweep_scale(read_graph(spark, data_dir), f"{output_folder(spark, output_dir)}/scalability_results")
+def scale_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fractions: Sequence[float] = FRACTIONS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Sizes, results and run times of PageRank and Louvain on growing samples of the vertices."""
+    path = f"{output_folder(spark, output_dir)}/scalability_results"
+    return sweep_scale(read_graph(spark, data_dir), path, fractions, seed)
 
 
-def partition_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run times of PageRank at 50, 100 and 200 partitions, with checksums that show the scores do not change."""
+def partition_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, counts: Sequence[int] = PARTITION_COUNTS
+) -> DataFrame:
+    """Run times of PageRank at several partition counts, with checksums that show the scores do not change."""
     vertices, edges = read_tables(spark, data_dir, "vertices", "edges")
-    return sweep_partitions(vertices, edges, f"{output_folder(spark, output_dir)}/partition_results")
+    return sweep_partitions(vertices, edges, f"{output_folder(spark, output_dir)}/partition_results", counts)
+
+
+def layout_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Balance and PageRank run time of the graph as delivered, stored by type and stored by degree."""
+    return sweep_layouts(*read_tables(spark, data_dir, "vertices", "edges"), output_folder(spark, output_dir))

@@ -1,5 +1,7 @@
 """Loading delivered files, and building and updating the graph from triples."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.graph import with_end_values
@@ -54,10 +56,12 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.schema_drift(read_table(spark, data_dir, "graph_lines"))
 
 
-def merge_json_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_json_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: Sequence[str] = ()
+) -> DataFrame:
     """Each folder's part files merged into one ordered run of lines, without the blank ones."""
     lines = read_table(spark, data_dir, "graph_lines")
-    return ingestion.merge_folders(lines, f"{output_folder(spark, output_dir)}/merged")
+    return ingestion.merge_folders(lines, f"{output_folder(spark, output_dir)}/merged", folders)
 
 
 def build_graph_from_triples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from knotwork.operators import calibration, labeling
 from knotwork.operators.calibration import LogisticModel, held_out_auc
 from knotwork.operators.embeddings import embed_vertices
+from knotwork.operators.labeling import held_out_accuracy
 from knotwork.operators.pagerank import PageRank
-from knotwork.schemas import FACT_COLUMNS
+from knotwork.operators.score_reports import confidence_weighted_scores
 from knotwork.sources.files import publish_json_lines, publish_parquet
 from knotwork.sources.staging import output_folder, stage
 from knotwork.sources.tables import read_graph, read_table
@@ -20,14 +21,14 @@ def refine_entity_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fine type for every entity, learned from the labelled ones' names and relations."""
     graph = read_graph(spark, data_dir, "name", "type")
     types = stage(labeling.refine_types(graph, read_table(spark, data_dir, "entity_labels")))
-    log.info("Accuracy on %d held-out types: %s", *labeling.held_out_accuracy(types, "known_type", "predicted_type"))
+    log.info("Accuracy on %d held-out types: %s", *held_out_accuracy(types, "known_type", "predicted_type"))
     return types
 
 
 def propagate_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic for every entity that is connected to a labelled one."""
     topics = stage(labeling.propagate_topics(read_graph(spark, data_dir), read_table(spark, data_dir, "entity_labels")))
-    log.info("Accuracy on %d held-out topics: %s", *labeling.held_out_accuracy(topics, "known_topic", "predicted_topic"))
+    log.info("Accuracy on %d held-out topics: %s", *held_out_accuracy(topics, "known_topic", "predicted_topic"))
     return topics
 
 
@@ -44,13 +45,17 @@ def learn_fusion_ranker(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def learn_edge_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far to trust each extracted fact, learned from those that curated edges confirm."""
-    examples = stage(calibration.fact_examples(read_graph(spark, data_dir, "type")))
-    model = LogisticModel.fit(examples.where("NOT held_out"), calibration.FACT_FEATURES, "confirmed")
-    facts = examples.select(*FACT_COLUMNS, "confirmed", "held_out", model.probability().alias("confidence"))
+    facts = calibration.fact_confidences(read_graph(spark, data_dir, "type"))
     log.info("Area under the ROC curve on held-out facts: %.3f", held_out_auc(facts, "confidence", "confirmed"))
     return facts
 
 
+def pagerank_confidence_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain scores beside those in which each extracted edge weighs what it has been learned to deserve."""
+    graph = read_graph(spark, data_dir, "type")
+    return confidence_weighted_scores(graph, calibration.fact_confidences(graph))
+
+
 def learn_vertex_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A published vector for each linked entity, from the graph's structure alone."""
     embeddings = embed_vertices(read_graph(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.concurrency import concurrently
-from knotwork.operators import retrieval, traversal
+from knotwork.operators import contexts, personalized, retrieval, traversal
 from knotwork.operators.embeddings import community_centroids, embed_summaries
 from knotwork.operators.louvain import Louvain
 from knotwork.operators.pagerank import PageRank
@@ -33,9 +33,12 @@ def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.rank_by_importance(read_table(spark, data_dir, "candidates"), scored)
 
 
-def fuse_similarity_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuse_similarity_pagerank(
+    spark: SparkSession, data_dir: str, similarity_weight: float = retrieval.SIMILARITY_WEIGHT
+) -> DataFrame:
     """Each question's ten best candidates by a blend of text similarity and importance."""
-    return retrieval.rank_by_fusion(read_table(spark, data_dir, "candidates"), _scored_vertices(spark, data_dir))
+    candidates, scored = read_table(spark, data_dir, "candidates"), _scored_vertices(spark, data_dir)
+    return retrieval.rank_by_fusion(candidates, scored, similarity_weight=similarity_weight)
 
 
 def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,19 +82,27 @@ def mention_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities that matter as seen from those that each question names."""
     graph = read_graph(spark, data_dir)
-    return traversal.personalized_pagerank(_anchors(graph.vertices, data_dir), graph)
+    return personalized.personalized_pagerank(_anchors(graph.vertices, data_dir), graph)
 
 
 def retrieval_context(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The published prompt context of each question: its entities and the facts among them."""
     job = enriched_job(spark, data_dir, output_dir)
     tables = read_tables(spark, data_dir, "questions", "entity_lookup", "candidates", "edges")
-    return publish_json_lines(retrieval.build_contexts(*tables, job.read_enriched()), f"{job.output_dir}/contexts")
+    return publish_json_lines(contexts.build_contexts(*tables, job.read_enriched()), f"{job.output_dir}/contexts")
+
+
+def community_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A published prompt text for each community, for questions about a subject rather than one entity."""
+    job, edges = enriched_job(spark, data_dir, output_dir), read_table(spark, data_dir, "edges")
+    reports = contexts.build_community_reports(job.summarize(), edges, job.read_enriched())
+    return publish_json_lines(reports, f"{job.output_dir}/community_reports")
 
 
 def community_vector_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The published community index: one centroid per community, from its members' embeddings."""
-    index = community_centroids(Louvain().run(read_graph(spark, data_dir)), read_table(spark, data_dir, "entity_vectors"))
+    communities = Louvain().run(read_graph(spark, data_dir))
+    index = community_centroids(communities, read_table(spark, data_dir, "entity_vectors"))
     return publish_parquet(index, f"{output_folder(spark, output_dir)}/community_index")
 
 

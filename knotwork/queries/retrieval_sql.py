@@ -59,7 +59,9 @@ FROM reached JOIN scored USING (id) WHERE hops > 0 QUALIFY rank <= 20"""
 
 PATHS_BETWEEN_ANCHORS = f"""
 WITH {GRAPH}, {ADJACENCY}, {ANCHORS},
-asked AS (SELECT question_id, x.id AS id_a, y.id AS id_b FROM anchors x JOIN anchors y USING (question_id) WHERE x.id < y.id),
+asked AS (
+    SELECT question_id, x.id AS id_a, y.id AS id_b
+    FROM anchors x JOIN anchors y USING (question_id) WHERE x.id < y.id),
 pairs AS MATERIALIZED (SELECT DISTINCT id_a, id_b FROM asked),
 leaving AS MATERIALIZED (SELECT id_a, id_b, b AS x FROM pairs JOIN adjacent ON a = id_a),
 arriving AS MATERIALIZED (SELECT id_a, id_b, b AS y FROM pairs JOIN adjacent ON a = id_b),

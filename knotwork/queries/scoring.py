@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from knotwork.operators import score_reports
 from knotwork.operators.distributions import compare_scorings, score_quantiles, score_statistics
-from knotwork.operators.pagerank import PageRank
+from knotwork.operators.pagerank import TOLERANCE, PageRank
 from knotwork.operators.structure import with_edge_counts
 from knotwork.plans.resumable import ResumablePageRank
 from knotwork.sources.graph_files import write_graph_tables
@@ -20,9 +20,9 @@ def pagerank_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
     return ResumablePageRank(PageRank(read_graph(spark, data_dir)), saves).run(iterations=20).select("id", "pagerank")
 
 
-def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores iterated until each is provably within half a percent of its limit."""
-    return PageRank(read_graph(spark, data_dir)).run_until_settled().select("id", "pagerank")
+def pagerank_converged(spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE) -> DataFrame:
+    """Scores iterated until each is provably within the relative tolerance of its limit."""
+    return PageRank(read_graph(spark, data_dir)).run_until_settled(tolerance).select("id", "pagerank")
 
 
 def pagerank_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +50,11 @@ def pagerank_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_reports.scores_by_source(read_graph(spark, data_dir))
 
 
-def pagerank_source_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores in which an edge that is not curated counts half."""
-    return score_reports.source_weighted_scores(read_graph(spark, data_dir)).select("id", "pagerank")
+def pagerank_source_weighted(
+    spark: SparkSession, data_dir: str, uncurated_weight: float = score_reports.UNCURATED_WEIGHT
+) -> DataFrame:
+    """Scores in which an edge that is not curated counts less."""
+    return score_reports.source_weighted_scores(read_graph(spark, data_dir), uncurated_weight).select("id", "pagerank")
 
 
 def pagerank_self_loop_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +68,18 @@ def top_vertex_edge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_reports.sources_of_top_vertices(graph, PageRank(graph).run())
 
 
-def prune_low_score_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_vertex_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five entities to which each of the top hundred owes most score; a single dominant one suggests noise."""
+    graph = read_graph(spark, data_dir, "name").topology()
+    return score_reports.contributors_of_top_vertices(graph, PageRank(graph).run())
+
+
+def prune_low_score_graph(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = score_reports.CORE_THRESHOLD
+) -> DataFrame:
     """The published core graph without low-scoring entities, as its vertices with their remaining edge counts."""
     graph = read_graph(spark, data_dir, "name", "type")
-    core = score_reports.core_graph(graph, PageRank(graph).run())
+    core = score_reports.core_graph(graph, PageRank(graph).run(), threshold)
     edges = stage(core.edges)
     write_graph_tables(core.vertices, edges, f"{output_folder(spark, output_dir)}/core_graph")
     return with_edge_counts(core.vertices, edges).select("id", "pagerank", "out_edges", "in_edges")

@@ -6,7 +6,8 @@ SCORES_AFTER_TWENTY_ITERATIONS = f"WITH {GRAPH}, {pagerank('scored', iterations=
 
 SCORE_STATISTICS = f"""
 WITH {SCORED},
-placed AS (SELECT pagerank, row_number() OVER (ORDER BY pagerank DESC) <= ceil(count(*) OVER () / 100) AS top FROM scored)
+placed AS (
+    SELECT pagerank, row_number() OVER (ORDER BY pagerank DESC) <= ceil(count(*) OVER () / 100) AS top FROM scored)
 SELECT count(*) AS num_vertices, (SELECT count(*) FROM e) AS num_edges, min(pagerank) AS min_pagerank,
        median(pagerank) AS median_pagerank, max(pagerank) AS max_pagerank,
        sum(pagerank) FILTER (top) / sum(pagerank) AS top_percent_share
@@ -49,6 +50,16 @@ SELECT rank, id, name, pagerank,
        count(dst) FILTER (source = 'extracted') / nullif(count(dst), 0) AS extracted_share
 FROM top LEFT JOIN e ON dst = id GROUP BY ALL"""
 
+CONTRIBUTORS_OF_TOP_VERTICES = f"""
+WITH {SCORED},
+top AS (SELECT id FROM scored QUALIFY {rank_by("pagerank", "id")} <= 100),
+flows AS (
+    SELECT dst, src, name, sum(pagerank * share) AS flow FROM scored_shares JOIN scored ON id = src
+    WHERE dst IN (FROM top) GROUP BY ALL)
+SELECT dst AS id, {rank_by("flow", "src", "dst")} AS rank, src AS contributor_id, name AS contributor_name,
+       flow / sum(flow) OVER (PARTITION BY dst) AS inflow_share
+FROM flows QUALIFY rank <= 5"""
+
 CORE_VERTICES = f"""
 WITH {SCORED},
 core AS (FROM scored WHERE round(pagerank, 6) >= 0.5),

@@ -1,5 +1,6 @@
 """The soundness and shape of the graph, and ways to sample, store and export it."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from knotwork.concurrency import concurrently
 from knotwork.operators import structure, validation
-from knotwork.operators.sampling import FRACTIONS, VertexSampler
+from knotwork.operators.sampling import FRACTIONS, SEED, VertexSampler
 from knotwork.plans import exports
 from knotwork.sources.graph_files import write_graph_tables
 from knotwork.sources.staging import output_folder, stage
@@ -20,7 +21,8 @@ def validate_graph_input(spark: SparkSession, data_dir: str, strict: bool = Fals
     vertices, edges = (spark.read.parquet(table_path(data_dir, name)) for name in ("vertices", "edges"))
     report = validation.check_graph_tables(vertices, edges)
     if strict:
-        validation.key_violations(report, strict=True)
+        report = stage(report)
+        validation.require_sound_keys(dict(report.select("check_name", "violations").collect()))
     return report
 
 
@@ -69,6 +71,11 @@ def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.source_agreement(read_table(spark, data_dir, "edges"))
 
 
+def conflicting_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracted facts that contradict a curated one, such as a second birthplace."""
+    return validation.conflicting_facts(read_table(spark, data_dir, "edges"))
+
+
 def distinct_endpoints_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many distinct subjects, objects and pairs each relation has, in a single scan."""
     return structure.estimate_distinct_endpoints(read_table(spark, data_dir, "edges"))
@@ -79,10 +86,16 @@ def hop_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.estimate_hop_reach(read_graph(spark, data_dir))
 
 
-def sample_subgraph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Published samples of a quarter, half and all of the vertices, with each one's edge counts in its sample."""
+def sample_subgraph(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fractions: Sequence[float] = FRACTIONS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Published vertex samples of exact size with the edges they induce, as each drawn vertex's edge counts."""
     folder, graph = output_folder(spark, output_dir), read_graph(spark, data_dir, "name", "type")
-    sampler = VertexSampler(replace(graph, edges=stage(graph.edges)))
+    sampler = VertexSampler(replace(graph, edges=stage(graph.edges)), seed)
 
     def publish(fraction: float) -> DataFrame:
         sample = sampler.sample(fraction)
@@ -90,7 +103,7 @@ def sample_subgraph(spark: SparkSession, data_dir: str, output_dir: str | None =
         counted = structure.with_edge_counts(sample.vertices, sample.edges)
         return counted.select(F.lit(fraction).alias("fraction"), "id", "out_edges", "in_edges")
 
-    return reduce(DataFrame.union, concurrently(spark, *(partial(publish, fraction) for fraction in FRACTIONS)))
+    return reduce(DataFrame.union, concurrently(spark, *(partial(publish, fraction) for fraction in fractions)))
 
 
 def export_graph_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -80,7 +80,8 @@ WITH facts AS (
     SELECT relation, string_agg(DISTINCT source, '+' ORDER BY source) AS sources FROM edges
     WHERE src IS NOT NULL AND dst IS NOT NULL AND relation IS NOT NULL AND source IN ('seed', 'extracted')
     GROUP BY src, relation, dst)
-SELECT relation, count(*) FILTER (sources = 'seed') AS seed_only, count(*) FILTER (sources = 'extracted') AS extracted_only,
+SELECT relation, count(*) FILTER (sources = 'seed') AS seed_only,
+       count(*) FILTER (sources = 'extracted') AS extracted_only,
        count(*) FILTER (sources = 'extracted+seed') AS in_both,
        in_both / nullif(in_both + extracted_only, 0) AS confirmed_share
 FROM facts GROUP BY relation"""
@@ -93,3 +94,12 @@ leaving AS (SELECT src, type AS dst_type FROM edges JOIN typed ON id = dst)
 SELECT type, count(DISTINCT id) AS num_vertices, count(src) AS num_edges,
        count(src) FILTER (dst_type IS DISTINCT FROM type) AS crossing_edges
 FROM typed LEFT JOIN leaving ON src = id GROUP BY type"""
+
+CONFLICTING_FACTS = """
+WITH facts AS (SELECT DISTINCT * FROM edges WHERE src NOTNULL AND dst NOTNULL AND relation NOTNULL),
+curated AS (
+    SELECT src, relation, min(dst) AS curated_dst, count(*) = 1 AS single,
+           avg((count(*) = 1)::INT) OVER (PARTITION BY relation) AS single_share
+    FROM facts WHERE source = 'seed' GROUP BY src, relation)
+SELECT src, relation, dst, curated_dst, single_share FROM facts JOIN curated USING (src, relation)
+WHERE source = 'extracted' AND single AND dst <> curated_dst AND single_share >= 0.9"""

@@ -86,7 +86,8 @@ FROM unseen JOIN near ON a = lower(name) JOIN entity_lookup ON b = lower(raw_nam
 
 RESOLVED_MENTIONS = f"""
 WITH {VERTICES},
-asked AS (SELECT DISTINCT * FROM (SELECT question_id, unnest(mentions) AS mention FROM questions) WHERE mention NOTNULL),
+asked AS (
+    SELECT DISTINCT * FROM (SELECT question_id, unnest(mentions) AS mention FROM questions) WHERE mention NOTNULL),
 known AS (SELECT entity_id, raw_name, {_loose("raw_name")} AS loose FROM entity_lookup JOIN v ON id = entity_id),
 matches AS (
     SELECT question_id, mention,

@@ -24,10 +24,8 @@ def _after_changes(graph: Graph, data_dir: str) -> Graph:
     return graph.with_edges(edges_after(*read_tables(graph.spark, data_dir, "edges", "edge_changes")))
 
 
-def _backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None, job: type[StreamJob], *fixed_tables: str
-) -> DataFrame:
-    folder, fixed = output_folder(spark, output_dir), read_tables(spark, data_dir, *fixed_tables)
+def _backfill(spark: SparkSession, data_dir: str, output_dir: str | None, job: type[StreamJob]) -> DataFrame:
+    folder, fixed = output_folder(spark, output_dir), read_tables(spark, data_dir, *job.fixed_tables)
     rows = read_table(spark, data_dir, job.source_table)
     return replay(lambda: job(spark, folder, *fixed), rows, ARRIVAL_COLUMNS[job.source_table], f"{folder}/landing")
 
@@ -63,12 +61,12 @@ def stream_vertex_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_live_degrees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Vertex degrees kept current from the stream of edge changes."""
-    return _backfill(spark, data_dir, output_dir, LiveDegrees, "edges")
+    return _backfill(spark, data_dir, output_dir, LiveDegrees)
 
 
 def stream_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Connected components kept current as edges are added."""
-    return _backfill(spark, data_dir, output_dir, LiveComponents, "vertices", "edges")
+    return _backfill(spark, data_dir, output_dir, LiveComponents)
 
 
 def stream_inlink_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,9 +76,9 @@ def stream_inlink_bursts(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hourly counts of dangling, looping and late changes in the edge feed."""
-    return _backfill(spark, data_dir, output_dir, FeedHealth, "vertices")
+    return _backfill(spark, data_dir, output_dir, FeedHealth)
 
 
 def stream_question_anchors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each arriving question with the most important entity that it names."""
-    return _backfill(spark, data_dir, output_dir, QuestionAnchors, "vertices", "edges", "entity_lookup")
+    return _backfill(spark, data_dir, output_dir, QuestionAnchors)

@@ -19,7 +19,8 @@ EDGES_AFTER_CHANGES = f"WITH {_LATEST} SELECT DISTINCT * FROM present"
 
 SCORES_BEFORE_AND_AFTER = f"""
 WITH {SCORED}, {_LATEST},
-changed AS (FROM present WHERE src IN (SELECT id FROM v) AND dst IN (SELECT id FROM v)), {pagerank("rescored", "changed")}
+changed AS (FROM present WHERE src IN (SELECT id FROM v) AND dst IN (SELECT id FROM v)),
+{pagerank("rescored", "changed")}
 SELECT id, scored.pagerank AS pagerank_before, rescored.pagerank AS pagerank_after,
        pagerank_after / pagerank_before AS change_ratio
 FROM scored JOIN rescored USING (id)"""

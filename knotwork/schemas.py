@@ -1,6 +1,7 @@
 """Declared schemas of the input tables and of the published files."""
 
 VERTEX_COLUMNS = ("id", "name", "type")
+EDGE_ENDS = ("src", "dst")
 EDGE_COLUMNS = ("src", "dst", "relation", "source")
 FACT_COLUMNS = ("src", "relation", "dst")
 

@@ -2,12 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-# Loops submit the same few stages again and again, so generated code is shared between them and plans are
-# described briefly.
 ITERATIVE_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split hot keys, and join by hashing instead of sorting where the partitions are measured to be small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Loops submit the same few stages again and again: share their generated code and describe them briefly.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -15,8 +17,15 @@ ITERATIVE_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streaming state that outgrows the executors' memory stays on their disks.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SINGLE_MACHINE_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.buffer.pageSize": "4m",
@@ -28,6 +37,8 @@ SINGLE_MACHINE_SETTINGS = {
 def build_session(cores: int | str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session on `cores` local cores, or wherever `spark-submit` points when `cores` is not given."""
     builder = SparkSession.builder.appName("knotwork").config(map=ITERATIVE_SETTINGS)
-    if cores is not None:
+    if cores is None:
+        builder = builder.config(map=CLUSTER_SETTINGS)
+    else:
         builder = builder.master(f"local[{cores}]").config(map=SINGLE_MACHINE_SETTINGS)
     return builder.config(map=settings or {}).getOrCreate()

@@ -21,3 +21,9 @@ def committed_folders(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the folders directly under `path` that hold a finished write."""
     filesystem, pattern = locate(spark, f"{path}/*/{COMMIT_MARKER}")
     return sorted(status.getPath().getParent().getName() for status in filesystem.globStatus(pattern) or [])
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The summed size of the files under `path`."""
+    filesystem, location = locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()

@@ -5,42 +5,39 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knotwork.sources.filesystem import committed_folders
+from knotwork.sources.filesystem import committed_folders, stored_bytes
 from knotwork.sources.tables import literal_table
 
 
-def _version(folder: str) -> int:
-    return int(folder.partition("-")[0])
-
-
 @dataclass(frozen=True)
 class MergeTable:
-    """Numbered folders under `path`: a snapshot, then one folder of changes for each later merge.
+    """Folders under `path`, each holding the rows of a range of merges, which are numbered as versions from 0.
 
     `fold` reduces any mix of stored and new rows to one row per key, and may be applied in any grouping. A merge
     only adds a folder, which counts once Spark has committed it, so an interrupted merge leaves the table as it
-    was. Every `snapshot_every` merges the changes are folded into a new snapshot; folders older than the latest
-    snapshot are left to the store's retention rules.
+    was. Once `max_folders` are in use, a merge also takes in the recent small ones, leaving the bulk of the table
+    alone. Superseded folders are no longer read and are left to the store's retention rules.
     """
 
     spark: SparkSession
     path: str
     schema: str
     fold: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 16
+    max_folders: int = 16
 
     def next_version(self) -> int:
-        folders = committed_folders(self.spark, self.path)
-        return _version(folders[-1]) + 1 if folders else 0
+        """The version that the next merge gets."""
+        live = self._live_ranges()
+        return live[-1].stop if live else 0
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        folders = self._live_folders()
-        return self.fold(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
+        live = self._live_ranges()
+        return self.fold(self._scan(live)) if len(live) > 1 else self._scan(live)
 
     def unfolded(self, before: int) -> DataFrame:
         """The stored rows of the versions below `before`, for callers that pick a few keys and then fold."""
-        return self._scan(self._live_folders(before))
+        return self._scan(self._live_ranges(before))
 
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge `rows` as the next version. Naming the `version` makes a repeated call do nothing."""
@@ -48,20 +45,33 @@ class MergeTable:
         version = upcoming if version is None else version
         if version < upcoming:
             return
-        folders = self._live_folders()
-        kind = "changes" if 0 < len(folders) < self.snapshot_every else "snapshot"
-        if kind == "snapshot":
-            rows = self._scan(folders).unionByName(rows)
-        self.fold(rows).write.parquet(f"{self.path}/{version:012d}-{kind}", mode="overwrite")
+        first = version
+        if absorbed := self._ranges_to_absorb():
+            first, rows = absorbed[0].start, self._scan(absorbed).unionByName(rows)
+        self.fold(rows).write.parquet(self._folder(range(first, version + 1)), mode="overwrite")
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
+    def _folder(self, versions: range) -> str:
+        return f"{self.path}/{versions[0]:012d}-{versions[-1]:012d}"
+
+    def _live_ranges(self, before: int | None = None) -> list[range]:
+        """The version ranges of the committed folders that no later one has taken in, oldest first."""
+        bounds = (name.split("-") for name in committed_folders(self.spark, self.path))
         live = []
-        for folder in committed_folders(self.spark, self.path):
-            if before is None or _version(folder) < before:
-                live = [folder] if folder.endswith("snapshot") else [*live, folder]
+        for last, first in sorted((int(last), int(first)) for first, last in bounds):
+            if before is None or last < before:
+                live = [*(older for older in live if older.stop <= first), range(first, last + 1)]
         return live
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _ranges_to_absorb(self) -> list[range]:
+        """A folder is rewritten only once the later ones together are as large, so few merges rewrite any one row."""
+        live = self._live_ranges()
+        if len(live) < self.max_folders:
+            return []
+        sizes = [stored_bytes(self.spark, self._folder(versions)) for versions in live]
+        outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        return live[next(outgrown, -1) :]
+
+    def _scan(self, ranges: list[range]) -> DataFrame:
+        if not ranges:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, ranges))

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from knotwork.sources.filesystem import locate
 
+# Staged columns are mostly hashes and scores, on which building a dictionary is wasted time.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 _temporary: ContextVar[dict[DataFrame, str] | None] = ContextVar("temporary_stages", default=None)
 
 
@@ -57,7 +60,7 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or frame.sparkSession
     path = f"{_staging_folder(shared_folder(spark), spark.sparkContext.applicationId)}/{uuid4().hex}"
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    frame.write.options(**_WRITE_OPTIONS).parquet(path)
     staged = spark.read.schema(frame.schema).parquet(path)
     _track(staged, path)
     return staged

@@ -1,7 +1,7 @@
 """Streaming jobs that watch the feed of edge changes for trouble.
 
 The feed is delivered at least once and a change may come any time late, so there is no watermark: the ids of the
-changes seen stay in Spark's state store. A long-running job should use the RocksDB provider, which keeps them on disk.
+changes seen stay in Spark's state store. On a cluster, `build_session` chooses RocksDB, which keeps them on disk.
 """
 
 from datetime import timedelta
@@ -43,7 +43,9 @@ class InlinkBursts(StreamJob):
 
     source_table = "edge_changes"
 
-    def __init__(self, spark: SparkSession, path: str, gap: timedelta = BURST_GAP, min_changes: int = BURST_MIN_CHANGES):
+    def __init__(
+        self, spark: SparkSession, path: str, gap: timedelta = BURST_GAP, min_changes: int = BURST_MIN_CHANGES
+    ):
         super().__init__(spark, path)
         self._gap = gap
         self._min_changes = min_changes
@@ -81,6 +83,7 @@ class FeedHealth(StreamJob):
     """Counts each UTC hour's changes, and those among them that add, dangle, loop or were logged late."""
 
     source_table = "edge_changes"
+    fixed_tables = ("vertices",)
     COUNTS = ("num_changes", "num_adds", "num_dangling", "num_loops", "num_late")
 
     def __init__(self, spark: SparkSession, path: str, vertices: DataFrame, late_after: timedelta = LATE_AFTER):

@@ -45,11 +45,13 @@ class LiveDegrees(StreamJob):
     """Keeps the distinct present edges and every end's degrees, starting from `edges`."""
 
     source_table = "edge_changes"
+    fixed_tables = ("edges",)
 
     def __init__(self, spark: SparkSession, path: str, edges: DataFrame):
         super().__init__(spark, path)
         self._edges = MergeTable(spark, f"{path}/edges", changes.EDGE_STATES, changes.latest_states)
-        self._degrees = MergeTable(spark, f"{path}/degrees", "id string, in_degree bigint, out_degree bigint", self._fold)
+        schema = "id string, in_degree bigint, out_degree bigint"
+        self._degrees = MergeTable(spark, f"{path}/degrees", schema, self._fold)
         if self._degrees.next_version() == 0:
             self._merge(changes.initial_states(edges), version=0)
 
@@ -76,6 +78,7 @@ class LiveComponents(StreamJob):
     """
 
     source_table = "edge_changes"
+    fixed_tables = ("vertices", "edges")
 
     def __init__(self, spark: SparkSession, path: str, vertices: DataFrame, edges: DataFrame):
         super().__init__(spark, path)

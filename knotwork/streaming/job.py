@@ -19,7 +19,9 @@ class StreamJob(ABC):
     at any point without losing or doubling rows.
     """
 
+    # The table whose rows arrive, and those that the constructor takes after `path`.
     source_table: str
+    fixed_tables: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -41,8 +43,8 @@ class StreamJob(ABC):
         """Start or resume following `landing`. `trigger` is passed to Spark, as in `processingTime="1 minute"`."""
         reader = self.spark.readStream.schema(schemas.TABLES[self.source_table])
         stream = self.prepare(reader.option("maxFilesPerTrigger", max_files).parquet(landing))
-        writer = stream.writeStream.foreachBatch(self._run_batch).option("checkpointLocation", f"{self.path}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = stream.writeStream.foreachBatch(self._run_batch)
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.path}/checkpoint")
 
     def catch_up(self, landing: str, max_files: int = MAX_FILES_PER_BATCH) -> None:
         """Process the files that have arrived since the last run, then stop."""

@@ -17,6 +17,7 @@ class QuestionAnchors(StreamJob):
     """Gives each question the most important vertex it names. Scores are computed once, on the job's first start."""
 
     source_table = "questions"
+    fixed_tables = ("vertices", "edges", "entity_lookup")
 
     def __init__(self, spark: SparkSession, path: str, vertices: DataFrame, edges: DataFrame, lookup: DataFrame):
         super().__init__(spark, path)
@@ -33,10 +34,12 @@ class QuestionAnchors(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         anchors = skew_join(question_mentions(batch), self._aliases, "raw_name").drop("raw_name").distinct()
-        best = anchors.groupBy("question_id").agg(F.count("*").alias("found"), most_important().alias("top"))
-        answers = batch.join(best, "question_id", "left").selectExpr(
-            "question_id", "asked_at", "nvl(found, 0) AS num_anchors", "top.id AS top_id", "top.pagerank AS top_pagerank"
+        best = anchors.groupBy("question_id").agg(
+            F.count("*").alias("num_anchors"),
+            most_important()["id"].alias("top_id"),
+            most_important()["pagerank"].alias("top_pagerank"),
         )
+        answers = batch.drop("mentions").join(best, "question_id", "left").fillna({"num_anchors": 0})
         self._answers.merge(answers, version)
 
     def result(self) -> DataFrame:

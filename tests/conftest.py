@@ -1,15 +1,21 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from knotwork.queries.enrichment import job_on_json_lines
 from knotwork.session import build_session
-from tests.support.datasets import write_awkward_tables, write_tables
+from tests.support.datasets import write_awkward_tables, write_scrambled_tables, write_tables
+
+# Test jobs are too short to repay the JVM's optimizing compiler.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xms2g"
+
+QUERIES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("*")
+    session = build_session("*", {"spark.driver.extraJavaOptions": JAVA_OPTIONS})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -27,6 +33,12 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def scrambled_dir(tmp_path_factory):
+    """Random rows over so few values that repeats, ties and ambiguous names are the rule."""
+    return write_scrambled_tables(tmp_path_factory.mktemp("scrambled"), seed=1)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Every table, without rows."""
@@ -41,6 +53,24 @@ def finished_job(spark, data_dir, tmp_path_factory):
     return job
 
 
+@pytest.fixture(scope="module")
+def query_results(spark, request):
+    """Futures of the results for the (query, tables) parameters of the module's selected tests.
+
+    A small query leaves most cores idle, so several are computed at once.
+    """
+    selected = (item for item in request.session.items if item.path == request.path)
+    cases = [item.callspec.params for item in selected if "query_results" in item.fixturenames]
+
+    def start(query, tables):
+        folder = request.getfixturevalue(tables)
+        return pool.submit(lambda: query(spark, folder).toArrow())
+
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {(case["query"], case["tables"]): start(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the length of one test."""

@@ -23,7 +23,7 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
-    return [tuple(row.values()) for row in table.to_pylist()]
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -46,7 +46,7 @@ def assert_rows(actual: DataFrame | list, expected: list) -> None:
     assert len(found) == len(expected), f"got {len(found)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
-    expected = run_sql(data_dir, sql)
-    assert actual.columns == expected.column_names
-    assert_rows(_tuples(actual.toArrow()), _tuples(expected))
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
+    found, expected = actual.toArrow() if isinstance(actual, DataFrame) else actual, run_sql(data_dir, sql)
+    assert found.column_names == expected.column_names
+    assert_rows(_tuples(found), _tuples(expected))

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -200,5 +201,46 @@ def write_awkward_tables(folder: Path) -> str:
         questions=questions,
         candidates=candidates,
         entity_vectors=[(hub, axis[0]), (ada, axis[1]), (cafe, [0.0] * 32), (han, None), ("unknown", axis[0])],
-        entity_labels=[(hub, "location", "history"), (ada, None, "film"), (han, "work", None), ("unknown", "work", "x")],
+        entity_labels=[(hub, "location", "history"), (ada, None, "film"), (han, "work", None), ("gone", "work", "x")],
+    )
+
+
+def write_scrambled_tables(folder: Path, seed: int) -> str:
+    rng = random.Random(seed)
+
+    def rows(count: int, *domains) -> list[tuple]:
+        """Random rows in which each column's first value holds about a third of them."""
+        return [tuple(rng.choice([values[0], *rng.choices(values, k=2)]) for values in domains) for _ in range(count)]
+
+    def numbered(records) -> list[tuple]:
+        return [(number, *record) for number, record in enumerate(records, -3)]
+
+    letters = ["a", "a", "b", "B", " ", "_", "é", "e\u0301", "𠃨", "ﬁ", "7"]
+    names = ["".join(rng.choices(letters, k=rng.randint(1, 4))) for _ in range(70)]
+    known = list(dict.fromkeys(map(sha, names)))
+    ends, spellings = [*known, "stray", None], [*names, "", None]
+    relations, sources = ["country", "Country", "wrote", " wrote", "", None], ["extracted", "seed", "seed", "", None]
+    texts = [*(" ".join(rng.choices(names, k=rng.randrange(9))) for _ in range(150)), None]
+    moments = [at(rng.randrange(-200, 400) * 2.5) for _ in range(200)]
+    edges = rows(260, ends, ends[1:], relations, sources)
+    changes = numbered(row[:3] + row[3] for row in rows(500, moments, moments, ["add", "remove", ""], edges))
+    keys = ["id", "name", "type", "src", "dst", "relation", "source", "Id"]
+    objects = [{key: rng.choice([*spellings[-9:], 5, True]) for key in rng.sample(keys, 5)} for _ in range(80)]
+    lines = [json.dumps(record, ensure_ascii=rng.random() < 0.5) for record in objects]
+    lines += [*(line[: rng.randrange(len(line))] for line in lines[:15]), " ", f" {lines[0]}\t"]
+    files = rows(300, ["vertices", "edges"], ["part-1.json", "part-10.json", "part-é.json", "x.json"], lines)
+    mentions = [*(rng.choices(spellings, k=rng.randrange(5)) for _ in range(40)), None]
+    return write_tables(
+        folder,
+        vertices=rows(150, ends[:-2] + [None], spellings, ["entity", "Entity", "location", "", None]),
+        edges=edges,
+        entity_lookup=rows(130, ends[:-1], spellings, spellings),
+        seed_triples=rows(80, spellings, relations, spellings, ["seed"]),
+        extracted_triples=rows(300, range(80), spellings, relations, spellings, ["extracted"]),
+        articles=rows(200, range(70), spellings, texts),
+        graph_lines=[(n, folder, file, n + 4, line) for n, folder, file, line in numbered(files)],
+        edge_changes=changes + changes[::7],
+        questions=numbered(rows(40, moments, texts, mentions, [None])),
+        candidates=rows(400, range(-3, 45), ends[:-1], [0.5, 0.0, 0.25, 1.0, None, float("nan")], [None, True, False]),
+        entity_labels=[(key, *rows(1, ["work", "person", None], ["film", "Film", "", None])[0]) for key in known[::2]],
     )

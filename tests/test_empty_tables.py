@@ -13,6 +13,11 @@ WITHOUT_ROWS = [
     communities.louvain_resolution_sweep,
     communities.louvain_within_components,
     communities.community_topic_purity,
+    communities.community_cohesion,
+    communities.community_links,
+    communities.bridge_entities,
+    communities.split_large_communities,
+    communities.community_spot_check,
     communities.strongly_connected_components,
     structure.hop_reach_approx,
     structure.sample_subgraph,
@@ -22,6 +27,7 @@ WITHOUT_ROWS = [
     retrieval.community_filter_candidates,
     retrieval.personalized_pagerank,
     retrieval.retrieval_context,
+    retrieval.community_reports,
     retrieval.community_index_search,
     retrieval.embed_community_summaries,
     retrieval.nearest_entities_approx,
@@ -30,15 +36,17 @@ WITHOUT_ROWS = [
     learning.propagate_topics,
     learning.learn_fusion_ranker,
     learning.learn_edge_confidence,
+    learning.pagerank_confidence_weighted,
     learning.learn_vertex_embeddings,
 ]
 
 pytestmark = pytest.mark.exhaustive
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("query", WITHOUT_ROWS, ids=lambda query: query.__name__)
-def test_no_rows_in_gives_no_rows_out(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_no_rows_in_gives_no_rows_out(query_results, query, tables):
+    assert query_results[query, tables].result().num_rows == 0
 
 
 def test_one_row_reports_count_zero(spark, empty_dir):

@@ -31,7 +31,8 @@ def test_every_vertex_gets_its_score_and_a_community(finished_job, data_dir):
 
 def test_the_top_list_is_one_file_with_the_best_first(finished_job):
     assert len(list(Path(finished_job.top_path).glob("*.json"))) == 1
-    assert read_records(finished_job.top_path) == sorted(read_records(finished_job.scored_path), key=by_importance)[:100]
+    best = sorted(read_records(finished_job.scored_path), key=by_importance)[:100]
+    assert read_records(finished_job.top_path) == best
 
 
 def test_the_summary_lists_communities_largest_first_with_their_best_named_members(finished_job):
@@ -102,7 +103,7 @@ def test_a_strict_job_refuses_broken_keys(spark, awkward_dir, tmp_path):
 
 
 def test_a_restart_after_scoring_equals_an_uninterrupted_run(spark, awkward_dir):
-    whole = enrichment.enrich_graph(spark, awkward_dir).selectExpr("id", "pagerank", "community_id", "community_id >= 0")
+    whole = enrichment.enrich_graph(spark, awkward_dir).drop("name", "type").selectExpr("*", "community_id >= 0")
     assert sorted(enrichment.community_step(spark, awkward_dir).collect()) == sorted(whole.collect())
 
 
@@ -118,8 +119,18 @@ def test_the_scale_sweep_runs_both_algorithms_on_each_sample(spark, awkward_dir,
 
 
 def test_the_partition_sweep_finds_identical_scores(spark, awkward_dir, tmp_path):
-    few, more = sweep_partitions(*read_tables(spark, awkward_dir, "vertices", "edges"), str(tmp_path), [2, 11]).collect()
+    tables = read_tables(spark, awkward_dir, "vertices", "edges")
+    few, more = sweep_partitions(*tables, str(tmp_path), [2, 11]).collect()
     exact = brute_force.pagerank(brute_force.read_ids(awkward_dir), brute_force.read_pairs(awkward_dir))
     checksums = len(exact), max(exact.values()), sum(score**2 for score in exact.values()), max(exact, key=exact.get)
     assert_rows([few[:6]], [(2, "2 partitions", *checksums)])
     assert few[2:6] == more[2:6]
+
+
+def test_the_layout_sweep_finds_identical_scores_and_measures_the_balance(spark, awkward_dir):
+    delivered, by_type, by_degree = enrichment.layout_sweep(spark, awkward_dir).collect()
+    ids, pairs = brute_force.read_ids(awkward_dir), brute_force.read_pairs(awkward_dir)
+    assert delivered[3:7] == by_type[3:7] == by_degree[3:7]
+    assert_rows([delivered[:5]], [("as delivered", 1, 1.0, len(ids), max(brute_force.pagerank(ids, pairs).values()))])
+    leaving = Counter(src for src, _ in pairs)
+    assert by_degree[:3] == ("by degree", len(leaving), max(leaving.values()) / len(pairs))

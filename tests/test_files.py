@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from knotwork import schemas
-from knotwork.functions.json_objects import entry_kinds, field_value, object_entries
+from knotwork.functions.json_objects import field_kinds, is_json_object, object_fields, object_shape
 from knotwork.operators.validation import InvalidDataError
 from knotwork.plans import ingestion
 from knotwork.sources import files, staging
@@ -57,15 +57,20 @@ def test_line_parsing_agrees_with_pythons_json_on_tricky_and_mutated_lines(spark
     for line in rng.choices(TRICKY_LINES[:6], k=4000):
         cut = rng.randrange(len(line))
         lines.append(line[:cut] + rng.choice(["", *'{}[]",:\\ 0x']) + line[cut + rng.randrange(3) :])
-    entries, kinds = object_entries(F.col("line")), entry_kinds(F.col("line"))
+    text = F.col("line")
+    parts = is_json_object(text), object_fields(text, ["id"])["id"], field_kinds(object_shape(text))
     frame = literal_table(spark, [(line,) for line in set(lines)], "line string")
-    for line, parsed, value, found_kinds in frame.select("line", entries, field_value(entries, "id"), kinds).collect():
+    for line, accepted, value, found_kinds in frame.select(text, *parts).collect():
         expected = strict_parse(line)
-        assert (parsed is None) == (found_kinds is None) == (expected is None), line
+        assert accepted is (expected is not None), line
         if expected is not None:
             names = {str: "string", type(None): "null"}
             assert dict(found_kinds) == {key: names.get(type(item), "other") for key, item in expected.items()}, line
-            assert (value if type(expected.get("id")) in names else json.loads(value)) == expected.get("id"), line
+            wanted = expected.get("id")
+            if isinstance(wanted, str):
+                # Half of a surrogate pair has no UTF-8 form and is stored as a question mark.
+                wanted = wanted.encode(errors="replace").decode()
+            assert (value if type(wanted) in names else json.loads(value)) == wanted, line
 
 
 @pytest.mark.parametrize("publish", [files.publish_csv, files.publish_json_lines, files.publish_parquet])

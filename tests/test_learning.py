@@ -36,7 +36,7 @@ def test_types_are_learned_without_the_held_out_labels(spark, data_dir, falsifie
     rows = learning.refine_entity_types(spark, data_dir).collect()
     assert sorted(row.id for row in rows) == brute_force.read_ids(data_dir)
     assert all(row.predicted_type for row in rows) and accuracy(rows) >= 0.7
-    again = labeling.refine_types(read_graph(spark, data_dir), falsified_labels)
+    again = labeling.refine_types(read_graph(spark, data_dir, "name", "type"), falsified_labels)
     assert_rows(again.select("id", "predicted_type"), [(row.id, row.predicted_type) for row in rows])
 
 
@@ -78,7 +78,7 @@ def test_confirmed_facts_get_more_confidence(spark, data_dir):
 
 
 def test_held_out_curated_edges_leave_the_fact_features_alone(spark, data_dir):
-    graph, edges = read_graph(spark, data_dir), read_table(spark, data_dir, "edges")
+    graph, edges = read_graph(spark, data_dir, "type"), read_table(spark, data_dir, "edges")
     without = graph.with_edges(edges.where(~(F.col("source").eqNullSafe("seed") & labeling.is_held_out("src"))))
     features = [calibration.fact_examples(version).drop("confirmed").collect() for version in (graph, without)]
     assert sorted(features[0]) == sorted(features[1])

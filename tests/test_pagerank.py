@@ -5,10 +5,13 @@ from pathlib import Path
 import pytest
 
 from knotwork.operators.pagerank import PageRank
+from knotwork.operators.score_reports import confidence_weighted_scores
 from knotwork.plans.resumable import ResumablePageRank
 from knotwork.queries import scoring
+from knotwork.sources.tables import literal_table
 from tests.support import brute_force
-from tests.support.datasets import graph_of
+from tests.support.compare import assert_rows
+from tests.support.datasets import graph_of, table
 
 # A repeated edge, a loop, a source and a sink, with the scores that Spark's GraphX gives vertices 1 to 6.
 TOY_EDGES = [(1, 2), (1, 2), (1, 3), (2, 3), (3, 1), (4, 3), (4, 4), (5, 6)]
@@ -62,6 +65,17 @@ def test_settled_scores_are_within_the_tolerance_even_where_rank_is_trapped(spar
     assert sum(found.values()) == pytest.approx(len(found))
 
 
+def test_confidence_weights_act_like_repeated_edges(spark):
+    quarters = {("a", "b", "r", "seed"): 4, ("a", "b", "r", "extracted"): 3, ("a", "c", "r", "extracted"): 1}
+    quarters |= {("a", "a", None, None): 2, ("c", "a", "r", "seed"): 4}
+    graph = graph_of(spark, [], isolated="abcd").with_edges(table(spark, "edges", list(quarters)))
+    schema = "src string, relation string, dst string, confidence double"
+    confidences = literal_table(spark, [("a", "r", "b", 0.75), ("a", "r", "c", 0.25)], schema)
+    plain = brute_force.pagerank("abcd", [edge[:2] for edge in quarters])
+    trusted = brute_force.pagerank("abcd", [edge[:2] for edge, copies in quarters.items() for _ in range(copies)])
+    assert_rows(confidence_weighted_scores(graph, confidences), [(key, plain[key], trusted[key]) for key in "abcd"])
+
+
 def test_resume_uses_only_complete_saves_of_the_same_run(spark, toy, tmp_path, caplog):
     def resumable(graph=toy, reset=0.15):
         return ResumablePageRank(PageRank(graph, reset), str(tmp_path), save_every=2)

@@ -34,6 +34,7 @@ STATEMENTS = {
     scoring.pagerank_source_weighted: scoring_sql.SOURCE_WEIGHTED_SCORES,
     scoring.pagerank_self_loop_effect: scoring_sql.SELF_LOOP_EFFECT,
     scoring.top_vertex_edge_sources: scoring_sql.SOURCES_OF_TOP_VERTICES,
+    scoring.top_vertex_contributors: scoring_sql.CONTRIBUTORS_OF_TOP_VERTICES,
     scoring.prune_low_score_graph: scoring_sql.CORE_VERTICES,
     communities.grouping_modularity: communities_sql.GROUPING_MODULARITY,
     communities.connected_components: communities_sql.CONNECTED_COMPONENTS,
@@ -48,6 +49,7 @@ STATEMENTS = {
     structure.degree_distribution: structure_sql.DEGREE_DISTRIBUTION,
     structure.relation_profile: structure_sql.RELATION_PROFILE,
     structure.source_agreement: structure_sql.SOURCE_AGREEMENT,
+    structure.conflicting_facts: structure_sql.CONFLICTING_FACTS,
     structure.export_graph_csv: structure_sql.NODES_WITH_EDGE_COUNTS,
     structure.store_graph_by_type: structure_sql.TYPE_SHARES,
     ingestion.load_vertex_files: ingestion_sql.LOADED_VERTICES,
@@ -85,12 +87,12 @@ STATEMENTS = {
 TABLES = [
     "awkward_dir",
     pytest.param("data_dir", marks=pytest.mark.exhaustive),
+    pytest.param("scrambled_dir", marks=pytest.mark.exhaustive),
     pytest.param("empty_dir", marks=pytest.mark.exhaustive),
 ]
 
 
 @pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
+def test_query_matches_its_sql(request, query_results, query, tables):
+    assert_matches_sql(query_results[query, tables].result(), request.getfixturevalue(tables), STATEMENTS[query])

@@ -33,7 +33,8 @@ def executed_plan(frame, capsys) -> str:
 def skewed(spark, settings):
     """Rows of which a third have the key 0."""
     settings(AS_IF_LARGE)
-    return spark.range(30_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS noise")
+    rows = spark.range(30_000, numPartitions=6)
+    return rows.selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS noise")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from knotwork.operators import retrieval
+from knotwork.operators import contexts, retrieval
 from knotwork.queries import retrieval as queries
 from knotwork.queries import retrieval_sql
 from knotwork.queries.shared_sql import GRAPH
@@ -37,6 +37,15 @@ def expected_peers(data_dir, vertices):
     return rows
 
 
+@pytest.fixture(scope="module")
+def fact_lines(data_dir, vertices):
+    """(src, dst, text) for every fact, the most important first."""
+    facts = sql_rows(data_dir, f"WITH {GRAPH} SELECT DISTINCT src, relation, dst FROM e WHERE relation NOTNULL")
+    facts.sort(key=lambda fact: (-round(vertices[fact[0]].pagerank + vertices[fact[2]].pagerank, 6), fact))
+    names = {row.id: row.id if row.name is None else row.name for row in vertices.values()}
+    return [(src, dst, f"{names[src]} | {relation} | {names[dst]}") for src, relation, dst in facts]
+
+
 def tables_around(folder, pairs, mentions) -> str:
     ids = sorted({end for pair in pairs for end in pair})
     return write_tables(
@@ -64,26 +73,33 @@ def test_candidates_are_kept_when_they_share_an_anchors_community(spark, data_di
     assert_rows(retrieval.mark_community_candidates(candidates, anchors, finished_job.read_enriched()), expected)
 
 
-def test_a_context_holds_every_fact_among_its_entities_in_order(spark, data_dir, finished_job, vertices, expected_peers):
+def test_a_context_lists_the_facts_among_its_entities(spark, data_dir, finished_job, fact_lines, expected_peers):
     named = brute_force.read_anchors(data_dir)
     fused = group((row[0], row[2]) for row in sql_rows(data_dir, retrieval_sql.CANDIDATES_BY_FUSION))
     peers = group((row[0], row[3]) for row in expected_peers)
-    facts = sql_rows(data_dir, f"WITH {GRAPH} SELECT DISTINCT src, relation, dst FROM e WHERE relation NOTNULL")
-    facts.sort(key=lambda fact: (-round(vertices[fact[0]].pagerank + vertices[fact[2]].pagerank, 6), fact))
-    names = {row.id: row.id if row.name is None else row.name for row in vertices.values()}
     expected = []
     for (question,) in sql_rows(data_dir, "SELECT question_id FROM questions"):
         members = named[question] | fused[question] | peers[question]
-        lines = [f"{names[src]} | {relation} | {names[dst]}" for src, relation, dst in facts if {src, dst} <= members]
+        lines = [line for src, dst, line in fact_lines if {src, dst} <= members]
         expected.append((question, len(named[question]), sorted(members), len(lines), "\n".join(lines)))
     tables = read_tables(spark, data_dir, "questions", "entity_lookup", "candidates", "edges")
-    assert_rows(retrieval.build_contexts(*tables, finished_job.read_enriched()), expected)
+    assert_rows(contexts.build_contexts(*tables, finished_job.read_enriched()), expected)
+
+
+def test_a_report_lists_the_best_facts_inside_its_community(spark, data_dir, finished_job, vertices, fact_lines):
+    summary, inner = finished_job.read_summary(), {row.community_id: [] for row in vertices.values()}
+    for src, dst, line in fact_lines:
+        if vertices[src].community_id == vertices[dst].community_id:
+            inner[vertices[src].community_id].append(line)
+    expected = [(*row, "\n".join(inner[row.community_id][:10])) for row in summary.collect() if row.community_id != -1]
+    edges = read_table(spark, data_dir, "edges")
+    assert_rows(contexts.build_community_reports(summary, edges, finished_job.read_enriched()), expected)
 
 
 def test_two_hop_recall_loses_nothing_when_anchors_crowd_out_a_hubs_best_neighbours(spark, tmp_path):
-    stars = [f"star{n}" for n in range(30)]
-    pairs = [*(("hub", star) for star in stars), *((f"leaf{n}", "hub") for n in range(60))]
-    folder = tables_around(tmp_path, pairs, [stars, ["leaf0"], ["hub", "leaf1"]])
+    stars, leaves = [f"star{n}" for n in range(30)], [f"leaf{n}" for n in range(60)]
+    pairs = [*(("hub", star) for star in stars), *((leaf, "hub") for leaf in leaves)]
+    folder = tables_around(tmp_path, pairs, [stars, ["leaf0"], ["hub", "leaf1"], [*stars, *leaves[:25]]])
     assert_matches_sql(queries.two_hop_recall(spark, folder), folder, retrieval_sql.ENTITIES_WITHIN_TWO_HOPS)
 
 

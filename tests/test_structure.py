@@ -52,7 +52,8 @@ def test_samples_are_exact_even_induced_and_repeatable(spark, data_dir, tmp_path
         assert (len(vertices), len(edges)) == (len(drawn), len(induced))
 
     shuffled = Graph.from_tables(*(rows.repartition(7) for rows in read_tables(spark, data_dir, "vertices", "edges")))
-    same, other = ({row.id for row in VertexSampler(shuffled, seed).sample(0.25).vertices.collect()} for seed in (42, 7))
+    quarters = (VertexSampler(shuffled, seed).sample(0.25) for seed in (42, 7))
+    same, other = ({row.id for row in quarter.vertices.collect()} for quarter in quarters)
     assert {row[0] for row in samples[0.25]} == same != other
 
 

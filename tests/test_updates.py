@@ -27,8 +27,8 @@ def deliver(job, rows) -> None:
     job.catch_up(landing)
 
 
-def test_merges_fold_across_snapshots_and_ignore_repeated_versions(spark, tmp_path):
-    counts = MergeTable(spark, str(tmp_path), COUNTS, add_up, snapshot_every=2)
+def test_merges_fold_across_folders_and_ignore_repeated_versions(spark, tmp_path):
+    counts = MergeTable(spark, str(tmp_path), COUNTS, add_up, max_folders=2)
     assert counts.read().isEmpty()
     for version in (0, 1, 1, 2, 0, 3):
         counts.merge(literal_table(spark, [("all", 1), (f"v{version}", 1)], COUNTS), version)
@@ -36,6 +36,17 @@ def test_merges_fold_across_snapshots_and_ignore_repeated_versions(spark, tmp_pa
     assert_rows(add_up(counts.unfolded(before=2)), [("all", 2), ("v0", 1), ("v1", 1)])
 
 
+def test_small_merges_leave_the_bulk_of_a_table_alone(spark, tmp_path):
+    counts = MergeTable(spark, str(tmp_path), COUNTS, add_up, max_folders=3)
+    counts.merge(spark.range(20_000).selectExpr("string(id) AS key", "1L AS n"))
+    bulk = set(counts.read().inputFiles())
+    for _ in range(6):
+        counts.merge(literal_table(spark, [("0", 1)], COUNTS))
+    files = set(counts.read().inputFiles())
+    assert bulk < files and len({file.rpartition("/")[0] for file in files}) <= 3
+    assert_rows(counts.read().where("n > 1"), [("0", 7)])
+
+
 def test_a_merge_that_fails_midway_leaves_the_table_readable_and_can_be_rerun(spark, tmp_path):
     counts, one = MergeTable(spark, str(tmp_path), COUNTS, add_up), literal_table(spark, [("a", 1)], COUNTS)
     counts.merge(one)
