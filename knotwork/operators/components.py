@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 
 from knotwork.graph import Graph
 from knotwork.operators.relational import both_directions, join_both_ends, skew_join
-from knotwork.operators.remainders import finish_components
+from knotwork.operators.remainders import REMAINDER_LINKS, finish_components
 from knotwork.sources.staging import stage, stage_and_count, temporary_stages
 
-# A contracted graph with at most this many links is finished in one task.
-REMAINDER_LINKS = 1_000_000
-
 
 def draw(node: str | Column, *salt: object) -> Column:
     """A repeatable pseudo-random number for a node. With the same salt, no two nodes draw the same one."""

@@ -14,6 +14,7 @@ from knotwork.sources.staging import stage, stage_and_count, temporary_stages
 
 SEED = 42
 SMOOTHING_STEPS = 3
+MIN_WEIGHT = 0.25
 
 TEXT_DIMENSIONS = 256
 SLOTS_PER_WORD = 4
@@ -26,12 +27,13 @@ def embed_vertices(graph: Graph, steps: int = SMOOTHING_STEPS, seed: int = SEED)
     """(id, embedding) of length 1 for each vertex linked to another, by random projection (Chen et al., 2019).
 
     Each vertex starts from a pseudo-random vector and repeatedly mixes it with its neighbours'. A vertex's weight
-    in the mix is the inverse root of its degree, which keeps a hub from making all its neighbours look alike.
+    in the mix is the inverse root of its degree, which keeps a hub from making all its neighbours look alike. The
+    weight stops at `MIN_WEIGHT`, so that a hub stays close to its neighbours however large the graph grows.
     """
     axes = [f"x{i}" for i in range(DIMENSIONS)]
     with temporary_stages() as keep:
         adjacency = stage(graph.adjacency())
-        weights = stage(adjacency.groupBy("node").agg(F.expr("1 / sqrt(count(*)) AS weight")))
+        weights = stage(adjacency.groupBy("node").agg(F.expr(f"greatest(1 / sqrt(count(*)), {MIN_WEIGHT}D) AS weight")))
         near = adjacency.union(weights.select("node", "node"))
         start = (f"xxhash64({seed}, {i}, node) / pow(2, 63) AS {axis}" for i, axis in enumerate(axes))
         vectors = weights.selectExpr("node", "weight", *start)

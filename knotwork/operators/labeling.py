@@ -5,7 +5,7 @@ serve to measure accuracy.
 """
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +63,15 @@ def _with_type_features(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return vertices.join(relations, "node", "left").withColumn("tokens", F.array_distinct(tokens)).drop("roles")
 
 
+def _fit_vocabulary(training: DataFrame, min_examples: int) -> CountVectorizerModel:
+    """The commonest tokens. Equally common ones are kept or left out together, so that every run keeps the same."""
+    counts = training.select(F.explode("tokens").alias("token")).groupBy("token").count().select("count")
+    if left_out := counts.orderBy(F.desc("count")).offset(VOCABULARY_SIZE).first():
+        min_examples = max(min_examples, left_out["count"] + 1)
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_examples)
+    return vectorizer.fit(training)
+
+
 def refine_types(graph: Graph, labels: DataFrame) -> DataFrame:
     """(id, known_type, held_out, predicted_type), by naive Bayes, which trains in one pass over exact counts."""
     vertices = stage(_with_type_features(_with_known(graph, labels, "fine_type", "known_type"), graph.edges))
@@ -71,9 +80,7 @@ def refine_types(graph: Graph, labels: DataFrame) -> DataFrame:
     if examples == 0:
         return vertices.withColumn("predicted_type", F.lit(None).cast("string")).select(*columns)
     types = StringIndexer(inputCol="known_type", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    vocabulary = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min(MIN_FEATURE_EXAMPLES, examples)
-    ).fit(training)
+    vocabulary = _fit_vocabulary(training, min(MIN_FEATURE_EXAMPLES, examples))
     model = NaiveBayes().fit(vocabulary.transform(types.transform(training)))
     names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
     return names.transform(model.transform(vocabulary.transform(vertices))).select(*columns)

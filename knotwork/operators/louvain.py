@@ -24,15 +24,12 @@ from knotwork.functions.scores import stable_sum
 from knotwork.graph import Graph
 from knotwork.operators.components import component_labels, draw, name_components
 from knotwork.operators.relational import join_both_ends, number_rows, skew_join
-from knotwork.operators.remainders import finish_communities
+from knotwork.operators.remainders import REMAINDER_LINKS, finish_communities
 from knotwork.schemas import UNASSIGNED
 from knotwork.sources.staging import stage, stage_and_count, stage_and_measure, temporary_stages
 
 SEED = 42
 
-# A scope that has been contracted to at most this many links is finished in one task.
-REMAINDER_LINKS = 150_000
-
 # In a scope with at most this many links a single clash of simultaneous moves costs noticeable modularity, so its
 # nodes move one by one from the start.
 TINY_SCOPE_LINKS = 500

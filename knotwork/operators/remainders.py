@@ -14,6 +14,9 @@ from knotwork.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The most links of a contracted graph that are left to one task: a few megabytes, whatever the size of the input.
+REMAINDER_LINKS = 100_000
+
 
 def _dense(first: pd.Series, second: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct nodes, and both columns as positions among them."""

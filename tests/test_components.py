@@ -40,5 +40,5 @@ def test_reduction_alone_resolves_rings_tails_and_dense_cores(spark):
     cores = [(f"{core}{rng.randrange(12)}", f"{core}{rng.randrange(12)}") for core in "abc" for _ in range(90)]
     ring, tail = [(f"r{n}", f"r{(n + 1) % 12}") for n in range(12)], [(f"t{n}", f"t{n + 1}") for n in range(8)]
     pairs = [*cores, *ring, *tail, ("a0", "b0"), ("b1", "t0"), ("t8", "c0"), ("r0", "a1"), ("x", "y"), ("y", "x")]
-    found = strongly_connected_components(graph_of(spark, pairs), remainder_arcs=0)
+    found = strongly_connected_components(graph_of(spark, pairs), remainder_links=0)
     assert_components(found, brute_force.strong_components(ends(pairs), pairs))

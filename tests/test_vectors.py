@@ -10,6 +10,7 @@ from knotwork.sources.tables import literal_table, read_table
 from tests.support import brute_force
 from tests.support.brute_force import group, unit_vectors
 from tests.support.compare import sql_rows
+from tests.support.datasets import graph_of
 
 
 def assert_good_search(found, queries: dict, items: dict, count: int) -> None:
@@ -74,12 +75,21 @@ def test_a_members_name_finds_its_communitys_summary(finished_job):
     assert outcomes[True] >= 0.9 * len(index)
 
 
-def test_linked_vertices_get_closer_embeddings_than_others(spark, data_dir):
-    links = [link for link in brute_force.links_of(brute_force.read_pairs(data_dir)) if link[0] != link[1]]
-    vectors = {row.id: np.array(row.embedding) for row in learning.learn_vertex_embeddings(spark, data_dir).collect()}
+def assert_links_are_close(embedded, pairs) -> None:
+    links = [link for link in brute_force.links_of(pairs) if link[0] != link[1]]
+    vectors = {row.id: np.array(row.embedding) for row in embedded.collect()}
     assert vectors.keys() == {end for link in links for end in link}
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-4)
     drawn = np.random.default_rng(6).choice(sorted(vectors), size=(5000, 2)).tolist()
     others = set(brute_force.links_of(pair for pair in drawn if pair[0] != pair[1])) - set(links)
     cosines = [[vectors[a] @ vectors[b] for a, b in pairs] for pairs in (links, others)]
     assert brute_force.area_under_curve(*cosines) >= 0.85
+
+
+def test_linked_vertices_get_closer_embeddings_than_others(spark, data_dir):
+    assert_links_are_close(learning.learn_vertex_embeddings(spark, data_dir), brute_force.read_pairs(data_dir))
+
+
+def test_a_hub_with_half_of_the_links_stays_close_to_its_neighbours(spark):
+    pairs = [*((f"v{n}", f"v{n + 1}") for n in range(3000)), *((f"v{n}", "hub") for n in range(3000))]
+    assert_links_are_close(embeddings.embed_vertices(graph_of(spark, pairs)), pairs)
