@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _session(args: Namespace) -> SparkSession:
-    return build_session(args.cores, {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None)
+    return build_session(args.cores, dict(args.conf or []))
 
 
 def _enrich(args: Namespace) -> None:
@@ -125,8 +125,13 @@ def _parameters(query: Callable) -> dict:
     return {parameter.name: parameter.default for parameter in optional if parameter.name != "output_dir"}
 
 
-def _setting(text: str) -> tuple[str, object]:
+def _assignment(text: str) -> tuple[str, str]:
     name, _, value = text.partition("=")
+    return name, value
+
+
+def _setting(text: str) -> tuple[str, object]:
+    name, value = _assignment(text)
     try:
         return name, json.loads(value)
     except ValueError:
@@ -136,7 +141,7 @@ def _setting(text: str) -> tuple[str, object]:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="knotwork", description="Knowledge-graph analytics on Spark.")
     parser.add_argument("--cores", help="run on this many local cores; leave out under spark-submit")
-    parser.add_argument("--checkpoint-dir", help="shared folder for intermediate tables, if the cluster names none")
+    parser.add_argument("--conf", type=_assignment, action="append", metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[[Namespace], None]) -> Callable:

@@ -11,6 +11,7 @@ _FINE_GRID = f"{2**48}D"
 
 
 def comparable(score: str | Column) -> Column:
+    """The score without the digits that floating-point noise may change."""
     return F.round(score, SCORE_DECIMALS)
 
 

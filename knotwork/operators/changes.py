@@ -15,6 +15,7 @@ EDGE_STATES = f"{EDGES}, last_changed_at timestamp, last_change_id bigint, prese
 
 
 def has_both_ends() -> Column:
+    """Whether neither `src` nor `dst` is null."""
     return F.isnotnull("src") & F.isnotnull("dst")
 
 
@@ -24,12 +25,14 @@ def state() -> Column:
 
 
 def initial_states(edges: DataFrame) -> DataFrame:
+    """A state row for each edge row: present, and older than any change."""
     return edges.where(has_both_ends()).selectExpr(
         *EDGE_COLUMNS, "timestamp(NULL) AS last_changed_at", "bigint(NULL) AS last_change_id", "true AS present"
     )
 
 
 def changed_states(changes: DataFrame) -> DataFrame:
+    """A state row for each change. Any operation other than an addition removes the edge."""
     return changes.where(has_both_ends()).selectExpr(
         *EDGE_COLUMNS, "changed_at AS last_changed_at", "change_id AS last_change_id", f"op = '{ADD}' AS present"
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.scores import best_first, comparable
-from knotwork.graph import distinct_facts
 from knotwork.operators.communities import assigned
 from knotwork.operators.relational import join_both_ends, ranked_list, skew_join, top_per_group
 from knotwork.operators.retrieval import find_anchors, rank_by_fusion, recall_community_peers
@@ -15,9 +14,9 @@ REPORT_FACTS = 10
 
 
 def _worded_facts(edges: DataFrame, entities: DataFrame) -> DataFrame:
-    """The facts between scored `entities`, each as a `line` of text with its ends' summed `score`."""
+    """The fact of each edge row between scored `entities`, as a `line` of text with its ends' summed `score`."""
     named = entities.withColumn("name", F.coalesce("name", "id"))
-    return join_both_ends(distinct_facts(edges), named, EDGE_ENDS).selectExpr(
+    return join_both_ends(edges.select(*FACT_COLUMNS).dropna(), named, EDGE_ENDS).selectExpr(
         "*", "src_pagerank + dst_pagerank AS score", "concat_ws(' | ', src_name, relation, dst_name) AS line"
     )
 
@@ -29,7 +28,7 @@ def facts_among(members: DataFrame, edges: DataFrame, scored: DataFrame) -> Data
     pull in the hub's edges.
     """
     entities = scored.select("id", "name", "pagerank").join(members.select("id").distinct(), "id", "left_semi")
-    facts = stage(_worded_facts(edges, stage(entities)).select(*FACT_COLUMNS, "score", "line"))
+    facts = stage(_worded_facts(edges, stage(entities)).select(*FACT_COLUMNS, "score", "line").distinct())
     degrees = facts.selectExpr("explode(array(src, dst)) AS id").groupBy("id").count()
     filed = join_both_ends(facts, degrees, EDGE_ENDS).selectExpr(
         *facts.columns, "if(src_count <= dst_count, src, dst) AS id", "if(src_count <= dst_count, dst, src) AS other"
@@ -70,7 +69,9 @@ def build_community_reports(
 ) -> DataFrame:
     """Add to each community's summary a `report`: its `count` most important inner facts, one per line."""
     facts = _worded_facts(edges, enriched.select("id", "name", "pagerank", "community_id"))
-    inner = facts.where("src_community_id = dst_community_id").withColumnRenamed("src_community_id", "community_id")
-    best = top_per_group(inner, "community_id", best_first("score", *FACT_COLUMNS), count)
+    inner = facts.where("src_community_id = dst_community_id").selectExpr(
+        "src_community_id AS community_id", *FACT_COLUMNS, "score", "line"
+    )
+    best = top_per_group(inner.distinct(), "community_id", best_first("score", *FACT_COLUMNS), count)
     reports = best.groupBy("community_id").agg(F.array_join(ranked_list("line"), "\n").alias("report"))
     return assigned(summary).join(reports, "community_id", "left").fillna({"report": ""})

@@ -19,6 +19,7 @@ BLANK, MALFORMED, KEYLESS, GOOD = KINDS = ("blank", "malformed", "keyless", "goo
 
 
 def in_folder(lines: DataFrame, folder: str) -> DataFrame:
+    """The rows of one delivered folder."""
     return lines.where(F.col("folder") == folder)
 
 
@@ -34,6 +35,7 @@ def parse_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that hold a record with its keys."""
     return parsed.where(F.col("kind") == GOOD)
 
 

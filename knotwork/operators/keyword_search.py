@@ -13,13 +13,16 @@ from knotwork.functions.scores import SCORE_DECIMALS, best_first, stable_sum
 from knotwork.functions.text import words
 from knotwork.operators.articles import article_words
 from knotwork.operators.relational import skew_join, top_per_group
-from knotwork.sources.staging import stage, stage_and_count
+from knotwork.sources.staging import stage, stage_and_count, stage_and_measure
 
 RESULTS = 5
 
 # A word found in more than one article in this many is a stop word.
 STOP_WORD_RATIO = 10
 
+# Past this many of a word's articles, reading is shared by the searches that have the same common words.
+SHARED_DEPTH = 100
+
 _TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
 
@@ -61,13 +64,55 @@ def _levels_to_read(terms: DataFrame, levels: DataFrame, bars: DataFrame) -> Dat
     Reading also ends when only one word has levels left, because that word's best articles are known.
     """
     unread = Window.partitionBy("search").orderBy(F.desc("depth"), "word").rowsBetween(Window.unboundedPreceding, 0)
-    options = skew_join(terms.drop("idf").join(bars, "search"), levels, "word").withColumns(
+    options = skew_join(terms.select("search", "word").join(bars, "search"), levels, "word").withColumns(
         {"ceiling": F.sum("step").over(unread), "open_words": F.count_if("is_last").over(unread)}
     )
     return options.where("open_words > 1 AND ceiling >= bar").select("search", "word", "occurrences", "depth")
 
 
-def search_articles(articles: DataFrame, questions: DataFrame, count: int = RESULTS) -> DataFrame:
+def _shared_candidates(deep: DataFrame, common_terms: DataFrame, postings: DataFrame, count: int) -> DataFrame:
+    """(search, doc_id) for the best articles in the `deep` levels, found once for each distinct set of common words.
+
+    A search that goes this deep has already seen every article with one of its rare words. The others score on the
+    common words alone, so searches that agree on those also agree on which of them are best.
+    """
+    word_sets = common_terms.join(deep, "search", "left_semi").groupBy("search")
+    word_sets = word_sets.agg(F.sort_array(F.collect_list("word")).alias("words"))
+    firsts = word_sets.groupBy("words").agg(F.min("search").alias("proxy"))
+    proxies = stage(skew_join(word_sets, firsts, "words").drop("words"))
+    levels = deep.join(proxies, "search").selectExpr("proxy AS search", "word", "occurrences").distinct()
+    best = _best_articles(_articles_in(levels, postings), common_terms, postings, count)
+    return skew_join(proxies, best.selectExpr("search AS proxy", "doc_id"), "proxy").select("search", "doc_id")
+
+
+def _articles_in(levels: DataFrame, postings: DataFrame) -> DataFrame:
+    return skew_join(postings, levels, ["word", "occurrences"]).select("search", "doc_id")
+
+
+def _search(searches: DataFrame, postings: DataFrame, levels: DataFrame, count: int, shared_depth: int) -> DataFrame:
+    """(search, doc_id, score, rank) for the best `count` articles of each (search, words) row."""
+    rarities = levels.where("is_last").selectExpr("word", "idf", "depth AS documents")
+    terms = stage(skew_join(searches.select("search", F.explode("words").alias("word")), rarities, "word"))
+
+    # The leading articles of each single word give a score that the results must reach.
+    lead = 2 * count
+    leaders = top_per_group(postings, "word", [F.desc("occurrences"), F.col("doc_id")], lead)
+    first = stage(_best_articles(skew_join(terms, leaders, "word").select("search", "doc_id"), terms, postings, count))
+    bars = first.where(F.col("rank") == count).select("search", (F.col("score") - _TIE_MARGIN).alias("bar"))
+
+    is_deep = F.col("depth") > shared_depth
+    unread = _levels_to_read(terms, levels, bars).where(F.col("depth") > lead)
+    unread, metrics = stage_and_measure(unread, deep=F.count_if(is_deep))
+    candidates = first.select("search", "doc_id").union(_articles_in(unread.where(~is_deep), postings))
+    if metrics["deep"]:
+        common_terms = terms.where(F.col("documents") > shared_depth)
+        candidates = candidates.union(_shared_candidates(unread.where(is_deep), common_terms, postings, count))
+    return _best_articles(candidates, terms, postings, count)
+
+
+def search_articles(
+    articles: DataFrame, questions: DataFrame, count: int = RESULTS, shared_depth: int = SHARED_DEPTH
+) -> DataFrame:
     """(question_id, rank, doc_id, score), scoring `(1 + ln tf) * ln(N / df)` over a question's distinct words."""
     asked = questions.select("question_id", F.array_sort(F.array_distinct(words(F.col("question")))).alias("words"))
     asked, (documents, num_documents) = concurrently(
@@ -78,16 +123,5 @@ def search_articles(articles: DataFrame, questions: DataFrame, count: int = RESU
     wanted = asked.select(F.explode("words").alias("word")).distinct()
     occurrences = skew_join(documents.select("doc_id", F.explode("words").alias("word")), wanted, "word", "left_semi")
     postings = stage(occurrences.groupBy("word", "doc_id").agg(F.count("*").alias("occurrences")))
-    levels = stage(_levels(postings, num_documents))
-    rarities = levels.where("is_last").select("word", "idf")
-    terms = stage(skew_join(searches.select("search", F.explode("words").alias("word")), rarities, "word"))
-
-    # The leading articles of each single word give a score that the results must reach.
-    lead = 2 * count
-    leaders = top_per_group(postings, "word", [F.desc("occurrences"), F.col("doc_id")], lead)
-    first = stage(_best_articles(skew_join(terms, leaders, "word").select("search", "doc_id"), terms, postings, count))
-    bars = first.where(F.col("rank") == count).select("search", (F.col("score") - _TIE_MARGIN).alias("bar"))
-    deeper = _levels_to_read(terms, levels, bars).where(F.col("depth") > lead)
-    candidates = skew_join(postings, deeper, ["word", "occurrences"]).select("search", "doc_id")
-    best = _best_articles(candidates.union(first.select("search", "doc_id")), terms, postings, count)
+    best = _search(searches, postings, stage(_levels(postings, num_documents)), count, shared_depth)
     return skew_join(asked, searches.join(best, "search"), "words").select("question_id", "rank", "doc_id", "score")

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.concurrency import concurrently
-from knotwork.functions.scores import stable_sum
 from knotwork.functions.text import WORD
 from knotwork.graph import Graph
 from knotwork.operators.components import component_labels
-from knotwork.operators.relational import both_directions, join_both_ends, skew_join, top_per_group
+from knotwork.operators.relational import both_directions, join_both_ends, number_rows, skew_join
 from knotwork.sources.staging import stage, stage_and_count
 
 # The classifier's size is bounded by this many features; rarer ones carry too little evidence to learn from.
@@ -22,10 +21,14 @@ VOCABULARY_SIZE = 2**16
 MIN_FEATURE_EXAMPLES = 3
 
 SPREADING_STEPS = 4
-TOPICS_PER_VERTEX = 3
+
+# The strengths of up to this many topics travel in one row, as whole numbers, which add exactly in any order.
+TOPICS_PER_ROW = 16
+_FULL_STRENGTH = 2**30
 
 
 def is_held_out(entity: str) -> Column:
+    """Whether the id in the column `entity` belongs to the quarter that is kept out of training."""
     return F.col(entity).rlike("^[0-3]")
 
 
@@ -90,18 +93,29 @@ def _strongest(votes: DataFrame, key: str, name: str) -> DataFrame:
     return votes.groupBy(key).agg(F.min_by("topic", F.struct(-F.col("strength"), "topic")).alias(name))
 
 
-def _spread(seeds: DataFrame, links: DataFrame, steps: int) -> DataFrame:
-    """(node, topic, strength): each node's strongest few topics after `steps` steps from the `seeds`."""
+def _weighted_arcs(links: DataFrame) -> DataFrame:
+    """(node, neighbor, weight), where the weight falls with the roots of both ends' degrees."""
     links = links.where("a != b")
     degrees = both_directions(links).groupBy("node").agg(F.count("*").alias("degree"))
-    weight = "1 / sqrt(a_degree) / sqrt(b_degree) AS weight"
-    arcs = stage(join_both_ends(links, degrees).selectExpr("stack(2, a, b, b, a) AS (node, neighbor)", weight))
-    beliefs = seeds
+    return join_both_ends(links, degrees).selectExpr(
+        "stack(2, a, b, b, a) AS (node, neighbor)", "1 / sqrt(a_degree) / sqrt(b_degree) AS weight"
+    )
+
+
+def _spread(seeds: DataFrame, links: DataFrame, steps: int) -> DataFrame:
+    """(node, topic, strength) for every topic that reaches a node within `steps` steps from the `seeds`."""
+    topics = number_rows(seeds.select("topic").distinct(), ["topic"], "number")
+    width = max(1, min(topics.count(), TOPICS_PER_ROW))
+    slots = [f"strength{slot}" for slot in range(width)]
+    own = (f"if(number % {width} = {i}, {_FULL_STRENGTH}D, 0D) AS {slot}" for i, slot in enumerate(slots))
+    beliefs = start = stage(skew_join(seeds, topics, "topic").selectExpr("node", f"number DIV {width} AS block", *own))
+    arcs, passed_on = stage(_weighted_arcs(links)), [f"rint({slot} * weight)" for slot in slots]
     for _ in range(steps):
-        heard = skew_join(arcs, beliefs, "node").selectExpr("neighbor", "topic", "strength * weight")
-        summed = seeds.union(heard).groupBy("node", "topic").agg(stable_sum("strength").alias("strength"))
-        beliefs = stage(top_per_group(summed, "node", [F.desc("strength"), F.col("topic")], TOPICS_PER_VERTEX))
-    return beliefs
+        heard = skew_join(arcs, beliefs, "node").selectExpr("neighbor", "block", *passed_on)
+        beliefs = stage(start.union(heard).groupBy("node", "block").agg(*(F.sum(slot).alias(slot) for slot in slots)))
+    strengths = beliefs.select("node", "block", F.posexplode(F.array(*slots)).alias("slot", "strength"))
+    reached = strengths.where("strength > 0").withColumn("number", F.col("block") * width + F.col("slot"))
+    return skew_join(reached, topics, "number").select("node", "topic", "strength")
 
 
 def propagate_topics(graph: Graph, labels: DataFrame, steps: int = SPREADING_STEPS) -> DataFrame:
@@ -111,7 +125,7 @@ def propagate_topics(graph: Graph, labels: DataFrame, steps: int = SPREADING_STE
     decide for everyone. A vertex further away than that takes the commonest training label of its component.
     """
     vertices, links = stage(_with_known(graph, labels, "topic", "known_topic")), stage(graph.links())
-    seeds = vertices.where("NOT held_out").selectExpr("node", "known_topic AS topic", "1D AS strength").dropna()
+    seeds = vertices.where("NOT held_out").selectExpr("node", "known_topic AS topic").dropna()
     beliefs, parts = concurrently(graph.spark, lambda: _spread(seeds, links, steps), lambda: component_labels(links))
     counts = seeds.join(parts, "node").groupBy("component", "topic").agg(F.count("*").alias("strength"))
     inferred = vertices.join(_strongest(beliefs, "node", "nearby"), "node", "left").join(parts, "node", "left")

@@ -7,6 +7,9 @@ The textbook method moves one node at a time. Here all nodes act at once, in two
 2. On the way back down, each level's nodes start in their star's community and move to the neighbouring community
    that suits them best, which repairs early mistakes.
 
+Nodes that see the same options would all rush to the one that is slightly lighter, and overfill it. In both phases
+each node therefore weighs the sizes with a pseudo-random jitter of its own, which spreads such a crowd evenly.
+
 A level is a table of links: `(scope, penalty, a, a_degree, b, b_degree, weight)`. A scope is an independent problem,
 either the whole graph or one part of it, and its penalty is `resolution / (2 * links)`. Weights and degrees are whole
 numbers and all choices are drawn from the node numbers, so the result does not depend on row order or partitioning.
@@ -16,7 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.concurrency import concurrently
@@ -119,19 +122,21 @@ class Louvain:
             placed = _with_totals(
                 merged.selectExpr("node", "degree", "penalty", "coalesce(parent, community) AS community")
             )
-        return stage(_move_nodes(level, placed))
+        return stage(self._move_nodes(level, placed, depth))
 
     def _gather_in_stars(self, level: DataFrame, depth: int) -> DataFrame:
         """Each node follows its best neighbour if that one is heavier, unless it has followers itself."""
+        expected = F.expr("penalty * degree * neighbor_degree")
         option = F.struct(
-            F.expr("weight - penalty * degree * neighbor_degree AS gain"),
+            (F.col("weight") > expected).alias("gains"),
+            F.col("weight") - expected * (1 + self._jitter(depth, "node", "neighbor")),
             draw("neighbor", self.seed, depth).alias("draw"),
             F.col("neighbor_degree").alias("degree"),
             F.col("neighbor").alias("node"),
         )
         choice = F.max(option).alias("best"), draw("node", self.seed, depth).alias("draw")
         nodes = _arcs(level).groupBy("node", "degree", "penalty").agg(*choice)
-        follows = "best.gain > 0 AND array(best.degree, best.draw) > array(degree, draw)"
+        follows = "best.gains AND array(best.degree, best.draw) > array(degree, draw)"
         wishes = nodes.selectExpr(
             "*", f"if({follows}, best.node, node) AS leader", f"if({follows}, best.degree, degree) AS leader_degree"
         )
@@ -140,6 +145,29 @@ class Louvain:
         community = F.expr("if(any(node = leader), node, max(leader)) AS community")
         return wishes.selectExpr(both_ends, "penalty", "leader").groupBy("node", "degree", "penalty").agg(community)
 
+    def _move_nodes(self, level: DataFrame, placed: DataFrame, depth: int) -> DataFrame:
+        """(node, community) after every node has moved to its best community, or left to be alone if all lose.
+
+        The jitter discounts the size of a node's own community. Of the nodes that are equally linked to a lighter
+        one, only the share that evens out the two therefore moves (Berenbrink et al., 2007).
+        """
+        columns = ["node", "degree", "penalty", "community", "total"]
+        heard = skew_join(_arcs(level), placed.selectExpr("node AS neighbor", "community", "total"), "neighbor")
+        options = (
+            heard.selectExpr(*columns, "weight", "false AS own")
+            .union(placed.selectExpr(*columns, "0L AS weight", "true AS own"))
+            .groupBy(*columns)
+            .agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
+            .withColumn("jitter", self._jitter(depth, "node"))
+        )
+        gain = F.expr("weight - penalty * degree * if(own, (total - degree) * jitter, total) AS gain")
+        choices = options.groupBy("node").agg(F.max(F.struct(gain, "own", "community")).alias("best"))
+        return choices.selectExpr("node", "if(best.gain < 0, node, best.community) AS community")
+
+    def _jitter(self, depth: int, *nodes: str) -> Column:
+        """A repeatable pseudo-random number between 0 and 1."""
+        return F.xxhash64(F.lit(self.seed), F.lit(depth), *nodes) / 2.0**64 + 0.5
+
     def _fits_one_task(self, level: DataFrame, size: int) -> bool:
         """Whether no scope has more than `remainder_links` links."""
         limit = self.remainder_links
@@ -190,20 +218,6 @@ def _contract(level: DataFrame, placed: DataFrame) -> DataFrame:
     ).agg(F.sum("weight").alias("weight"))
 
 
-def _move_nodes(level: DataFrame, placed: DataFrame) -> DataFrame:
-    """(node, community) after every node has moved to its best community, staying on a tie."""
-    columns = ["node", "degree", "penalty", "community", "total"]
-    heard = skew_join(_arcs(level), placed.selectExpr("node AS neighbor", "community", "total"), "neighbor")
-    options = (
-        heard.selectExpr(*columns, "weight", "false AS own")
-        .union(placed.selectExpr(*columns, "0L AS weight", "true AS own"))
-        .groupBy(*columns)
-        .agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
-    )
-    gain = F.expr("weight - penalty * degree * (total - if(own, degree, 0))")
-    return options.groupBy("node").agg(F.max(F.struct(gain, "own", "community"))["community"].alias("community"))
-
-
 def _numbered(assignment: DataFrame) -> DataFrame:
     """(node, community_id), with ids counting from 0, largest community first."""
     ids = number_rows(assignment.groupBy("community").count(), [F.desc("count"), "community"], "community_id")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.scores import best_first, stable_sum
 from knotwork.functions.vectors import is_finite
-from knotwork.graph import distinct_facts, with_end_values
 from knotwork.operators.aliases import question_mentions, vertices_by_alias
 from knotwork.operators.communities import assigned
 from knotwork.operators.relational import number_rows_per_group, ranked_list, skew_join, top_per_group
@@ -101,12 +100,14 @@ def ranking_quality(
 
 
 def rank_facts(anchors: DataFrame, edges: DataFrame, scored: DataFrame, count: int = FACTS) -> DataFrame:
-    """Each question's `count` facts with an anchor at either end, by the summed PageRank of their ends."""
+    """Each question's `count` facts with a scored anchor at either end, by the summed PageRank of their ends."""
     order = best_first("edge_score", *FACT_COLUMNS)
-    facts = with_end_values(distinct_facts(edges), scored, "pagerank").selectExpr(
-        *FACT_COLUMNS, "src_pagerank + dst_pagerank AS edge_score", "explode(array_distinct(array(src, dst))) AS id"
+    ends = edges.select(*FACT_COLUMNS).dropna().selectExpr("*", "stack(2, src, dst, dst, src) AS (id, other)")
+    touched = skew_join(ends, anchors.select("id", "pagerank").distinct(), "id").distinct()
+    facts = skew_join(touched, scored.selectExpr("id AS other", "pagerank AS other_pagerank"), "other").selectExpr(
+        "id", *FACT_COLUMNS, "pagerank + other_pagerank AS edge_score"
     )
-    per_anchor = top_per_group(skew_join(facts, anchors.select("id").distinct(), "id", "left_semi"), "id", order, count)
+    per_anchor = top_per_group(facts, "id", order, count)
     offered = skew_join(anchors.select("question_id", "id"), per_anchor, "id").drop("id", "rank").distinct()
     best = top_per_group(offered, "question_id", order, count)
     return best.select("question_id", "rank", *FACT_COLUMNS, "edge_score")

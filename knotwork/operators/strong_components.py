@@ -1,21 +1,23 @@
 """Strongly connected components, by alternating two reductions of the directed graph.
 
 Bypassing removes nodes with at most one predecessor or successor and keeps all other reachability. It shortens
-chains and rings geometrically. When it stalls on a dense core, whose paths are short, lowest-label propagation
-(Yan et al., 2014) takes out whole components and cuts the rest apart.
+chains and rings geometrically. When it stalls on a denser core, lowest-label propagation (Yan et al., 2014) takes out
+whole components and cuts the rest apart.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.graph import Graph
 from knotwork.operators.components import draw, name_components
-from knotwork.operators.relational import skew_join
+from knotwork.operators.relational import join_both_ends, skew_join
 from knotwork.operators.remainders import REMAINDER_LINKS, finish_strong_components
 from knotwork.sources.staging import stage, stage_and_count, stage_and_measure, temporary_stages
 
 # Bypassing has stalled when it leaves more than this share of the arcs.
-STALLED_SHARE = 0.9
+STALLED_SHARE = 0.8
+
+_ENDS = ("tail", "head")
 
 
 def strongly_connected_components(graph: Graph, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
@@ -44,40 +46,38 @@ def _label_by_reduction(arcs: DataFrame, size: int, remainder_links: int, level:
     return stage(labels.unionByName(_label_bypassed(detours, labels)))
 
 
-def _at_both_ends(arcs: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a (node, value) table to both ends of the arcs, as `at_tail` and `at_head`."""
-    for end in ("tail", "head"):
-        arcs = skew_join(arcs, values.toDF(end, f"at_{end}"), end, how)
-    return arcs
+def _widths(arcs: DataFrame) -> DataFrame:
+    """(node, width): a node's number of entering or of leaving arcs, whichever is smaller."""
+    ends = arcs.selectExpr("stack(2, tail, false, head, true) AS (node, entering)")
+    return ends.groupBy("node").agg(F.expr("least(count_if(entering), count_if(NOT entering)) AS width"))
 
 
 def _bypass(arcs: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
-    """Drop dead ends and bypass thin nodes, no two of them adjacent.
+    """Drop dead ends and bypass nodes of width 1, no two of them adjacent.
 
-    Returns the new arcs and the (tail, node, head) detours that became arcs. One side of a thin node is a single
+    Returns the new arcs and the (tail, node, head) detours that became arcs. One side of a bypassed node is a single
     arc, so there are fewer detours than the arcs they replace.
     """
-    ends = arcs.selectExpr("posexplode(array(tail, head)) AS (entering, node)")
-    narrow_side = F.least(F.count_if(F.col("entering") == 0), F.count_if(F.col("entering") == 1))
-    widths = stage(ends.groupBy("node").agg(narrow_side.alias("width")).where("width > 0"))
-    live = stage(_at_both_ends(arcs, widths))
+    widths = stage(_widths(arcs).where("width > 0"))
+    live = stage(join_both_ends(arcs, widths, _ENDS))
     higher_end = F.when(draw("tail", level) > draw("head", level), F.col("tail")).otherwise(F.col("head"))
-    waiting = live.where("at_tail = 1 AND at_head = 1").select(higher_end.alias("node")).distinct()
-    chosen = stage(widths.where("width = 1").join(waiting, "node", "left_anti"))
-    marked = stage(_at_both_ends(live.select("tail", "head"), chosen, "left"))
+    waiting = live.where("tail_width = 1 AND head_width = 1").select(higher_end.alias("node")).distinct()
+    chosen = widths.where("width = 1").join(waiting, "node", "left_anti").selectExpr("node", "true AS bypassed")
+    marked = stage(join_both_ends(live.select(*_ENDS), chosen, _ENDS, "left").fillna(False))
     detours = skew_join(
-        marked.where("at_head IS NOT NULL").selectExpr("tail", "head AS node"),
-        marked.where("at_tail IS NOT NULL").selectExpr("tail AS node", "head"),
+        marked.where("head_bypassed").selectExpr("tail", "head AS node"),
+        marked.where("tail_bypassed").selectExpr("tail AS node", "head"),
         "node",
     )
-    untouched = marked.where("at_tail IS NULL AND at_head IS NULL").select("tail", "head")
-    return untouched.union(detours.select("tail", "head")).where("tail != head").distinct(), detours
+    untouched = marked.where("NOT (tail_bypassed OR head_bypassed)").select(*_ENDS)
+    return untouched.union(detours.select(*_ENDS)).where("tail != head").distinct(), detours
 
 
 def _label_bypassed(detours: DataFrame, labels: DataFrame) -> DataFrame:
     """A bypassed node belongs to the component, if any, that it both comes from and leads to."""
-    closed = _at_both_ends(detours, labels, "left").where("coalesce(at_tail, tail) = coalesce(at_head, head)")
-    return closed.selectExpr("node", "coalesce(at_tail, tail) AS component").distinct()
+    ends = join_both_ends(detours, labels, _ENDS, "left")
+    closed = ends.where("coalesce(tail_component, tail) = coalesce(head_component, head)")
+    return closed.selectExpr("node", "coalesce(tail_component, tail) AS component").distinct()
 
 
 def _split_by_lowest_labels(arcs: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
@@ -86,21 +86,47 @@ def _split_by_lowest_labels(arcs: DataFrame, level: int) -> tuple[DataFrame, Dat
     A node for which both are the same lies in that node's component. All members of a component have the same
     pair, so arcs between different pairs are on no cycle.
     """
-    steps = arcs.selectExpr("stack(2, true, tail, head, false, head, tail) AS (forward, node, next)")
-    starts = arcs.selectExpr("explode(array(tail, head)) AS node").distinct()
-    state = stage(starts.selectExpr("stack(2, true, false) AS forward", "node", "node AS lowest", "true AS fresh"))
-    number = draw("lowest", level)
-    changed = True
-    while changed:
-        offers = skew_join(steps, state.where("fresh"), ["forward", "node"]).drop("node")
-        merged = state.withColumn("fresh", F.lit(False)).union(offers).groupBy("forward", "node")
-        improved = F.min(number) < F.min(F.when(~F.col("fresh"), number))
-        state, metrics = stage_and_measure(
-            merged.agg(F.min_by("lowest", number).alias("lowest"), improved.alias("fresh")), changed=F.max("fresh")
-        )
-        changed = metrics["changed"]
-    pair = F.struct(F.max_by("lowest", "forward").alias("above"), F.min_by("lowest", "forward").alias("below"))
-    pairs = stage(state.groupBy("node").agg(pair.alias("pair")))
-    undecided = _at_both_ends(arcs, pairs.where("pair.above != pair.below")).where("at_tail = at_head")
-    found = pairs.where("pair.above = pair.below").selectExpr("node", "pair.above AS component")
-    return undecided.select("tail", "head"), found
+    with temporary_stages() as keep:
+        pairs = keep(_lowest_labels(arcs, level)).select("node", "above", "below")
+    ends = join_both_ends(arcs, pairs.where("above != below"), _ENDS)
+    undecided = ends.where("tail_above = head_above AND tail_below = head_below").select(*_ENDS)
+    return undecided, pairs.where("above = below").selectExpr("node", "above AS component")
+
+
+def _lowest_labels(arcs: DataFrame, level: int) -> DataFrame:
+    """Each node's lowest-drawing ancestor `above` and descendant `below`, itself included, as a stored table."""
+    nodes, metrics = stage_and_measure(_widths(arcs), widest=F.max_by("node", F.struct("width", "node")))
+    widest = metrics["widest"]
+
+    def lowest(label: str) -> Column:
+        """The widest node draws lowest. It most likely lies in the giant component, which then comes out at once."""
+        return F.min_by(label, F.when(F.col(label) == widest, -(2**63)).when(F.isnotnull(label), draw(label, level)))
+
+    state = nodes.selectExpr("node", "node AS above", "node AS below", "node AS was_above", "node AS was_below")
+    senders, is_changed = state, F.expr("above != was_above OR below != was_below")
+    while True:
+        known = state.selectExpr("node", "above", "below", "above AS was_above", "below AS was_below")
+        options = known.unionByName(_offers(arcs, state, senders), allowMissingColumns=True)
+        chosen = options.groupBy("node").agg(lowest("above"), lowest("below"), F.max("was_above"), F.max("was_below"))
+        state, metrics = stage_and_measure(chosen.toDF(*state.columns), changed=F.bool_or(is_changed))
+        if not metrics["changed"]:
+            return state
+        senders = state.where(is_changed)
+
+
+def _offers(arcs: DataFrame, state: DataFrame, senders: DataFrame) -> DataFrame:
+    """(node, above, below) rows that each tell a node of one of its ancestors or descendants.
+
+    The `senders` tell their neighbours. Two shortcuts cross long paths in a logarithmic number of steps: a node
+    asks its ancestor for that one's ancestor, and tells its former descendant of its new ancestor. Both have a
+    mirror image that passes on descendants.
+    """
+
+    def told(listeners: DataFrame, speakers: DataFrame) -> DataFrame:
+        heard = skew_join(listeners, speakers.withColumnRenamed("node", "speaker"), "speaker")
+        return heard.selectExpr("node", "if(is_above, above, NULL) AS above", "if(is_above, NULL, below) AS below")
+
+    neighbors = arcs.selectExpr("stack(2, head, tail, true, tail, head, false) AS (node, speaker, is_above)")
+    labels = state.selectExpr("node", "stack(2, above, true, below, false) AS (speaker, is_above)")
+    news = senders.selectExpr("stack(2, was_below, above, NULL, was_above, NULL, below)")
+    return told(neighbors, senders).union(told(labels, state)).union(news)

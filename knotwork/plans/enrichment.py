@@ -67,6 +67,7 @@ class EnrichmentJob:
 
     @cached_property
     def graph(self) -> Graph:
+        """The input graph, loaded on first use."""
         return Graph.from_tables(*self._tables())
 
     @cached_property
@@ -156,15 +157,19 @@ class EnrichmentJob:
         return measured
 
     def read_scored(self) -> DataFrame:
+        """The published scored vertices. Like the other readers, it fails if their step has not finished."""
         return self._read(self.scored_path, schemas.SCORED_VERTICES)
 
     def read_top(self) -> DataFrame:
+        """The published top list."""
         return self._read(self.top_path, schemas.SCORED_VERTICES)
 
     def read_enriched(self) -> DataFrame:
+        """The published vertices with their scores and communities."""
         return self._read(self.enriched_path, schemas.ENRICHED_VERTICES)
 
     def read_summary(self) -> DataFrame:
+        """The published community summary."""
         return self._read(self.summary_path, schemas.COMMUNITY_SUMMARY)
 
     def _tables(self) -> tuple[DataFrame, DataFrame]:

@@ -32,6 +32,7 @@ class VertexStore:
         )
 
     def upsert(self, vertices: DataFrame, batch: int) -> None:
+        """Merge the vertices of the batch numbered `batch`."""
         stamps = {"added_in": F.lit(batch), "named_in": F.when(F.isnotnull("name"), batch)}
         self._table.merge(distinct_vertices(vertices).withColumns(stamps))
 
@@ -54,6 +55,7 @@ class EdgeStore:
         )
 
     def upsert(self, edges: DataFrame, batch: int) -> None:
+        """Merge the edges of the batch numbered `batch`."""
         rows = edges.where(has_both_ends()).select(*schemas.EDGE_COLUMNS)
         self._table.merge(rows.withColumns({"added_in": F.lit(batch), "seen_in": F.lit(batch)}))
 
@@ -71,10 +73,12 @@ class ChangingEdges:
         self._table = MergeTable(spark, f"{path}/edges", EDGE_STATES, latest_states)
 
     def load(self, edges: DataFrame) -> None:
+        """Store the edges that exist before any change."""
         self._quarantine(edges)
         self._table.merge(initial_states(edges))
 
     def apply(self, changes: DataFrame) -> None:
+        """Merge a feed of changes, in which each edge's latest one decides."""
         self._quarantine(changes)
         self._table.merge(changed_states(changes))
 
@@ -100,6 +104,7 @@ class CommunityStore:
         )
 
     def read(self) -> DataFrame:
+        """The current (id, community_id) rows."""
         return self._table.read().drop("version")
 
     def load(self, graph: Graph) -> None:

@@ -44,6 +44,7 @@ def publish_json_lines(frame: DataFrame, path: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet file or folder without inferring its schema."""
     return spark.read.schema(schema).parquet(path)
 
 

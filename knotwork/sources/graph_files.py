@@ -21,6 +21,7 @@ def read_graph_tables(
 
 
 def load_graph(spark: SparkSession, vertices_path: str, edges_path: str, file_format: str = "json") -> Graph:
+    """The graph held in two files or folders of JSON Lines, CSV or Parquet."""
     return Graph.from_tables(*read_graph_tables(spark, vertices_path, edges_path, file_format))
 
 

@@ -42,3 +42,11 @@ def test_reduction_alone_resolves_rings_tails_and_dense_cores(spark):
     pairs = [*cores, *ring, *tail, ("a0", "b0"), ("b1", "t0"), ("t8", "c0"), ("r0", "a1"), ("x", "y"), ("y", "x")]
     found = strongly_connected_components(graph_of(spark, pairs), remainder_links=0)
     assert_components(found, brute_force.strong_components(ends(pairs), pairs))
+
+
+def test_long_paths_that_cannot_be_bypassed_are_crossed_in_few_steps(spark):
+    two_way_chain = [pair for n in range(1000) for pair in ((f"c{n}", f"c{n + 1}"), (f"c{n + 1}", f"c{n}"))]
+    thick_ring = [(f"r{n}", f"r{(n + stride) % 1000}") for n in range(1000) for stride in (1, 2)]
+    pairs = [*two_way_chain, *thick_ring]
+    found = strongly_connected_components(graph_of(spark, pairs), remainder_links=0)
+    assert_components(found, brute_force.strong_components(ends(pairs), pairs))

@@ -58,6 +58,17 @@ def test_topics_spread_through_components_without_the_held_out_labels(spark, dat
     assert_rows(again.select("id", "predicted_topic"), [(row.id, row.predicted_topic) for row in rows])
 
 
+def test_each_of_many_topics_reaches_its_own_neighbours_and_far_vertices_still_get_one(spark):
+    stars = [pair for n in range(40) for pair in ((f"known{n}", f"leaf{n}"), (f"known{n}", "hub"))]
+    chain = [(f"step{n}", f"step{n + 1}") for n in range(12)]
+    labels = [*((f"known{n}", None, f"topic{n}") for n in range(40)), ("step0", None, "")]
+    graph = graph_of(spark, [*stars, *chain, ("x", "y")])
+    topics = labeling.propagate_topics(graph, table(spark, "entity_labels", labels))
+    found = dict(topics.select("id", "predicted_topic").collect())
+    assert [found[f"leaf{n}"] for n in range(40)] == [f"topic{n}" for n in range(40)]
+    assert found["step12"] == "" and found["x"] is None
+
+
 def test_the_ranker_separates_held_out_verdicts_and_its_saved_model_gives_the_same_scores(spark, data_dir, tmp_path):
     ranked = learning.learn_fusion_ranker(spark, data_dir, str(tmp_path))
     rows = ranked.collect()

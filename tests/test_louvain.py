@@ -70,6 +70,16 @@ def test_simultaneous_moves_do_not_wreck_a_dense_bipartite_graph(spark):
     assert_good_partition(dense, labels(Louvain().run(graph_of(spark, dense))))
 
 
+@pytest.mark.parametrize("hubs, links_each", [(3, 2), (8, 3)])
+def test_vertices_that_share_a_few_hubs_do_not_all_rush_to_the_lightest(spark, hubs, links_each):
+    rng = random.Random(3)
+    pairs = [(f"leaf{n}", f"hub{rng.randrange(hubs)}") for n in range(1500) for _ in range(links_each)]
+    rows = Louvain().run_at_resolutions(graph_of(spark, pairs), [1.0, 2.0]).collect()
+    for resolution in (1.0, 2.0):
+        found = {row.id: row.community_id for row in rows if row.resolution == resolution}
+        assert_good_partition(pairs, found, resolution)
+
+
 def test_each_resolution_is_optimised_by_itself(spark, data_dir, pairs):
     rows = communities.louvain_resolution_sweep(spark, data_dir).collect()
     counts = []
