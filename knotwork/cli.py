@@ -1,4 +1,4 @@
-"""The command line: the enrichment job, the ready-made queries, raw file loads and the streaming jobs."""
+"""The command line: the enrichment job and its sweeps, the ready-made queries, raw files and the streaming jobs."""
 
 import inspect
 import json
@@ -6,16 +6,17 @@ import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from knotwork.operators import louvain, pagerank, score_reports
-from knotwork.operators.validation import InvalidDataError
-from knotwork.plans import ingestion
+from knotwork.operators import deliveries, louvain, pagerank, sampling, score_reports
+from knotwork.plans import ingestion, sweeps
 from knotwork.plans.enrichment import EnrichmentJob
 from knotwork.queries.catalog import QUERIES
 from knotwork.session import build_session
-from knotwork.sources.files import publish_parquet
-from knotwork.sources.graph_files import READERS
+from knotwork.sources.files import publish_csv, publish_parquet
+from knotwork.sources.graph_files import READERS, load_graph, read_graph_tables
+from knotwork.sources.line_files import read_delivery
 from knotwork.sources.tables import read_tables
 from knotwork.streaming.feed_monitors import FeedHealth, InlinkBursts
 from knotwork.streaming.graph_state import LiveComponents, LiveDegrees, VertexUpsert
@@ -28,6 +29,7 @@ STEPS = {
     "communities": EnrichmentJob.detect_communities,
     "summary": EnrichmentJob.summarize,
     "top": EnrichmentJob.show_top,
+    "charts": EnrichmentJob.publish_charts,
     "check-output": EnrichmentJob.check_deliverables,
 }
 
@@ -41,19 +43,15 @@ STREAMS = {
 }
 
 
-class UsageError(ValueError):
-    """The arguments do not fit the chosen job."""
-
-
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Wrong arguments, bad data and missing earlier output end it with a one-line message."""
+    """Run one command. Wrong arguments, failed checks and missing files end it with a short message."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("knotwork").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (UsageError, InvalidDataError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -79,18 +77,23 @@ def _enrich(args: Namespace) -> None:
     STEPS[args.step](job)
 
 
+def _sweep(args: Namespace) -> None:
+    """Time both algorithms on growing samples, and PageRank at several partition counts."""
+    inputs = _session(args), args.vertices, args.edges, args.format
+    sweeps.sweep_scale(load_graph(*inputs), f"{args.output}/scalability_results", args.fractions, args.seed).show()
+    sweeps.sweep_partitions(*read_graph_tables(*inputs), f"{args.output}/partition_results", args.partitions).show()
+
+
 def _list(args: Namespace) -> None:
     """List the ready-made queries with their parameters."""
-    for name, query in QUERIES.items():
-        settings = "".join(f" [{key}={json.dumps(value)}]" for key, value in _parameters(query).items())
-        print(f"{name}{settings}\n    {inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(map(_description, QUERIES.values())))
 
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query on a folder of tables, and show or store its result."""
     query, settings = QUERIES[args.name], dict(args.set or [])
     if unknown := sorted(settings.keys() - _parameters(query).keys()):
-        raise UsageError(f"{args.name} has no parameter {', '.join(unknown)}")
+        raise ValueError(f"{args.name} has no parameter {', '.join(unknown)}")
     if "output_dir" in inspect.signature(query).parameters:
         settings["output_dir"] = args.output
     result = query(_session(args), args.data, **settings)
@@ -99,6 +102,19 @@ def _query(args: Namespace) -> None:
     result.show(truncate=40)
 
 
+def _audit(args: Namespace) -> None:
+    """Report which files of a delivery a strict load would refuse, and how their fields have drifted."""
+    lines = read_delivery(_session(args), args.delivery, deliveries.FIELDS)
+    publish_csv(deliveries.audit_files(lines), f"{args.output}/file_audit").where("NOT loadable").show(truncate=40)
+    publish_csv(deliveries.schema_drift(lines), f"{args.output}/schema_drift").show(truncate=40)
+
+
+def _merge(args: Namespace) -> None:
+    """Merge each folder's part files into one ordered run of lines, without the blank ones."""
+    lines = read_delivery(_session(args), args.delivery, args.folders)
+    ingestion.merge_folders(lines, f"{args.output}/merged", args.folders)
+
+
 def _load(args: Namespace) -> None:
     """Load a delivery of raw JSON Lines into tables, setting bad lines aside."""
     vertices = ingestion.load_vertices(_session(args), args.delivery, args.output, args.strict)
@@ -109,7 +125,7 @@ def _stream(args: Namespace) -> None:
     """Keep a stored table current from the Parquet files that arrive in a landing folder."""
     job_type = STREAMS[args.job]
     if job_type.fixed_tables and not args.data:
-        raise UsageError(f"{args.job} needs --data with the tables {', '.join(job_type.fixed_tables)}")
+        raise ValueError(f"{args.job} needs --data with the tables {', '.join(job_type.fixed_tables)}")
     spark = _session(args)
     job = job_type(spark, args.output, *read_tables(spark, args.data, *job_type.fixed_tables))
     if args.every:
@@ -119,6 +135,11 @@ def _stream(args: Namespace) -> None:
         job.result().show(truncate=40)
 
 
+def _description(query: Callable) -> str:
+    settings = "".join(f" [{name}={json.dumps(value)}]" for name, value in _parameters(query).items())
+    return f"{query.__name__}{settings}\n    {inspect.getdoc(query).splitlines()[0]}"
+
+
 def _parameters(query: Callable) -> dict:
     """The defaults of the parameters that `--set` can change."""
     optional = list(inspect.signature(query).parameters.values())[2:]
@@ -150,12 +171,22 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
-    option = command("enrich", _enrich)
-    option("vertices", help="file or folder with id, name and type")
-    option("edges", help="file or folder with src, dst, relation and source")
-    option("output", help="folder for the published results")
+    def graph_command(name: str, run: Callable[[Namespace], None]) -> Callable:
+        option = command(name, run)
+        option("vertices", help="file or folder with id, name and type")
+        option("edges", help="file or folder with src, dst, relation and source")
+        option("output", help="folder for the published results")
+        option("--format", choices=READERS, default="json", help="format of both inputs")
+        return option
+
+    def delivery_command(name: str, run: Callable[[Namespace], None]) -> Callable:
+        option = command(name, run)
+        option("delivery", help="folder with `vertices` and `edges` folders of JSON Lines files")
+        option("output", help="folder for the results")
+        return option
+
+    option = graph_command("enrich", _enrich)
     option("--step", choices=STEPS, default="all", help="run one step, reading what the earlier ones wrote")
-    option("--format", choices=READERS, default="json", help="format of both inputs")
     option("--reset-probability", type=float, default=pagerank.RESET_PROBABILITY, help="of PageRank")
     option("--iterations", type=int, default=pagerank.ITERATIONS, help="of PageRank")
     option("--top", type=int, default=score_reports.TOP_COUNT, help="length of the top list")
@@ -163,6 +194,11 @@ def _parser() -> ArgumentParser:
     option("--seed", type=int, default=louvain.SEED, help="of community detection")
     option("--strict", action="store_true", help="fail on null keys, repeated ids or dangling edges")
 
+    option = graph_command("sweep", _sweep)
+    option("--fractions", type=float, nargs="*", default=sampling.FRACTIONS, help="shares of the vertices to sample")
+    option("--partitions", type=int, nargs="*", default=sweeps.PARTITION_COUNTS, help="partition counts to compare")
+    option("--seed", type=int, default=sampling.SEED, help="of the samples")
+
     command("list", _list)
 
     option = command("query", _query)
@@ -171,9 +207,12 @@ def _parser() -> ArgumentParser:
     option("--output", help="folder for the query's published files and its `result` table")
     option("--set", type=_setting, action="append", metavar="NAME=VALUE", help="change a parameter of the query")
 
-    option = command("load", _load)
-    option("delivery", help="folder with `vertices` and `edges` folders of JSON Lines files")
-    option("output", help="folder for the tables and the quarantined lines")
+    delivery_command("audit", _audit)
+
+    option = delivery_command("merge", _merge)
+    option("--folders", nargs="+", default=list(deliveries.FIELDS), help="the folders to merge")
+
+    option = delivery_command("load", _load)
     option("--strict", action="store_true", help="fail on a line that is malformed or lacks its key")
 
     option = command("stream", _stream)

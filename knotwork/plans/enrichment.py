@@ -12,11 +12,12 @@ from knotwork.concurrency import concurrently
 from knotwork.functions.vectors import is_finite
 from knotwork.graph import Graph
 from knotwork.operators.communities import assigned, summarize_communities
+from knotwork.operators.distributions import score_histogram, size_histogram
 from knotwork.operators.louvain import Louvain
 from knotwork.operators.pagerank import ITERATIONS, RESET_PROBABILITY, PageRank
 from knotwork.operators.score_reports import TOP_COUNT, top_vertices
 from knotwork.operators.validation import InvalidDataError, count_key_defects, require_sound_keys
-from knotwork.sources.files import publish_json_lines, read_json_lines, write_json_lines
+from knotwork.sources.files import publish_csv, publish_json_lines, read_json_lines, write_json_lines
 from knotwork.sources.filesystem import is_committed
 from knotwork.sources.graph_files import read_graph_tables
 from knotwork.sources.staging import stage_and_measure
@@ -132,6 +133,12 @@ class EnrichmentJob:
             log.info("Community %d, %s, score %s", row.community_id, row.name, row.score_text)
         return top
 
+    def publish_charts(self) -> None:
+        """Publish the histograms of the scores and of the community sizes as CSV, for any plotting tool."""
+        charts = {"scores": score_histogram(self.read_scored()), "community_sizes": size_histogram(self.read_summary())}
+        for name, bins in charts.items():
+            publish_csv(bins.coalesce(1).sortWithinPartitions("bin"), f"{self.output_dir}/charts/{name}")
+
     def check_deliverables(self) -> DataFrame:
         """One row of measurements over every published row. Fails on missing outputs, wrong types or lost rows."""
         self._require_finished(self.enriched_path, self.top_path, self.summary_path)

@@ -10,6 +10,7 @@ from knotwork.operators import deliveries
 from knotwork.operators.triples import edges_of, name_assignments, resolve_triples, screen_triples, vertices_of
 from knotwork.operators.validation import InvalidDataError, count_copies, with_known_ends
 from knotwork.sources.files import publish_json_lines, publish_parquet, write_json_lines
+from knotwork.sources.filesystem import is_same_path
 from knotwork.sources.line_files import read_lines
 from knotwork.sources.staging import stage, stage_and_count
 
@@ -18,6 +19,8 @@ log = logging.getLogger(__name__)
 
 def _load_records(spark: SparkSession, delivery: str, folder: str, output_dir: str, strict: bool) -> DataFrame:
     """The distinct good records of a delivered folder with their `copies`, after quarantining its bad lines."""
+    if is_same_path(spark, delivery, output_dir):
+        raise ValueError(f"The loaded tables would replace the delivered files in {delivery}; choose another output")
     parsed = deliveries.parse_lines(read_lines(spark, f"{delivery}/{folder}"), folder)
     parsed = stage(parsed.withColumn("line_text", F.when(F.col("kind") != deliveries.GOOD, F.col("line_text"))))
     quarantine = f"{output_dir}/quarantine/{folder}"

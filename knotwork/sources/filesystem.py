@@ -11,6 +11,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings, relative or absolute, name the same place."""
+    places = (locate(spark, path) for path in (first, second))
+    return len({filesystem.makeQualified(location).toString() for filesystem, location in places}) == 1
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to the folder `path` ran to its end."""
     filesystem, marker = locate(spark, f"{path}/{COMMIT_MARKER}")

@@ -1,5 +1,8 @@
 """Raw text files as tables of lines, for deliveries that may hold bad records."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "position + 1 AS line_no", "line_text")
 
 
+def read_delivery(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
+    """(folder, file_name, line_no, line_text) for the files in some `folders` under `path`."""
+    parts = (read_numbered_lines(spark, f"{path}/{name}").select(F.lit(name).alias("folder"), "*") for name in folders)
+    return reduce(DataFrame.union, parts)
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write each `line_text` as one line. An inner line feed becomes a carriage return, which JSON treats alike."""
     lines.select(F.translate("line_text", "\n", "\r")).write.mode("overwrite").text(path, lineSep="\n")

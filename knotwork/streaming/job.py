@@ -42,7 +42,7 @@ class StreamJob(ABC):
     def start(self, landing: str, max_files: int = MAX_FILES_PER_BATCH, **trigger) -> StreamingQuery:
         """Start or resume following `landing`. `trigger` is passed to Spark, as in `processingTime="1 minute"`."""
         reader = self.spark.readStream.schema(schemas.TABLES[self.source_table])
-        stream = self.prepare(reader.option("maxFilesPerTrigger", max_files).parquet(landing))
+        stream = self.prepare(reader.option("maxFilesPerTrigger", max_files).parquet(landing, recursiveFileLookup=True))
         writer = stream.writeStream.foreachBatch(self._run_batch)
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.path}/checkpoint")
 

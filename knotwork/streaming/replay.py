@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.sources.filesystem import is_committed
 from knotwork.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -15,12 +16,15 @@ def replay(
 ) -> DataFrame:
     """Deliver all `rows` to `landing` in equal spans of the non-null `arrival` column, and return the job's result.
 
-    Each delivery is taken by a newly made job, which knows only what its predecessors left in storage.
+    Each delivery is taken by a newly made job, which knows only what its predecessors left in storage. A
+    backfill that is run again continues where it stopped and delivers nothing twice.
     """
     moment = F.col(arrival).cast("double")
     first, last = rows.agg(F.min(moment), F.max(moment) + 1).first()
     delivery = F.least(F.width_bucket(moment, F.lit(first), F.lit(last), deliveries), F.lit(deliveries))
     for number in range(1, deliveries + 1):
-        rows.where(delivery == number).write.parquet(landing, mode="append")
+        folder = f"{landing}/delivery-{number}"
+        if not is_committed(rows.sparkSession, folder):
+            rows.where(delivery == number).write.parquet(folder, mode="overwrite")
         new_job().catch_up(landing)
     return new_job().result()

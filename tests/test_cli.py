@@ -1,3 +1,4 @@
+import csv
 import shutil
 
 import pytest
@@ -25,6 +26,10 @@ def delivery(tmp_path):
     return tmp_path
 
 
+def read_column(folder, name: str) -> list[str]:
+    return [row[name] for part in sorted(folder.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
+
+
 def failure(capsys, *argv: str) -> str:
     with pytest.raises(SystemExit) as stopped:
         cli.main(argv)
@@ -35,6 +40,8 @@ def failure(capsys, *argv: str) -> str:
 def test_the_job_runs_step_by_step_with_the_given_parameters(delivery, capsys):
     command = ["enrich", f"{delivery}/vertices", f"{delivery}/edges", f"{delivery}/out"]
     assert "vertices_with_pagerank" in failure(capsys, *command, "--step", "communities")
+    assert "PATH_NOT_FOUND" in failure(capsys, "enrich", f"{delivery}/absent", *command[2:])
+    assert "reset probability" in failure(capsys, *command, "--step", "score", "--reset-probability", "2")
     assert "dangling: 1" in failure(capsys, *command, "--strict")
     cli.main([*command, "--step", "score", "--iterations", "2", "--reset-probability", "0.5", "--top", "1"])
     cli.main([*command, "--step", "communities"])
@@ -42,6 +49,27 @@ def test_the_job_runs_step_by_step_with_the_given_parameters(delivery, capsys):
     enriched = [record.values() for record in read_records(delivery / "out" / "vertices_enriched")]
     assert_rows(enriched, [(vertex, None, None, score, 0) for vertex, score in scores.items()])
     assert [record["id"] for record in read_records(delivery / "out" / "pagerank_top")] == ["b"]
+    for step in ("summary", "charts", "check-output"):
+        cli.main([*command, "--step", step])
+    assert read_column(delivery / "out" / "charts" / "scores", "num_vertices") == ["1", *["0"] * 98, "1"]
+
+
+def test_both_sweeps_run_on_json_lines(delivery):
+    paths = (f"{delivery}/{name}" for name in ("vertices", "edges", "out"))
+    cli.main(["sweep", *paths, "--fractions", "0.5", "--partitions", "3"])
+    assert read_column(delivery / "out" / "scalability_results", "num_vertices") == ["1"]
+    assert read_column(delivery / "out" / "partition_results", "label") == ["3 partitions"]
+
+
+def test_delivered_files_are_audited_and_merged(delivery):
+    # A made-up file whose third line is cut short on purpose.
+    (delivery / "vertices" / "part-1.json").write_text('{"id": "c", "label": 1}\n\n{"id":\n')
+    for command in ("audit", "merge"):
+        cli.main([command, str(delivery), f"{delivery}/out"])
+    assert sorted(read_column(delivery / "out" / "file_audit", "first_bad_line")) == ["", "", "3"]
+    assert "label" in read_column(delivery / "out" / "schema_drift", "field")
+    (merged,) = (delivery / "out" / "merged" / "folder=vertices").glob("part-*")
+    assert merged.read_text() == '{"id": "a"}\n{"id": "b"}\n{"id": "c", "label": 1}\n{"id":\n'
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -58,7 +86,8 @@ def test_a_query_takes_parameters_and_stores_its_result(spark, awkward_dir, tmp_
     assert spark.read.parquet(f"{tmp_path}/result").count() == len(read_records(tmp_path / "sample_0.4/vertices")) == 3
 
 
-def test_a_delivery_is_loaded_into_tables(spark, delivery):
+def test_a_delivery_is_loaded_into_tables_but_never_over_itself(spark, delivery, capsys):
+    assert "would replace" in failure(capsys, "load", str(delivery), f"file://{delivery}/")
     cli.main(["load", str(delivery), f"{delivery}/out"])
     assert_rows(spark.read.parquet(f"{delivery}/out/edges").select("dst", "dangling"), [("b", False), ("z", True)])
 

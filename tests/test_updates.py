@@ -3,6 +3,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from knotwork.plans.updates import ChangingEdges, EdgeStore, VertexStore
+from knotwork.queries import updates
 from knotwork.sources.merge_table import MergeTable
 from knotwork.sources.tables import literal_table, read_tables
 from knotwork.streaming.feed_monitors import FeedHealth, InlinkBursts
@@ -125,3 +126,8 @@ def test_an_earlier_file_that_arrives_later_does_not_win(spark, tmp_path):
     deliver(job, [(n, "vertices", "part-1.json", n, line) for n, line in enumerate(earlier, 2)])
     assert_rows(job.result(), [("a", None, "newer", 2)])
     assert [record["reason"] for record in read_records(tmp_path / "quarantine" / "version=2")] == ["malformed"]
+
+
+def test_a_backfill_that_is_run_again_doubles_nothing(spark, awkward_dir, tmp_path):
+    once = updates.stream_vertex_upsert(spark, awkward_dir, str(tmp_path)).collect()
+    assert_rows(updates.stream_vertex_upsert(spark, awkward_dir, str(tmp_path)), once)
