@@ -68,10 +68,11 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """For each expected or occurring field, the objects in which it is a string, null, something else or absent."""
     line = F.col("line_text")
     objects = lines.where(F.col("folder").isin(*FIELDS) & is_json_object(line))
-    shapes = stage(objects.groupBy("folder", object_shape(line).alias("shape")).agg(F.count("*").alias("lines")))
+    shapes = objects.groupBy("folder", object_shape(line).alias("shape")).agg(F.count("*").alias("lines"))
+    shapes = stage(shapes.withColumn("shape_id", F.monotonically_increasing_id()))
     found = (
         shapes.select("*", F.posexplode(field_kinds(F.col("shape"))).alias("position", "entry"))
-        .groupBy("folder", "shape", "lines", "entry.field")
+        .groupBy("folder", "shape_id", "lines", "entry.field")
         .agg(F.max_by("entry.kind", "position").alias("kind"))
     )
     declared = [(folder, field, "expected", 0) for folder, names in FIELDS.items() for field in names]

@@ -7,9 +7,9 @@ which outvotes their individual mistakes, and the learned patterns are then appl
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from knotwork.operators.aliases import alias_pairs
 from knotwork.operators.articles import article_words, find_names, name_phrases
-from knotwork.operators.relational import skew_join
-from knotwork.operators.triples import stated_facts
+from knotwork.operators.relational import join_both_ends, skew_join
 from knotwork.schemas import EXTRACTED
 from knotwork.sources.staging import stage
 
@@ -35,9 +35,15 @@ def neighbouring_names(articles: DataFrame, lookup: DataFrame) -> DataFrame:
     gaps = names.select("doc_id", gap.alias("gap")).where("gap.length > 0")
     per_document = gaps.groupBy("doc_id").agg(F.collect_list("gap").alias("gaps"))
     pair = "struct(gap.first_id, array_join(slice(words, gap.start, gap.length), ' ') AS pattern, gap.second_id)"
-    return documents.join(per_document, "doc_id").selectExpr(
-        "doc_id", f"inline(array_distinct(transform(gaps, gap -> {pair})))"
-    )
+    worded = documents.join(per_document, "doc_id").selectExpr("doc_id", f"inline(transform(gaps, gap -> {pair}))")
+    return worded.distinct()
+
+
+def label_facts(examples: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Distinct (doc_id, src, relation, dst) for the examples with known names, again taking each one's smallest id."""
+    ids = alias_pairs(lookup).groupBy("raw_name").agg(F.min("id").alias("id"))
+    resolved = join_both_ends(examples, ids, ("subject", "object"))
+    return resolved.selectExpr("doc_id", "subject_id AS src", "predicate AS relation", "object_id AS dst").distinct()
 
 
 def learn_patterns(pairs: DataFrame, labels: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
@@ -66,7 +72,7 @@ def extract_triples(
 ) -> DataFrame:
     """(doc_id, subject, predicate, object, source, confidence) under canonical names, learned from noisy `examples`."""
     pairs = stage(neighbouring_names(articles, lookup))
-    patterns = learn_patterns(pairs, stated_facts(examples, lookup), min_confidence)
+    patterns = learn_patterns(pairs, label_facts(examples, lookup), min_confidence)
     triples = skew_join(pairs, patterns, "pattern").selectExpr(
         "*", "if(inverted, second_id, first_id) AS subject_id", "if(inverted, first_id, second_id) AS object_id"
     )

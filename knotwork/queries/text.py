@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.operators import aliases, articles, extraction
+from knotwork.operators.evidence import fact_evidence
 from knotwork.operators.keyword_search import search_articles
 from knotwork.operators.pagerank import PageRank
-from knotwork.operators.triples import fact_evidence
 from knotwork.sources.files import publish_json_lines
 from knotwork.sources.staging import output_folder
 from knotwork.sources.tables import read_graph, read_table, read_tables

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from knotwork.operators.aliases import suggest_aliases
+from knotwork.operators.evidence import fact_evidence
 from knotwork.operators.keyword_search import search_articles
 from knotwork.queries import text_sql
 from knotwork.sources.tables import read_tables
@@ -36,3 +37,17 @@ def test_no_alias_within_one_edit_is_missed_whatever_the_width_of_its_characters
     triples = table(spark, "extracted_triples", [(1, name, "related_to", None, "extracted") for name in unknown])
     found = suggest_aliases(triples, table(spark, "entity_lookup", [(name, None, name) for name in known]))
     assert_rows(found, [(name, other, 1) for name in unknown for other in one_edit_from(name).intersection(known)])
+
+
+@pytest.mark.parametrize("spelled_out_entities", [0, 3, 100])
+def test_evidence_counts_each_article_once_however_ambiguous_the_names(spark, tmp_path, spelled_out_entities):
+    rng, ids, names = random.Random(14), [f"v{n}" for n in range(12)], [f"v{n}" for n in range(5, 15)]
+    folder = write_tables(
+        tmp_path,
+        edges=[(*rng.choices(ids, k=2), rng.choice("ab"), "seed") for _ in range(100)],
+        extracted_triples=[(n % 40, rng.choice(names), "a", rng.choice(names), "extracted") for n in range(150)],
+        entity_lookup=[(rng.choice(ids), None, rng.choice(names)) for _ in range(35)],
+        articles=[(n, rng.choice([None, f"Title {n}"]), None) for n in range(3, 40)],
+    )
+    tables = read_tables(spark, folder, "edges", "extracted_triples", "entity_lookup", "articles")
+    assert_matches_sql(fact_evidence(*tables, spelled_out_entities), folder, text_sql.FACT_EVIDENCE)
