@@ -42,10 +42,16 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session", params=["data_dir", "scrambled_dir"])
+def any_dir(request):
+    """The generated tables and the random odd rows in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
-def finished_job(spark, data_dir, tmp_path_factory):
-    """The enrichment job after a full run on the generated tables."""
-    job = job_on_json_lines(spark, data_dir, str(tmp_path_factory.mktemp("enriched")))
+def finished_job(spark, any_dir, tmp_path_factory):
+    """The enrichment job after a full run."""
+    job = job_on_json_lines(spark, any_dir, str(tmp_path_factory.mktemp("enriched")))
     job.run()
     return job
 

@@ -230,6 +230,8 @@ def write_scrambled_tables(folder: Path, seed: int) -> str:
     lines += [*(line[: rng.randrange(len(line))] for line in lines[:15]), " ", f" {lines[0]}\t"]
     files = rows(300, ["vertices", "edges"], ["part-1.json", "part-10.json", "part-é.json", "x.json"], lines)
     mentions = [*(rng.choices(spellings, k=rng.randrange(5)) for _ in range(40)), None]
+    vectors = [[float(rng.randint(-2, 2)) for _ in range(32)] for _ in range(12)]
+    vectors += [None, [], [0.0] * 32, [1.0] * 31, [1.0] * 31 + [None], [1.0] * 31 + [float("inf")]]
     return write_tables(
         folder,
         vertices=rows(150, ends[:-2] + [None], spellings, ["entity", "Entity", "location", "", None]),
@@ -240,7 +242,8 @@ def write_scrambled_tables(folder: Path, seed: int) -> str:
         articles=rows(200, range(70), spellings, texts),
         graph_lines=[(n, folder, file, n + 4, line) for n, folder, file, line in numbered(files)],
         edge_changes=changes + changes[::7],
-        questions=numbered(rows(40, moments, texts, mentions, [None])),
+        questions=numbered(rows(40, moments, texts, mentions, vectors)),
+        entity_vectors=[(key, rng.choice(vectors)) for key in ends[:-1]],
         candidates=rows(400, range(-3, 45), ends[:-1], [0.5, 0.0, 0.25, 1.0, None, float("nan")], [None, True, False]),
         entity_labels=[(key, *rows(1, ["work", "person", None], ["film", "Film", "", None])[0]) for key in known[::2]],
     )

@@ -22,11 +22,11 @@ def by_importance(record: dict) -> tuple:
     return -round(record["pagerank"], 6), record["id"]
 
 
-def test_every_vertex_gets_its_score_and_a_community(finished_job, data_dir):
+def test_every_vertex_gets_its_score_and_a_community(finished_job, any_dir):
     enriched = finished_job.read_enriched()
-    assert_matches_sql(enriched.drop("community_id"), data_dir, enrichment_sql.SCORED_VERTICES)
+    assert_matches_sql(enriched.drop("community_id"), any_dir, enrichment_sql.SCORED_VERTICES)
     found = dict(enriched.where("community_id != -1").select("id", "community_id").collect())
-    brute_force.assert_good_partition(brute_force.read_pairs(data_dir), found)
+    brute_force.assert_good_partition(brute_force.read_pairs(any_dir), found)
 
 
 def test_the_top_list_is_one_file_with_the_best_first(finished_job):
@@ -62,10 +62,11 @@ def test_the_size_histogram_equals_numpys(finished_job):
     assert [row.num_vertices for row in found] == np.histogram(sizes, 50, weights=sizes)[0].tolist()
 
 
-def test_sound_deliverables_pass(finished_job, data_dir):
-    count = len(brute_force.read_ids(data_dir))
+def test_sound_deliverables_pass(finished_job, any_dir):
+    count = len(brute_force.read_ids(any_dir))
     sizes = Counter(record["community_id"] for record in read_records(finished_job.enriched_path))
-    assert_rows(finished_job.check_deliverables(), [(count, count, count, 100, 0, 0, sizes[-1], len(sizes), True)])
+    expected = count, count, count, min(count, 100), 0, 0, sizes[-1], len(sizes), len(sizes) > 10
+    assert_rows(finished_job.check_deliverables(), [expected])
 
 
 def test_damaged_deliverables_are_caught(finished_job, tmp_path):

@@ -14,6 +14,10 @@ from tests.support.brute_force import group
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.datasets import graph_of, table
 
+EXTRACTED_FACTS = f"""
+WITH {GRAPH} SELECT src, relation, dst, count(*) FILTER (source = 'seed') > 0, src < '4' FROM e
+WHERE relation NOTNULL GROUP BY ALL HAVING bool_or(source = 'extracted')"""
+
 
 def held_out_auc(rows, score: str, label: str) -> float:
     classes = ([row[score] for row in rows if row.held_out and row[label] is verdict] for verdict in (True, False))
@@ -82,9 +86,7 @@ def test_the_ranker_separates_held_out_verdicts_and_its_saved_model_gives_the_sa
 
 def test_confirmed_facts_get_more_confidence(spark, data_dir):
     rows = learning.learn_edge_confidence(spark, data_dir).collect()
-    facts = f"""WITH {GRAPH} SELECT src, relation, dst, count_if(source = 'seed') > 0, src < '4' FROM e
-                WHERE relation NOTNULL GROUP BY ALL HAVING bool_or(source = 'extracted')"""
-    assert_rows([row[:5] for row in rows], sql_rows(data_dir, facts))
+    assert_rows([row[:5] for row in rows], sql_rows(data_dir, EXTRACTED_FACTS))
     assert held_out_auc(rows, "confidence", "confirmed") >= 0.65
 
 
@@ -95,6 +97,21 @@ def test_held_out_curated_edges_leave_the_fact_features_alone(spark, data_dir):
     assert sorted(features[0]) == sorted(features[1])
 
 
+def test_odd_rows_get_one_valid_prediction_each(spark, scrambled_dir):
+    ids = brute_force.read_ids(scrambled_dir)
+    types = sorted(learning.refine_entity_types(spark, scrambled_dir).collect())
+    assert [row.id for row in types] == ids and {row.predicted_type for row in types} <= {"work", "person"}
+
+    ranked = learning.learn_fusion_ranker(spark, scrambled_dir).collect()
+    pairs = f"""WITH {GRAPH} SELECT question_id, entity_id, max(similarity) FILTER (isfinite(similarity)) AS best,
+                bool_or(relevant), question_id % 4 = 0 FROM candidates JOIN v ON id = entity_id
+                GROUP BY question_id, entity_id HAVING best NOTNULL"""
+    assert_rows([row[:3] + row[4:6] for row in ranked if 0 < row.probability < 1], sql_rows(scrambled_dir, pairs))
+
+    facts = learning.learn_edge_confidence(spark, scrambled_dir).collect()
+    assert_rows([row[:5] for row in facts if 0 < row.confidence < 1], sql_rows(scrambled_dir, EXTRACTED_FACTS))
+
+
 def test_extraction_recovers_the_facts_of_articles_it_had_no_labels_for(spark, data_dir):
     articles, examples, lookup = read_tables(spark, data_dir, "articles", "extracted_triples", "entity_lookup")
     triples = extract_triples(articles, examples.where("doc_id % 2 = 0"), lookup).collect()

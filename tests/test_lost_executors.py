@@ -1,6 +1,8 @@
 from contextlib import contextmanager
 from threading import Event, Thread
 
+import pytest
+
 from knotwork.queries.enrichment import job_on_tables
 
 SECONDS_BETWEEN_LOSSES = 1.5
@@ -27,8 +29,9 @@ def losing_shuffle_output(spark):
         thread.join()
 
 
-def test_the_main_job_publishes_the_same_rows_when_its_shuffles_are_lost(spark, data_dir, finished_job, tmp_path):
-    job = job_on_tables(spark, data_dir, str(tmp_path))
+@pytest.mark.parametrize("any_dir", ["data_dir"], indirect=True)
+def test_the_main_job_publishes_the_same_rows_when_its_shuffles_are_lost(spark, any_dir, finished_job, tmp_path):
+    job = job_on_tables(spark, any_dir, str(tmp_path))
     with losing_shuffle_output(spark):
         job.run()
     assert sorted(job.read_enriched().collect()) == sorted(finished_job.read_enriched().collect())

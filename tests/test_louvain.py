@@ -23,13 +23,13 @@ def labels(vertices) -> dict:
 
 
 @pytest.fixture(scope="module")
-def pairs(data_dir):
-    return brute_force.read_pairs(data_dir)
+def pairs(any_dir):
+    return brute_force.read_pairs(any_dir)
 
 
 @pytest.fixture(scope="module")
-def partition(spark, data_dir):
-    return labels(communities.louvain_communities(spark, data_dir))
+def partition(spark, any_dir):
+    return labels(communities.louvain_communities(spark, any_dir))
 
 
 def test_two_bridged_cliques_a_loop_and_an_isolated_vertex(spark):
@@ -55,6 +55,7 @@ def test_only_the_set_of_links_matters(spark, pairs, partition):
     assert labels(assigned(Louvain().run(graph_of(spark, scrambled, isolated=["extra"])))) == partition
 
 
+@pytest.mark.parametrize("any_dir", ["data_dir"], indirect=True)
 def test_several_distributed_levels_reach_the_same_quality(spark, pairs):
     assert_good_partition(pairs, labels(Louvain(remainder_links=1000).run(graph_of(spark, pairs))))
 
@@ -80,8 +81,9 @@ def test_vertices_that_share_a_few_hubs_do_not_all_rush_to_the_lightest(spark, h
         assert_good_partition(pairs, found, resolution)
 
 
-def test_each_resolution_is_optimised_by_itself(spark, data_dir, pairs):
-    rows = communities.louvain_resolution_sweep(spark, data_dir).collect()
+@pytest.mark.parametrize("any_dir", ["data_dir"], indirect=True)
+def test_each_resolution_is_optimised_by_itself(spark, any_dir, pairs):
+    rows = communities.louvain_resolution_sweep(spark, any_dir).collect()
     counts = []
     for resolution in (0.5, 1.0, 2.0):
         found = {row.id: row.community_id for row in rows if row.resolution == resolution}
@@ -91,8 +93,8 @@ def test_each_resolution_is_optimised_by_itself(spark, data_dir, pairs):
     assert counts[0] < counts[1] < counts[2]
 
 
-def test_each_component_is_optimised_by_itself(spark, data_dir, pairs):
-    rows = communities.louvain_within_components(spark, data_dir).collect()
+def test_each_component_is_optimised_by_itself(spark, any_dir, pairs):
+    rows = communities.louvain_within_components(spark, any_dir).collect()
     found, component = {row.id: row.community_id for row in rows}, {row.id: row.component_id for row in rows}
     assert component == brute_force.components(found, pairs)
     assert_numbered_without_gaps(found.values())
@@ -103,20 +105,20 @@ def test_each_component_is_optimised_by_itself(spark, data_dir, pairs):
             assert modularity(links, found) >= brute_force.sequential_modularity(links) - 0.03
 
 
-def test_statistics_describe_the_partition(spark, data_dir, pairs, partition):
-    sizes, alone = Counter(partition.values()), len(brute_force.read_ids(data_dir)) - len(partition)
+def test_statistics_describe_the_partition(spark, any_dir, pairs, partition):
+    sizes, alone = Counter(partition.values()), len(brute_force.read_ids(any_dir)) - len(partition)
     extremes = sizes[0], min(sizes.values()), 0, sizes[0] / len(partition)
     expected = (len(partition), alone, len(sizes), *extremes, modularity(pairs, partition))
-    assert_rows(communities.community_stats(spark, data_dir), [expected])
+    assert_rows(communities.community_stats(spark, any_dir), [expected])
 
 
-def test_purity_is_the_share_of_the_commonest_topic(spark, data_dir, partition):
-    topics, expected = dict(sql_rows(data_dir, "SELECT entity_id, topic FROM entity_labels WHERE topic NOTNULL")), []
+def test_purity_is_the_share_of_the_commonest_topic(spark, any_dir, partition):
+    topics, expected = dict(sql_rows(any_dir, "SELECT entity_id, topic FROM entity_labels WHERE topic NOTNULL")), []
     for community, members in group((label, vertex) for vertex, label in partition.items()).items():
         if counts := Counter(topics[member] for member in members if member in topics):
             main = min(counts, key=lambda topic: (-counts[topic], topic))
             expected.append((community, len(members), counts.total(), main, counts[main] / counts.total()))
-    assert_rows(communities.community_topic_purity(spark, data_dir), expected)
+    assert_rows(communities.community_topic_purity(spark, any_dir), expected)
 
 
 def test_ids_are_inherited_only_by_mutually_largest_overlaps(spark):
@@ -128,11 +130,11 @@ def test_ids_are_inherited_only_by_mutually_largest_overlaps(spark):
     assert labels(carry_over_ids(vertices)) == {row[0]: row[3] for row in rows}
 
 
-def test_refresh_clusters_the_changed_graph_under_stable_ids(spark, data_dir, partition):
-    rows = updates.community_refresh(spark, data_dir).collect()
-    ids = set(brute_force.read_ids(data_dir))
+def test_refresh_clusters_the_changed_graph_under_stable_ids(spark, any_dir, partition):
+    rows = updates.community_refresh(spark, any_dir).collect()
+    ids = set(brute_force.read_ids(any_dir))
     assert_rows([row[:2] for row in rows], [(vertex, partition.get(vertex, -1)) for vertex in ids])
-    changed = [row[:2] for row in sql_rows(data_dir, updates_sql.EDGES_AFTER_CHANGES) if ids.issuperset(row[:2])]
+    changed = [row[:2] for row in sql_rows(any_dir, updates_sql.EDGES_AFTER_CHANGES) if ids.issuperset(row[:2])]
     new = {row.id: row.community_id for row in rows if row.community_id != -1}
     assert_good_partition(changed, new)
     overlaps = group(((partition[vertex], new[vertex]), vertex) for vertex in new.keys() & partition.keys())

@@ -92,9 +92,9 @@ def test_resume_uses_only_complete_saves_of_the_same_run(spark, toy, tmp_path, c
     assert "from iteration 2 to 5" in caplog.text
 
 
-def test_estimated_quantiles_sit_at_the_right_positions(spark, data_dir):
-    exact = brute_force.pagerank(brute_force.read_ids(data_dir), brute_force.read_pairs(data_dir)).values()
-    rows = scoring.pagerank_quantiles_approx(spark, data_dir).collect()
+def test_estimated_quantiles_sit_at_the_right_positions(spark, any_dir):
+    exact = brute_force.pagerank(brute_force.read_ids(any_dir), brute_force.read_pairs(any_dir)).values()
+    rows = scoring.pagerank_quantiles_approx(spark, any_dir).collect()
     assert [row.quantile for row in rows] == [0.25, 0.5, 0.75, 0.9, 0.99, 0.999]
     for quantile, count, score in rows:
         first, last = sum(value < score - 1e-9 for value in exact) + 1, sum(value < score + 1e-9 for value in exact)

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from knotwork.operators.relational import (
     top_per_group,
     top_rows,
 )
-from knotwork.sources.tables import literal_table
+from knotwork.sources.tables import literal_table, read_graph
 from tests.support.compare import assert_rows
 
 # Thresholds scaled down so that a few thousand rows behave like a large table with a hot key.
@@ -49,6 +51,15 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(skewed, capsys
     assert sorted(splittable.collect()) == sorted(plain.collect())
 
 
+def test_resolving_edges_reads_only_their_ends_and_shuffles_no_ids(spark, data_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    read_graph(spark, data_dir).links().explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan)
+    assert "ReadSchema: struct<src:string,dst:string>" in plan
+    assert shuffled and not re.search(r"\b(id|src|dst)#", " ".join(shuffled))
+
+
 def test_null_keys_meet_only_in_the_null_safe_join(spark):
     rows = literal_table(spark, [("a", None), (None, None), ("a", "b")], "x string, y string")
     assert skew_join(rows, rows, ["x", "y"]).count() == 1

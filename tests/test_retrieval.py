@@ -21,15 +21,15 @@ def vertices(finished_job):
 
 
 @pytest.fixture(scope="module")
-def anchors(spark, data_dir, finished_job):
-    tables = read_tables(spark, data_dir, "questions", "entity_lookup")
+def anchors(spark, any_dir, finished_job):
+    tables = read_tables(spark, any_dir, "questions", "entity_lookup")
     return stage(retrieval.find_anchors(*tables, finished_job.read_enriched().select("id", "community_id")))
 
 
 @pytest.fixture(scope="module")
-def expected_peers(data_dir, vertices):
+def expected_peers(any_dir, vertices):
     ordered, rows = sorted(vertices.values(), key=lambda row: (-round(row.pagerank, 6), row.id)), []
-    for question, named in brute_force.read_anchors(data_dir).items():
+    for question, named in brute_force.read_anchors(any_dir).items():
         for anchor in named:
             home = vertices[anchor].community_id
             peers = [row for row in ordered if row.community_id == home != -1 and row.id != anchor][:5]
@@ -38,9 +38,9 @@ def expected_peers(data_dir, vertices):
 
 
 @pytest.fixture(scope="module")
-def fact_lines(data_dir, vertices):
+def fact_lines(any_dir, vertices):
     """(src, dst, text) for every fact, the most important first."""
-    facts = sql_rows(data_dir, f"WITH {GRAPH} SELECT DISTINCT src, relation, dst FROM e WHERE relation NOTNULL")
+    facts = sql_rows(any_dir, f"WITH {GRAPH} SELECT DISTINCT src, relation, dst FROM e WHERE relation NOTNULL")
     facts.sort(key=lambda fact: (-round(vertices[fact[0]].pagerank + vertices[fact[2]].pagerank, 6), fact))
     names = {row.id: row.id if row.name is None else row.name for row in vertices.values()}
     return [(src, dst, f"{names[src]} | {relation} | {names[dst]}") for src, relation, dst in facts]
@@ -61,38 +61,39 @@ def test_community_peers_are_the_best_other_members(anchors, finished_job, expec
     assert_rows(retrieval.recall_community_peers(anchors, finished_job.read_enriched()), expected_peers)
 
 
-def test_candidates_are_kept_when_they_share_an_anchors_community(spark, data_dir, anchors, finished_job, vertices):
-    named, expected = brute_force.read_anchors(data_dir), []
-    pairs = sql_rows(data_dir, "SELECT question_id, entity_id, max(similarity) FROM candidates GROUP BY ALL")
+def test_candidates_are_kept_when_they_share_an_anchors_community(spark, any_dir, anchors, finished_job, vertices):
+    named, expected = brute_force.read_anchors(any_dir), []
+    best = "max(similarity) FILTER (isfinite(similarity))"
+    pairs = sql_rows(any_dir, f"SELECT question_id, entity_id, {best} FROM candidates GROUP BY ALL")
     for question, entity, similarity in pairs:
         if entity in vertices:
             homes = {vertices[anchor].community_id for anchor in named[question]} - {-1}
             is_anchor, community = entity in named[question], vertices[entity].community_id
             expected.append((question, entity, similarity, is_anchor, community, is_anchor or community in homes))
-    candidates = read_table(spark, data_dir, "candidates")
+    candidates = read_table(spark, any_dir, "candidates")
     assert_rows(retrieval.mark_community_candidates(candidates, anchors, finished_job.read_enriched()), expected)
 
 
-def test_a_context_lists_the_facts_among_its_entities(spark, data_dir, finished_job, fact_lines, expected_peers):
-    named = brute_force.read_anchors(data_dir)
-    fused = group((row[0], row[2]) for row in sql_rows(data_dir, retrieval_sql.CANDIDATES_BY_FUSION))
+def test_a_context_lists_the_facts_among_its_entities(spark, any_dir, finished_job, fact_lines, expected_peers):
+    named = brute_force.read_anchors(any_dir)
+    fused = group((row[0], row[2]) for row in sql_rows(any_dir, retrieval_sql.CANDIDATES_BY_FUSION))
     peers = group((row[0], row[3]) for row in expected_peers)
     expected = []
-    for (question,) in sql_rows(data_dir, "SELECT question_id FROM questions"):
+    for (question,) in sql_rows(any_dir, "SELECT question_id FROM questions"):
         members = named[question] | fused[question] | peers[question]
         lines = [line for src, dst, line in fact_lines if {src, dst} <= members]
         expected.append((question, len(named[question]), sorted(members), len(lines), "\n".join(lines)))
-    tables = read_tables(spark, data_dir, "questions", "entity_lookup", "candidates", "edges")
+    tables = read_tables(spark, any_dir, "questions", "entity_lookup", "candidates", "edges")
     assert_rows(contexts.build_contexts(*tables, finished_job.read_enriched()), expected)
 
 
-def test_a_report_lists_the_best_facts_inside_its_community(spark, data_dir, finished_job, vertices, fact_lines):
+def test_a_report_lists_the_best_facts_inside_its_community(spark, any_dir, finished_job, vertices, fact_lines):
     summary, inner = finished_job.read_summary(), {row.community_id: [] for row in vertices.values()}
     for src, dst, line in fact_lines:
         if vertices[src].community_id == vertices[dst].community_id:
             inner[vertices[src].community_id].append(line)
     expected = [(*row, "\n".join(inner[row.community_id][:10])) for row in summary.collect() if row.community_id != -1]
-    edges = read_table(spark, data_dir, "edges")
+    edges = read_table(spark, any_dir, "edges")
     assert_rows(contexts.build_community_reports(summary, edges, finished_job.read_enriched()), expected)
 
 
@@ -120,8 +121,8 @@ def assert_walk_scores(spark, folder: str) -> None:
         assert all(exact[vertex] >= 0.005 and abs(score - exact[vertex]) <= 0.005 for vertex, score in found.items())
 
 
-def test_personalized_scores_keep_their_error_bound(spark, data_dir):
-    assert_walk_scores(spark, data_dir)
+def test_personalized_scores_keep_their_error_bound(spark, any_dir):
+    assert_walk_scores(spark, any_dir)
 
 
 def test_personalized_scores_keep_mass_that_spreads_thin_and_gathers_again(spark, tmp_path):

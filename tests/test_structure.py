@@ -34,9 +34,9 @@ def test_strict_validation_fails_on_broken_keys(spark, awkward_dir):
         structure.validate_graph_input(spark, awkward_dir, strict=True)
 
 
-def test_samples_are_exact_even_induced_and_repeatable(spark, data_dir, tmp_path):
-    ids, pairs = brute_force.read_ids(data_dir), brute_force.read_pairs(data_dir)
-    samples = group((row[0], row[1:]) for row in structure.sample_subgraph(spark, data_dir, str(tmp_path)).collect())
+def test_samples_are_exact_even_induced_and_repeatable(spark, any_dir, tmp_path):
+    ids, pairs = brute_force.read_ids(any_dir), brute_force.read_pairs(any_dir)
+    samples = group((row[0], row[1:]) for row in structure.sample_subgraph(spark, any_dir, str(tmp_path)).collect())
     assert samples.keys() == {0.25, 0.5, 1.0}
     for fraction, rows in samples.items():
         drawn = {row[0] for row in rows}
@@ -51,18 +51,18 @@ def test_samples_are_exact_even_induced_and_repeatable(spark, data_dir, tmp_path
         assert (tuple(vertices[0]), tuple(edges[0])) == (VERTEX_COLUMNS, EDGE_COLUMNS)
         assert (len(vertices), len(edges)) == (len(drawn), len(induced))
 
-    shuffled = Graph.from_tables(*(rows.repartition(7) for rows in read_tables(spark, data_dir, "vertices", "edges")))
+    shuffled = Graph.from_tables(*(rows.repartition(7) for rows in read_tables(spark, any_dir, "vertices", "edges")))
     quarters = (VertexSampler(shuffled, seed).sample(0.25) for seed in (42, 7))
     same, other = ({row.id for row in quarter.vertices.collect()} for quarter in quarters)
     assert {row[0] for row in samples[0.25]} == same != other
 
 
-def test_buckets_share_the_degree_evenly_and_hold_their_vertices_edges(spark, data_dir, tmp_path):
-    pairs = brute_force.read_pairs(data_dir)
+def test_buckets_share_the_degree_evenly_and_hold_their_vertices_edges(spark, any_dir, tmp_path):
+    pairs = brute_force.read_pairs(any_dir)
     degrees = Counter(end for pair in pairs for end in pair)
-    rows = structure.degree_balanced_layout(spark, data_dir, str(tmp_path)).orderBy(F.desc("degree"), "id").collect()
-    assert_rows([row[:2] for row in rows], [(vertex, degrees[vertex]) for vertex in brute_force.read_ids(data_dir)])
-    assert {row.bucket for row in rows[:50]} == {row.bucket for row in rows} == set(range(50))
+    rows = structure.degree_balanced_layout(spark, any_dir, str(tmp_path)).orderBy(F.desc("degree"), "id").collect()
+    assert_rows([row[:2] for row in rows], [(vertex, degrees[vertex]) for vertex in brute_force.read_ids(any_dir)])
+    assert {row.bucket for row in rows[:50]} == {row.bucket for row in rows} == set(range(min(len(rows), 50)))
     for bucket in range(50):
         assert sum(row.degree for row in rows[50:] if row.bucket == bucket) <= degrees.total() / 50
     bucket_of = {row.id: row.bucket for row in rows}

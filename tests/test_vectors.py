@@ -47,10 +47,10 @@ def test_search_copes_with_unclustered_vectors_many_copies_and_small_tiles(spark
     assert_good_search(nearest_neighbors(*frames, 5, tile_side=30), unit_vectors(queries), unit_vectors(items), 5)
 
 
-def test_the_community_index_averages_unit_vectors_and_can_be_searched(spark, data_dir, finished_job):
-    enriched, vectors = finished_job.read_enriched(), unit_vectors(sql_rows(data_dir, "FROM entity_vectors"))
+def test_the_community_index_averages_unit_vectors_and_can_be_searched(spark, any_dir, finished_job):
+    enriched, vectors = finished_job.read_enriched(), unit_vectors(sql_rows(any_dir, "FROM entity_vectors"))
     members = group(enriched.where("community_id != -1").select("community_id", "id").collect())
-    index = embeddings.community_centroids(enriched, read_table(spark, data_dir, "entity_vectors"))
+    index = embeddings.community_centroids(enriched, read_table(spark, any_dir, "entity_vectors"))
     rows = index.collect()
     assert {row.community_id for row in rows} == {label for label, ids in members.items() if ids & vectors.keys()}
     for label, size, num_vectors, centroid in rows:
@@ -58,11 +58,12 @@ def test_the_community_index_averages_unit_vectors_and_can_be_searched(spark, da
         assert (size, num_vectors) == (len(members[label]), len(own))
         assert centroid == pytest.approx(np.mean(own, axis=0))
 
-    questions = usable_vectors(read_table(spark, data_dir, "questions"), "question_id", "embedding")
+    questions = usable_vectors(read_table(spark, any_dir, "questions"), "question_id", "embedding")
     found = nearest_neighbors(questions, usable_vectors(index, "community_id", "centroid"), 3)
-    assert_good_search(found, question_vectors(data_dir), unit_vectors((row[0], row[3]) for row in rows), 3)
+    assert_good_search(found, question_vectors(any_dir), unit_vectors((row[0], row[3]) for row in rows), 3)
 
 
+@pytest.mark.parametrize("any_dir", ["data_dir"], indirect=True)
 def test_a_members_name_finds_its_communitys_summary(finished_job):
     summary = finished_job.read_summary()
     embedded = embeddings.embed_summaries(summary)
