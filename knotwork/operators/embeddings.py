@@ -10,7 +10,7 @@ from knotwork.graph import Graph
 from knotwork.operators.communities import assigned
 from knotwork.operators.relational import skew_join
 from knotwork.operators.vector_search import usable_vectors
-from knotwork.sources.staging import stage, stage_and_count, temporary_stages
+from knotwork.sources.staging import discard, stage, stage_and_count, temporary_stages
 
 SEED = 42
 SMOOTHING_STEPS = 3
@@ -44,7 +44,9 @@ def embed_vertices(graph: Graph, steps: int = SMOOTHING_STEPS, seed: int = SEED)
             sent = scaled.selectExpr("node AS neighbor", "weight", *rounded)
             own_weight = F.expr("max(weight) FILTER (WHERE node = neighbor) AS weight")
             heard = skew_join(near, sent, "neighbor").groupBy("node")
-            vectors = stage(heard.agg(own_weight, *(F.expr(f"sum({axis}) AS {axis}") for axis in axes)))
+            mixed = heard.agg(own_weight, *(F.expr(f"sum({axis}) AS {axis}") for axis in axes))
+            earlier, vectors = vectors, stage(mixed)
+            discard(earlier)
         embedding = unit(F.array(*axes)).cast("array<float>").alias("embedding")
         return keep(stage(graph.vertices.join(vectors, "node").select("id", embedding)))
 

@@ -14,7 +14,7 @@ from knotwork.functions.text import WORD
 from knotwork.graph import Graph
 from knotwork.operators.components import component_labels
 from knotwork.operators.relational import both_directions, join_both_ends, number_rows, skew_join
-from knotwork.sources.staging import stage, stage_and_count
+from knotwork.sources.staging import discard, stage, stage_and_count, temporary_stages
 
 # The classifier's size is bounded by this many features; rarer ones carry too little evidence to learn from.
 VOCABULARY_SIZE = 2**16
@@ -108,11 +108,16 @@ def _spread(seeds: DataFrame, links: DataFrame, steps: int) -> DataFrame:
     width = max(1, min(topics.count(), TOPICS_PER_ROW))
     slots = [f"strength{slot}" for slot in range(width)]
     own = (f"if(number % {width} = {i}, {_FULL_STRENGTH}D, 0D) AS {slot}" for i, slot in enumerate(slots))
-    beliefs = start = stage(skew_join(seeds, topics, "topic").selectExpr("node", f"number DIV {width} AS block", *own))
-    arcs, passed_on = stage(_weighted_arcs(links)), [f"rint({slot} * weight)" for slot in slots]
-    for _ in range(steps):
-        heard = skew_join(arcs, beliefs, "node").selectExpr("neighbor", "block", *passed_on)
-        beliefs = stage(start.union(heard).groupBy("node", "block").agg(*(F.sum(slot).alias(slot) for slot in slots)))
+    start = skew_join(seeds, topics, "topic").selectExpr("node", f"number DIV {width} AS block", *own)
+    with temporary_stages() as keep:
+        beliefs, start, arcs = start, stage(start), stage(_weighted_arcs(links))
+        for _ in range(steps):
+            passed_on = (f"rint({slot} * weight)" for slot in slots)
+            heard = skew_join(arcs, beliefs, "node").selectExpr("neighbor", "block", *passed_on)
+            summed = start.union(heard).groupBy("node", "block").agg(*(F.sum(slot).alias(slot) for slot in slots))
+            earlier, beliefs = beliefs, stage(summed)
+            discard(earlier)
+        keep(beliefs)
     strengths = beliefs.select("node", "block", F.posexplode(F.array(*slots)).alias("slot", "strength"))
     reached = strengths.where("strength > 0").withColumn("number", F.col("block") * width + F.col("slot"))
     return skew_join(reached, topics, "number").select("node", "topic", "strength")

@@ -14,7 +14,7 @@ from knotwork.functions.scores import stable_sum
 from knotwork.graph import Graph
 from knotwork.operators.pagerank import RESET_PROBABILITY, transition_shares
 from knotwork.operators.relational import skew_join
-from knotwork.sources.staging import stage, temporary_stages
+from knotwork.sources.staging import discard, stage, temporary_stages
 
 STEPS = 10
 MIN_SCORE = 0.02
@@ -66,7 +66,8 @@ def _visits(graph: Graph, starts: DataFrame, reset_probability: float, steps: in
         )
         terms = stays.union(onward).where(f"distance <= {distance}")
         summed = terms.groupBy("node", "lanes", "seen").agg(stable_sum("score").alias("score"))
-        visits = stage(summed.where(f"score * {damping**distance}D >= {step_error}D"))
+        earlier, visits = visits, stage(summed.where(f"score * {damping**distance}D >= {step_error}D"))
+        discard(earlier)
     return visits
 
 

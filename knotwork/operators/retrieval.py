@@ -99,16 +99,25 @@ def ranking_quality(
     )
 
 
-def rank_facts(anchors: DataFrame, edges: DataFrame, scored: DataFrame, count: int = FACTS) -> DataFrame:
-    """Each question's `count` facts with a scored anchor at either end, by the summed PageRank of their ends."""
-    order = best_first("edge_score", *FACT_COLUMNS)
+def rank_facts(
+    questions: DataFrame, lookup: DataFrame, edges: DataFrame, scored: DataFrame, count: int = FACTS
+) -> DataFrame:
+    """Each question's `count` facts with an anchor at either end, by the summed PageRank of their ends.
+
+    The best facts are chosen per vertex, then per name and only then per question, which loses none of them.
+    """
+    order, mentions = best_first("edge_score", *FACT_COLUMNS), question_mentions(questions)
+    asked = skew_join(lookup, mentions.select("raw_name").distinct(), "raw_name", "left_semi")
+    named = stage(vertices_by_alias(asked, scored.select("id", "pagerank")))
     ends = edges.select(*FACT_COLUMNS).dropna().selectExpr("*", "stack(2, src, dst, dst, src) AS (id, other)")
-    touched = skew_join(ends, anchors.select("id", "pagerank").distinct(), "id").distinct()
+    touched = skew_join(ends, named.drop("raw_name").distinct(), "id").distinct()
     facts = skew_join(touched, scored.selectExpr("id AS other", "pagerank AS other_pagerank"), "other").selectExpr(
         "id", *FACT_COLUMNS, "pagerank + other_pagerank AS edge_score"
     )
-    per_anchor = top_per_group(facts, "id", order, count)
-    offered = skew_join(anchors.select("question_id", "id"), per_anchor, "id").drop("id", "rank").distinct()
+    per_vertex = top_per_group(facts, "id", order, count).drop("rank")
+    of_names = skew_join(named.drop("pagerank"), per_vertex, "id").drop("id").distinct()
+    per_name = top_per_group(of_names, "raw_name", order, count).drop("rank")
+    offered = skew_join(mentions, per_name, "raw_name").drop("raw_name").distinct()
     best = top_per_group(offered, "question_id", order, count)
     return best.select("question_id", "rank", *FACT_COLUMNS, "edge_score")
 

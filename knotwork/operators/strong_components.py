@@ -12,7 +12,7 @@ from knotwork.graph import Graph
 from knotwork.operators.components import draw, name_components
 from knotwork.operators.relational import join_both_ends, skew_join
 from knotwork.operators.remainders import REMAINDER_LINKS, finish_strong_components
-from knotwork.sources.staging import stage, stage_and_count, stage_and_measure, temporary_stages
+from knotwork.sources.staging import discard, stage, stage_and_count, stage_and_measure, temporary_stages
 
 # Bypassing has stalled when it leaves more than this share of the arcs.
 STALLED_SHARE = 0.8
@@ -108,7 +108,9 @@ def _lowest_labels(arcs: DataFrame, level: int) -> DataFrame:
         known = state.selectExpr("node", "above", "below", "above AS was_above", "below AS was_below")
         options = known.unionByName(_offers(arcs, state, senders), allowMissingColumns=True)
         chosen = options.groupBy("node").agg(lowest("above"), lowest("below"), F.max("was_above"), F.max("was_below"))
+        earlier = state
         state, metrics = stage_and_measure(chosen.toDF(*state.columns), changed=F.bool_or(is_changed))
+        discard(earlier)
         if not metrics["changed"]:
             return state
         senders = state.where(is_changed)

@@ -48,8 +48,8 @@ def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_candidate_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most important facts around the entities that each question names."""
-    scored = _scored_vertices(spark, data_dir)
-    return retrieval.rank_facts(_anchors(scored, data_dir), read_table(spark, data_dir, "edges"), scored)
+    tables = read_tables(spark, data_dir, "questions", "entity_lookup", "edges")
+    return retrieval.rank_facts(*tables, _scored_vertices(spark, data_dir))
 
 
 def community_recall(spark: SparkSession, data_dir: str) -> DataFrame:

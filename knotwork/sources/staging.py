@@ -85,7 +85,8 @@ def temporary_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
     tracked, kept = {}, {}
 
     def keep(staged: DataFrame) -> DataFrame:
-        kept[staged] = tracked.pop(staged)
+        if staged in tracked:
+            kept[staged] = tracked.pop(staged)
         return staged
 
     token = _temporary.set(tracked)
@@ -96,5 +97,18 @@ def temporary_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
         for staged, path in kept.items():
             _track(staged, path)
         for staged, path in tracked.items():
-            filesystem, location = locate(staged.sparkSession, path)
-            filesystem.delete(location, True)
+            _delete(staged.sparkSession, path)
+
+
+def discard(frame: DataFrame) -> None:
+    """Delete a table that the current `temporary_stages` block staged, so that a loop keeps only its latest step.
+
+    Any other frame is left alone.
+    """
+    if path := (_temporary.get() or {}).pop(frame, None):
+        _delete(frame.sparkSession, path)
+
+
+def _delete(spark: SparkSession, staged_path: str) -> None:
+    filesystem, location = locate(spark, staged_path)
+    filesystem.delete(location, True)

@@ -133,6 +133,16 @@ def test_temporary_stages_are_deleted_unless_kept(spark):
     assert kept.count() == 2 and urlparse(staging.shared_folder(spark)).path in kept.inputFiles()[0]
 
 
+def test_only_a_blocks_own_stages_can_be_discarded(spark):
+    outer = staging.stage(spark.range(2))
+    with staging.temporary_stages():
+        inner = staging.stage(spark.range(1))
+        staging.discard(inner)
+        staging.discard(outer)
+        assert not Path(urlparse(inner.inputFiles()[0]).path).exists()
+    assert outer.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
