@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020).
 
-Every node merges into whichever of itself and its neighbours draws the lowest number. That removes a constant share
-of the nodes whatever the graph's diameter, so long chains take a logarithmic number of levels, and every level works
-on fewer links than the one before.
+Every node points to whichever of itself and its neighbours draws the lowest number, and merges into the node that a
+few such pointers lead to. That removes a constant share of the nodes whatever the graph's diameter, so long chains
+take a logarithmic number of levels, and every level works on fewer links than the one before.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from knotwork.graph import Graph
 from knotwork.operators.relational import both_directions, join_both_ends, skew_join
-from knotwork.operators.remainders import REMAINDER_LINKS, finish_components
-from knotwork.sources.staging import stage, stage_and_count, temporary_stages
+from knotwork.sources.staging import discard, stage, stage_and_count, temporary_stages
+
+# Each jump doubles the number of pointers followed. Draws fall along a path, so few paths are longer than four.
+POINTER_JUMPS = 2
 
 
 def draw(node: str | Column, *salt: object) -> Column:
@@ -19,28 +21,38 @@ def draw(node: str | Column, *salt: object) -> Column:
     return F.xxhash64(F.lit(repr(salt)), node)
 
 
-def _label_by_contraction(links: DataFrame, remainder_links: int, level: int) -> DataFrame:
-    lowest = F.min_by("neighbor", draw("neighbor", level))
-    parent = F.when(draw(lowest, level) < draw("node", level), lowest).otherwise(F.col("node"))
-    parents = stage(both_directions(links).groupBy("node").agg(parent.alias("parent")))
-    merged = join_both_ends(links, parents).selectExpr(
-        "least(a_parent, b_parent) AS a", "greatest(a_parent, b_parent) AS b"
-    )
-    contracted, size = stage_and_count(merged.where("a != b").distinct())
-    if size == 0:
-        return stage(parents.toDF("node", "component"))
-    if size <= remainder_links:
-        above = contracted.groupBy().applyInPandas(finish_components, "node bigint, component bigint")
-    else:
-        above = _label_by_contraction(contracted, remainder_links, level + 1)
-    labelled = skew_join(parents, above.toDF("parent", "component"), "parent", "left")
-    return stage(labelled.selectExpr("node", "coalesce(component, parent) AS component"))
-
-
-def component_labels(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def component_labels(links: DataFrame) -> DataFrame:
     """(node, component) for every end of the stored (a, b) `links`; a component is named after one of its nodes."""
     with temporary_stages() as keep:
-        return keep(_label_by_contraction(links, remainder_links, level=0))
+        levels, size = [], None
+        while size != 0:
+            levels.append(stage(_parents(links, len(levels))))
+            merged = join_both_ends(links, levels[-1]).selectExpr(
+                "least(a_parent, b_parent) AS a", "greatest(a_parent, b_parent) AS b"
+            )
+            contracted, size = stage_and_count(merged.where("a != b").distinct())
+            discard(links)
+            links = contracted
+        return keep(stage(_compose(levels).toDF("node", "component")))
+
+
+def _parents(links: DataFrame, level: int) -> DataFrame:
+    """(node, parent): the node of the next level into which each node merges."""
+    lowest = F.min_by("neighbor", draw("neighbor", level))
+    parent = F.when(draw(lowest, level) < draw("node", level), lowest).otherwise(F.col("node"))
+    parents = both_directions(links).groupBy("node").agg(parent.alias("parent"))
+    for _ in range(POINTER_JUMPS):
+        parents = _compose([parents, parents])
+    return parents
+
+
+def _compose(steps: list[DataFrame]) -> DataFrame:
+    """Follow (node, parent) tables one after the other. A node that a table lacks stays where it is."""
+    if len(steps) == 1:
+        return steps[0]
+    lower, upper = _compose(steps[: len(steps) // 2]), _compose(steps[len(steps) // 2 :])
+    joined = skew_join(lower, upper.toDF("parent", "ancestor"), "parent", "left")
+    return joined.selectExpr("node", "coalesce(ancestor, parent) AS parent")
 
 
 def name_components(vertices: DataFrame, labels: DataFrame) -> DataFrame:
@@ -52,6 +64,6 @@ def name_components(vertices: DataFrame, labels: DataFrame) -> DataFrame:
     return skew_join(members, components, "component")
 
 
-def connected_components(graph: Graph, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def connected_components(graph: Graph) -> DataFrame:
     """The vertices with the `component` label, `component_id` and `component_size` of their undirected component."""
-    return name_components(graph.vertices, component_labels(stage(graph.links()), remainder_links))
+    return name_components(graph.vertices, component_labels(stage(graph.links())))
