@@ -1,6 +1,6 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def words(text: str | Column) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
+def integer_array(values: Iterable[int]) -> Column:
+    """A constant array of integers. Sent as one string, it is far quicker to plan than a literal for each."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once per row.
 

@@ -1,17 +1,39 @@
 """Ready-made corpus jobs. Each is a function of `(spark, data_dir)` that applies one operator to a whole table."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.llm.licenses import scan_licenses
 from knotwork.llm.mixing import SourceMix
+from knotwork.llm.nearest_neighbors import build_index
+from knotwork.llm.packing import pack_best_fit
+from knotwork.llm.quality_classifier import document_statistics, fit_quality_model, score_quality
 from knotwork.llm.quality_rules import BASE_THRESHOLDS, apply_quality_rules
+from knotwork.llm.repeats import bytes_outside, mark_repeats
+from knotwork.llm.simhash import SimHash
 from knotwork.llm.tables import read_corpus_table
+from knotwork.llm.tokenization import tokenize_into_pieces
 from knotwork.llm.warc_archive import WarcArchive, list_captures
 from knotwork.sources.staging import output_folder
 
 TRAINING_MIX = SourceMix(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 0
+
+QUERY_EVERY = 20
+FOLDS = 5
+QUALITY_CUTOFF = 0.3
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 other embeddings with the largest inner product, for each whose id is a multiple of `QUERY_EVERY`."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return build_index(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it fails even the base rules, whether it is kept, and the rules it fails."""
@@ -21,18 +43,56 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "failed")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hex, and the smallest id among its near duplicates and theirs."""
+    groups = SimHash().groups(read_corpus_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside the size and target of its source."""
     planned = TRAINING_MIX.plan(read_corpus_table(spark, data_dir, "documents"))
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most one sequence. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokenize_into_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+
+
+def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = training_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that governs each document, with all that it names and the sentences that say so."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
     return scanned.select("doc_id", "license", "category", "licenses", "sentence_ids")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality score. The labels of one fold are held out, so that the model can be judged."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+    statistics = document_statistics(read_corpus_table(spark, data_dir, "documents"))
+    model = fit_quality_model(statistics, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= QUALITY_CUTOFF).cast("int").alias("predicted")
+    return score_quality(statistics, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated passages, and a digest of the bytes that remain."""
+    return mark_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes"),
+        F.expr("aggregate(repeats, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        F.expr("bigint(size(repeats)) AS n_spans"),
+        F.sha2(bytes_outside("text", "repeats"), 256).alias("kept_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the pages in a new WARC archive, and list what its restored records say about each."""
     archive = WarcArchive(spark, output_folder(spark, output_dir))
