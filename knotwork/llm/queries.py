@@ -36,11 +36,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, whether it fails even the base rules, whether it is kept, and the rules it fails."""
+    """Each document's counts, whether it fails even the base rules, and whether it is kept."""
     judged = apply_quality_rules(read_corpus_table(spark, data_dir, "documents"))
     base_failed = F.arrays_overlap("failed", F.lit([threshold.measure for threshold in BASE_THRESHOLDS]))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "failed")
+    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +98,4 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     archive = WarcArchive(spark, output_folder(spark, output_dir))
     archive.write_pages(read_corpus_table(spark, data_dir, "pages"))
     captures = list_captures(archive.records())
-    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -3,12 +3,13 @@
 import random
 import re
 
-import pyarrow as pa
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.sources.tables import literal_table, table_path
+from tests.support.compare import assert_rows
 
 # Nulls, empty and blank texts, repeated rows, a repeated id with another text, and rows without an id.
 ODD_ROWS = [
@@ -52,7 +53,7 @@ def read_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
 
 
 def write_table(frame: DataFrame, folder, table: str) -> str:
-    pq.write_table(pa.table(frame.toArrow()), table_path(str(folder), table))
+    pq.write_table(frame.toArrow(), table_path(str(folder), table))
     return str(folder)
 
 
@@ -62,3 +63,11 @@ def physical_plan(frame: DataFrame) -> str:
 
 def assert_native(frame: DataFrame) -> None:
     assert not re.search("Python|Pandas|Arrow|RDD", physical_plan(frame))
+
+
+def assert_matches_sql(frame: DataFrame, data_dir: str, table: str, sql: str) -> None:
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
+        expected = connection.sql(sql)
+        assert frame.columns == expected.columns
+        assert_rows(frame, expected.fetchall())
