@@ -27,19 +27,11 @@ from knotwork.functions.scores import stable_sum
 from knotwork.graph import Graph
 from knotwork.operators.components import component_labels, draw, name_components
 from knotwork.operators.relational import join_both_ends, number_rows, skew_join
-from knotwork.operators.remainders import REMAINDER_LINKS, finish_communities
 from knotwork.schemas import UNASSIGNED
 from knotwork.sources.staging import stage, stage_and_count, stage_and_measure, temporary_stages
 
 SEED = 42
 
-# In a scope with at most this many links a single clash of simultaneous moves costs noticeable modularity, so its
-# nodes move one by one from the start.
-TINY_SCOPE_LINKS = 500
-
-# Small scopes are finished together, in batches of about this many links.
-BATCH_LINKS = 10_000
-
 # Contraction stops once further merging cannot add more modularity than this.
 MIN_HEADROOM = 0.001
 
@@ -52,7 +44,6 @@ class Louvain:
     """
 
     seed: int = SEED
-    remainder_links: int = REMAINDER_LINKS
 
     def run(self, graph: Graph, resolution: float = 1.0) -> DataFrame:
         """All vertices with their `community_id`, which is -1 for those without edges."""
@@ -79,16 +70,9 @@ class Louvain:
         _require_positive([resolution])
         with temporary_stages() as keep:
             links = stage(links)
-            scopes = links.groupBy("scope").agg(
-                (resolution / (2 * F.count("*"))).alias("penalty"), (F.count("*") <= TINY_SCOPE_LINKS).alias("tiny")
-            )
-            level, counts = stage_and_measure(skew_join(_first_level(links), scopes, "scope"), tiny=F.count_if("tiny"))
-            tiny, large = concurrently(
-                links.sparkSession,
-                lambda: self._finish(level.where("tiny"), counts["tiny"]),
-                lambda: self._solve(level.where("NOT tiny")),
-            )
-            found = keep(tiny).union(keep(large))
+            scopes = links.groupBy("scope").agg((resolution / (2 * F.count("*"))).alias("penalty"))
+            level = stage(skew_join(_first_level(links), scopes, "scope"))
+            found = keep(stage(_undo_harmful_splits(level, self._solve(level))))
         return _numbered(found)
 
     def _at_resolutions(self, graph: Graph, resolutions: Sequence[float]) -> list[DataFrame]:
@@ -96,8 +80,7 @@ class Louvain:
         _require_positive(resolutions)
 
         def solve(resolution: float) -> DataFrame:
-            scoped = level.withColumns({"scope": F.lit(0), "penalty": F.lit(resolution / max(2 * size, 1))})
-            return self._finish(scoped, size) if size <= TINY_SCOPE_LINKS else self._solve(scoped)
+            return self._solve(level.withColumns({"scope": F.lit(0), "penalty": F.lit(resolution / max(2 * size, 1))}))
 
         with temporary_stages() as keep:
             level, size = stage_and_count(_first_level(graph.links()))
@@ -114,10 +97,7 @@ class Louvain:
             headroom=stable_sum("2 * penalty * greatest(weight - penalty * a_degree * b_degree, 0)"),
         )
         if (metrics["headroom"] or 0) > MIN_HEADROOM:
-            if self._fits_one_task(contracted, metrics["size"]):
-                above = self._finish(contracted, metrics["size"])
-            else:
-                above = self._solve(contracted, depth + 1)
+            above = self._solve(contracted, depth + 1)
             merged = skew_join(placed, above.toDF("community", "parent"), "community", "left")
             placed = _with_totals(
                 merged.selectExpr("node", "degree", "penalty", "coalesce(parent, community) AS community")
@@ -168,17 +148,6 @@ class Louvain:
         """A repeatable pseudo-random number between 0 and 1."""
         return F.xxhash64(F.lit(self.seed), F.lit(depth), *nodes) / 2.0**64 + 0.5
 
-    def _fits_one_task(self, level: DataFrame, size: int) -> bool:
-        """Whether no scope has more than `remainder_links` links."""
-        limit = self.remainder_links
-        return size <= limit or level.groupBy("scope").count().where(F.col("count") > limit).isEmpty()
-
-    def _finish(self, level: DataFrame, size: int) -> DataFrame:
-        """Like `_solve` for a level whose scopes are all small, spreading whole scopes over the tasks."""
-        seed, batch = self.seed, F.pmod(F.xxhash64("scope"), F.lit(size // BATCH_LINKS + 1))
-        schema = "node bigint, community bigint"
-        return stage(level.groupBy(batch).applyInPandas(lambda scopes: finish_communities(scopes, seed), schema))
-
 
 def _require_positive(resolutions: Sequence[float]) -> None:
     if not resolutions or min(resolutions) <= 0:
@@ -218,6 +187,23 @@ def _contract(level: DataFrame, placed: DataFrame) -> DataFrame:
     ).agg(F.sum("weight").alias("weight"))
 
 
+def _undo_harmful_splits(level: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Make one community of each scope whose split is worse than that, as clashing moves can leave a tiny scope.
+
+    Splitting loses the links that it cuts, and saves the penalty on all pairs of link ends that it separates.
+    """
+    ends = join_both_ends(level, assignment).selectExpr(
+        "scope", "penalty", "stack(2, a_community, b_community) AS community", "a_community != b_community AS is_cut"
+    )
+    sums = F.count("*").cast("decimal(19, 0)").alias("total"), F.count_if("is_cut").alias("cut")
+    communities = stage(ends.groupBy("scope", "penalty", "community").agg(*sums))
+    harmful = F.expr("sum(cut) > penalty * (sum(total) * sum(total) - sum(total * total)) AS harmful")
+    scopes = communities.groupBy("scope", "penalty").agg(harmful, F.min("community").alias("whole")).where("harmful")
+    merged = skew_join(communities, scopes.select("scope", "whole"), "scope").select("community", "whole")
+    relabelled = skew_join(assignment, merged, "community", "left")
+    return relabelled.selectExpr("node", "coalesce(whole, community) AS community")
+
+
 def _numbered(assignment: DataFrame) -> DataFrame:
     """(node, community_id), with ids counting from 0, largest community first."""
     ids = number_rows(assignment.groupBy("community").count(), [F.desc("count"), "community"], "community_id")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from knotwork.graph import Graph
 from knotwork.operators.components import draw, name_components
 from knotwork.operators.relational import join_both_ends, skew_join
-from knotwork.operators.remainders import REMAINDER_LINKS, finish_strong_components
 from knotwork.sources.staging import discard, stage, stage_and_count, stage_and_measure, temporary_stages
 
 # Bypassing has stalled when it leaves more than this share of the arcs.
@@ -20,27 +19,26 @@ STALLED_SHARE = 0.8
 _ENDS = ("tail", "head")
 
 
-def strongly_connected_components(graph: Graph, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def strongly_connected_components(graph: Graph) -> DataFrame:
     """The vertices with the `component_id` and `component_size` of the vertices they reach and are reached by."""
     with temporary_stages() as keep:
         pairs = graph.edges.selectExpr("src_node AS tail", "dst_node AS head")
         arcs, size = stage_and_count(pairs.where("tail != head").distinct())
-        labels = keep(_label_by_reduction(arcs, size, remainder_links, level=0))
+        labels = keep(_label_by_reduction(arcs, size, level=0))
     return name_components(graph.vertices, labels)
 
 
-def _label_by_reduction(arcs: DataFrame, size: int, remainder_links: int, level: int) -> DataFrame:
+def _label_by_reduction(arcs: DataFrame, size: int, level: int) -> DataFrame:
     """(node, component) rows, where a component is named after one of its nodes and a node without a row is alone."""
+    if size == 0:
+        return arcs.limit(0).toDF("node", "component")
     reduced, detours = _bypass(arcs, level)
     reduced, reduced_size = stage_and_count(reduced)
     found = None
-    if reduced_size > max(remainder_links, STALLED_SHARE * size):
+    if reduced_size > STALLED_SHARE * size:
         reduced, found = _split_by_lowest_labels(reduced, level)
         reduced, reduced_size = stage_and_count(reduced)
-    if reduced_size <= remainder_links:
-        labels = stage(reduced.groupBy().applyInPandas(finish_strong_components, "node bigint, component bigint"))
-    else:
-        labels = _label_by_reduction(reduced, reduced_size, remainder_links, level + 1)
+    labels = _label_by_reduction(reduced, reduced_size, level + 1)
     if found is not None:
         labels = labels.unionByName(found)
     return stage(labels.unionByName(_label_bypassed(detours, labels)))

@@ -5,6 +5,7 @@ import pytest
 
 from knotwork.queries.enrichment import job_on_json_lines
 from knotwork.session import build_session
+from knotwork.sources import staging
 from tests.support.datasets import write_awkward_tables, write_scrambled_tables, write_tables
 
 QUERIES_AT_ONCE = 6
@@ -18,10 +19,22 @@ def spark():
     session.stop()
 
 
+def generated_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """Generated tables with about 2,500 vertices."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return generated_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_dir():
+    """Generated tables with about 250 vertices."""
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -74,6 +87,25 @@ def query_results(spark, request):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="session")
+def run_queries(spark):
+    """A function that runs queries side by side on a folder, with their default parameters, and returns their rows."""
+
+    def run(folder: str, *queries) -> dict:
+        with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+            return dict(zip(queries, pool.map(lambda query: query(spark, folder).collect(), queries)))
+
+    return run
+
+
+@pytest.fixture
+def staged_rows(monkeypatch):
+    """A list that receives the row count of every table that is staged during the test."""
+    counts, track = [], staging._track
+    monkeypatch.setattr(staging, "_track", lambda frame, path: (counts.append(frame.count()), track(frame, path)))
+    return counts
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the length of one test."""

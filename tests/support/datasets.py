@@ -45,9 +45,10 @@ def graph_of(spark: SparkSession, pairs, isolated=()) -> Graph:
     return Graph.from_tables(vertices, table(spark, "edges", [(*pair, "related_to", "seed") for pair in pairs]))
 
 
-def read_records(folder: str | Path) -> list[dict]:
-    """The records of a JSON Lines folder in file order, read without Spark."""
-    return [json.loads(line) for part in sorted(Path(folder).glob("*.json")) for line in part.read_bytes().splitlines()]
+def read_records(path: str | Path) -> list[dict]:
+    """The records of a JSON Lines file, or of a folder in file order, read without Spark."""
+    parts = [Path(path)] if Path(path).is_file() else sorted(Path(path).glob("*.json"))
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
 def write_tables(folder: Path, **rows) -> str:

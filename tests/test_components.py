@@ -35,12 +35,12 @@ def test_strong_components_are_the_mutually_reachable_sets(spark, request, table
     assert_components(communities.strongly_connected_components(spark, folder), expected)
 
 
-def test_reduction_alone_resolves_rings_tails_and_dense_cores(spark):
+def test_reduction_resolves_rings_tails_and_dense_cores(spark):
     rng = random.Random(3)
     cores = [(f"{core}{rng.randrange(12)}", f"{core}{rng.randrange(12)}") for core in "abc" for _ in range(90)]
     ring, tail = [(f"r{n}", f"r{(n + 1) % 12}") for n in range(12)], [(f"t{n}", f"t{n + 1}") for n in range(8)]
     pairs = [*cores, *ring, *tail, ("a0", "b0"), ("b1", "t0"), ("t8", "c0"), ("r0", "a1"), ("x", "y"), ("y", "x")]
-    found = strongly_connected_components(graph_of(spark, pairs), remainder_links=0)
+    found = strongly_connected_components(graph_of(spark, pairs))
     assert_components(found, brute_force.strong_components(ends(pairs), pairs))
 
 
@@ -48,5 +48,10 @@ def test_long_paths_that_cannot_be_bypassed_are_crossed_in_few_steps(spark):
     two_way_chain = [pair for n in range(1000) for pair in ((f"c{n}", f"c{n + 1}"), (f"c{n + 1}", f"c{n}"))]
     thick_ring = [(f"r{n}", f"r{(n + stride) % 1000}") for n in range(1000) for stride in (1, 2)]
     pairs = [*two_way_chain, *thick_ring]
-    found = strongly_connected_components(graph_of(spark, pairs), remainder_links=0)
+    found = strongly_connected_components(graph_of(spark, pairs))
     assert_components(found, brute_force.strong_components(ends(pairs), pairs))
+
+
+@pytest.mark.parametrize("find", [connected_components, strongly_connected_components])
+def test_without_edges_every_vertex_is_alone(spark, find):
+    assert_components(find(graph_of(spark, [], isolated="ab")), {"a": "a", "b": "b"})

@@ -55,14 +55,26 @@ def test_only_the_set_of_links_matters(spark, pairs, partition):
     assert labels(assigned(Louvain().run(graph_of(spark, scrambled, isolated=["extra"])))) == partition
 
 
-@pytest.mark.parametrize("any_dir", ["data_dir"], indirect=True)
-def test_several_distributed_levels_reach_the_same_quality(spark, pairs):
-    assert_good_partition(pairs, labels(Louvain(remainder_links=1000).run(graph_of(spark, pairs))))
+def test_a_graph_of_a_few_hundred_links_reaches_the_same_quality(spark, small_dir):
+    rows = communities.louvain_resolution_sweep(spark, small_dir).collect()
+    for resolution in (0.5, 1.0, 2.0):
+        found = {row.id: row.community_id for row in rows if row.resolution == resolution}
+        assert_good_partition(brute_force.read_pairs(small_dir), found, resolution)
 
 
-def test_levels_end_by_themselves_when_nothing_is_left_to_one_task(spark):
+def test_the_levels_end_by_themselves_on_a_ring_of_cliques(spark):
     ring = [*cliques(12, 10), *((f"{c}-0", f"{(c + 1) % 12}-1") for c in range(12))]
-    assert_good_partition(ring, labels(Louvain(remainder_links=0).run(graph_of(spark, ring))))
+    assert_good_partition(ring, labels(Louvain().run(graph_of(spark, ring))))
+
+
+def test_no_tiny_component_gets_negative_modularity(spark):
+    rng = random.Random(5)
+    shapes = [(part, rng.randint(1, 7), rng.randint(1, 20)) for part in range(1500)]
+    pairs = [(f"{part}-{rng.randrange(n)}", f"{part}-{rng.randrange(n)}") for part, n, m in shapes for _ in range(m)]
+    rows = Louvain().run_per_component(graph_of(spark, pairs)).collect()
+    found, component = {row.id: row.community_id for row in rows}, {row.id: row.component_id for row in rows}
+    parts = group((component[a], (a, b)) for a, b in pairs).values()
+    assert min(modularity(links, found) for links in parts) >= -1e-12
 
 
 def test_simultaneous_moves_do_not_wreck_a_dense_bipartite_graph(spark):
@@ -93,8 +105,10 @@ def test_each_resolution_is_optimised_by_itself(spark, any_dir, pairs):
     assert counts[0] < counts[1] < counts[2]
 
 
-def test_each_component_is_optimised_by_itself(spark, any_dir, pairs):
-    rows = communities.louvain_within_components(spark, any_dir).collect()
+@pytest.mark.parametrize("tables", ["small_dir", "data_dir", "scrambled_dir"])
+def test_each_component_is_optimised_by_itself(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    rows, pairs = communities.louvain_within_components(spark, folder).collect(), brute_force.read_pairs(folder)
     found, component = {row.id: row.community_id for row in rows}, {row.id: row.component_id for row in rows}
     assert component == brute_force.components(found, pairs)
     assert_numbered_without_gaps(found.values())
