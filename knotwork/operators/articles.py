@@ -1,5 +1,7 @@
 """Cleaning the article corpus and finding the entities that its texts name."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ def name_phrases(lookup: DataFrame) -> DataFrame:
     return alias_pairs(lookup).select(words(F.col("raw_name")).alias("words"), "id").distinct()
 
 
-def find_names(documents: DataFrame, names: DataFrame) -> DataFrame:
-    """(doc_id, first_word, last_word, id) wherever one of the (words, id) `names` occurs in the stored `documents`.
+def find_names(documents: DataFrame, names: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """(*key, first_word, last_word, id) wherever one of the (words, id) `names` occurs in the stored `documents`.
 
     The names grow with the graph, so they are joined rather than broadcast. The opening words at each position tell
     which name lengths are worth trying there, and only those spans are cut out and compared in full.
@@ -50,18 +52,18 @@ def find_names(documents: DataFrame, names: DataFrame) -> DataFrame:
     )
     at_position = ", ".join(f"xxhash64(slice(words, i + 1, {n}))" for n in range(1, OPENING_WORDS + 1))
     openings = documents.selectExpr(
-        "doc_id", f"posexplode(transform(words, (word, i) -> array_distinct(array({at_position})))) AS (i, openings)"
-    ).selectExpr("doc_id", "i + 1 AS first_word", "explode(openings) AS opening")
+        *key, f"posexplode(transform(words, (word, i) -> array_distinct(array({at_position})))) AS (i, openings)"
+    ).selectExpr(*key, "i + 1 AS first_word", "explode(openings) AS opening")
     spans = (
         skew_join(openings, names.select("opening", "length").distinct(), "opening")
-        .groupBy("doc_id")
+        .groupBy(*key)
         .agg(F.collect_set(F.struct("first_word", "length")).alias("spans"))
     )
     phrase = "array_join(slice(words, span.first_word, span.length), ' ')"
     cut_out = f"struct(span.first_word, span.length, {phrase} AS phrase)"
-    phrases = documents.join(spans, "doc_id").selectExpr("doc_id", f"inline(transform(spans, span -> {cut_out}))")
+    phrases = documents.join(spans, list(key)).selectExpr(*key, f"inline(transform(spans, span -> {cut_out}))")
     return skew_join(phrases, names.where("length > 0"), ["phrase", "length"]).selectExpr(
-        "doc_id", "bigint(first_word) AS first_word", "bigint(first_word + length - 1) AS last_word", "id"
+        *key, "bigint(first_word) AS first_word", "bigint(first_word + length - 1) AS last_word", "id"
     )
 
 

@@ -1,49 +1,87 @@
 """Relation extraction by distant supervision (Mintz et al., 2009).
 
-The words between two neighbouring entity names are a pattern. Existing extractions vote on what each pattern means,
-which outvotes their individual mistakes, and the learned patterns are then applied to the whole corpus.
+The words between two neighbouring entity names in a sentence are a pattern. Existing extractions vote on what each
+pattern means, which outvotes their individual mistakes, and the learned patterns are then applied to the whole corpus.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from knotwork.functions.text import words
 from knotwork.operators.aliases import alias_pairs
-from knotwork.operators.articles import article_words, find_names, name_phrases
-from knotwork.operators.relational import join_both_ends, skew_join
+from knotwork.operators.articles import clean_articles, find_names
+from knotwork.operators.relational import skew_join
 from knotwork.schemas import EXTRACTED
 from knotwork.sources.staging import stage
 
 MIN_CONFIDENCE = 0.6
 
+# The dot of an initial ends no sentence, and neither does one before a lower-case word, as in "Smith Jr. wrote".
+SENTENCE_END = r"""(?<!\b\p{Lu})[.!?]["')\]]* (?!\p{Ll})"""
 
-def neighbouring_names(articles: DataFrame, lookup: DataFrame) -> DataFrame:
-    """(doc_id, first_id, pattern, second_id) for each two successive names with words between them.
 
-    A name inside a longer one is ignored, and an ambiguous name is read as its smallest id.
+def _phrase(name: str) -> Column:
+    return F.array_join(words(F.col(name)), " ")
+
+
+def article_sentences(articles: DataFrame) -> DataFrame:
+    """(doc_id, sentence_no, words) for each article's title and for every sentence of its text."""
+    sentences = F.array_prepend(F.split("text", SENTENCE_END), F.col("title"))
+    numbered = clean_articles(articles).select("doc_id", F.posexplode(sentences).alias("sentence_no", "text"))
+    return numbered.dropna().select("doc_id", "sentence_no", words(F.col("text")).alias("words"))
+
+
+def neighbouring_names(sentences: DataFrame, spellings: DataFrame) -> DataFrame:
+    """(doc_id, first, pattern, second) for each name in a sentence, with the words up to the next and that name.
+
+    Names are given as phrases, and one inside a longer one is ignored. The last of a sentence has a null `second`.
     """
-    documents = stage(article_words(articles))
-    matches = find_names(documents, name_phrases(lookup).groupBy("words").agg(F.min("id").alias("id")))
-    in_text = Window.partitionBy("doc_id").orderBy("first_word", F.desc("last_word"))
+    key = ["doc_id", "sentence_no"]
+    phrases = spellings.select("phrase").distinct().selectExpr("split(phrase, ' ') AS words", "phrase AS id")
+    in_text = Window.partitionBy(*key).orderBy("first_word", F.desc("last_word"))
     covered_to = F.max("last_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    names = matches.withColumn("covered_to", covered_to).where("last_word > coalesce(covered_to, 0)")
+    matches = find_names(sentences, phrases, key).withColumn("covered_to", covered_to)
     gap = F.struct(
-        F.col("id").alias("first_id"),
-        F.lead("id").over(in_text).alias("second_id"),
+        F.col("id").alias("first"),
+        F.lead("id").over(in_text).alias("second"),
         (F.col("last_word") + 1).cast("int").alias("start"),
-        (F.lead("first_word").over(in_text) - F.col("last_word") - 1).cast("int").alias("length"),
+        F.greatest(F.lead("first_word").over(in_text) - F.col("last_word") - 1, F.lit(0)).cast("int").alias("length"),
     )
-    gaps = names.select("doc_id", gap.alias("gap")).where("gap.length > 0")
-    per_document = gaps.groupBy("doc_id").agg(F.collect_list("gap").alias("gaps"))
-    pair = "struct(gap.first_id, array_join(slice(words, gap.start, gap.length), ' ') AS pattern, gap.second_id)"
-    worded = documents.join(per_document, "doc_id").selectExpr("doc_id", f"inline(transform(gaps, gap -> {pair}))")
-    return worded.distinct()
+    gaps = matches.where("last_word > coalesce(covered_to, 0)").select(*key, gap.alias("gap"))
+    per_sentence = gaps.groupBy(*key).agg(F.collect_list("gap").alias("gaps"))
+    pair = "struct(gap.first, array_join(slice(words, gap.start, gap.length), ' ') AS pattern, gap.second)"
+    return sentences.join(per_sentence, key).selectExpr("doc_id", f"inline(transform(gaps, gap -> {pair}))").distinct()
+
+
+class NameResolver:
+    """Tells whom a name in an article stands for.
+
+    An ambiguous name is the one of its entities that the article's title or text names beyond doubt. If there is none
+    or more than one, the name stays as the lookup spells it, under an id of its own.
+    """
+
+    def __init__(self, spellings: DataFrame, mentions: DataFrame):
+        """`spellings` has (raw_name, id, phrase) rows and `mentions` (doc_id, phrase) rows."""
+        sole = F.when(F.min("id") == F.max("id"), F.min("id")).alias("sole_id")
+        self._phrases = stage(spellings.groupBy("phrase").agg(sole, F.min("raw_name").alias("raw_name")))
+        self._ambiguous = self._phrases.where("sole_id IS NULL")
+        certain = skew_join(mentions, self._phrases, "phrase").selectExpr("doc_id", "sole_id AS id").dropna().distinct()
+        options = skew_join(spellings.select("phrase", "id").distinct(), self._ambiguous, "phrase", "left_semi")
+        self._in_context = stage(skew_join(certain, options, "id").groupBy("doc_id", "phrase").agg(sole))
 
+    def with_ids(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Replace each column of phrases by `<column>_id`, dropping the rows with a phrase that the lookup lacks."""
+        for column in columns:
+            rows = skew_join(rows, self._phrases.selectExpr(f"phrase AS {column}", "sole_id"), column)
+            rows = skew_join(rows, self._in_context.toDF("doc_id", column, "local_id"), ["doc_id", column], "left")
+            chosen = F.expr(f"coalesce(sole_id, local_id, 'name:' || {column})")
+            rows = rows.withColumn(f"{column}_id", chosen).drop(column, "sole_id", "local_id")
+        return rows
 
-def label_facts(examples: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Distinct (doc_id, src, relation, dst) for the examples with known names, again taking each one's smallest id."""
-    ids = alias_pairs(lookup).groupBy("raw_name").agg(F.min("id").alias("id"))
-    resolved = join_both_ends(examples, ids, ("subject", "object"))
-    return resolved.selectExpr("doc_id", "subject_id AS src", "predicate AS relation", "object_id AS dst").distinct()
+    def names(self, lookup: DataFrame) -> DataFrame:
+        """(id, name) for all ids that `with_ids` gives."""
+        canonical = lookup.groupBy("entity_id").agg(F.coalesce(F.min("canonical_name"), F.min("raw_name")))
+        return canonical.union(self._ambiguous.selectExpr("'name:' || phrase", "raw_name")).toDF("id", "name")
 
 
 def learn_patterns(pairs: DataFrame, labels: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
@@ -71,14 +109,18 @@ def extract_triples(
     articles: DataFrame, examples: DataFrame, lookup: DataFrame, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """(doc_id, subject, predicate, object, source, confidence) under canonical names, learned from noisy `examples`."""
-    pairs = stage(neighbouring_names(articles, lookup))
-    patterns = learn_patterns(pairs, label_facts(examples, lookup), min_confidence)
+    spellings = stage(alias_pairs(lookup).withColumn("phrase", _phrase("raw_name")))
+    mentions = stage(neighbouring_names(stage(article_sentences(articles)), spellings))
+    resolver = NameResolver(spellings, mentions.selectExpr("doc_id", "first AS phrase"))
+    pairs = stage(resolver.with_ids(mentions.where("pattern != ''"), "first", "second").distinct())
+    stated = stage(examples.withColumns({part: _phrase(part) for part in ("subject", "object")}))
+    labels = resolver.with_ids(stated, "subject", "object").select("doc_id", "subject_id", "predicate", "object_id")
+    patterns = learn_patterns(pairs, labels.toDF("doc_id", "src", "relation", "dst").distinct(), min_confidence)
     triples = skew_join(pairs, patterns, "pattern").selectExpr(
         "*", "if(inverted, second_id, first_id) AS subject_id", "if(inverted, first_id, second_id) AS object_id"
     )
-    names = lookup.groupBy("entity_id").agg(F.coalesce(F.min("canonical_name"), F.min("raw_name")))
     for part in ("subject", "object"):
-        triples = skew_join(triples, names.toDF(f"{part}_id", part), f"{part}_id")
+        triples = skew_join(triples, resolver.names(lookup).toDF(f"{part}_id", part), f"{part}_id")
     return triples.groupBy("doc_id", "subject", "predicate", "object").agg(
         F.lit(EXTRACTED).alias("source"), F.max("confidence").alias("confidence")
     )

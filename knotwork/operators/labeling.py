@@ -5,22 +5,23 @@ serve to measure accuracy.
 """
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.concurrency import concurrently
 from knotwork.functions.text import WORD
 from knotwork.graph import Graph
-from knotwork.operators.components import component_labels
 from knotwork.operators.relational import both_directions, join_both_ends, number_rows, skew_join
-from knotwork.sources.staging import discard, stage, stage_and_count, temporary_stages
+from knotwork.sources.staging import discard, stage, stage_and_count, stage_and_measure, temporary_stages
 
-# The classifier's size is bounded by this many features; rarer ones carry too little evidence to learn from.
-VOCABULARY_SIZE = 2**16
-MIN_FEATURE_EXAMPLES = 3
+# Every token is hashed to one of this many features, which bounds the classifier's size and drops no token.
+HASHED_FEATURES = 2**18
 
-SPREADING_STEPS = 4
+# Most hashed features are never seen, so each may claim only a sliver of a count.
+SMOOTHING = 0.02
+
+# Topics compete by strength for this many steps. Further out, a vertex takes its topic from the nearest that have one.
+CONTESTED_STEPS = 4
 
 # The strengths of up to this many topics travel in one row, as whole numbers, which add exactly in any order.
 TOPICS_PER_ROW = 16
@@ -53,7 +54,7 @@ def _with_type_features(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         "stack(2, src_node, 'out', dst_node, 'in') AS (node, direction)", "relation"
     )
     # Hashing bounds the set that a hub collects, however many different relations it has.
-    role = F.pmod(F.xxhash64("direction", "relation"), F.lit(VOCABULARY_SIZE)).cast("string")
+    role = F.pmod(F.xxhash64("direction", "relation"), F.lit(HASHED_FEATURES)).cast("string")
     relations = roles.groupBy("node").agg(F.collect_set(role).alias("roles"))
     name = F.trim(F.coalesce("name", F.lit("")))
     tokens = F.concat(
@@ -66,15 +67,6 @@ def _with_type_features(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return vertices.join(relations, "node", "left").withColumn("tokens", F.array_distinct(tokens)).drop("roles")
 
 
-def _fit_vocabulary(training: DataFrame, min_examples: int) -> CountVectorizerModel:
-    """The commonest tokens. Equally common ones are kept or left out together, so that every run keeps the same."""
-    counts = training.select(F.explode("tokens").alias("token")).groupBy("token").count().select("count")
-    if left_out := counts.orderBy(F.desc("count")).offset(VOCABULARY_SIZE).first():
-        min_examples = max(min_examples, left_out["count"] + 1)
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_examples)
-    return vectorizer.fit(training)
-
-
 def refine_types(graph: Graph, labels: DataFrame) -> DataFrame:
     """(id, known_type, held_out, predicted_type), by naive Bayes, which trains in one pass over exact counts."""
     vertices = stage(_with_type_features(_with_known(graph, labels, "fine_type", "known_type"), graph.edges))
@@ -83,10 +75,10 @@ def refine_types(graph: Graph, labels: DataFrame) -> DataFrame:
     if examples == 0:
         return vertices.withColumn("predicted_type", F.lit(None).cast("string")).select(*columns)
     types = StringIndexer(inputCol="known_type", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    vocabulary = _fit_vocabulary(training, min(MIN_FEATURE_EXAMPLES, examples))
-    model = NaiveBayes().fit(vocabulary.transform(types.transform(training)))
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES)
+    model = NaiveBayes(smoothing=SMOOTHING).fit(hashing.transform(types.transform(training)))
     names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
-    return names.transform(model.transform(vocabulary.transform(vertices))).select(*columns)
+    return names.transform(model.transform(hashing.transform(vertices))).select(*columns)
 
 
 def _strongest(votes: DataFrame, key: str, name: str) -> DataFrame:
@@ -102,7 +94,7 @@ def _weighted_arcs(links: DataFrame) -> DataFrame:
     )
 
 
-def _spread(seeds: DataFrame, links: DataFrame, steps: int) -> DataFrame:
+def _spread(seeds: DataFrame, arcs: DataFrame, steps: int) -> DataFrame:
     """(node, topic, strength) for every topic that reaches a node within `steps` steps from the `seeds`."""
     topics = number_rows(seeds.select("topic").distinct(), ["topic"], "number")
     width = max(1, min(topics.count(), TOPICS_PER_ROW))
@@ -110,7 +102,7 @@ def _spread(seeds: DataFrame, links: DataFrame, steps: int) -> DataFrame:
     own = (f"if(number % {width} = {i}, {_FULL_STRENGTH}D, 0D) AS {slot}" for i, slot in enumerate(slots))
     start = skew_join(seeds, topics, "topic").selectExpr("node", f"number DIV {width} AS block", *own)
     with temporary_stages() as keep:
-        beliefs, start, arcs = start, stage(start), stage(_weighted_arcs(links))
+        beliefs, start = start, stage(start)
         for _ in range(steps):
             passed_on = (f"rint({slot} * weight)" for slot in slots)
             heard = skew_join(arcs, beliefs, "node").selectExpr("neighbor", "block", *passed_on)
@@ -123,17 +115,32 @@ def _spread(seeds: DataFrame, links: DataFrame, steps: int) -> DataFrame:
     return skew_join(reached, topics, "number").select("node", "topic", "strength")
 
 
-def propagate_topics(graph: Graph, labels: DataFrame, steps: int = SPREADING_STEPS) -> DataFrame:
+def _reach_the_rest(near: DataFrame, arcs: DataFrame) -> DataFrame:
+    """(node, topic) for all that are connected to the `near` ones, each hop voting on the topics of the next."""
+    with temporary_stages() as keep:
+        outward, pending = stage_and_count(skew_join(arcs, near.toDF("neighbor", "known"), "neighbor", "left_anti"))
+        frontier, far = near, near.limit(0)
+        while pending:
+            heard = skew_join(outward, frontier, "node").groupBy(F.col("neighbor").alias("node"), "topic")
+            offered = _strongest(heard.agg(F.count("*").alias("strength")), "node", "topic")
+            fresh = offered.join(far, "node", "left_anti").withColumn("is_new", F.lit(True))
+            earlier, grown = far, far.withColumn("is_new", F.lit(False)).unionByName(fresh)
+            far, metrics = stage_and_measure(grown, new=F.count_if("is_new"))
+            discard(earlier)
+            frontier, pending = far.where("is_new"), metrics["new"]
+        return keep(far).select("node", "topic")
+
+
+def propagate_topics(graph: Graph, labels: DataFrame, steps: int = CONTESTED_STEPS) -> DataFrame:
     """(id, known_topic, held_out, predicted_topic), by label spreading (Zhou et al., 2004).
 
-    Topics spread from the training labels for a few steps, weakened by the degrees they pass, so that hubs do not
-    decide for everyone. A vertex further away than that takes the commonest training label of its component.
+    Topics spread from the training labels, weakened by the degrees they pass, so that hubs do not decide for everyone.
+    After `steps` steps, each vertex reached keeps its strongest topic and passes it on until no new vertex is reached.
     """
-    vertices, links = stage(_with_known(graph, labels, "topic", "known_topic")), stage(graph.links())
+    vertices = stage(_with_known(graph, labels, "topic", "known_topic"))
+    arcs = stage(_weighted_arcs(stage(graph.links())))
     seeds = vertices.where("NOT held_out").selectExpr("node", "known_topic AS topic").dropna()
-    beliefs, parts = concurrently(graph.spark, lambda: _spread(seeds, links, steps), lambda: component_labels(links))
-    counts = seeds.join(parts, "node").groupBy("component", "topic").agg(F.count("*").alias("strength"))
-    inferred = vertices.join(_strongest(beliefs, "node", "nearby"), "node", "left").join(parts, "node", "left")
-    inferred = skew_join(inferred, _strongest(counts, "component", "commonest"), "component", "left")
-    prediction = "coalesce(if(held_out, NULL, known_topic), nearby, commonest) AS predicted_topic"
+    near = stage(_strongest(_spread(seeds, arcs, steps), "node", "topic"))
+    inferred = vertices.join(near.union(_reach_the_rest(near, arcs)), "node", "left")
+    prediction = "coalesce(if(held_out, NULL, known_topic), topic) AS predicted_topic"
     return inferred.selectExpr("id", "known_topic", "held_out", prediction)

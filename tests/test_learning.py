@@ -2,17 +2,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from knotwork.graph import Graph
 from knotwork.operators import calibration, labeling
 from knotwork.operators.calibration import LogisticModel
 from knotwork.operators.extraction import extract_triples
-from knotwork.queries import learning
+from knotwork.queries import learning, text
 from knotwork.queries.shared_sql import GRAPH
 from knotwork.sources.files import read_json_lines
 from knotwork.sources.tables import read_graph, read_table, read_tables
 from tests.support import brute_force
 from tests.support.brute_force import group
 from tests.support.compare import assert_rows, sql_rows
-from tests.support.datasets import graph_of, table
+from tests.support.datasets import graph_of, table, write_tables
 
 EXTRACTED_FACTS = f"""
 WITH {GRAPH} SELECT src, relation, dst, count(*) FILTER (source = 'seed') > 0, src < '4' FROM e
@@ -50,6 +51,24 @@ def test_types_from_hardly_any_labels(spark, labels, expected):
     assert [row.predicted_type for row in types.collect()] == [expected] * 3
 
 
+def test_rare_words_count_however_many_commoner_ones_there_are(spark):
+    filler = " ".join(f"common{n}" for n in range(70_000))
+    names = {"a": filler, "b": filler, "c": "Zyx", "d": "Qwv", "e": "Zyx", "f": "Qwv"}
+    vertices = table(spark, "vertices", [(*item, None) for item in names.items()])
+    graph = Graph.from_tables(vertices, table(spark, "edges", []))
+    labels = table(spark, "entity_labels", [(key, kind, None) for key, kind in zip("abcd", ["work", "person"] * 2)])
+    found = dict(labeling.refine_types(graph, labels).select("id", "predicted_type").collect())
+    assert (found["e"], found["f"]) == ("work", "person")
+
+
+def test_a_far_vertex_gets_its_nearest_topic(spark):
+    chain = [(f"step{n}", f"step{n + 1}") for n in range(21)]
+    labels = table(spark, "entity_labels", [("step0", None, "rare"), ("step21", None, "usual"), ("x", None, "usual")])
+    topics = labeling.propagate_topics(graph_of(spark, [*chain, ("step21", "x")]), labels)
+    found = dict(topics.select("id", "predicted_topic").collect())
+    assert [found[f"step{n}"] for n in range(22)] == ["rare"] * 11 + ["usual"] * 11
+
+
 def test_topics_spread_through_components_without_the_held_out_labels(spark, data_dir, falsified_labels):
     rows = learning.propagate_topics(spark, data_dir).collect()
     component = brute_force.components(brute_force.read_ids(data_dir), brute_force.read_pairs(data_dir))
@@ -84,6 +103,28 @@ def test_the_ranker_separates_held_out_verdicts_and_its_saved_model_gives_the_sa
     assert_rows(examples.select("question_id", "entity_id", model.probability()), [(*row[:2], row[6]) for row in rows])
 
 
+def test_the_ranker_beats_both_of_its_inputs_and_ignores_held_out_verdicts(spark, data_dir, tmp_path):
+    rows = learning.learn_fusion_ranker(spark, data_dir).collect()
+    blend, *inputs = (held_out_auc(rows, score, "relevant") for score in ("probability", "similarity", "pagerank"))
+    assert blend > max(inputs)
+    flipped = sql_rows(data_dir, "SELECT * REPLACE (relevant <> (question_id % 4 = 0) AS relevant) FROM candidates")
+    graph = {name: sql_rows(data_dir, f"FROM {name}") for name in ("vertices", "edges")}
+    again = learning.learn_fusion_ranker(spark, write_tables(tmp_path, candidates=flipped, **graph))
+    assert_rows(again.select("question_id", "entity_id", "probability"), [(*row[:2], row[6]) for row in rows])
+
+
+def test_trusted_scores_weigh_each_edge_by_its_learned_confidence(spark, small_dir):
+    confidence = {row[:3]: row.confidence for row in learning.learn_edge_confidence(spark, small_dir).collect()}
+    ids, usual = brute_force.read_ids(small_dir), np.mean(list(confidence.values()))
+    weights, ranks = np.zeros((len(ids), len(ids))), np.ones(len(ids))
+    for src, dst, relation, source in sql_rows(small_dir, f"WITH {GRAPH} FROM e"):
+        weights[ids.index(src), ids.index(dst)] += source == "seed" or confidence.get((src, relation, dst), usual)
+    for _ in range(10):
+        ranks = 0.15 + 0.85 * (ranks / np.where(weights.any(axis=1), weights.sum(axis=1), 1)) @ weights
+    found = learning.pagerank_confidence_weighted(spark, small_dir).select("id", "pagerank_trusted")
+    assert_rows(found, list(zip(ids, (ranks / ranks.mean()).tolist())))
+
+
 def test_confirmed_facts_get_more_confidence(spark, data_dir):
     rows = learning.learn_edge_confidence(spark, data_dir).collect()
     assert_rows([row[:5] for row in rows], sql_rows(data_dir, EXTRACTED_FACTS))
@@ -135,3 +176,23 @@ def test_extraction_outvotes_a_wrong_label_and_learns_passive_word_order(spark):
         table(spark, "entity_lookup", [(name, name, name) for name in names]),
     )
     assert_rows(triples, [(n, f"Old Author {n}", "wrote", f"Book {n}", "extracted", 4 / 6) for n in range(6)])
+
+
+def test_extraction_neither_guesses_at_ambiguous_names_nor_reads_across_sentences(spark, tmp_path):
+    # Made-up articles. The first four teach the pattern; "Smith" may be either of two people.
+    taught = [(n, None, f"Book {n} was written by Author {n}.") for n in range(4)]
+    tricky = [
+        (5, None, "Zed Smith is a poet. Book 9 was written by Smith."),
+        (6, "Zed Smith", "Book 6 was written by Smith."),
+        (7, None, "Abe Smith met Zed Smith. Book 7 was written by Smith."),
+        (8, None, "Nobody read Book 8. Was written by Author 9? No."),
+    ]
+    names = [*(f"{kind} {n}" for n in range(10) for kind in ("Book", "Author")), "Abe Smith", "Zed Smith"]
+    folder = write_tables(
+        tmp_path,
+        articles=[*taught, *tricky],
+        extracted_triples=[(n, f"Author {n}", "wrote", f"Book {n}", "extracted") for n in range(4)],
+        entity_lookup=[*((name, name, name) for name in names), *((name, name, "Smith") for name in names[-2:])],
+    )
+    expected = [(5, "Zed Smith", "Book 9"), (6, "Zed Smith", "Book 6"), (7, "Smith", "Book 7")]
+    assert_rows(text.extract_triples(spark, folder).where("doc_id > 4").select("doc_id", "subject", "object"), expected)
