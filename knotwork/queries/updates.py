@@ -15,7 +15,7 @@ from knotwork.streaming.feed_monitors import FeedHealth, InlinkBursts
 from knotwork.streaming.graph_state import LiveComponents, LiveDegrees, VertexUpsert
 from knotwork.streaming.job import StreamJob
 from knotwork.streaming.questions import QuestionAnchors
-from knotwork.streaming.replay import replay
+from knotwork.streaming.replay import replay, require_unchanged
 
 ARRIVAL_COLUMNS = {"graph_lines": "line_no", "edge_changes": "logged_at", "questions": "question_id"}
 
@@ -26,6 +26,7 @@ def _after_changes(graph: Graph, data_dir: str) -> Graph:
 
 def _backfill(spark: SparkSession, data_dir: str, output_dir: str | None, job: type[StreamJob]) -> DataFrame:
     folder, fixed = output_folder(spark, output_dir), read_tables(spark, data_dir, *job.fixed_tables)
+    require_unchanged(dict(zip(job.fixed_tables, fixed)), f"{folder}/started_from")
     rows = read_table(spark, data_dir, job.source_table)
     return replay(lambda: job(spark, folder, *fixed), rows, ARRIVAL_COLUMNS[job.source_table], f"{folder}/landing")
 

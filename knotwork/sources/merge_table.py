@@ -1,13 +1,17 @@
 """A Parquet table that takes repeated merges without being rewritten for each one."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from knotwork.sources.filesystem import committed_folders, stored_bytes
+from knotwork.sources.filesystem import committed_folders, locate, stored_bytes
 from knotwork.sources.tables import literal_table
 
+# The rows of a table with a key are sorted into this many buckets, of which a lookup reads only those it needs.
+BUCKETS = 2**14
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -16,7 +20,9 @@ class MergeTable:
     `fold` reduces any mix of stored and new rows to one row per key, and may be applied in any grouping. A merge
     only adds a folder, which counts once Spark has committed it, so an interrupted merge leaves the table as it
     was. Once `max_folders` are in use, a merge also takes in the recent small ones, leaving the bulk of the table
-    alone. Superseded folders are no longer read and are left to the store's retention rules.
+    alone. The oldest folder is usually that bulk, so never remove folders by age: see `clean_up`.
+
+    `key` is an SQL expression by which `look_up` can find rows without reading the whole table.
     """
 
     spark: SparkSession
@@ -24,6 +30,8 @@ class MergeTable:
     schema: str
     fold: Callable[[DataFrame], DataFrame]
     max_folders: int = 16
+    key: str | None = None
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def next_version(self) -> int:
         """The version that the next merge gets."""
@@ -36,30 +44,64 @@ class MergeTable:
         return self.fold(self._scan(live)) if len(live) > 1 else self._scan(live)
 
     def unfolded(self, before: int) -> DataFrame:
-        """The stored rows of the versions below `before`, for callers that pick a few keys and then fold."""
+        """The stored rows of the versions below `before`, with as many rows per key as there are folders."""
         return self._scan(self._live_ranges(before))
 
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """`unfolded`, narrowed to the buckets that the keys of `wanted` fall into.
+
+        The files are sorted by bucket, so Parquet's statistics let the scan skip all pages of other buckets.
+        """
+        buckets = [str(bucket) for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
+        return self._scan(self._live_ranges(before) if buckets else [], f"_bucket IN ({','.join(buckets)})")
+
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge `rows` as the next version. Naming the `version` makes a repeated call do nothing."""
         upcoming = self.next_version()
         version = upcoming if version is None else version
         if version < upcoming:
             return
-        first = version
+        first = upcoming
         if absorbed := self._ranges_to_absorb():
             first, rows = absorbed[0].start, self._scan(absorbed).unionByName(rows)
-        self.fold(rows).write.parquet(self._folder(range(first, version + 1)), mode="overwrite")
+        rows, folder = self.fold(rows), self._folder(range(first, version + 1))
+        if self.key:
+            rows = rows.withColumn("_bucket", self._bucket()).orderBy("_bucket", F.xxhash64(*rows.columns))
+        rows.write.parquet(folder, mode="overwrite")
+        self._written.add(folder)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the latest merge needs any more."""
+        needed = {*self._live_ranges(), *self._live_ranges(before=self.next_version() - 1)}
+        return [self._folder(versions) for versions in self._committed_ranges() if versions not in needed]
+
+    def clean_up(self) -> None:
+        """Delete those of the `superseded_folders` that this object wrote itself."""
+        for folder in self._written.intersection(self.superseded_folders()):
+            filesystem, location = locate(self.spark, folder)
+            filesystem.delete(location, True)
+            self._written.remove(folder)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.expr(self.key)), F.lit(BUCKETS))
 
     def _folder(self, versions: range) -> str:
         return f"{self.path}/{versions[0]:012d}-{versions[-1]:012d}"
 
-    def _live_ranges(self, before: int | None = None) -> list[range]:
-        """The version ranges of the committed folders that no later one has taken in, oldest first."""
+    def _committed_ranges(self) -> list[range]:
+        """The version ranges of the committed folders, in the order in which they were written."""
         bounds = (name.split("-") for name in committed_folders(self.spark, self.path))
+        return sorted((range(int(first), int(last) + 1) for first, last in bounds), key=lambda versions: versions.stop)
+
+    def _live_ranges(self, before: int | None = None) -> list[range]:
+        """The ranges that no later one has taken in, oldest first. Fails unless they run unbroken from version 0."""
         live = []
-        for last, first in sorted((int(last), int(first)) for first, last in bounds):
-            if before is None or last < before:
-                live = [*(older for older in live if older.stop <= first), range(first, last + 1)]
+        for versions in self._committed_ranges():
+            if before is None or versions.stop <= before:
+                live = [*(older for older in live if older.stop <= versions.start), versions]
+        for earlier, later in zip([range(0), *live], live):
+            if earlier.stop != later.start:
+                raise FileNotFoundError(f"{self.path} has lost its versions {earlier.stop} to {later.start - 1}")
         return live
 
     def _ranges_to_absorb(self) -> list[range]:
@@ -71,7 +113,8 @@ class MergeTable:
         outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
         return live[next(outgrown, -1) :]
 
-    def _scan(self, ranges: list[range]) -> DataFrame:
+    def _scan(self, ranges: list[range], condition: str = "true") -> DataFrame:
         if not ranges:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, ranges))
+        stored = self.spark.read.schema(f"{self.schema}, _bucket int").parquet(*map(self._folder, ranges))
+        return stored.where(condition).drop("_bucket")

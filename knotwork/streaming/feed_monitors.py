@@ -1,7 +1,8 @@
 """Streaming jobs that watch the feed of edge changes for trouble.
 
-The feed is delivered at least once and a change may come any time late, so there is no watermark: the ids of the
-changes seen stay in Spark's state store. On a cluster, `build_session` chooses RocksDB, which keeps them on disk.
+The feed is delivered at least once and a change may come any time late, so no watermark could bound the ids to be
+remembered. They are kept in a stored table instead of Spark's state store. Copies of a change have the same time, so a
+batch reads only the ids of the hours that it touches.
 """
 
 from datetime import timedelta
@@ -10,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from knotwork.operators.changes import ADD, has_both_ends
-from knotwork.operators.relational import skew_join
 from knotwork.operators.validation import with_known_ends
 from knotwork.schemas import EXTRACTED
-from knotwork.sources.merge_table import MergeTable
+from knotwork.sources.staging import stage
 from knotwork.streaming.job import StreamJob
 
 BURST_GAP = timedelta(minutes=10)
@@ -35,14 +35,30 @@ def _is_longer(start: str | Column, end: str, duration: timedelta) -> Column:
     return F.unix_micros(end) - F.unix_micros(start) > _micros(duration)
 
 
-class InlinkBursts(StreamJob):
+class FeedMonitor(StreamJob):
+    """A job that must count each change once, however often it is delivered."""
+
+    source_table = "edge_changes"
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        hour = "unix_seconds(changed_at) DIV 3600"
+        self._seen = self.table("seen", "change_id bigint, changed_at timestamp", key=hour)
+
+    def first_deliveries(self, batch: DataFrame, version: int) -> DataFrame:
+        """The changes of `batch` that no earlier batch held, which are remembered from now on."""
+        seen = self._seen.look_up(batch, before=version)
+        fresh = stage(batch.dropDuplicates(["change_id"]).join(seen, "change_id", "left_anti"))
+        self._seen.merge(fresh.select(seen.columns), version)
+        return fresh
+
+
+class InlinkBursts(FeedMonitor):
     """Finds runs of extracted edges to one target with no pause longer than `gap`.
 
     Runs of every size are stored, because a late change can extend or join them.
     """
 
-    source_table = "edge_changes"
-
     def __init__(
         self, spark: SparkSession, path: str, gap: timedelta = BURST_GAP, min_changes: int = BURST_MIN_CHANGES
     ):
@@ -50,7 +66,7 @@ class InlinkBursts(StreamJob):
         self._gap = gap
         self._min_changes = min_changes
         schema = "dst string, first_at timestamp, last_at timestamp, num_changes bigint"
-        self._runs = MergeTable(spark, f"{path}/bursts", schema, self._fold)
+        self._runs = self.table("bursts", schema, self._fold)
 
     def _fold(self, runs: DataFrame) -> DataFrame:
         """Join the runs that overlap or nearly touch.
@@ -69,39 +85,41 @@ class InlinkBursts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         added = stream.where((F.col("op") == ADD) & (F.col("source") == EXTRACTED) & has_both_ends())
-        return added.select("change_id", "dst", "changed_at").dropDuplicates(["change_id"])
+        return added.select("change_id", "dst", "changed_at")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        runs = batch.selectExpr("dst", "changed_at AS first_at", "changed_at AS last_at", "1L AS num_changes")
+        fresh = self.first_deliveries(batch, version)
+        runs = fresh.selectExpr("dst", "changed_at AS first_at", "changed_at AS last_at", "1L AS num_changes")
         self._runs.merge(runs, version)
 
     def result(self) -> DataFrame:
         return self._runs.read().where(F.col("num_changes") >= self._min_changes)
 
 
-class FeedHealth(StreamJob):
+class FeedHealth(FeedMonitor):
     """Counts each UTC hour's changes, and those among them that add, dangle, loop or were logged late."""
 
-    source_table = "edge_changes"
     fixed_tables = ("vertices",)
     COUNTS = ("num_changes", "num_adds", "num_dangling", "num_loops", "num_late")
 
     def __init__(self, spark: SparkSession, path: str, vertices: DataFrame, late_after: timedelta = LATE_AFTER):
         super().__init__(spark, path)
-        self._vertices = vertices
+        self._vertices = self.table("vertex_ids", "id string", lambda ids: ids.distinct(), key="id")
+        self._vertices.merge(vertices.select("id"), version=0)
         self._late_after = late_after
         schema = ", ".join(["hour_start timestamp", *(f"{name} bigint" for name in self.COUNTS)])
-        self._hours = MergeTable(spark, f"{path}/hours", schema, self._fold)
+        self._hours = self.table("hours", schema, self._fold)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in self.COUNTS))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.drop("relation", "source").dropDuplicates(["change_id"])
+        return stream.drop("relation", "source")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        ends = batch.selectExpr("explode(array(src, dst)) AS id").distinct()
-        marked = with_known_ends(batch, skew_join(self._vertices, ends, "id", "left_semi"))
+        fresh = self.first_deliveries(batch, version)
+        ends = fresh.selectExpr("explode(array(src, dst)) AS id").distinct()
+        marked = with_known_ends(fresh, self._vertices.look_up(ends).join(ends, "id", "left_semi"))
         hours = marked.groupBy(_period_start("changed_at", timedelta(hours=1)).alias("hour_start")).agg(
             F.count("*").alias("num_changes"),
             F.count_if(F.col("op") == ADD).alias("num_adds"),

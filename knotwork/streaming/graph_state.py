@@ -9,7 +9,6 @@ from knotwork.operators import changes, deliveries
 from knotwork.operators.components import connected_components
 from knotwork.operators.relational import skew_join
 from knotwork.sources.files import write_json_lines
-from knotwork.sources.merge_table import MergeTable
 from knotwork.sources.staging import stage, stage_and_count
 from knotwork.streaming.job import StreamJob
 
@@ -22,7 +21,7 @@ class VertexUpsert(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = f"{schemas.VERTICES}, file_name string, line_no bigint, num_lines bigint"
-        self._vertices = MergeTable(spark, f"{path}/vertices", schema, self._fold)
+        self._vertices = self.table("vertices", schema, self._fold)
 
     @staticmethod
     def _fold(rows: DataFrame) -> DataFrame:
@@ -49,9 +48,9 @@ class LiveDegrees(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, edges: DataFrame):
         super().__init__(spark, path)
-        self._edges = MergeTable(spark, f"{path}/edges", changes.EDGE_STATES, changes.latest_states)
+        self._edges = self.table("edges", changes.EDGE_STATES, changes.latest_states, key="struct(src, dst)")
         schema = "id string, in_degree bigint, out_degree bigint"
-        self._degrees = MergeTable(spark, f"{path}/degrees", schema, self._fold)
+        self._degrees = self.table("degrees", schema, self._fold)
         if self._degrees.next_version() == 0:
             self._merge(changes.initial_states(edges), version=0)
 
@@ -68,13 +67,14 @@ class LiveDegrees(StreamJob):
 
     def _merge(self, states: DataFrame, version: int) -> None:
         self._edges.merge(states, version)
-        self._degrees.merge(changes.degree_changes(self._edges.unfolded(before=version), states), version)
+        self._degrees.merge(changes.degree_changes(self._edges.look_up(states, before=version), states), version)
 
 
 class LiveComponents(StreamJob):
     """Keeps each vertex's connected component as edges are added. Removals wait for the next full run.
 
     A batch is solved on the small graph of the components that it joins, and only relabelled vertices are written.
+    The labels are stored twice, to be found by vertex and by component.
     """
 
     source_table = "edge_changes"
@@ -82,9 +82,10 @@ class LiveComponents(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, vertices: DataFrame, edges: DataFrame):
         super().__init__(spark, path)
-        self._labels = MergeTable(spark, f"{path}/components", "id string, component_id string", self._fold)
+        self._labels = self.table("components", "id string, component_id string", self._fold, key="id")
+        self._members = self.table("members", "id string, component_id string", self._fold, key="component_id")
         if self._labels.next_version() == 0:
-            self._labels.merge(connected_components(Graph.from_tables(vertices, edges)).select("id", "component_id"))
+            self._store(connected_components(Graph.from_tables(vertices, edges)), version=0)
 
     @staticmethod
     def _fold(rows: DataFrame) -> DataFrame:
@@ -94,9 +95,8 @@ class LiveComponents(StreamJob):
         return stream.where((F.col("op") == changes.ADD) & changes.has_both_ends()).select("src", "dst")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        stored = self._labels.unfolded(before=version)
         ends = batch.selectExpr("explode(array(src, dst)) AS id").distinct()
-        labels = stage(self._fold(stored.join(ends, "id", "left_semi")))
+        labels = stage(self._fold(self._labels.look_up(ends, before=version).join(ends, "id", "left_semi")))
         joined = with_end_values(batch, labels, "component_id").selectExpr(
             "src_component_id AS src", "dst_component_id AS dst"
         )
@@ -104,9 +104,15 @@ class LiveComponents(StreamJob):
         if count == 0:
             return
         merged = connected_components(Graph.from_edges(bridges)).where("id != component_id")
+        merged = stage(merged.selectExpr("id AS component_id", "component_id AS merged_id"))
         # A superseded row carries a label that no component has any more, so it cannot match here.
-        moved = skew_join(stored, merged.selectExpr("id AS component_id", "component_id AS merged_id"), "component_id")
-        self._labels.merge(moved.selectExpr("id", "merged_id AS component_id"), version)
+        moved = skew_join(self._members.look_up(merged, before=version), merged, "component_id")
+        self._store(moved.selectExpr("id", "merged_id AS component_id"), version)
 
     def result(self) -> DataFrame:
         return self._labels.read()
+
+    def _store(self, labelled: DataFrame, version: int) -> None:
+        labelled = stage(labelled.select("id", "component_id"))
+        self._members.merge(labelled, version)
+        self._labels.merge(labelled, version)

@@ -1,11 +1,13 @@
 """The frame shared by the streaming jobs: files in, idempotent merges out."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from knotwork import schemas
+from knotwork.sources.merge_table import MergeTable
 from knotwork.sources.staging import stage, temporary_stages
 
 MAX_FILES_PER_BATCH = 1000
@@ -16,7 +18,8 @@ class StreamJob(ABC):
 
     Batch n is merged as version n + 1 of each table, version 0 being its starting contents. Spark replays an
     unfinished batch under the same number and a table ignores a version it already has, so a job may be stopped
-    at any point without losing or doubling rows.
+    at any point without losing or doubling rows. All state is in these tables, and a batch reads only the buckets
+    that hold its own keys.
     """
 
     # The table whose rows arrive, and those that the constructor takes after `path`.
@@ -26,6 +29,12 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._tables: list[MergeTable] = []
+
+    def table(self, name: str, schema: str, fold: Callable = lambda rows: rows, key: str | None = None) -> MergeTable:
+        """One of the job's stored tables, which is cleaned up after each batch. By default a merge just appends."""
+        self._tables.append(MergeTable(self.spark, f"{self.path}/{name}", schema, fold, key=key))
+        return self._tables[-1]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, before rows are cut into batches."""
@@ -51,7 +60,8 @@ class StreamJob(ABC):
         self.start(landing, max_files, availableNow=True).awaitTermination()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Staging runs the stream's stateful steps exactly once, and moves the batch to the job's own session,
-        # where adaptive execution is available.
+        # Staging reads the batch once, and moves it to the job's own session, where adaptive execution is available.
         with temporary_stages():
             self.process(stage(batch, self.spark), batch_id + 1)
+        for table in self._tables:
+            table.clean_up()

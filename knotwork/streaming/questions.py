@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.graph import Graph
-from knotwork.operators.aliases import most_important, question_mentions, vertices_by_alias
+from knotwork.operators.aliases import most_important, vertices_by_alias
 from knotwork.operators.pagerank import PageRank
 from knotwork.operators.relational import skew_join
-from knotwork.sources.files import publish_parquet, read_parquet
-from knotwork.sources.filesystem import is_committed
-from knotwork.sources.merge_table import MergeTable
+from knotwork.sources.files import publish_parquet
 from knotwork.streaming.job import StreamJob
 
 
@@ -21,25 +19,27 @@ class QuestionAnchors(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, vertices: DataFrame, edges: DataFrame, lookup: DataFrame):
         super().__init__(spark, path)
-        aliases_path = f"{path}/scored_aliases"
-        if not is_committed(spark, aliases_path):
+        self._aliases = self.table("scored_aliases", "raw_name string, id string, pagerank double", key="raw_name")
+        if self._aliases.next_version() == 0:
             scored = PageRank(Graph.from_tables(vertices, edges)).run().select("id", "pagerank")
-            publish_parquet(vertices_by_alias(lookup, publish_parquet(scored, f"{path}/scores")), aliases_path)
-        self._aliases = read_parquet(spark, aliases_path, "raw_name string, id string, pagerank double")
+            self._aliases.merge(vertices_by_alias(lookup, publish_parquet(scored, f"{path}/scores")))
         schema = "question_id bigint, asked_at timestamp, num_anchors bigint, top_id string, top_pagerank double"
-        self._answers = MergeTable(spark, f"{path}/answers", schema, fold=lambda rows: rows)
+        self._answers = self.table("answers", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("question_id", "asked_at", "mentions")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        anchors = skew_join(question_mentions(batch), self._aliases, "raw_name").drop("raw_name").distinct()
-        best = anchors.groupBy("question_id").agg(
+        # Questions with the same mentions are answered together, so a very ambiguous name is spelled out less often.
+        batch = batch.withColumn("mentions", F.sort_array(F.array_distinct(F.array_compact("mentions"))))
+        names = batch.select("mentions").distinct().withColumn("raw_name", F.explode("mentions"))
+        anchors = skew_join(names, self._aliases.look_up(names), "raw_name").drop("raw_name").distinct()
+        best = anchors.groupBy("mentions").agg(
             F.count("*").alias("num_anchors"),
             most_important()["id"].alias("top_id"),
             most_important()["pagerank"].alias("top_pagerank"),
         )
-        answers = batch.drop("mentions").join(best, "question_id", "left").fillna({"num_anchors": 0})
+        answers = skew_join(batch, best, "mentions", "left").drop("mentions").fillna({"num_anchors": 0})
         self._answers.merge(answers, version)
 
     def result(self) -> DataFrame:

@@ -1,11 +1,14 @@
 """Backfilling a streaming job from a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.sources.filesystem import is_committed
+from knotwork.operators.validation import InvalidDataError
+from knotwork.sources.files import read_parquet
+from knotwork.sources.filesystem import committed_folders, is_committed
+from knotwork.sources.staging import stage
 from knotwork.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -14,17 +17,35 @@ DELIVERIES = 3
 def replay(
     new_job: Callable[[], StreamJob], rows: DataFrame, arrival: str, landing: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Deliver all `rows` to `landing` in equal spans of the non-null `arrival` column, and return the job's result.
+    """Deliver `rows` to `landing` in equal spans of the non-null `arrival` column, and return the job's result.
 
-    Each delivery is taken by a newly made job, which knows only what its predecessors left in storage. A
-    backfill that is run again continues where it stopped and delivers nothing twice.
+    Each delivery is taken by a newly made job, which knows only what its predecessors left in storage. A backfill that
+    is run again delivers just the rows that have not landed yet, whether it was stopped or the table has grown. It
+    fails if a landed row is no longer among `rows`, because a stream cannot take that back.
     """
+    landed = [f"{landing}/{name}" for name in committed_folders(rows.sparkSession, landing)]
+    if landed:
+        earlier = rows.sparkSession.read.schema(rows.schema).parquet(*landed)
+        if not earlier.exceptAll(rows).isEmpty():
+            raise InvalidDataError(f"Rows delivered to {landing} have since been changed or removed; use a new folder")
+        rows = stage(rows.exceptAll(earlier))
     moment = F.col(arrival).cast("double")
     first, last = rows.agg(F.min(moment), F.max(moment) + 1).first()
     delivery = F.least(F.width_bucket(moment, F.lit(first), F.lit(last), deliveries), F.lit(deliveries))
     for number in range(1, deliveries + 1):
-        folder = f"{landing}/delivery-{number}"
-        if not is_committed(rows.sparkSession, folder):
-            rows.where(delivery == number).write.parquet(folder, mode="overwrite")
+        if first is not None or not landed:
+            rows.where(delivery == number).write.parquet(f"{landing}/delivery-{len(landed) + number}", mode="overwrite")
         new_job().catch_up(landing)
     return new_job().result()
+
+
+def require_unchanged(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Fail if a table that a job starts from differs from what it was at the first call with this `folder`."""
+    for name, rows in tables.items():
+        spark, path = rows.sparkSession, f"{folder}/{name}"
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)")
+        checksum = rows.agg(F.sum(row_hash).alias("checksum"))
+        if not is_committed(spark, path):
+            checksum.write.parquet(path, mode="overwrite")
+        elif read_parquet(spark, path, checksum.schema.toDDL()).first() != checksum.first():
+            raise InvalidDataError(f"The table {name} has changed since the job started from it; use a new folder")

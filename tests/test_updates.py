@@ -1,7 +1,10 @@
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from knotwork.operators.validation import InvalidDataError
 from knotwork.plans.updates import ChangingEdges, EdgeStore, VertexStore
 from knotwork.queries import updates
 from knotwork.sources.merge_table import MergeTable
@@ -9,7 +12,7 @@ from knotwork.sources.tables import literal_table, read_tables
 from knotwork.streaming.feed_monitors import FeedHealth, InlinkBursts
 from knotwork.streaming.graph_state import LiveDegrees, VertexUpsert
 from tests.support.compare import assert_rows
-from tests.support.datasets import at, read_records, table
+from tests.support.datasets import at, read_records, table, write_tables
 
 COUNTS = "key string, n bigint"
 
@@ -58,6 +61,35 @@ def test_a_merge_that_fails_midway_leaves_the_table_readable_and_can_be_rerun(sp
     assert_rows(counts.read(), [("a", 2)])
 
 
+def test_a_table_that_has_lost_a_folder_refuses_to_be_read(spark, tmp_path):
+    counts = MergeTable(spark, str(tmp_path), COUNTS, add_up)
+    for version in (1, 4):
+        counts.merge(literal_table(spark, [("a", 1)], COUNTS), version)
+    assert_rows(counts.read(), [("a", 2)])
+    shutil.rmtree(min(tmp_path.iterdir()))
+    with pytest.raises(FileNotFoundError, match="versions 0 to 1"):
+        counts.read()
+
+
+def test_cleaning_up_spares_what_a_replay_needs_and_what_an_earlier_run_wrote(spark, tmp_path):
+    earlier, counts = (MergeTable(spark, str(tmp_path), COUNTS, add_up, max_folders=1) for _ in range(2))
+    for writer in (earlier, counts, counts, counts, counts):
+        writer.merge(literal_table(spark, [("a", 1)], COUNTS))
+    counts.clean_up()
+    assert counts.superseded_folders() == [str(min(tmp_path.iterdir()))] and len(list(tmp_path.iterdir())) == 3
+    assert_rows(counts.read(), [("a", 5)])
+    assert_rows(counts.unfolded(before=4), [("a", 4)])
+
+
+def test_looking_up_one_key_reads_a_small_share_of_the_table(spark, tmp_path):
+    counts = MergeTable(spark, str(tmp_path), COUNTS, add_up, key="key")
+    counts.merge(spark.range(1_000_000).selectExpr("string(id) AS key", "id AS n"))
+    found = counts.look_up(literal_table(spark, [("4711",)], "key string"))
+    assert ("4711", 4711) in found.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
 def test_merging_a_vertex_batch_again_changes_nothing(spark, tmp_path):
     store = VertexStore(spark, str(tmp_path))
     store.upsert(table(spark, "vertices", [("a", "Stored", "place"), ("b", None, None)]), batch=0)
@@ -107,6 +139,7 @@ def test_a_late_change_joins_two_bursts_and_a_redelivery_counts_once(spark, tmp_
     deliver(InlinkBursts(spark, str(tmp_path)), [change(2, 9), change(3, 19), change(6, 40.01)])
     (burst,) = InlinkBursts(spark, str(tmp_path)).result().toArrow().to_pylist()
     assert burst == {"dst": "hub", "first_at": at(0), "last_at": at(30), "num_changes": 5}
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
 def test_hours_are_utc_and_a_batch_replayed_after_its_merge_counts_once(spark, tmp_path, settings):
@@ -131,3 +164,17 @@ def test_an_earlier_file_that_arrives_later_does_not_win(spark, tmp_path):
 def test_a_backfill_that_is_run_again_doubles_nothing(spark, awkward_dir, tmp_path):
     once = updates.stream_vertex_upsert(spark, awkward_dir, str(tmp_path)).collect()
     assert_rows(updates.stream_vertex_upsert(spark, awkward_dir, str(tmp_path)), once)
+
+
+def test_a_backfill_takes_in_new_rows_and_refuses_changed_ones(spark, tmp_path):
+    def backfill(changes, edges=()):
+        folder = write_tables(tmp_path, edge_changes=changes, edges=edges)
+        return updates.stream_live_degrees(spark, folder, f"{tmp_path}/out")
+
+    assert_rows(backfill([change(1, 5)]), [("a", 0, 1), ("hub", 1, 0)])
+    grown = [change(1, 5), change(2, 0, src="b")]
+    assert_rows(backfill(grown), [("a", 0, 1), ("b", 0, 1), ("hub", 2, 0)])
+    with pytest.raises(InvalidDataError, match="changed or removed"):
+        backfill(grown[1:])
+    with pytest.raises(InvalidDataError, match="edges has changed"):
+        backfill(grown, edges=[("x", "y", None, None)])
