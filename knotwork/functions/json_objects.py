@@ -1,6 +1,7 @@
 """Strict parsing of lines that should each hold one JSON object, with built-in expressions only."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _STRING_TEXT = r'(?:[^"\\]++|\\.)*+'
 _KEY_OR_STRING = rf'"(?:({_STRING_TEXT})"(?=\s*:)|{_STRING_TEXT}")'
 
+# All that comes before the next number outside a string, and that number.
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_TEXT}")*+)([\d-][\d.eE+-]*+)'
+
 
 def strip_padding(line: Column) -> Column:
     """The line without spaces, tabs and line breaks at its ends."""
@@ -31,8 +35,19 @@ def is_json_object(line: Column) -> Column:
 
 
 def object_fields(json_object: Column, names: Sequence[str]) -> Column:
-    """A struct of the named top-level fields. Of repeated keys the last counts, and a non-string is its JSON text."""
-    return F.from_json(json_object, ", ".join(f"{name} string" for name in names), _STANDARD_JSON)
+    """A struct of the named top-level fields. Of repeated keys the last counts, and a non-string is its JSON text.
+
+    Spark's parser would pass a decimal number through a double, turning `1.10` into `1.1` and merging long ids. Numbers
+    therefore cross the parser as strings, between marks that no input holds.
+    """
+    mark = f"<{uuid4().hex}>"
+    guarded = F.regexp_replace(json_object, _UP_TO_NUMBER, f'$1"{mark}$2{mark}"')
+    parsed = F.from_json(guarded, ", ".join(f"{name} string" for name in names), _STANDARD_JSON)
+
+    def unmarked(record: Column) -> Column:
+        return F.struct(*(F.regexp_replace(record[name], f'"?{mark}"?', "").alias(name) for name in names))
+
+    return F.transform(F.array(parsed), unmarked)[0]
 
 
 def object_shape(json_object: Column) -> Column:

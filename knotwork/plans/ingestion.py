@@ -11,7 +11,7 @@ from knotwork.operators.triples import edges_of, name_assignments, resolve_tripl
 from knotwork.operators.validation import InvalidDataError, count_copies, with_known_ends
 from knotwork.sources.files import publish_json_lines, publish_parquet, write_json_lines
 from knotwork.sources.filesystem import is_same_path
-from knotwork.sources.line_files import read_lines
+from knotwork.sources.line_files import read_lines, with_line_numbers
 from knotwork.sources.staging import stage, stage_and_count
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ def _load_records(spark: SparkSession, delivery: str, folder: str, output_dir: s
     parsed = deliveries.parse_lines(read_lines(spark, f"{delivery}/{folder}"), folder)
     parsed = stage(parsed.withColumn("line_text", F.when(F.col("kind") != deliveries.GOOD, F.col("line_text"))))
     quarantine = f"{output_dir}/quarantine/{folder}"
-    rejected = write_json_lines(deliveries.bad_lines(parsed), quarantine)
+    rejected = write_json_lines(with_line_numbers(deliveries.bad_lines(parsed), parsed), quarantine)
     if strict and rejected:
         raise InvalidDataError(f"{rejected} lines in {delivery}/{folder} are malformed or lack a key; see {quarantine}")
     return count_copies(deliveries.good_lines(parsed), deliveries.FIELDS[folder])

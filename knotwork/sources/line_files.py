@@ -3,28 +3,41 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from knotwork.operators.relational import number_rows_per_group
+from knotwork.operators.relational import skew_join
+from knotwork.sources.staging import stage
 
-
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("line_text string").text(path, lineSep="\n")
+_SPLIT = ("file_name", "part", "first_byte")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, line_text) for every line of the files in a folder."""
-    return _scan(spark, path).select("_metadata.file_name", "line_text")
+    """`file_name` and `line_text` for every line of the files in a folder, and what `with_line_numbers` needs.
+
+    The parts in a folder `file_name=NAME`, which `write_lines` makes, are read as the one file of that name.
+    """
+    lines = spark.read.schema("line_text string").text(path, lineSep="\n")
+    name = F.col("file_name").cast("string") if "file_name" in lines.columns else "_metadata.file_name"
+    places = name, "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
+    return lines.select(*places, "line_text").toDF(*_SPLIT, "seen", "line_text")
+
+
+def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give rows `chosen` from a stored result of `read_lines` their `line_no`, counting from 1 in each file.
+
+    A task reads its split of a file in order, so the sizes of the earlier splits are all that has to be shuffled.
+    """
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.max("seen").alias("last_seen"))
+    last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("part", "first_byte"))
+    placed = skew_join(chosen, splits.select(*_SPLIT, (last_line - F.col("last_seen")).alias("shift")), _SPLIT)
+    return placed.selectExpr("file_name", "seen + shift AS line_no", *chosen.drop(*_SPLIT, "seen").columns)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line_no, line_text), counting from 1 in each file even when it is split between tasks."""
-    lines = _scan(spark, path).select(
-        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("seen"), "line_text"
-    )
-    numbered = number_rows_per_group(lines, "file_name", ["file_block_start", "seen"], "position")
-    return numbered.selectExpr("file_name", "position + 1 AS line_no", "line_text")
+    lines = stage(read_lines(spark, path))
+    return with_line_numbers(lines, lines)
 
 
 def read_delivery(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
@@ -34,5 +47,10 @@ def read_delivery(spark: SparkSession, path: str, folders: Iterable[str]) -> Dat
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write each `line_text` as one line. An inner line feed becomes a carriage return, which JSON treats alike."""
-    lines.select(F.translate("line_text", "\n", "\r")).write.mode("overwrite").text(path, lineSep="\n")
+    """Write each file's `line_text`s in the order of `line_no`, as the parts of a folder `file_name=NAME`.
+
+    An inner line feed becomes a carriage return, which JSON treats alike.
+    """
+    in_order = lines.orderBy("file_name", "line_no").select("file_name", F.translate("line_text", "\n", "\r"))
+    writer = in_order.write.partitionBy("file_name").option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").text(path, lineSep="\n")

@@ -11,12 +11,14 @@ from knotwork import schemas
 from knotwork.functions.json_objects import field_kinds, is_json_object, object_fields, object_shape
 from knotwork.operators.validation import InvalidDataError
 from knotwork.plans import ingestion
+from knotwork.queries.ingestion import load_edge_files, load_vertex_files
+from knotwork.queries.updates import stream_vertex_upsert
 from knotwork.sources import files, staging
 from knotwork.sources.graph_files import load_graph
 from knotwork.sources.line_files import read_numbered_lines
 from knotwork.sources.tables import literal_table, read_table
-from tests.support.compare import assert_rows
-from tests.support.datasets import read_records, table
+from tests.support.compare import assert_rows, sql_rows
+from tests.support.datasets import read_records, table, write_tables
 
 # Made-up lines, many of them broken on purpose.
 TRICKY_LINES = [
@@ -95,14 +97,32 @@ def test_bad_lines_are_quarantined_or_fail_a_strict_load(spark, tmp_path):
     (tmp_path / "vertices").mkdir()
     (tmp_path / "vertices" / "a.json").write_text('{"id": "a"}\r\n\n{broken on purpose\n{"name": "keyless"}\n')
     assert_rows(ingestion.load_vertices(spark, str(tmp_path), f"{tmp_path}/out"), [("a", None, None, 1)])
-    assert read_records(tmp_path / "out" / "quarantine" / "vertices") == [
-        {"file_name": "a.json", "line_text": "{broken on purpose", "reason": "malformed"},
-        {"file_name": "a.json", "line_text": '{"name": "keyless"}', "reason": "keyless"},
+    assert sorted(read_records(tmp_path / "out" / "quarantine" / "vertices"), key=str) == [
+        {"file_name": "a.json", "line_no": 3, "line_text": "{broken on purpose", "reason": "malformed"},
+        {"file_name": "a.json", "line_no": 4, "line_text": '{"name": "keyless"}', "reason": "keyless"},
     ]
     with pytest.raises(InvalidDataError, match="2 lines"):
         ingestion.load_vertices(spark, str(tmp_path), f"{tmp_path}/strict", strict=True)
 
 
+def test_numbers_keep_the_text_that_they_were_written_in(spark, tmp_path):
+    numbers = ["1.10", "1e999", "-0.0E+0", "12345678.5", "0.12345678901234567891", "0.12345678901234567892"]
+    nested = '{"a":[1.50,"2.50 \\" 3.0"]}'
+    lines = [("vertices", f'{{"id": {number}, "name": {nested}, "type": "7.70"}}') for number in numbers]
+    lines += [("edges", f'{{"src":{number},"dst":1.10}}') for number in numbers]
+    folder = write_tables(tmp_path, graph_lines=[(n, kind, "a.json", n, line) for n, (kind, line) in enumerate(lines)])
+    for query in (load_vertex_files, stream_vertex_upsert):
+        assert_rows(query(spark, folder), [(number, nested, "7.70", 1) for number in numbers])
+    assert_rows(load_edge_files(spark, folder).select("src", "dst"), [(number, "1.10") for number in numbers])
+
+
+def test_quarantined_lines_name_their_original_file_and_line(spark, data_dir, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    load_vertex_files(spark, data_dir, str(tmp_path))
+    places = {tuple(record.values())[:3] for record in read_records(tmp_path / "quarantine" / "vertices")}
+    assert places and places <= set(sql_rows(data_dir, "SELECT file_name, line_no, line_text FROM graph_lines"))
+
+
 def test_line_numbers_hold_when_a_file_is_split_between_tasks(spark, tmp_path, settings):
     for name in "ab":
         (tmp_path / name).write_text("".join(f"{name}{number}\n" for number in range(1, 1001)))
