@@ -13,8 +13,9 @@ from knotwork.operators import deliveries, louvain, pagerank, sampling, score_re
 from knotwork.plans import ingestion, sweeps
 from knotwork.plans.enrichment import EnrichmentJob
 from knotwork.queries.catalog import QUERIES
+from knotwork.queries.retrieval import retrieve_from_published_run
 from knotwork.session import build_session
-from knotwork.sources.files import publish_csv, publish_parquet
+from knotwork.sources.files import publish_csv, publish_json_lines, publish_parquet
 from knotwork.sources.graph_files import READERS, load_graph, read_graph_tables
 from knotwork.sources.line_files import read_delivery
 from knotwork.sources.tables import read_tables
@@ -80,8 +81,15 @@ def _enrich(args: Namespace) -> None:
 def _sweep(args: Namespace) -> None:
     """Time both algorithms on growing samples, and PageRank at several partition counts."""
     inputs = _session(args), args.vertices, args.edges, args.format
-    sweeps.sweep_scale(load_graph(*inputs), f"{args.output}/scalability_results", args.fractions, args.seed).show()
-    sweeps.sweep_partitions(*read_graph_tables(*inputs), f"{args.output}/partition_results", args.partitions).show()
+    experiments = sweeps.Sweeps(args.output, args.reset_probability, args.iterations, louvain.Louvain(args.seed))
+    experiments.by_scale(load_graph(*inputs), args.fractions, args.seed).show()
+    experiments.by_partitions(*read_graph_tables(*inputs), args.partitions).show()
+
+
+def _retrieve(args: Namespace) -> None:
+    """Choose each question's entities from the vertices that an earlier `enrich` published, scoring nothing again."""
+    found = retrieve_from_published_run(_session(args), args.data, run_dir=args.published)
+    publish_json_lines(found, f"{args.output}/retrieved_entities").show(truncate=40)
 
 
 def _list(args: Namespace) -> None:
@@ -177,6 +185,8 @@ def _parser() -> ArgumentParser:
         option("edges", help="file or folder with src, dst, relation and source")
         option("output", help="folder for the published results")
         option("--format", choices=READERS, default="json", help="format of both inputs")
+        option("--reset-probability", type=float, default=pagerank.RESET_PROBABILITY, help="of PageRank")
+        option("--iterations", type=int, default=pagerank.ITERATIONS, help="of PageRank")
         return option
 
     def delivery_command(name: str, run: Callable[[Namespace], None]) -> Callable:
@@ -187,8 +197,6 @@ def _parser() -> ArgumentParser:
 
     option = graph_command("enrich", _enrich)
     option("--step", choices=STEPS, default="all", help="run one step, reading what the earlier ones wrote")
-    option("--reset-probability", type=float, default=pagerank.RESET_PROBABILITY, help="of PageRank")
-    option("--iterations", type=int, default=pagerank.ITERATIONS, help="of PageRank")
     option("--top", type=int, default=score_reports.TOP_COUNT, help="length of the top list")
     option("--resolution", type=float, default=1.0, help="higher values give smaller communities")
     option("--seed", type=int, default=louvain.SEED, help="of community detection")
@@ -197,7 +205,12 @@ def _parser() -> ArgumentParser:
     option = graph_command("sweep", _sweep)
     option("--fractions", type=float, nargs="*", default=sampling.FRACTIONS, help="shares of the vertices to sample")
     option("--partitions", type=int, nargs="*", default=sweeps.PARTITION_COUNTS, help="partition counts to compare")
-    option("--seed", type=int, default=sampling.SEED, help="of the samples")
+    option("--seed", type=int, default=sampling.SEED, help="of the samples and of community detection")
+
+    option = command("retrieve", _retrieve)
+    option("published", help="output folder of an earlier `enrich`")
+    option("data", help="folder with the questions, entity_lookup and candidates tables")
+    option("output", help="folder for the results")
 
     command("list", _list)
 

@@ -1,5 +1,7 @@
 """Dense similarity arithmetic for one batch or one tile of unit vectors."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
@@ -10,15 +12,43 @@ ship_with_tasks(__name__)
 # Similarities are computed for this many rows at a time, which bounds the memory of a task.
 _ROWS_AT_ONCE = 256
 
+_BISECTIONS = 24
+_MIN_VARIANCE = 1e-8
+
+
+def _similarities(vectors: pd.Series, others: np.ndarray) -> Iterator[np.ndarray]:
+    matrix = np.stack(vectors)
+    return (matrix[start : start + _ROWS_AT_ONCE] @ others.T for start in range(0, len(matrix), _ROWS_AT_ONCE))
+
+
+def closest_cell(vectors: pd.Series, centroids: np.ndarray) -> np.ndarray:
+    """For each vector, the position of its most similar centroid."""
+    return np.concatenate([cosines.argmax(axis=1) for cosines in _similarities(vectors, centroids)])
+
+
+def promising_cells(
+    vectors: pd.Series, means: np.ndarray, sizes: np.ndarray, count: int, recall: float
+) -> Iterator[np.ndarray]:
+    """For each vector, the fewest cells that hold `count` items and are expected to hold `recall` of its nearest.
+
+    A cell's cosines with the vector centre on that of the cell's mean, and vary the more the shorter that mean is.
+    Taking them as logistic, bisection finds the cosine that `count` items exceed, and so each cell's share of those.
+    """
+    variances = np.maximum(1 - (means**2).sum(axis=1), _MIN_VARIANCE) / means.shape[1]
+    widths = 2 * np.sqrt(3 * variances) / np.pi
+    for centres in _similarities(vectors, means):
+        bar, step = np.full((len(centres), 1), -2.0), 2.0
+        for _ in range(_BISECTIONS):
+            enough = _items_above(bar + step, centres, widths, sizes).sum(axis=1, keepdims=True) >= count
+            bar, step = bar + step * enough, step / 2
+        for expected in _items_above(bar, centres, widths, sizes):
+            order = np.argsort(-expected, kind="stable")
+            for_recall = np.searchsorted(expected[order].cumsum(), recall * expected.sum())
+            yield order[: max(for_recall, np.searchsorted(sizes[order].cumsum(), count)) + 1]
+
 
-def closest_cells(vectors: pd.Series, centroids: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, the positions of its `count` most similar centroids, closest first."""
-    matrix, count, chunks = np.stack(vectors), min(count, len(centroids)), []
-    for start in range(0, len(matrix), _ROWS_AT_ONCE):
-        distances = -(matrix[start : start + _ROWS_AT_ONCE] @ centroids.T)
-        best = np.argpartition(distances, count - 1, axis=1)[:, :count]
-        chunks.append(np.take_along_axis(best, np.take_along_axis(distances, best, axis=1).argsort(axis=1), axis=1))
-    return np.concatenate(chunks).astype(np.int32)
+def _items_above(bar: np.ndarray, centres: np.ndarray, widths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return sizes * (1 + np.tanh((centres - bar) / widths)) / 2
 
 
 def best_matches(queries: pd.DataFrame, items: pd.DataFrame, count: int) -> pd.DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from knotwork.functions.scores import best_first, comparable
 from knotwork.operators.communities import assigned
 from knotwork.operators.relational import join_both_ends, ranked_list, skew_join, top_per_group
-from knotwork.operators.retrieval import find_anchors, rank_by_fusion, recall_community_peers
+from knotwork.operators.retrieval import ANCHOR, reached_entities
 from knotwork.schemas import EDGE_ENDS, FACT_COLUMNS
 from knotwork.sources.staging import stage
 
@@ -42,20 +42,14 @@ def build_contexts(
     questions: DataFrame, lookup: DataFrame, candidates: DataFrame, edges: DataFrame, enriched: DataFrame
 ) -> DataFrame:
     """One prompt-ready row per question: its anchors, best candidates and community peers, and the facts among them."""
-    anchors = stage(find_anchors(questions, lookup, enriched.select("id", "community_id")))
-    members = stage(
-        anchors.select("question_id", "id", F.lit(True).alias("is_anchor"))
-        .union(rank_by_fusion(candidates, enriched).select("question_id", "entity_id", F.lit(False)))
-        .union(recall_community_peers(anchors, enriched).select("question_id", "entity_id", F.lit(False)))
-        .groupBy("question_id", "id")
-        .agg(F.max("is_anchor").alias("is_anchor"))
-    )
+    members = stage(reached_entities(questions, lookup, candidates, enriched))
     entities = members.groupBy("question_id").agg(
-        F.count_if("is_anchor").alias("num_anchors"), F.sort_array(F.collect_list("id")).alias("entity_ids")
+        F.count_if(F.col("origin") == ANCHOR).alias("num_anchors"),
+        F.sort_array(F.collect_list("id")).alias("entity_ids"),
     )
     in_order = F.sort_array(F.collect_list(F.struct(-comparable("score"), *FACT_COLUMNS, "line")))
     facts = (
-        facts_among(members.drop("is_anchor"), edges, enriched)
+        facts_among(members.drop("origin"), edges, enriched)
         .groupBy("question_id")
         .agg(F.count("*").alias("num_facts"), F.array_join(in_order["line"], "\n").alias("context"))
     )

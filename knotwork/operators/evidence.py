@@ -34,7 +34,7 @@ def fact_evidence(
     titles = articles.groupBy("doc_id").agg(F.min("title").alias("title"))
     stated = stage(skew_join(_claims_of_triples(extracted, aliases), titles, "doc_id"))
     claims = stated.groupBy("claim").agg(F.count("*").alias("articles"), F.expr("min(struct(doc_id, title)) AS first"))
-    matched = skew_join(_claims_of_facts(edges, aliases), claims, "claim")
+    matched = skew_join(_claims_of_facts(edges, aliases, stated), claims, "claim")
     facts = stage(
         matched.groupBy(*FACT_COLUMNS).agg(
             F.max(F.struct("articles", "claim")).alias("main"),
@@ -57,12 +57,16 @@ def _claims_of_triples(extracted: DataFrame, aliases: DataFrame) -> DataFrame:
     return keyed.selectExpr("doc_id", "struct(src_key, relation, dst_key) AS claim").distinct()
 
 
-def _claims_of_facts(edges: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Each fact with every `claim` that would support it: either end by its id or by one of its vague names."""
-    vague_keys = aliases.where("is_vague").groupBy("id").agg(F.collect_list("key").alias("keys"))
-    facts = join_both_ends(distinct_facts(edges), vague_keys, EDGE_ENDS, "left")
+def _claims_of_facts(edges: DataFrame, aliases: DataFrame, stated: DataFrame) -> DataFrame:
+    """Each fact with every `claim` that could support it: either end by its id or by one of its vague names.
+
+    An end gets only the keys that some triple uses at that end of the same relation.
+    """
+    facts = distinct_facts(edges)
     for end in EDGE_ENDS:
-        facts = facts.selectExpr("*", f"explode(array_append(nvl({end}_keys, array()), 'id:' || {end})) AS {end}_key")
+        used = stated.selectExpr(f"claim.{end}_key AS key", "claim.relation").distinct()
+        keys = skew_join(aliases.select("id", "key").distinct(), used, "key").toDF(end, f"{end}_key", "relation")
+        facts = skew_join(facts, keys, [end, "relation"])
     return facts.selectExpr(*FACT_COLUMNS, "struct(src_key, relation, dst_key) AS claim")
 
 

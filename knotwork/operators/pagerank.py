@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.scores import stable_sum
 from knotwork.graph import Graph
-from knotwork.operators.relational import skew_join
-from knotwork.sources.staging import stage_and_measure
+from knotwork.operators.relational import join_both_ends, skew_join
+from knotwork.sources.staging import discard, stage_and_measure, temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,8 @@ class PageRank:
 
     `weights` maps the name of each score column to a weight expression over the edges; by default there is one
     column, `pagerank`, with equal weights. `num_partitions` fixes the width of the iterated join, which is
-    otherwise left to adaptive execution.
+    otherwise left to adaptive execution. A `layout` of (node, partition) rows then says in which of these partitions
+    each vertex and its outgoing edges are kept, instead of a hash.
     """
 
     def __init__(
@@ -68,24 +69,30 @@ class PageRank:
         reset_probability: float = RESET_PROBABILITY,
         weights: Mapping[str, Column] | None = None,
         num_partitions: int | None = None,
+        layout: DataFrame | None = None,
         hub_fanout: int = HUB_FANOUT,
     ):
         if not 0 < reset_probability <= 1:
             raise ValueError(f"The reset probability must be above 0 and at most 1, not {reset_probability}")
+        if layout and not num_partitions:
+            raise ValueError("A layout needs the number of its partitions")
         weights = weights or {"pagerank": F.lit(1.0)}
         self.graph = graph
         self.reset_probability = reset_probability
         self.columns = list(weights)
         self._num_partitions = num_partitions
+        self._is_laid_out = layout is not None
+        shares = transition_shares(graph.edges, weights)
         shares, metrics = stage_and_measure(
-            transition_shares(graph.edges, weights),
+            join_both_ends(shares, layout, ("node", "target")) if layout else shares,
             fanout=F.max("fanout"),
             fingerprint=F.bit_xor(F.xxhash64("node", "target", *weights)),
         )
         self.fingerprint = metrics["fingerprint"] or 0
         self._has_hub = (metrics["fanout"] or 0) > hub_fanout
         # Spark infers this filter for all iterations but the last. Stating it lets that one share their shuffle.
-        self._shares = self._partitioned(shares.drop("fanout").where("target IS NOT NULL"))
+        has_target = " AND ".join(f"{name} IS NOT NULL" for name in self._address("target"))
+        self._shares = self._partitioned(shares.drop("fanout").where(has_target))
 
     def run(self, iterations: int = ITERATIONS) -> DataFrame:
         """The vertices with their scores after a fixed number of iterations."""
@@ -110,9 +117,12 @@ class PageRank:
             raise ValueError(f"The tolerance must be positive, not {tolerance}")
         first = latest = self.advance(Progress(initial_rank=self.reset_probability), ITERATIONS_PER_STAGE - 1)
         change = float("inf")
-        while change > tolerance / (1 + tolerance):
-            previous, latest = latest, self.advance(latest, latest.iterations + ITERATIONS_PER_STAGE)
-            change = self._largest_rise(first, previous, latest)
+        with temporary_stages() as keep:
+            while change > tolerance / (1 + tolerance):
+                previous, latest = latest, self.advance(latest, latest.iterations + ITERATIONS_PER_STAGE)
+                change = self._largest_rise(first, previous, latest)
+                discard(previous.inflow)
+            keep(latest.inflow)
         log.info("PageRank settled after %d iterations; the last relative change was %.2e", latest.iterations, change)
         return self.scores(latest)
 
@@ -120,20 +130,11 @@ class PageRank:
         """Continue a run until it has done `until` iterations in all."""
         if until < progress.iterations:
             raise ValueError(f"Cannot go from iteration {progress.iterations} to iteration {until}")
-        passed_on = self._inflow_sums({name: self._rank(name) for name in self.columns})
-        totals = {name: stable_sum(f"inflow_{name}") for name in self.columns}
-        receiver = F.col("target").alias("node")
-        while progress.iterations < until:
-            steps = min(ITERATIONS_PER_STAGE, until - progress.iterations)
-            inflow = progress.inflow
-            for _ in range(steps):
-                if inflow is None:
-                    initial = dict.fromkeys(self.columns, f"{progress.initial_rank}D")
-                    inflow = self._shares.groupBy(receiver).agg(*self._inflow_sums(initial))
-                else:
-                    inflow = self._shares_with(inflow).groupBy(receiver).agg(*passed_on)
-            inflow, sums = stage_and_measure(inflow, **totals)
-            progress = Progress(progress.iterations + steps, inflow, {name: sums[name] or 0.0 for name in sums})
+        with temporary_stages() as keep:
+            while progress.iterations < until:
+                earlier, progress = progress, self._run_block(progress, until - progress.iterations)
+                discard(earlier.inflow)
+            keep(progress.inflow)
         return progress
 
     def scores(self, progress: Progress) -> DataFrame:
@@ -143,8 +144,23 @@ class PageRank:
             return vertices.withColumns(dict.fromkeys(self.columns, F.lit(1.0)))
         means = {name: reset + (1 - reset) * total / count for name, total in progress.total_inflow.items()}
         scaled = {name: F.expr(self._rank(name)) / means[name] for name in self.columns}
-        inflows = (f"inflow_{name}" for name in self.columns)
-        return vertices.join(progress.inflow, "node", "left").withColumns(scaled).drop(*inflows)
+        inflows = [f"inflow_{name}" for name in self.columns]
+        received = vertices.join(progress.inflow.select("node", *inflows), "node", "left")
+        return received.withColumns(scaled).drop(*inflows)
+
+    def _run_block(self, progress: Progress, remaining: int) -> Progress:
+        """As many of the `remaining` iterations as make one Spark query."""
+        steps, inflow = min(ITERATIONS_PER_STAGE, remaining), progress.inflow
+        passed_on = self._inflow_sums({name: self._rank(name) for name in self.columns})
+        receiver = [F.col(name).alias(new) for name, new in zip(self._address("target"), self._address("node"))]
+        for _ in range(steps):
+            if inflow is None:
+                initial = dict.fromkeys(self.columns, f"{progress.initial_rank}D")
+                inflow = self._shares.groupBy(receiver).agg(*self._inflow_sums(initial))
+            else:
+                inflow = self._shares_with(inflow).groupBy(receiver).agg(*passed_on)
+        inflow, sums = stage_and_measure(inflow, **{name: stable_sum(f"inflow_{name}") for name in self.columns})
+        return Progress(progress.iterations + steps, inflow, {name: sums[name] or 0.0 for name in sums})
 
     def _rank(self, name: str) -> str:
         return f"({self.reset_probability}D + {1 - self.reset_probability}D * coalesce(inflow_{name}, 0D))"
@@ -153,7 +169,13 @@ class PageRank:
     def _inflow_sums(ranks: Mapping[str, str]) -> list[Column]:
         return [stable_sum(f"{rank} * {name}").alias(f"inflow_{name}") for name, rank in ranks.items()]
 
+    def _address(self, end: str) -> list[str]:
+        """The columns that say where the rank of a share's `node` or `target` is kept."""
+        return [end, f"{end}_partition"] if self._is_laid_out else [end]
+
     def _partitioned(self, frame: DataFrame) -> DataFrame:
+        if self._is_laid_out:
+            return frame.repartitionById(self._num_partitions, "node_partition")
         return frame.repartition(self._num_partitions, "node") if self._num_partitions else frame
 
     def _shares_with(self, inflow: DataFrame) -> DataFrame:
@@ -163,10 +185,10 @@ class PageRank:
         shuffle of partial sums, which also absorbs vertices with many incoming edges. Only a graph with a huge
         fan-out pays for the second shuffle that lets Spark split that vertex's rows.
         """
-        inflow = self._partitioned(inflow).hint("shuffle_hash")
-        if self._has_hub:
+        inflow = self._partitioned(inflow)
+        if self._has_hub and not self._is_laid_out:
             return skew_join(self._shares, inflow, "node", "left")
-        return self._shares.join(inflow, "node", "left")
+        return self._shares.join(inflow, self._address("node"), "left")
 
     def _largest_rise(self, first: Progress, previous: Progress, latest: Progress) -> float:
         ranks = F.array(*(F.expr(self._rank(name)) for name in self.columns))

@@ -14,15 +14,12 @@ from knotwork.functions.scores import stable_sum
 from knotwork.graph import Graph
 from knotwork.operators.pagerank import RESET_PROBABILITY, transition_shares
 from knotwork.operators.relational import skew_join
-from knotwork.sources.staging import discard, stage, temporary_stages
+from knotwork.sources.staging import discard, stage, stage_and_measure, temporary_stages
 
 STEPS = 10
 MIN_SCORE = 0.02
 MAX_ERROR = 0.0049
 
-# Only this close to the anchors does knowing a vertex's distance save more work than finding it out costs.
-EXACT_DISTANCES = 2
-
 # Each edge into a vertex is joined to all its scores, so a hub's edges are split into lanes of about this many.
 LANE_EDGES = 2000
 
@@ -53,7 +50,9 @@ def _visits(graph: Graph, starts: DataFrame, reset_probability: float, steps: in
     """(node, seen, score): the score that walks from each of the `starts` give to each vertex they see."""
     damping = 1 - reset_probability
     shares = stage(transition_shares(graph.edges, {"share": F.lit(1.0)}).drop("fanout"))
-    nodes = stage(_reachable(shares, starts))
+    distances = _distances(shares, starts, steps)
+    shares = stage(skew_join(shares, distances.where(F.col("distance") < steps), "node", "left_semi"))
+    nodes = stage(_with_lanes(distances, shares))
     into = nodes.selectExpr("node AS target", "lanes AS target_lanes")
     shares = skew_join(skew_join(shares, into, "target"), nodes, "node")
     shares = stage(shares.withColumn("lane", F.expr("pmod(xxhash64(node), target_lanes)")).drop("target_lanes"))
@@ -71,14 +70,20 @@ def _visits(graph: Graph, starts: DataFrame, reset_probability: float, steps: in
     return visits
 
 
-def _reachable(shares: DataFrame, starts: DataFrame) -> DataFrame:
-    """(node, distance, lanes) for the nodes that a walk from `starts` may reach, in no fewer than `distance` steps.
-
-    A node's scores are sent back along all its incoming edges, which are dealt into `lanes` of bounded size.
-    """
+def _distances(shares: DataFrame, starts: DataFrame, steps: int) -> DataFrame:
+    """(node, distance) for just the nodes that a walk of up to `steps` steps from the `starts` can reach."""
     reached = starts.withColumn("distance", F.lit(0))
-    for step in range(EXACT_DISTANCES):
+    for step in range(steps):
         moved = skew_join(shares, reached.where(f"distance = {step}"), "node").select("target", F.lit(step + 1))
-        reached = stage(reached.union(moved).groupBy("node").agg(F.min("distance").alias("distance")))
-    nodes = reached.union(shares.select("target", F.lit(EXACT_DISTANCES + 1))).groupBy("node")
-    return nodes.agg(F.min("distance").alias("distance"), F.ceil(F.count("*") / LANE_EDGES).alias("lanes"))
+        earlier, nearest = reached, reached.union(moved).groupBy("node").agg(F.min("distance").alias("distance"))
+        reached, metrics = stage_and_measure(nearest, furthest=F.max("distance"))
+        discard(earlier)
+        if metrics["furthest"] != step + 1:
+            break
+    return reached
+
+
+def _with_lanes(nodes: DataFrame, shares: DataFrame) -> DataFrame:
+    """A node's scores are sent back along all its incoming edges, which are dealt into `lanes` of bounded size."""
+    lanes = shares.groupBy(F.col("target").alias("node")).agg(F.ceil(F.count("*") / LANE_EDGES).alias("lanes"))
+    return nodes.join(lanes, "node", "left").fillna({"lanes": 1})

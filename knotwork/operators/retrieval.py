@@ -23,6 +23,9 @@ COMMUNITY_PEERS = 5
 SIMILARITY_WEIGHT = 0.7
 RECALL_DEPTH = 3
 
+# How a question reaches an entity. Where several ways apply, the first counts, which is also the first in sort order.
+ANCHOR, CANDIDATE, COMMUNITY = "anchor", "candidate", "community"
+
 
 def find_anchors(questions: DataFrame, lookup: DataFrame, vertices: DataFrame) -> DataFrame:
     """Each `question_id` with every row of the distinct `vertices` that one of its mentions names exactly."""
@@ -135,12 +138,40 @@ def recall_community_peers(anchors: DataFrame, enriched: DataFrame, count: int =
     )
 
 
-def mark_community_candidates(candidates: DataFrame, anchors: DataFrame, communities: DataFrame) -> DataFrame:
-    """The candidate pairs, with `keep` set for an anchor and for whatever shares a community with one."""
-    named = anchors.selectExpr("question_id", "id AS entity_id", "true AS is_anchor")
-    homes = assigned(anchors).selectExpr("question_id", "community_id", "true AS is_near").distinct()
-    marked = skew_join(candidate_pairs(candidates, communities), named, ["question_id", "entity_id"], "left")
-    marked = skew_join(marked, homes, ["question_id", "community_id"], "left").fillna(False, ["is_anchor", "is_near"])
-    return marked.selectExpr(
-        "question_id", "entity_id", "similarity", "is_anchor", "community_id", "is_anchor OR is_near AS keep"
+def reached_entities(questions: DataFrame, lookup: DataFrame, candidates: DataFrame, enriched: DataFrame) -> DataFrame:
+    """(question_id, id, origin) for a question's anchors, its best candidates and its anchors' community peers."""
+    anchors = stage(find_anchors(questions, lookup, enriched.select("id", "community_id")))
+    return (
+        anchors.select("question_id", "id", F.lit(ANCHOR).alias("origin"))
+        .union(rank_by_fusion(candidates, enriched).select("question_id", "entity_id", F.lit(CANDIDATE)))
+        .union(recall_community_peers(anchors, enriched).select("question_id", "entity_id", F.lit(COMMUNITY)))
+        .groupBy("question_id", "id")
+        .agg(F.min("origin").alias("origin"))
+    )
+
+
+def retrieve_entities(questions: DataFrame, lookup: DataFrame, candidates: DataFrame, enriched: DataFrame) -> DataFrame:
+    """The `reached_entities` with their enriched columns, ranked within each question by importance."""
+    reached = stage(skew_join(reached_entities(questions, lookup, candidates, enriched), enriched, "id"))
+    return number_rows_per_group(reached, "question_id", best_first("pagerank", "id"), "ahead").selectExpr(
+        "question_id", "id AS entity_id", "origin", "int(ahead + 1) AS rank", "name", "pagerank", "community_id"
+    )
+
+
+def mark_community_candidates(
+    candidates: DataFrame, questions: DataFrame, lookup: DataFrame, communities: DataFrame
+) -> DataFrame:
+    """The candidate pairs, with `keep` set for an anchor and for whatever shares a community with one.
+
+    Each candidate is tried against its question's mentions, so an ambiguous name is not spelled out per question.
+    """
+    named = vertices_by_alias(lookup, communities.select("id", "community_id"))
+    anchors = named.selectExpr("raw_name", "id AS entity_id", "true AS is_anchor")
+    homes = assigned(named).selectExpr("raw_name", "community_id", "true AS is_near").distinct()
+    tried = skew_join(candidate_pairs(candidates, communities), question_mentions(questions), "question_id", "left")
+    tried = skew_join(tried, anchors, ["raw_name", "entity_id"], "left")
+    tried = skew_join(tried, homes, ["raw_name", "community_id"], "left").fillna(False, ["is_anchor", "is_near"])
+    marked = tried.groupBy("question_id", "entity_id", "similarity", "community_id").agg(
+        F.expr("any(is_anchor) AS is_anchor"), F.expr("any(is_anchor OR is_near) AS keep")
     )
+    return marked.select("question_id", "entity_id", "similarity", "is_anchor", "community_id", "keep")

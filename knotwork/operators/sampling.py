@@ -1,6 +1,8 @@
 """Repeatable vertex samples of exact size."""
 
 import math
+from bisect import bisect_right
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
@@ -10,22 +12,33 @@ from knotwork.operators.relational import number_rows
 SEED = 42
 FRACTIONS = (0.25, 0.5, 1.0)
 
+# The hashes are counted by this many leading bits.
+HISTOGRAM_BITS = 10
+
 
 class VertexSampler:
-    """Shuffles the vertices once by a seeded hash of their ids; a sample is the start of that order.
+    """Orders the vertices by a seeded hash of their ids; a sample is the start of that order.
 
-    A sample therefore depends only on the seed, the fraction and the set of ids, and holds every smaller sample.
+    A sample therefore depends only on the seed, the fraction and the set of ids, and holds every smaller sample. A
+    histogram of the hashes tells in which bin a sample ends, and only that bin is sorted.
     """
 
     def __init__(self, graph: Graph, seed: int = SEED):
         self._graph = graph
-        self._shuffled = number_rows(graph.vertices, [F.xxhash64(F.lit(seed), "id"), "id"], "position")
+        self._hash = F.xxhash64(F.lit(seed), "id")
+        self._bin = F.shiftright(self._hash, 64 - HISTOGRAM_BITS)
+        self._histogram = sorted(graph.vertices.groupBy(self._bin).count().collect())
 
     def sample(self, fraction: float) -> Graph:
         """Exactly `floor(fraction * vertices)` vertices, with the edges between them."""
         if not 0 <= fraction <= 1:
             raise ValueError(f"The fraction must be between 0 and 1, not {fraction}")
-        size = math.floor(fraction * self._graph.num_vertices)
+        vertices, size = self._graph.vertices, math.floor(fraction * self._graph.num_vertices)
         if size == self._graph.num_vertices:
             return self._graph
-        return self._graph.induced(self._shuffled.where(F.col("position") < size).drop("position"))
+        bins, counts = zip(*self._histogram)
+        starts = list(accumulate(counts, initial=0))
+        last = bisect_right(starts, size) - 1
+        border = number_rows(vertices.where(self._bin == bins[last]), [self._hash, "id"], "position")
+        taken = border.where(F.col("position") < size - starts[last]).drop("position")
+        return self._graph.induced(vertices.where(self._bin < bins[last]).union(taken))

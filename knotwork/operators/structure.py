@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.graph import Graph, distinct_vertices, with_end_values
-from knotwork.operators.relational import number_rows, skew_join
+from knotwork.operators.relational import both_directions, join_both_ends, number_rows, skew_join
 from knotwork.schemas import EXTRACTED, FACT_COLUMNS, SEED
 from knotwork.sources.staging import stage
 
@@ -133,3 +133,21 @@ def estimate_hop_reach(graph: Graph, hops: int = 3) -> DataFrame:
         reach = reach.join(sketches.drop("sketch"), "node")
         reach = reach.withColumn(f"reach_{hop}", F.greatest("estimate", f"reach_{hop - 1}")).drop("estimate")
     return reach.drop("node")
+
+
+def count_triangles(graph: Graph) -> DataFrame:
+    """(id, neighbors, triangles, clustering), where `clustering` is the share of neighbour pairs that are linked.
+
+    Each link points from its end with fewer neighbours to the other (Suri and Vassilvitskii, 2011). No vertex then
+    points at more than about the root of the number of links, so a hub's neighbours are never paired up.
+    """
+    links = stage(graph.links().where("a != b"))
+    degrees = stage(both_directions(links).groupBy("node").agg(F.count("*").alias("neighbors")))
+    upward = "array(a_neighbors, a) < array(b_neighbors, b)"
+    arcs = stage(join_both_ends(links, degrees).selectExpr(f"if({upward}, a, b) AS a", f"if({upward}, b, a) AS b"))
+    closed = join_both_ends(arcs, arcs.groupBy("a").agg(F.collect_list("b").alias("above")))
+    corners = closed.selectExpr("a", "b", "explode(array_intersect(a_above, b_above)) AS c")
+    triangles = corners.selectExpr("stack(3, a, b, c) AS node").groupBy("node").agg(F.count("*").alias("triangles"))
+    counted = graph.vertices.join(degrees, "node", "left").join(triangles, "node", "left").fillna(0)
+    clustering = "try_divide(2D * triangles, neighbors * (neighbors - 1D)) AS clustering"
+    return counted.selectExpr("id", "neighbors", "triangles", clustering)

@@ -10,42 +10,42 @@ from pyspark.sql import functions as F
 from knotwork.functions.scores import best_first
 from knotwork.graph import Graph
 from knotwork.operators.relational import both_directions, join_both_ends, number_rows, skew_join, top_per_group
-from knotwork.sources.staging import stage, stage_and_measure
+from knotwork.sources.staging import stage, stage_and_count
 
 NEARBY_ENTITIES = 20
 
-# A question with more anchors than this is expanded by itself, so that it does not lengthen every vertex's shortlist.
-SHORTLIST_ANCHORS = 50
+# How much longer the shortlists get each time that a question's own anchors have crowded out its results.
+SHORTLIST_GROWTH = 4
 
 
-def recall_two_hops(
-    anchors: DataFrame,
-    graph: Graph,
-    scored: DataFrame,
-    count: int = NEARBY_ENTITIES,
-    shortlist_anchors: int = SHORTLIST_ANCHORS,
-) -> DataFrame:
-    """Each question's `count` most important vertices one or two undirected hops from its anchors."""
+def recall_two_hops(anchors: DataFrame, graph: Graph, scored: DataFrame, count: int = NEARBY_ENTITIES) -> DataFrame:
+    """Each question's `count` most important vertices one or two undirected hops from its anchors.
+
+    Every vertex passes on only a shortlist of its best neighbours. The anchors themselves are no results, so the
+    questions whose anchors fill too much of their shortlist are asked again with a longer one.
+    """
     ranked = number_rows(scored.select("node", "id", "pagerank"), best_first("pagerank", "id"), "place")
     adjacency = stage(skew_join(graph.adjacency(), ranked.selectExpr("node AS neighbor", "place"), "neighbor"))
-    sized = skew_join(anchors.select("question_id", "node"), anchors.groupBy("question_id").count(), "question_id")
-    starts, metrics = stage_and_measure(skew_join(sized, ranked.select("node", "place"), "node"), most=F.max("count"))
-    most, crowded = metrics["most"] or 0, F.col("count") > shortlist_anchors
-
-    offered = _shortlisted_nearby(starts.where(~crowded), adjacency, count + min(most, shortlist_anchors))
-    if most > shortlist_anchors:
-        offered = offered.unionByName(_all_nearby(starts.where(crowded), adjacency))
-    reached = offered.unionByName(starts.selectExpr("question_id", "place", "0 AS hops"))
-    nearest = reached.groupBy("question_id", "place").agg(F.min("hops").alias("hops")).where("hops > 0")
-    best = top_per_group(nearest, "question_id", [F.col("place")], count)
+    starts = skew_join(anchors.select("question_id", "node"), ranked.select("node", "place"), "node")
+    starts, pending = stage_and_count(starts)
+    found, length = starts.limit(0).selectExpr("question_id", "place", "0 AS hops"), 2 * count
+    while pending:
+        offered = _shortlisted_nearby(starts, adjacency, length).groupBy("question_id", "place")
+        leading = top_per_group(offered.agg(F.min("hops").alias("hops")), "question_id", [F.col("place")], length)
+        leading = stage(leading.join(starts, ["question_id", "place"], "left"))
+        is_crowded = (F.count("*") == length) & (F.count_if(F.isnull("node")) < count)
+        crowded = leading.groupBy("question_id").agg(is_crowded.alias("is_crowded")).where("is_crowded")
+        settled = leading.where("node IS NULL").join(crowded, "question_id", "left_anti")
+        found, length = found.union(settled.select(found.columns)), length * SHORTLIST_GROWTH
+        starts, pending = stage_and_count(skew_join(starts, crowded, "question_id", "left_semi"))
+    best = top_per_group(found, "question_id", [F.col("place")], count)
     return skew_join(best, ranked, "place").selectExpr("question_id", "rank", "id AS entity_id", "hops", "pagerank")
 
 
 def _shortlisted_nearby(starts: DataFrame, adjacency: DataFrame, length: int) -> DataFrame:
     """(question_id, place, hops) for the best `length` vertices around each anchor.
 
-    In whichever neighbourhood a result is found, only better results and the question's anchors can outrank it. So
-    nothing is lost when each vertex passes on a shortlist as long as the results and the anchors together.
+    Whatever is among the best of several neighbourhoods is among the best of its own, so none of those is lost.
     """
 
     def shortlist(rows: DataFrame) -> DataFrame:
@@ -60,14 +60,6 @@ def _shortlisted_nearby(starts: DataFrame, adjacency: DataFrame, length: int) ->
     return skew_join(starts.select("question_id", "node"), per_anchor, "node").select("question_id", "place", "hops")
 
 
-def _all_nearby(starts: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """(question_id, place, hops) for everything around the anchors, passing each link once per question and hop."""
-    first_hop = skew_join(adjacency, starts.select("question_id", "node"), "node")
-    second_hop = skew_join(adjacency, first_hop.selectExpr("question_id", "neighbor AS node").distinct(), "node")
-    columns = "question_id", "place"
-    return first_hop.selectExpr(*columns, "1 AS hops").union(second_hop.selectExpr(*columns, "2"))
-
-
 def connect_anchors(anchors: DataFrame, graph: Graph) -> DataFrame:
     """(question_id, id_a, id_b, hops, path): the smallest shortest path of up to three hops between each two anchors.
 

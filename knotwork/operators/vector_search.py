@@ -1,33 +1,27 @@
 """Approximate cosine search with an inverted-file index.
 
 Items are filed under the nearest of a bounded number of centroids, and a query is compared only with the items of
-its nearest few cells. How many is measured on a sample of the queries, so recall does not depend on how well the
-data happens to cluster. Crowded cells are cut into tiles of bounded size, each a task's unit of work.
+the cells that are likely to hold its neighbours. Each query chooses them by its own distances to the cells, so it
+searches more of them where the data clusters badly. Crowded cells are cut into tiles, each a task's unit of work.
 """
 
-import logging
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.similarity import best_matches, closest_cells
+from knotwork.functions.similarity import best_matches, closest_cell, promising_cells
 from knotwork.functions.vectors import is_usable, mean_vector, unit
 from knotwork.operators.relational import skew_join, top_per_group
 from knotwork.sources.staging import stage, stage_and_count
 
-log = logging.getLogger(__name__)
-
 TARGET_RECALL = 0.97
 
-# These two bound what is collected and broadcast: 65,536 centroids of 32 doubles take 17 MB.
+# This bounds what is collected and broadcast: 65,536 centroids of 32 doubles take 17 MB.
 MAX_CELLS = 65_536
-CALIBRATION_QUERIES = 256
 
-TRAINING_ITEMS_PER_CELL = 128
 TRAINING_PASSES = 2
 
 # The expected number of queries, and of items, in a full tile.
@@ -55,68 +49,48 @@ def nearest_neighbors(
     if num_queries == 0 or num_items == 0:
         return items.limit(0).selectExpr(f"cast(NULL AS {queries.dtypes[0][1]})", "0", "item", "0D").toDF(*names)
 
-    centroids = _train_centroids(items, num_items)
-    items = stage(items.withColumn("cell", _cells(items, centroids, 1)[0]))
-    sizes = np.zeros(len(centroids), dtype=np.int64)
-    for cell, size in items.groupBy("cell").count().collect():
-        sizes[cell] = size
-    # Even the emptiest cells hold `count` items between them once this many are probed.
-    enough = int(np.searchsorted(np.sort(sizes).cumsum(), count)) + 1
-    probes = max(enough, _probes_for_recall(queries, items, centroids, count, target_recall, schema))
-    log.info("Searching %d of %d cells for each of %d queries", min(probes, len(sizes)), len(sizes), num_queries)
-
-    probing = stage(queries.withColumn("cells", _cells(queries, centroids, probes)))
+    items = stage(items.withColumn("cell", _closest_cell(items, _train_centroids(items, num_items))))
+    probing = stage(queries.withColumn("cells", _cells_to_probe(items, count, target_recall)))
     visits = probing.select("query", "vector", F.explode("cells").alias("cell"))
     matches = _search_tiles(visits, items, count, tile_side, schema)
     best = top_per_group(matches, "query", [F.desc("cosine"), F.col("item")], count)
     return best.select("query", "rank", "item", "cosine").toDF(*names)
 
 
-def _cells(frame: DataFrame, centroids: np.ndarray, count: int) -> Column:
-    shared = frame.sparkSession.sparkContext.broadcast(centroids)
+def _closest_cell(items: DataFrame, centroids: np.ndarray) -> Column:
+    shared = items.sparkSession.sparkContext.broadcast(centroids)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("int")
     def closest(vectors: pd.Series) -> pd.Series:
-        return pd.Series(list(closest_cells(vectors, shared.value, count)))
+        return pd.Series(closest_cell(vectors, shared.value))
 
     return closest("vector")
 
 
-def _draw(frame: DataFrame, key: str, count: int) -> pd.DataFrame:
-    """A repeatable pseudo-random choice of at most `count` (key, vector) rows."""
-    rows = frame.select(key, "vector").orderBy(F.xxhash64(key), key).limit(count).collect()
-    return pd.DataFrame(rows, columns=[key, "vector"])
+def _cells_to_probe(items: DataFrame, count: int, target_recall: float) -> Column:
+    """For a query's `vector`, the cells of `items` that should hold `target_recall` of its `count` nearest."""
+    cells = items.groupBy("cell").agg(F.count("*"), mean_vector("vector")).collect()
+    shared = items.sparkSession.sparkContext.broadcast([np.array(column) for column in zip(*sorted(cells))])
+
+    @F.pandas_udf("array<int>")
+    def promising(vectors: pd.Series) -> pd.Series:
+        numbers, sizes, means = shared.value
+        return pd.Series([numbers[chosen] for chosen in promising_cells(vectors, means, sizes, count, target_recall)])
+
+    return promising("vector")
 
 
 def _train_centroids(items: DataFrame, num_items: int) -> np.ndarray:
-    """Spherical k-means with about sqrt(items) cells, trained on a sample of bounded size."""
-    num_cells = min(math.isqrt(num_items), MAX_CELLS)
-    one_in = max(1, num_items // (num_cells * TRAINING_ITEMS_PER_CELL))
-    sample = items.where(F.pmod(F.xxhash64("item"), F.lit(one_in)) == 0)
-    centroids = np.unique(np.stack(_draw(items, "item", num_cells)["vector"]), axis=0)
+    """Spherical k-means over all items with about sqrt(items) cells, started from pseudo-randomly chosen items."""
+    starts = items.orderBy(F.xxhash64("item"), "item").limit(min(math.isqrt(num_items), MAX_CELLS)).collect()
+    centroids = np.unique([row.vector for row in starts], axis=0)
     for _ in range(TRAINING_PASSES):
-        cells = sample.withColumn("cell", _cells(sample, centroids, 1)[0]).groupBy("cell")
+        cells = items.withColumn("cell", _closest_cell(items, centroids)).groupBy("cell")
         for cell, mean in usable_vectors(cells.agg(mean_vector("vector").alias("mean")), "cell", "mean").collect():
             centroids[cell] = mean
     return centroids
 
 
-def _probes_for_recall(
-    queries: DataFrame, items: DataFrame, centroids: np.ndarray, count: int, target_recall: float, schema: str
-) -> int:
-    """Search a few queries exactly, and see how many cells hold `target_recall` of their true neighbours."""
-    sample = _draw(queries, "query", CALIBRATION_QUERIES)
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield best_matches(sample, batch, count).merge(batch[["item", "cell"]], on="item")
-
-    found = items.mapInPandas(search, f"{schema}, cell int")
-    truth = top_per_group(found, "query", [F.desc("cosine"), F.col("item")], count).select("query", "cell").collect()
-    places = dict(zip(sample["query"], closest_cells(sample["vector"], centroids, len(centroids)).argsort(axis=1)))
-    return int(np.quantile([places[query][cell] for query, cell in truth], target_recall, method="higher")) + 1
-
-
 def _search_tiles(visits: DataFrame, items: DataFrame, count: int, tile_side: int, schema: str) -> DataFrame:
     """Each visiting query's best matches in every tile of the cell that it visits."""
 

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +17,39 @@ from knotwork.operators.louvain import Louvain
 from knotwork.operators.pagerank import ITERATIONS, RESET_PROBABILITY, PageRank
 from knotwork.operators.score_reports import TOP_COUNT, top_vertices
 from knotwork.operators.validation import InvalidDataError, count_key_defects, require_sound_keys
-from knotwork.sources.files import publish_csv, publish_json_lines, read_json_lines, write_json_lines
+from knotwork.sources.files import publish_csv, publish_file, publish_json_lines, read_json_lines, write_json_lines
 from knotwork.sources.filesystem import is_committed
 from knotwork.sources.graph_files import read_graph_tables
-from knotwork.sources.staging import stage_and_measure
+from knotwork.sources.staging import stage, stage_and_measure
+from knotwork.sources.tables import literal_table
+from knotwork.timing import timed
 
 log = logging.getLogger(__name__)
 
+ENRICHED_NAME = "vertices_enriched.jsonl"
+STEP_REPORT = "step string, output_name string, num_rows bigint, num_vertices bigint, seconds double"
+
 SHOWN_VERTICES = 10
 
 # A real knowledge graph has more communities than this; fewer suggests that detection collapsed.
 MIN_COMMUNITIES = 10
 
 
+def read_published_run(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The enriched vertices that an earlier run published in `run_dir`, checked and stored for repeated use."""
+    path = f"{run_dir}/{ENRICHED_NAME}"
+    if not is_committed(spark, path):
+        raise FileNotFoundError(f"No finished run has published {path}")
+    lacking = {name: F.count_if(F.isnull(name)) for name in ("id", "pagerank", "community_id")}
+    enriched, counts = stage_and_measure(read_json_lines(spark, path, schemas.ENRICHED_VERTICES), **lacking)
+    if defects := [f"{count} without {name}" for name, count in counts.items() if count]:
+        raise InvalidDataError(f"{path} has incomplete rows: {', '.join(defects)}")
+    return enriched
+
+
 @dataclass(frozen=True)
 class EnrichmentJob:
-    """Scores and clusters a graph, and publishes JSON Lines folders under `output_dir`.
+    """Scores and clusters a graph, and publishes JSON Lines under `output_dir`.
 
     `run` does every step. Each step can also be called alone, even from another process: it reads what the earlier
     steps wrote and replaces its own output.
@@ -56,15 +73,15 @@ class EnrichmentJob:
 
     @property
     def top_path(self) -> str:
-        return f"{self.output_dir}/pagerank_top"
+        return f"{self.output_dir}/pagerank_top100.jsonl"
 
     @property
     def enriched_path(self) -> str:
-        return f"{self.output_dir}/vertices_enriched"
+        return f"{self.output_dir}/{ENRICHED_NAME}"
 
     @property
     def summary_path(self) -> str:
-        return f"{self.output_dir}/community_summary"
+        return f"{self.output_dir}/community_summary.jsonl"
 
     @cached_property
     def graph(self) -> Graph:
@@ -78,11 +95,33 @@ class EnrichmentJob:
 
     def run(self) -> DataFrame:
         """Do every step and return the enriched vertices."""
-        self.check_input()
+        timed("Checking the input", self.check_input)
         enriched = self.enrich()
-        concurrently(self.spark, self.summarize, self.show_top)
+        concurrently(self.spark, partial(timed, "The summary", self.summarize), self.show_top)
         return enriched
 
+    def run_timed(self) -> DataFrame:
+        """Publish the same outputs one step at a time, and report what each step covered and how long it alone took."""
+        self.check_input()
+        graph = self.topology
+        scored, score_time = timed("PageRank", lambda: publish_json_lines(self._scores(graph), self.scored_path))
+        top, top_time = timed("The top list", self._publish_top, scored)
+        found, louvain_time = timed("Louvain", lambda: stage(self.louvain.run(graph, self.resolution)))
+        enriched, enrich_time = timed("Enriching", self._publish_enriched, scored, found)
+        summary, summary_time = timed("The summary", self.summarize)
+
+        def report(step: str, path: str, result: DataFrame, seconds: float, rows="count(*)", vertices="count(*)"):
+            return step, path.rpartition("/")[2] or None, *result.selectExpr(rows, vertices).first(), seconds
+
+        steps = [
+            report("pagerank", self.scored_path, scored, score_time),
+            report("top", self.top_path, top, top_time),
+            report("louvain", "", assigned(found), louvain_time, rows="count(DISTINCT community_id)"),
+            report("enrich", self.enriched_path, enriched, enrich_time),
+            report("summary", self.summary_path, summary, summary_time, vertices="coalesce(sum(size), 0)"),
+        ]
+        return literal_table(self.spark, steps, STEP_REPORT)
+
     def check_input(self) -> dict[str, int]:
         """Report the rows that the graph folds or leaves out. A strict job fails on them instead."""
         defects = count_key_defects(*self._tables(), self.topology)
@@ -94,10 +133,12 @@ class EnrichmentJob:
     def enrich(self) -> DataFrame:
         """`score` and `detect_communities` side by side, resolving the edges' ends only once."""
         graph = self.topology
-        scored, found = concurrently(
-            self.spark, lambda: self.score(graph), lambda: self.louvain.run(graph, self.resolution)
+        (scored, _), (found, _) = concurrently(
+            self.spark,
+            partial(timed, "PageRank", self.score, graph),
+            partial(timed, "Louvain", self.louvain.run, graph, self.resolution),
         )
-        return self._publish_enriched(scored, found)
+        return timed("Enriching", self._publish_enriched, scored, found)[0]
 
     def score(self, graph: Graph | None = None) -> DataFrame:
         """Compute PageRank, on the job's own graph by default, and publish the scored vertices and the top list."""
@@ -187,7 +228,7 @@ class EnrichmentJob:
 
     def _publish_top(self, scored: DataFrame) -> DataFrame:
         """Replace the top list, which is a single file with the best vertex first."""
-        top = publish_json_lines(top_vertices(scored, self.top_count).drop("rank"), self.top_path)
+        top = publish_file(top_vertices(scored, self.top_count).drop("rank"), self.top_path, "json")
         for rank, row in enumerate(top.take(SHOWN_VERTICES), 1):
             log.info("%s %s: %.4f", "Best vertex" if rank == 1 else f"No. {rank}", row.name, row.pagerank)
         return top

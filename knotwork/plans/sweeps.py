@@ -1,7 +1,10 @@
-"""Scalability experiments: run times against graph size, partition count and stored layout, published as CSV."""
+"""Scalability experiments: run times against graph size, partition count and layout, each published as one CSV file.
+
+Every sweep starts with a run that it does not report, so that its first row does not pay for compiling the code.
+"""
 
 from collections.abc import Callable, Sequence
-from time import perf_counter
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,14 +13,17 @@ from knotwork.functions.scores import stable_sum
 from knotwork.graph import Graph
 from knotwork.operators.aliases import most_important
 from knotwork.operators.louvain import Louvain
-from knotwork.operators.pagerank import PageRank
+from knotwork.operators.pagerank import ITERATIONS, RESET_PROBABILITY, PageRank
+from knotwork.operators.relational import join_both_ends, number_rows
 from knotwork.operators.sampling import FRACTIONS, SEED, VertexSampler
-from knotwork.plans.exports import store_by_degree, store_by_type
-from knotwork.sources.files import publish_csv
+from knotwork.operators.structure import degree_balanced_buckets
+from knotwork.sources.files import publish_file
 from knotwork.sources.staging import temporary_stages
 from knotwork.sources.tables import literal_table
+from knotwork.timing import timed
 
 PARTITION_COUNTS = (50, 100, 200)
+LAYOUT_PARTITIONS = 50
 
 SCALE_RESULTS = (
     "fraction double, label string, num_vertices bigint, num_edges bigint, pagerank_sum double, max_pagerank double, "
@@ -25,69 +31,104 @@ SCALE_RESULTS = (
 )
 TIMED_CHECKSUMS = "num_vertices bigint, max_pagerank double, sum_squares double, top_id string, pagerank_sec double"
 PARTITION_RESULTS = f"partitions int, label string, {TIMED_CHECKSUMS}"
-LAYOUT_RESULTS = f"layout string, num_folders bigint, largest_folder_share double, {TIMED_CHECKSUMS}"
+LAYOUT_RESULTS = f"layout string, largest_share double, crossing_share double, {TIMED_CHECKSUMS}"
 
 
-def _timed(experiment: Callable[..., DataFrame], *arguments) -> tuple[Row, float]:
-    """The single row of an experiment, and the seconds from its start until that row is known."""
-    with temporary_stages():
-        start = perf_counter()
-        return experiment(*arguments).first(), round(perf_counter() - start, 2)
+@dataclass(frozen=True)
+class Sweeps:
+    """Experiments with these parameters of the two algorithms, which write their results to `output_dir`."""
 
+    output_dir: str
+    reset_probability: float = RESET_PROBABILITY
+    iterations: int = ITERATIONS
+    louvain: Louvain = Louvain()
 
-def _score_totals(graph: Graph) -> DataFrame:
-    return PageRank(graph).run().agg(F.coalesce(stable_sum("pagerank"), F.lit(0.0)), F.max("pagerank"))
+    def by_scale(self, graph: Graph, fractions: Sequence[float] = FRACTIONS, seed: int = SEED) -> DataFrame:
+        """Run PageRank and Louvain in full on each sample, recording its size, the results and the seconds taken."""
+        sampler = VertexSampler(graph, seed)
 
+        def measure(fraction: float) -> tuple:
+            sample = sampler.sample(fraction).topology()
+            sizes = sample.num_vertices, sample.edges.count()
+            scores, pagerank_seconds = timed("PageRank", self._score_totals, sample)
+            communities, louvain_seconds = timed("Louvain", self._community_count, sample)
+            return fraction, f"{fraction:.0%}", *sizes, *scores, *communities, pagerank_seconds, louvain_seconds
 
-def _community_count(graph: Graph) -> DataFrame:
-    return Louvain().run(graph).agg(F.coalesce(F.max("community_id") + 1, F.lit(0)))
+        return self._publish(literal_table(graph.spark, _sweep(measure, fractions), SCALE_RESULTS), "scalability")
 
+    def by_partitions(
+        self, vertices: DataFrame, edges: DataFrame, counts: Sequence[int] = PARTITION_COUNTS
+    ) -> DataFrame:
+        """Run PageRank from the raw tables once per partition count, recording checksums of the scores and the time."""
 
-def _score_checksums(vertices: DataFrame, edges: DataFrame, partitions: int | None = None) -> DataFrame:
-    vertices = vertices.select("id")
-    if partitions:
-        vertices, edges = vertices.repartition(partitions), edges.repartition(partitions)
-    scored = PageRank(Graph.from_tables(vertices, edges), num_partitions=partitions).run()
-    return scored.agg(F.count("*"), F.max("pagerank"), stable_sum("pagerank * pagerank"), most_important()["id"])
+        def score(partitions: int) -> Row:
+            graph = Graph.from_tables(vertices.select("id").repartition(partitions), edges.repartition(partitions))
+            return self._score_checksums(graph, partitions)
 
+        def measure(partitions: int) -> tuple:
+            checksums, seconds = timed("PageRank", score, partitions)
+            return partitions, f"{partitions} partitions", *checksums, seconds
 
-def sweep_scale(graph: Graph, path: str, fractions: Sequence[float] = FRACTIONS, seed: int = SEED) -> DataFrame:
-    """Run PageRank and Louvain in full on each sample, recording its size, the results and the seconds taken."""
-    sampler, rows = VertexSampler(graph, seed), []
-    for fraction in fractions:
-        sample = sampler.sample(fraction).topology()
-        sizes = sample.num_vertices, sample.edges.count()
-        scores, pagerank_seconds = _timed(_score_totals, sample)
-        communities, louvain_seconds = _timed(_community_count, sample)
-        rows.append((fraction, f"{fraction:.0%}", *sizes, *scores, *communities, pagerank_seconds, louvain_seconds))
-    return publish_csv(literal_table(graph.spark, rows, SCALE_RESULTS).coalesce(1), path)
+        return self._publish(literal_table(edges.sparkSession, _sweep(measure, counts), PARTITION_RESULTS), "partition")
 
+    def by_layout(self, graph: Graph, partitions: int = LAYOUT_PARTITIONS) -> DataFrame:
+        """Run PageRank with its iterations partitioned by each of the `layouts`, and see how each spreads the work.
 
-def sweep_partitions(
-    vertices: DataFrame, edges: DataFrame, path: str, partition_counts: Sequence[int] = PARTITION_COUNTS
-) -> DataFrame:
-    """Run PageRank from the raw tables once per partition count, recording checksums of the scores and the time."""
-    rows = []
-    for partitions in partition_counts:
-        checksums, seconds = _timed(_score_checksums, vertices, edges, partitions)
-        rows.append((partitions, f"{partitions} partitions", *checksums, seconds))
-    return publish_csv(literal_table(vertices.sparkSession, rows, PARTITION_RESULTS).coalesce(1), path)
+        `largest_share` is the share of the edges in the fullest partition, and `crossing_share` that of the edges
+        which lead to another one.
+        """
+        graph = graph.topology()
+        choices = layouts(graph, partitions)
+
+        def measure(name: str) -> tuple:
+            checksums, seconds = timed("PageRank", self._score_checksums, graph, partitions, choices[name])
+            return name, *_balance(graph, choices[name]), *checksums, seconds
+
+        return self._publish(literal_table(graph.spark, _sweep(measure, list(choices)), LAYOUT_RESULTS), "layout")
+
+    def _scores(self, graph: Graph, partitions: int | None = None, layout: DataFrame | None = None) -> DataFrame:
+        return PageRank(graph, self.reset_probability, num_partitions=partitions, layout=layout).run(self.iterations)
+
+    def _score_totals(self, graph: Graph) -> Row:
+        return self._scores(graph).agg(F.coalesce(stable_sum("pagerank"), F.lit(0.0)), F.max("pagerank")).first()
+
+    def _score_checksums(self, graph: Graph, partitions: int, layout: DataFrame | None = None) -> Row:
+        checksums = F.count("*"), F.max("pagerank"), stable_sum("pagerank * pagerank"), most_important()["id"]
+        return self._scores(graph, partitions, layout).agg(*checksums).first()
 
+    def _community_count(self, graph: Graph) -> Row:
+        return self.louvain.run(graph).agg(F.coalesce(F.max("community_id") + 1, F.lit(0))).first()
 
-def sweep_layouts(vertices: DataFrame, edges: DataFrame, output_dir: str) -> DataFrame:
-    """Run PageRank on the tables as delivered, stored by type and stored by degree, and see how even each layout is.
+    def _publish(self, results: DataFrame, name: str) -> DataFrame:
+        return publish_file(results, f"{self.output_dir}/{name}_results.csv", "csv")
 
-    `num_folders` counts the folders that hold edges, and `largest_folder_share` is the fullest one's share of them.
+
+def layouts(graph: Graph, partitions: int) -> dict[str, DataFrame]:
+    """Three ways to give each `node` a `partition`.
+
+    By type, the vertices are lined up by their `type` and cut into equal parts, so that a common type spans several
+    partitions. By degree, they are dealt so that all partitions have about the same total degree.
     """
-    layouts = {
-        "as delivered": (vertices, edges, F.lit("")),
-        "by type": (*store_by_type(vertices, edges, f"{output_dir}/by_type"), "type_folder"),
-        "by degree": (*store_by_degree(Graph.from_tables(vertices, edges), f"{output_dir}/by_degree"), "bucket"),
+    by_type = number_rows(graph.vertices.select("node", "type"), ["type", "node"], "position")
+    assigned = {
+        "by hash": (graph.vertices, f"pmod(xxhash64(node), {partitions})"),
+        "by type": (by_type, f"position * {partitions} DIV {graph.num_vertices}"),
+        "by degree": (degree_balanced_buckets(graph, partitions), "bucket"),
     }
+    return {name: rows.selectExpr("node", f"int({rule}) AS partition") for name, (rows, rule) in assigned.items()}
+
+
+def _balance(graph: Graph, layout: DataFrame) -> Row:
+    placed = join_both_ends(graph.edges.toDF("a", "b"), layout)
+    crossing = F.expr("count_if(a_partition != b_partition) AS crossing")
+    loads = placed.groupBy("a_partition").agg(F.count("*").alias("edges"), crossing)
+    return loads.selectExpr("max(edges) / sum(edges)", "sum(crossing) / sum(edges)").first()
+
+
+def _sweep(measure: Callable[..., tuple], settings: Sequence) -> list[tuple]:
+    """A row for each setting, after one warm-up run of the first."""
     rows = []
-    for layout, (stored_vertices, stored_edges, folder) in layouts.items():
-        balance = stored_edges.groupBy(folder).count().agg(F.count("*"), F.max("count") / F.sum("count")).first()
-        checksums, seconds = _timed(_score_checksums, stored_vertices, stored_edges)
-        rows.append((layout, *balance, *checksums, seconds))
-    results = literal_table(vertices.sparkSession, rows, LAYOUT_RESULTS)
-    return publish_csv(results.coalesce(1), f"{output_dir}/layout_results")
+    for setting in [*settings[:1], *settings]:
+        with temporary_stages():
+            rows.append(measure(setting))
+    return rows[1:]

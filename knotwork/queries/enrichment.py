@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.operators.distributions import score_histogram, size_histogram
+from knotwork.operators.louvain import Louvain
+from knotwork.operators.pagerank import ITERATIONS, RESET_PROBABILITY
 from knotwork.operators.sampling import FRACTIONS, SEED
 from knotwork.operators.score_reports import top_vertices
 from knotwork.plans.enrichment import EnrichmentJob
-from knotwork.plans.sweeps import PARTITION_COUNTS, sweep_layouts, sweep_partitions, sweep_scale
+from knotwork.plans.sweeps import LAYOUT_PARTITIONS, PARTITION_COUNTS, Sweeps
 from knotwork.schemas import UNASSIGNED
 from knotwork.sources.graph_files import write_graph_tables
 from knotwork.sources.staging import output_folder
@@ -42,6 +44,19 @@ def enrich_graph(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return job_on_json_lines(spark, data_dir, output_dir).run()
 
 
+def publish_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    reset_probability: float = RESET_PROBABILITY,
+    iterations: int = ITERATIONS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Run the main job into a hand-over folder, and report each step's output, size and elapsed time."""
+    job = job_on_tables(spark, data_dir, output_dir)
+    return replace(job, reset_probability=reset_probability, iterations=iterations, louvain=Louvain(seed)).run_timed()
+
+
 def pagerank_step(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every vertex with its PageRank, from the scoring step alone."""
     return job_on_json_lines(spark, data_dir, output_dir).score()
@@ -102,20 +117,35 @@ def scale_sweep(
     output_dir: str | None = None,
     fractions: Sequence[float] = FRACTIONS,
     seed: int = SEED,
+    reset_probability: float = RESET_PROBABILITY,
+    iterations: int = ITERATIONS,
 ) -> DataFrame:
     """Sizes, results and run times of PageRank and Louvain on growing samples of the vertices."""
-    path = f"{output_folder(spark, output_dir)}/scalability_results"
-    return sweep_scale(read_graph(spark, data_dir), path, fractions, seed)
+    sweeps = Sweeps(output_folder(spark, output_dir), reset_probability, iterations, Louvain(seed))
+    return sweeps.by_scale(read_graph(spark, data_dir), fractions, seed)
 
 
 def partition_sweep(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, counts: Sequence[int] = PARTITION_COUNTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    counts: Sequence[int] = PARTITION_COUNTS,
+    reset_probability: float = RESET_PROBABILITY,
+    iterations: int = ITERATIONS,
 ) -> DataFrame:
     """Run times of PageRank at several partition counts, with checksums that show the scores do not change."""
-    vertices, edges = read_tables(spark, data_dir, "vertices", "edges")
-    return sweep_partitions(vertices, edges, f"{output_folder(spark, output_dir)}/partition_results", counts)
+    sweeps = Sweeps(output_folder(spark, output_dir), reset_probability, iterations)
+    return sweeps.by_partitions(*read_tables(spark, data_dir, "vertices", "edges"), counts)
 
 
-def layout_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Balance and PageRank run time of the graph as delivered, stored by type and stored by degree."""
-    return sweep_layouts(*read_tables(spark, data_dir, "vertices", "edges"), output_folder(spark, output_dir))
+def layout_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    partitions: int = LAYOUT_PARTITIONS,
+    reset_probability: float = RESET_PROBABILITY,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """Balance and PageRank run time with the vertices partitioned by hash, by type and by degree."""
+    sweeps = Sweeps(output_folder(spark, output_dir), reset_probability, iterations)
+    return sweeps.by_layout(read_graph(spark, data_dir, "type"), partitions)

@@ -1,23 +1,39 @@
-"""Serving questions from the graph: ranking candidates, widening context and searching by meaning."""
+"""Serving questions from the graph: ranking candidates, widening context and searching by meaning.
+
+A query that takes a `run_dir` reads scores and communities from the run published there, and otherwise computes them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knotwork.concurrency import concurrently
 from knotwork.operators import contexts, personalized, retrieval, traversal
+from knotwork.operators.communities import summarize_communities
 from knotwork.operators.embeddings import community_centroids, embed_summaries
 from knotwork.operators.louvain import Louvain
 from knotwork.operators.pagerank import PageRank
 from knotwork.operators.vector_search import nearest_neighbors, usable_vectors
-from knotwork.queries.enrichment import community_summary, enriched_job
+from knotwork.plans.enrichment import read_published_run
+from knotwork.queries.enrichment import enriched_job
 from knotwork.sources.files import publish_json_lines, publish_parquet
 from knotwork.sources.staging import output_folder, stage
 from knotwork.sources.tables import read_graph, read_table, read_tables
 
 
-def _scored_vertices(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+def _scored_vertices(spark: SparkSession, data_dir: str, run_dir: str | None, *attributes: str) -> DataFrame:
+    if run_dir:
+        return read_published_run(spark, run_dir).select("id", *attributes, "pagerank")
     return stage(PageRank(read_graph(spark, data_dir, *attributes)).run().drop("node"))
 
 
+def _communities(spark: SparkSession, data_dir: str, run_dir: str | None) -> DataFrame:
+    if run_dir:
+        return read_published_run(spark, run_dir).select("id", "community_id")
+    return stage(Louvain().run(read_graph(spark, data_dir)).select("id", "community_id"))
+
+
+def _enriched(spark: SparkSession, data_dir: str, run_dir: str | None, output_dir: str | None = None) -> DataFrame:
+    return read_published_run(spark, run_dir or enriched_job(spark, data_dir, output_dir).output_dir)
+
+
 def _anchors(vertices: DataFrame, data_dir: str) -> DataFrame:
     questions, lookup = read_tables(vertices.sparkSession, data_dir, "questions", "entity_lookup")
     return stage(retrieval.find_anchors(questions, lookup, vertices))
@@ -27,50 +43,60 @@ def _question_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_vectors(read_table(spark, data_dir, "questions"), "question_id", "embedding")
 
 
-def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrieve_from_published_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """Each question's anchors, best candidates and community peers by importance, from published vertices alone."""
+    tables = read_tables(spark, data_dir, "questions", "entity_lookup", "candidates")
+    return retrieval.retrieve_entities(*tables, _enriched(spark, data_dir, run_dir, output_dir))
+
+
+def rank_candidates(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Each question's ten most important candidate entities."""
-    scored = _scored_vertices(spark, data_dir, "name")
+    scored = _scored_vertices(spark, data_dir, run_dir, "name")
     return retrieval.rank_by_importance(read_table(spark, data_dir, "candidates"), scored)
 
 
 def fuse_similarity_pagerank(
-    spark: SparkSession, data_dir: str, similarity_weight: float = retrieval.SIMILARITY_WEIGHT
+    spark: SparkSession,
+    data_dir: str,
+    similarity_weight: float = retrieval.SIMILARITY_WEIGHT,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Each question's ten best candidates by a blend of text similarity and importance."""
-    candidates, scored = read_table(spark, data_dir, "candidates"), _scored_vertices(spark, data_dir)
+    candidates, scored = read_table(spark, data_dir, "candidates"), _scored_vertices(spark, data_dir, run_dir)
     return retrieval.rank_by_fusion(candidates, scored, similarity_weight=similarity_weight)
 
 
-def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrieval_quality(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """How well similarity, PageRank and their blend rank the candidates that were judged relevant."""
-    return retrieval.ranking_quality(read_table(spark, data_dir, "candidates"), _scored_vertices(spark, data_dir))
+    scored = _scored_vertices(spark, data_dir, run_dir)
+    return retrieval.ranking_quality(read_table(spark, data_dir, "candidates"), scored)
 
 
-def rank_candidate_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_candidate_edges(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The twenty most important facts around the entities that each question names."""
     tables = read_tables(spark, data_dir, "questions", "entity_lookup", "edges")
-    return retrieval.rank_facts(*tables, _scored_vertices(spark, data_dir))
+    return retrieval.rank_facts(*tables, _scored_vertices(spark, data_dir, run_dir))
 
 
-def community_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_recall(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """For each entity that a question names, the five most important others in its community."""
-    graph = read_graph(spark, data_dir).topology()
-    communities, scored = concurrently(spark, lambda: Louvain().run(graph), lambda: PageRank(graph).run())
-    enriched = stage(communities.join(scored.select("node", "pagerank"), "node").drop("node"))
+    enriched = _enriched(spark, data_dir, run_dir).drop("name", "type")
     return retrieval.recall_community_peers(_anchors(enriched, data_dir), enriched)
 
 
-def community_filter_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_filter_candidates(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The candidates, marked by whether they share a community with an entity that the question names."""
-    communities = stage(Louvain().run(read_graph(spark, data_dir)).select("id", "community_id"))
-    candidates = read_table(spark, data_dir, "candidates")
-    return retrieval.mark_community_candidates(candidates, _anchors(communities, data_dir), communities)
+    tables = read_tables(spark, data_dir, "candidates", "questions", "entity_lookup")
+    return retrieval.mark_community_candidates(*tables, _communities(spark, data_dir, run_dir))
 
 
-def two_hop_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_hop_recall(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The twenty most important entities within two hops of those that each question names."""
     graph = read_graph(spark, data_dir).topology()
-    return traversal.recall_two_hops(_anchors(graph.vertices, data_dir), graph, PageRank(graph).run())
+    scored = graph.vertices.join(read_published_run(spark, run_dir), "id") if run_dir else PageRank(graph).run()
+    return traversal.recall_two_hops(_anchors(graph.vertices, data_dir), graph, scored)
 
 
 def mention_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,37 +111,49 @@ def personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return personalized.personalized_pagerank(_anchors(graph.vertices, data_dir), graph)
 
 
-def retrieval_context(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retrieval_context(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dir: str | None = None
+) -> DataFrame:
     """The published prompt context of each question: its entities and the facts among them."""
-    job = enriched_job(spark, data_dir, output_dir)
+    folder = output_folder(spark, output_dir)
     tables = read_tables(spark, data_dir, "questions", "entity_lookup", "candidates", "edges")
-    return publish_json_lines(contexts.build_contexts(*tables, job.read_enriched()), f"{job.output_dir}/contexts")
+    built = contexts.build_contexts(*tables, _enriched(spark, data_dir, run_dir, folder))
+    return publish_json_lines(built, f"{folder}/contexts")
 
 
-def community_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def community_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dir: str | None = None
+) -> DataFrame:
     """A published prompt text for each community, for questions about a subject rather than one entity."""
-    job, edges = enriched_job(spark, data_dir, output_dir), read_table(spark, data_dir, "edges")
-    reports = contexts.build_community_reports(job.summarize(), edges, job.read_enriched())
-    return publish_json_lines(reports, f"{job.output_dir}/community_reports")
+    folder, edges = output_folder(spark, output_dir), read_table(spark, data_dir, "edges")
+    enriched = _enriched(spark, data_dir, run_dir, folder)
+    reports = contexts.build_community_reports(summarize_communities(enriched), edges, enriched)
+    return publish_json_lines(reports, f"{folder}/community_reports")
 
 
-def community_vector_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def community_vector_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dir: str | None = None
+) -> DataFrame:
     """The published community index: one centroid per community, from its members' embeddings."""
-    communities = Louvain().run(read_graph(spark, data_dir))
-    index = community_centroids(communities, read_table(spark, data_dir, "entity_vectors"))
+    index = community_centroids(_communities(spark, data_dir, run_dir), read_table(spark, data_dir, "entity_vectors"))
     return publish_parquet(index, f"{output_folder(spark, output_dir)}/community_index")
 
 
-def community_index_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def community_index_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dir: str | None = None
+) -> DataFrame:
     """The three communities closest in meaning to each question."""
-    centroids = usable_vectors(community_vector_index(spark, data_dir, output_dir), "community_id", "centroid")
+    centroids = usable_vectors(community_vector_index(spark, data_dir, output_dir, run_dir), "community_id", "centroid")
     return nearest_neighbors(_question_vectors(spark, data_dir), centroids, count=3)
 
 
-def embed_community_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def embed_community_summaries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dir: str | None = None
+) -> DataFrame:
     """A published text vector for each community's summary, which also covers communities without embeddings."""
     folder = output_folder(spark, output_dir)
-    return publish_parquet(embed_summaries(community_summary(spark, data_dir, folder)), f"{folder}/summary_vectors")
+    summary = stage(summarize_communities(_enriched(spark, data_dir, run_dir, folder)))
+    return publish_parquet(embed_summaries(summary), f"{folder}/summary_vectors")
 
 
 def nearest_entities_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,11 @@ def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.vertex_degrees(read_graph(spark, data_dir))
 
 
+def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each entity's neighbours are linked to one another; those of a noise entity hardly are."""
+    return structure.count_triangles(read_graph(spark, data_dir))
+
+
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vertices have each degree, showing how skewed the graph is."""
     return structure.degree_distribution(read_graph(spark, data_dir))
@@ -99,8 +104,9 @@ def sample_subgraph(
 
     def publish(fraction: float) -> DataFrame:
         sample = sampler.sample(fraction)
-        write_graph_tables(sample.vertices, sample.edges, f"{folder}/sample_{fraction}")
-        counted = structure.with_edge_counts(sample.vertices, sample.edges)
+        edges = stage(sample.edges) if fraction < 1 else sample.edges
+        write_graph_tables(sample.vertices, edges, f"{folder}/sample_{fraction}")
+        counted = structure.with_edge_counts(sample.vertices, edges)
         return counted.select(F.lit(fraction).alias("fraction"), "id", "out_edges", "in_edges")
 
     return reduce(DataFrame.union, concurrently(spark, *(partial(publish, fraction) for fraction in fractions)))

@@ -61,6 +61,13 @@ SELECT id, in_edges AS in_degree, out_edges AS out_degree, in_edges + out_edges
        (SELECT count(*) FROM adjacent WHERE a = id) AS neighbors
 FROM degrees"""
 
+TRIANGLE_COUNTS = f"""
+WITH {GRAPH}, {ADJACENCY},
+corners AS (SELECT x.a FROM adjacent x JOIN adjacent y ON x.b = y.a JOIN adjacent z ON y.b = z.a AND z.b = x.a),
+counted AS (SELECT id, (SELECT count(*) FROM adjacent WHERE a = id) AS neighbors,
+                   (SELECT count(*) // 2 FROM corners WHERE a = id) AS triangles FROM v)
+SELECT *, 2 * triangles / nullif(neighbors * (neighbors - 1), 0) AS clustering FROM counted"""
+
 DEGREE_DISTRIBUTION = f"""
 WITH {GRAPH}, {_DEGREES}
 SELECT direction, degree, count(*) AS num_vertices,

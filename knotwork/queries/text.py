@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knotwork.operators import aliases, articles, extraction
+from knotwork.operators import aliases, articles, extraction, passages
 from knotwork.operators.evidence import fact_evidence
 from knotwork.operators.keyword_search import search_articles
 from knotwork.operators.pagerank import PageRank
-from knotwork.sources.files import publish_json_lines
+from knotwork.sources.files import publish_json_lines, publish_parquet
 from knotwork.sources.staging import output_folder
 from knotwork.sources.tables import read_graph, read_table, read_tables
 
@@ -37,6 +37,15 @@ def article_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_articles(*read_tables(spark, data_dir, "articles", "questions"))
 
 
+def question_passages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The five article passages that best cover the entities of each question, from a published passage index."""
+    texts, lookup, questions = read_tables(spark, data_dir, "articles", "entity_lookup", "questions")
+    folder = output_folder(spark, output_dir)
+    cut = publish_parquet(passages.cut_passages(articles.clean_articles(texts)), f"{folder}/passages")
+    index = publish_parquet(passages.index_passages(cut, lookup), f"{folder}/passage_entities")
+    return passages.best_passages(questions, lookup, cut, index)
+
+
 def entity_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with the raw names that lead to it."""
     return aliases.list_aliases(*read_tables(spark, data_dir, "vertices", "entity_lookup"))

@@ -41,6 +41,21 @@ SELECT doc_id, entity_id, count(DISTINCT place + len(name)) AS num_mentions, min
 FROM tokens JOIN spelled ON name[1] = word JOIN documents USING (doc_id)
 WHERE list_slice(words, place, place + len(name) - 1) = name GROUP BY ALL"""
 
+BEST_PASSAGES = f"""
+WITH texts AS (SELECT doc_id, string_split(text, ' ') AS tokens FROM ({CLEAN_ARTICLES})),
+passages AS MATERIALIZED (
+    SELECT doc_id, (n // 80 + 1)::INT AS passage_no, array_to_string(tokens[n + 1 : n + 100], ' ') AS passage
+    FROM (SELECT *, unnest(range(0, greatest(len(tokens) - 20, 1), 80)) AS n FROM texts)),
+worded AS MATERIALIZED (SELECT *, ' ' || array_to_string({_words("passage")}, ' ') || ' ' AS words FROM passages),
+spelled AS MATERIALIZED (SELECT entity_id, array_to_string({_words("raw_name")}, ' ') AS name FROM entity_lookup),
+named AS (SELECT DISTINCT doc_id, passage_no, passage, entity_id
+          FROM worded JOIN spelled ON name <> '' AND contains(words, ' ' || name || ' ')),
+weighed AS (SELECT *, ln(1 + (SELECT count(*) FROM passages) / count(*) OVER (PARTITION BY entity_id)) AS w FROM named),
+asked AS (SELECT DISTINCT question_id, entity_id FROM questions JOIN entity_lookup ON list_contains(mentions, raw_name))
+SELECT question_id, {rank_by("sum(w)", "doc_id, passage_no", "question_id")} AS rank,
+       doc_id, passage_no, passage, sum(w) AS score
+FROM asked JOIN weighed USING (entity_id) GROUP BY question_id, doc_id, passage_no, passage QUALIFY rank <= 5"""
+
 KEYWORD_MATCHES = f"""
 WITH {_DOCUMENTS},
 postings AS (

@@ -6,8 +6,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork.sources.filesystem import copy_only_part
+from knotwork.sources.staging import temporary_folder
+
 log = logging.getLogger(__name__)
 
+JSON_DIALECT = {"ignoreNullFields": False}
+
 # RFC 4180 quoting, with nothing trimmed and line breaks inside values left as they are.
 CSV_DIALECT = {
     "header": True,
@@ -31,7 +36,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_json_lines(frame: DataFrame, path: str) -> int:
     """Write UTF-8 JSON Lines with every key present in every record, and return the number of rows."""
     observation = Observation()
-    frame.observe(observation, F.count("*").alias("rows")).write.json(path, mode="overwrite", ignoreNullFields=False)
+    frame.observe(observation, F.count("*").alias("rows")).write.options(**JSON_DIALECT).json(path, mode="overwrite")
     rows = observation.get["rows"]
     log.info("Wrote %d rows to %s", rows, path)
     return rows
@@ -69,3 +74,13 @@ def publish_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write CSV with a header, losing no character, and return what a consumer reads from it."""
     frame.write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path, mode="overwrite")
     return read_csv(frame.sparkSession, path, frame.schema.toDDL())
+
+
+def publish_file(frame: DataFrame, path: str, file_format: str) -> DataFrame:
+    """Write a small table in order as the one `json` or `csv` file `path`, and return what a consumer reads from it."""
+    spark = frame.sparkSession
+    dialect, read = {"json": (JSON_DIALECT, read_json_lines), "csv": (CSV_DIALECT, read_csv)}[file_format]
+    with temporary_folder(spark) as folder:
+        frame.coalesce(1).write.options(**dialect).save(folder, file_format)
+        copy_only_part(spark, folder, path)
+    return read(spark, path, frame.schema.toDDL())

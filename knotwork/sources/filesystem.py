@@ -18,9 +18,17 @@ def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to the folder `path` ran to its end."""
+    """Whether `path` is a single file, or a folder to which a Spark write ran to its end."""
     filesystem, marker = locate(spark, f"{path}/{COMMIT_MARKER}")
-    return filesystem.exists(marker)
+    return filesystem.isFile(marker.getParent()) or filesystem.exists(marker)
+
+
+def copy_only_part(spark: SparkSession, folder: str, path: str) -> None:
+    """Copy the one part file that Spark wrote to `folder` to the file `path`, replacing its contents."""
+    (source, pattern), (target, location) = locate(spark, f"{folder}/part-*"), locate(spark, path)
+    (part,) = source.globStatus(pattern)
+    streams = source.open(part.getPath()), target.create(location, True)
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, spark._jsc.hadoopConfiguration(), True)
 
 
 def committed_folders(spark: SparkSession, path: str) -> list[str]:

@@ -48,6 +48,20 @@ def _staging_folder(shared: str, application_id: str) -> str:
     return folder
 
 
+def _unused_path(spark: SparkSession) -> str:
+    return f"{_staging_folder(shared_folder(spark), spark.sparkContext.applicationId)}/{uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder, which is deleted when the block ends."""
+    path = _unused_path(spark)
+    try:
+        yield path
+    finally:
+        _delete(spark, path)
+
+
 def _track(frame: DataFrame, path: str) -> None:
     if (tracked := _temporary.get()) is not None:
         tracked[frame] = path
@@ -59,7 +73,7 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     The table is read back in `spark`, which is the frame's own session by default.
     """
     spark = spark or frame.sparkSession
-    path = f"{_staging_folder(shared_folder(spark), spark.sparkContext.applicationId)}/{uuid4().hex}"
+    path = _unused_path(spark)
     frame.write.options(**_WRITE_OPTIONS).parquet(path)
     staged = spark.read.schema(frame.schema).parquet(path)
     _track(staged, path)

@@ -26,8 +26,9 @@ def delivery(tmp_path):
     return tmp_path
 
 
-def read_column(folder, name: str) -> list[str]:
-    return [row[name] for part in sorted(folder.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
+def read_column(path, name: str) -> list[str]:
+    parts = [path] if path.is_file() else sorted(path.glob("*.csv"))
+    return [row[name] for part in parts for row in csv.DictReader(part.read_text().splitlines())]
 
 
 def failure(capsys, *argv: str) -> str:
@@ -46,9 +47,9 @@ def test_the_job_runs_step_by_step_with_the_given_parameters(delivery, capsys):
     cli.main([*command, "--step", "score", "--iterations", "2", "--reset-probability", "0.5", "--top", "1"])
     cli.main([*command, "--step", "communities"])
     scores = brute_force.pagerank("ab", [("a", "b")], iterations=2, reset=0.5)
-    enriched = [record.values() for record in read_records(delivery / "out" / "vertices_enriched")]
+    enriched = [record.values() for record in read_records(delivery / "out" / "vertices_enriched.jsonl")]
     assert_rows(enriched, [(vertex, None, None, score, 0) for vertex, score in scores.items()])
-    assert [record["id"] for record in read_records(delivery / "out" / "pagerank_top")] == ["b"]
+    assert [record["id"] for record in read_records(delivery / "out" / "pagerank_top100.jsonl")] == ["b"]
     for step in ("summary", "charts", "check-output"):
         cli.main([*command, "--step", step])
     assert read_column(delivery / "out" / "charts" / "scores", "num_vertices") == ["1", *["0"] * 98, "1"]
@@ -56,9 +57,17 @@ def test_the_job_runs_step_by_step_with_the_given_parameters(delivery, capsys):
 
 def test_both_sweeps_run_on_json_lines(delivery):
     paths = (f"{delivery}/{name}" for name in ("vertices", "edges", "out"))
-    cli.main(["sweep", *paths, "--fractions", "0.5", "--partitions", "3"])
-    assert read_column(delivery / "out" / "scalability_results", "num_vertices") == ["1"]
-    assert read_column(delivery / "out" / "partition_results", "label") == ["3 partitions"]
+    cli.main(["sweep", *paths, "--fractions", "0.5", "--partitions", "3", "--reset-probability", "1"])
+    assert read_column(delivery / "out" / "partition_results.csv", "max_pagerank") == ["1.0"]
+    assert read_column(delivery / "out" / "scalability_results.csv", "num_vertices") == ["1"]
+    assert read_column(delivery / "out" / "partition_results.csv", "label") == ["3 partitions"]
+
+
+def test_retrieval_runs_alone_on_a_published_run(finished_job, any_dir, tmp_path, capsys):
+    assert "No finished run" in failure(capsys, "retrieve", str(tmp_path), any_dir, str(tmp_path))
+    cli.main(["retrieve", finished_job.output_dir, any_dir, str(tmp_path)])
+    origins = {record["origin"] for record in read_records(tmp_path / "retrieved_entities")}
+    assert origins == {"anchor", "candidate", "community"}
 
 
 def test_delivered_files_are_audited_and_merged(delivery):

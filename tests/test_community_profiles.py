@@ -5,11 +5,13 @@ from itertools import combinations
 import pytest
 
 from knotwork.operators import community_profiles
+from knotwork.queries import communities as queries
+from knotwork.queries.shared_sql import GRAPH
 from knotwork.sources.staging import stage
 from knotwork.sources.tables import literal_table
 from tests.support import brute_force
 from tests.support.brute_force import group
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, sql_rows
 from tests.support.datasets import graph_of, table
 
 _rng = random.Random(11)
@@ -37,39 +39,92 @@ def communities(graph):
     return with_communities(graph, HOME)
 
 
-def test_links_between_communities_count_every_crossing_row(graph, communities):
+@pytest.fixture(scope="module")
+def results(run_queries, data_dir):
+    return run_queries(
+        data_dir,
+        queries.louvain_communities,
+        queries.community_links,
+        queries.community_cohesion,
+        queries.bridge_entities,
+        queries.split_large_communities,
+        queries.community_spot_check,
+    )
+
+
+def expected_links(edges, home: dict) -> list[tuple]:
     relations = {}
-    for src, dst, relation, _ in EDGES:
-        if HOME[src] != HOME[dst]:
-            relations.setdefault((HOME[src], HOME[dst]), Counter())[relation] += 1
-    expected = [
+    for src, dst, relation, _ in edges:
+        if home[src] != home[dst]:
+            relations.setdefault((home[src], home[dst]), Counter())[relation] += 1
+    return [
         (*pair, counts.total(), max(sorted(counts.keys() - {None}), key=counts.get, default=None))
         for pair, counts in relations.items()
     ]
-    assert_rows(community_profiles.community_links(graph, communities), expected)
 
 
-def test_cohesion_counts_pieces_and_cut_links(graph, communities):
-    links, expected = brute_force.links_of(PAIRS), []
-    for label, members in group((label, vertex) for vertex, label in HOME.items() if label != -1).items():
+def expected_cohesion(pairs, home: dict) -> list[tuple]:
+    links, expected = brute_force.links_of(pairs), []
+    for label, members in group((label, vertex) for vertex, label in home.items() if label != -1).items():
         inner = [link for link in links if members.issuperset(link)]
         boundary = sum((a in members) != (b in members) for a, b in links)
         degree, pieces = 2 * len(inner) + boundary, set(brute_force.components(members, inner).values())
         conductance = boundary / min(degree, 2 * len(links) - degree)
         expected.append((label, len(members), len(pieces), len(inner), boundary, conductance))
-    assert_rows(community_profiles.community_cohesion(graph, communities), expected)
+    return expected
 
 
-def test_bridges_have_neighbours_in_several_communities(graph, communities):
+def expected_bridges(pairs, home: dict, names: dict) -> list[tuple]:
     expected = []
-    for vertex, others in brute_force.neighbours(PAIRS).items():
-        counts = Counter(HOME[other] for other in others - {vertex})
+    for vertex, others in brute_force.neighbours(pairs).items():
+        counts = Counter(home[other] for other in others - {vertex})
         if len(counts) > 1:
             participation = 1 - sum((count / counts.total()) ** 2 for count in counts.values())
-            expected.append((vertex, vertex, HOME[vertex], counts.total(), len(counts), participation))
+            expected.append((vertex, names[vertex], home[vertex], counts.total(), len(counts), participation))
+    return expected
+
+
+def test_links_between_communities_count_every_crossing_row(graph, communities):
+    assert_rows(community_profiles.community_links(graph, communities), expected_links(EDGES, HOME))
+
+
+def test_cohesion_counts_pieces_and_cut_links(graph, communities):
+    assert_rows(community_profiles.community_cohesion(graph, communities), expected_cohesion(PAIRS, HOME))
+
+
+def test_bridges_have_neighbours_in_several_communities(graph, communities):
+    expected = expected_bridges(PAIRS, HOME, {vertex: vertex for vertex in HOME})
     assert_rows(community_profiles.bridge_vertices(graph, communities), expected)
 
 
+def test_the_queries_profile_the_louvain_partition(results, data_dir):
+    home, edges = dict(results[queries.louvain_communities]), sql_rows(data_dir, f"WITH {GRAPH} FROM e")
+    pairs, names = [edge[:2] for edge in edges], dict(sql_rows(data_dir, f"WITH {GRAPH} SELECT id, name FROM v"))
+    assert_rows(results[queries.community_links], expected_links(edges, home))
+    assert_rows(results[queries.community_cohesion], expected_cohesion(pairs, home))
+    assert_rows(results[queries.bridge_entities], expected_bridges(pairs, home, names))
+
+    members, drawn = group((label, vertex) for vertex, label in home.items()), results[queries.community_spot_check]
+    assert len({row[1] for row in drawn}) == len(drawn) == 20
+    for _, label, size, listed in drawn:
+        known = [names[member] for member in members[label] if names[member] is not None]
+        assert size == len(members[label]) and len(listed) == min(len(known), 10) and set(listed) <= set(known)
+
+
+def test_each_oversized_community_is_split_as_well_as_a_graph_of_its_own(results, data_dir):
+    home, rows = dict(results[queries.louvain_communities]), results[queries.split_large_communities]
+    assert {row.id: row.community_id for row in rows if row.community_id != -1} == home
+    pairs, communities = brute_force.read_pairs(data_dir), group((row.community_id, row) for row in rows)
+    assert max(len(members) for label, members in communities.items() if label != -1) > 100
+    for label, members in communities.items():
+        parts = {row.id: row.subcommunity for row in members}
+        if len(parts) <= 100 or label == -1:
+            assert set(parts.values()) == {0}
+        else:
+            inner = [pair for pair in pairs if parts.keys() >= set(pair)]
+            assert brute_force.modularity(inner, parts) >= brute_force.sequential_modularity(inner) - 0.05
+
+
 def test_only_oversized_communities_are_split(spark):
     sizes = {"a": 8, "b": 6, "c": 4, "d": 4}
     pairs = [(f"{name}{i}", f"{name}{j}") for name, size in sizes.items() for i, j in combinations(range(size), 2)]

@@ -23,6 +23,7 @@ WITHOUT_ROWS = [
     structure.sample_subgraph,
     structure.degree_balanced_layout,
     text.extract_triples,
+    retrieval.retrieve_from_published_run,
     retrieval.community_recall,
     retrieval.community_filter_candidates,
     retrieval.personalized_pagerank,
@@ -52,3 +53,4 @@ def test_no_rows_in_gives_no_rows_out(query_results, query, tables):
 def test_one_row_reports_count_zero(spark, empty_dir):
     assert communities.community_stats(spark, empty_dir).collect() == [(0, 0, 0, None, None, None, None, None)]
     assert enrichment.validate_deliverables(spark, empty_dir).collect() == [(0, 0, 0, 0, 0, 0, 0, 0, False)]
+    assert [row[2:4] for row in enrichment.publish_run(spark, empty_dir).collect()] == [(0, 0)] * 5

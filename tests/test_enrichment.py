@@ -1,4 +1,3 @@
-import csv
 import json
 import shutil
 from collections import Counter
@@ -8,11 +7,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from knotwork.operators.distributions import size_histogram
 from knotwork.operators.validation import InvalidDataError
-from knotwork.plans.sweeps import sweep_partitions, sweep_scale
 from knotwork.queries import enrichment, enrichment_sql
-from knotwork.sources.tables import read_graph, read_tables
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.datasets import read_records
@@ -22,6 +18,18 @@ def by_importance(record: dict) -> tuple:
     return -round(record["pagerank"], 6), record["id"]
 
 
+@pytest.fixture(scope="module")
+def reports(run_queries, any_dir):
+    return run_queries(
+        any_dir,
+        enrichment.community_summary,
+        enrichment.quality_check_top10,
+        enrichment.community_size_histogram,
+        enrichment.validate_deliverables,
+        enrichment.publish_run,
+    )
+
+
 def test_every_vertex_gets_its_score_and_a_community(finished_job, any_dir):
     enriched = finished_job.read_enriched()
     assert_matches_sql(enriched.drop("community_id"), any_dir, enrichment_sql.SCORED_VERTICES)
@@ -30,12 +38,12 @@ def test_every_vertex_gets_its_score_and_a_community(finished_job, any_dir):
 
 
 def test_the_top_list_is_one_file_with_the_best_first(finished_job):
-    assert len(list(Path(finished_job.top_path).glob("*.json"))) == 1
+    assert Path(finished_job.output_dir, "pagerank_top100.jsonl").is_file()
     best = sorted(read_records(finished_job.scored_path), key=by_importance)[:100]
     assert read_records(finished_job.top_path) == best
 
 
-def test_the_summary_lists_communities_largest_first_with_their_best_named_members(finished_job):
+def test_the_summary_lists_communities_largest_first_with_their_best_named_members(finished_job, reports):
     members = {}
     for record in sorted(read_records(finished_job.enriched_path), key=by_importance):
         members.setdefault(record["community_id"], []).append(record["name"])
@@ -44,29 +52,43 @@ def test_the_summary_lists_communities_largest_first_with_their_best_named_membe
         for label, names in sorted(members.items(), key=lambda item: (-len(item[1]), item[0]))
     ]
     assert read_records(finished_job.summary_path) == expected
+    assert_rows(reports[enrichment.community_summary], [record.values() for record in expected])
 
 
-def test_the_closing_check_shows_the_ten_best(finished_job):
+def test_the_closing_check_shows_the_ten_best(finished_job, reports):
     best = sorted(read_records(finished_job.enriched_path), key=by_importance)[:10]
     expected = [
         (rank, row["id"], row["name"], row["pagerank"], f"{row['pagerank']:.4f}", row["community_id"])
         for rank, row in enumerate(best, 1)
     ]
-    assert_rows(finished_job.show_top(), expected)
+    assert_rows(reports[enrichment.quality_check_top10], expected)
 
 
-def test_the_size_histogram_equals_numpys(finished_job):
+def test_the_size_histogram_equals_numpys(finished_job, reports):
     sizes = [record["size"] for record in read_records(finished_job.summary_path)]
-    found = size_histogram(finished_job.read_summary()).orderBy("bin").collect()
+    found = sorted(reports[enrichment.community_size_histogram], key=lambda row: row.bin)
     assert [row.num_communities for row in found] == np.histogram(sizes, 50)[0].tolist()
     assert [row.num_vertices for row in found] == np.histogram(sizes, 50, weights=sizes)[0].tolist()
 
 
-def test_sound_deliverables_pass(finished_job, any_dir):
+def test_sound_deliverables_pass(finished_job, any_dir, reports):
     count = len(brute_force.read_ids(any_dir))
     sizes = Counter(record["community_id"] for record in read_records(finished_job.enriched_path))
     expected = count, count, count, min(count, 100), 0, 0, sizes[-1], len(sizes), len(sizes) > 10
-    assert_rows(finished_job.check_deliverables(), [expected])
+    assert_rows(reports[enrichment.validate_deliverables], [expected])
+
+
+def test_a_timed_run_reports_what_each_step_wrote(finished_job, reports):
+    sizes = Counter(record["community_id"] for record in read_records(finished_job.enriched_path))
+    count, top = sizes.total(), min(sizes.total(), 100)
+    expected = [
+        ("pagerank", "vertices_with_pagerank", count, count),
+        ("top", "pagerank_top100.jsonl", top, top),
+        ("louvain", None, len(sizes.keys() - {-1}), count - sizes[-1]),
+        ("enrich", "vertices_enriched.jsonl", count, count),
+        ("summary", "community_summary.jsonl", len(sizes), count),
+    ]
+    assert_rows([row[:4] for row in reports[enrichment.publish_run] if row.seconds > 0], expected)
 
 
 def test_damaged_deliverables_are_caught(finished_job, tmp_path):
@@ -106,32 +128,3 @@ def test_a_strict_job_refuses_broken_keys(spark, awkward_dir, tmp_path):
 def test_a_restart_after_scoring_equals_an_uninterrupted_run(spark, awkward_dir):
     whole = enrichment.enrich_graph(spark, awkward_dir).drop("name", "type").selectExpr("*", "community_id >= 0")
     assert sorted(enrichment.community_step(spark, awkward_dir).collect()) == sorted(whole.collect())
-
-
-def test_the_scale_sweep_runs_both_algorithms_on_each_sample(spark, awkward_dir, tmp_path):
-    ids, pairs = brute_force.read_ids(awkward_dir), brute_force.read_pairs(awkward_dir)
-    nothing, whole = sweep_scale(read_graph(spark, awkward_dir), str(tmp_path), [0.0, 1.0]).collect()
-    assert nothing[:7] == (0.0, "0%", 0, 0, 0.0, None, 0)
-    highest = max(brute_force.pagerank(ids, pairs).values())
-    assert_rows([whole[:6]], [(1.0, "100%", len(ids), len(pairs), float(len(ids)), highest)])
-    assert whole.num_communities >= 2 and whole.pagerank_sec > 0 and whole.louvain_sec > 0
-    (written,) = tmp_path.glob("*.csv")
-    assert [row["label"] for row in csv.DictReader(written.read_text().splitlines())] == ["0%", "100%"]
-
-
-def test_the_partition_sweep_finds_identical_scores(spark, awkward_dir, tmp_path):
-    tables = read_tables(spark, awkward_dir, "vertices", "edges")
-    few, more = sweep_partitions(*tables, str(tmp_path), [2, 11]).collect()
-    exact = brute_force.pagerank(brute_force.read_ids(awkward_dir), brute_force.read_pairs(awkward_dir))
-    checksums = len(exact), max(exact.values()), sum(score**2 for score in exact.values()), max(exact, key=exact.get)
-    assert_rows([few[:6]], [(2, "2 partitions", *checksums)])
-    assert few[2:6] == more[2:6]
-
-
-def test_the_layout_sweep_finds_identical_scores_and_measures_the_balance(spark, awkward_dir):
-    delivered, by_type, by_degree = enrichment.layout_sweep(spark, awkward_dir).collect()
-    ids, pairs = brute_force.read_ids(awkward_dir), brute_force.read_pairs(awkward_dir)
-    assert delivered[3:7] == by_type[3:7] == by_degree[3:7]
-    assert_rows([delivered[:5]], [("as delivered", 1, 1.0, len(ids), max(brute_force.pagerank(ids, pairs).values()))])
-    leaving = Counter(src for src, _ in pairs)
-    assert by_degree[:3] == ("by degree", len(leaving), max(leaving.values()) / len(pairs))

@@ -1,6 +1,7 @@
 import logging
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -65,6 +66,19 @@ def test_settled_scores_are_within_the_tolerance_even_where_rank_is_trapped(spar
     assert sum(found.values()) == pytest.approx(len(found))
 
 
+def test_the_converged_query_is_within_half_a_percent_of_the_limit(spark, small_dir):
+    limit = brute_force.pagerank(brute_force.read_ids(small_dir), brute_force.read_pairs(small_dir), iterations=300)
+    assert scores(scoring.pagerank_converged(spark, small_dir)) == pytest.approx(limit, rel=0.005)
+
+
+def test_a_long_run_keeps_only_its_last_block(toy):
+    pagerank = PageRank(toy)
+    folder = Path(urlparse(toy.edges.inputFiles()[0]).path).parents[1]
+    before = len(list(folder.iterdir()))
+    pagerank.run(21)
+    assert len(list(folder.iterdir())) == before + 1
+
+
 def test_confidence_weights_act_like_repeated_edges(spark):
     quarters = {("a", "b", "r", "seed"): 4, ("a", "b", "r", "extracted"): 3, ("a", "c", "r", "extracted"): 1}
     quarters |= {("a", "a", None, None): 2, ("c", "a", "r", "seed"): 4}

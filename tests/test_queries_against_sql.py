@@ -46,6 +46,7 @@ STATEMENTS = {
     structure.vertex_id_audit: structure_sql.MISMATCHED_VERTEX_IDS,
     structure.undirected_edges: structure_sql.UNDIRECTED_EDGES,
     structure.vertex_degrees: structure_sql.VERTEX_DEGREES,
+    structure.triangle_counts: structure_sql.TRIANGLE_COUNTS,
     structure.degree_distribution: structure_sql.DEGREE_DISTRIBUTION,
     structure.relation_profile: structure_sql.RELATION_PROFILE,
     structure.source_agreement: structure_sql.SOURCE_AGREEMENT,
@@ -64,6 +65,7 @@ STATEMENTS = {
     text.edge_evidence: text_sql.FACT_EVIDENCE,
     text.link_article_mentions: text_sql.ARTICLE_MENTIONS,
     text.article_keyword_search: text_sql.KEYWORD_MATCHES,
+    text.question_passages: text_sql.BEST_PASSAGES,
     text.entity_aliases: text_sql.ENTITY_ALIASES,
     text.disambiguate_aliases: text_sql.DISAMBIGUATED_ALIASES,
     text.suggest_aliases: text_sql.SUGGESTED_ALIASES,

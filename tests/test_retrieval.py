@@ -3,12 +3,12 @@ from itertools import combinations
 
 import pytest
 
-from knotwork.operators import contexts, retrieval
+from knotwork.operators import traversal
+from knotwork.operators.validation import InvalidDataError
+from knotwork.plans.enrichment import read_published_run
 from knotwork.queries import retrieval as queries
 from knotwork.queries import retrieval_sql
 from knotwork.queries.shared_sql import GRAPH
-from knotwork.sources.staging import stage
-from knotwork.sources.tables import read_table, read_tables
 from tests.support import brute_force
 from tests.support.brute_force import group
 from tests.support.compare import assert_matches_sql, assert_rows, sql_rows
@@ -21,9 +21,15 @@ def vertices(finished_job):
 
 
 @pytest.fixture(scope="module")
-def anchors(spark, any_dir, finished_job):
-    tables = read_tables(spark, any_dir, "questions", "entity_lookup")
-    return stage(retrieval.find_anchors(*tables, finished_job.read_enriched().select("id", "community_id")))
+def results(run_queries, any_dir):
+    return run_queries(
+        any_dir,
+        queries.community_recall,
+        queries.community_filter_candidates,
+        queries.retrieval_context,
+        queries.community_reports,
+        queries.retrieve_from_published_run,
+    )
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +43,16 @@ def expected_peers(any_dir, vertices):
     return rows
 
 
+@pytest.fixture(scope="module")
+def reached(any_dir, expected_peers):
+    """Each question's entities, for each way of reaching them."""
+    return {
+        "anchor": brute_force.read_anchors(any_dir),
+        "candidate": group((row[0], row[2]) for row in sql_rows(any_dir, retrieval_sql.CANDIDATES_BY_FUSION)),
+        "community": group((row[0], row[3]) for row in expected_peers),
+    }
+
+
 @pytest.fixture(scope="module")
 def fact_lines(any_dir, vertices):
     """(src, dst, text) for every fact, the most important first."""
@@ -57,11 +73,11 @@ def tables_around(folder, pairs, mentions) -> str:
     )
 
 
-def test_community_peers_are_the_best_other_members(anchors, finished_job, expected_peers):
-    assert_rows(retrieval.recall_community_peers(anchors, finished_job.read_enriched()), expected_peers)
+def test_community_peers_are_the_best_other_members(results, expected_peers):
+    assert_rows(results[queries.community_recall], expected_peers)
 
 
-def test_candidates_are_kept_when_they_share_an_anchors_community(spark, any_dir, anchors, finished_job, vertices):
+def test_candidates_are_kept_when_they_share_an_anchors_community(results, any_dir, vertices):
     named, expected = brute_force.read_anchors(any_dir), []
     best = "max(similarity) FILTER (isfinite(similarity))"
     pairs = sql_rows(any_dir, f"SELECT question_id, entity_id, {best} FROM candidates GROUP BY ALL")
@@ -70,31 +86,55 @@ def test_candidates_are_kept_when_they_share_an_anchors_community(spark, any_dir
             homes = {vertices[anchor].community_id for anchor in named[question]} - {-1}
             is_anchor, community = entity in named[question], vertices[entity].community_id
             expected.append((question, entity, similarity, is_anchor, community, is_anchor or community in homes))
-    candidates = read_table(spark, any_dir, "candidates")
-    assert_rows(retrieval.mark_community_candidates(candidates, anchors, finished_job.read_enriched()), expected)
+    assert_rows(results[queries.community_filter_candidates], expected)
 
 
-def test_a_context_lists_the_facts_among_its_entities(spark, any_dir, finished_job, fact_lines, expected_peers):
-    named = brute_force.read_anchors(any_dir)
-    fused = group((row[0], row[2]) for row in sql_rows(any_dir, retrieval_sql.CANDIDATES_BY_FUSION))
-    peers = group((row[0], row[3]) for row in expected_peers)
-    expected = []
+def test_a_context_lists_the_facts_among_its_entities(results, any_dir, fact_lines, reached):
+    (named, fused, peers), expected = reached.values(), []
     for (question,) in sql_rows(any_dir, "SELECT question_id FROM questions"):
         members = named[question] | fused[question] | peers[question]
         lines = [line for src, dst, line in fact_lines if {src, dst} <= members]
         expected.append((question, len(named[question]), sorted(members), len(lines), "\n".join(lines)))
-    tables = read_tables(spark, any_dir, "questions", "entity_lookup", "candidates", "edges")
-    assert_rows(contexts.build_contexts(*tables, finished_job.read_enriched()), expected)
+    assert_rows(results[queries.retrieval_context], expected)
 
 
-def test_a_report_lists_the_best_facts_inside_its_community(spark, any_dir, finished_job, vertices, fact_lines):
+def test_retrieved_entities_have_their_first_origin_and_their_rank(results, any_dir, vertices, reached):
+    expected = []
+    for (question,) in sql_rows(any_dir, "SELECT question_id FROM questions"):
+        origins = {entity: origin for origin, found in reversed(reached.items()) for entity in found[question]}
+        ordered = sorted(map(vertices.get, origins), key=lambda row: (-round(row.pagerank, 6), row.id))
+        for rank, row in enumerate(ordered, 1):
+            expected.append((question, row.id, origins[row.id], rank, row.name, row.pagerank, row.community_id))
+    assert_rows(results[queries.retrieve_from_published_run], expected)
+
+
+def test_a_published_run_gives_the_same_rows_without_scoring_again(spark, any_dir, finished_job, results, monkeypatch):
+    for algorithm in ("pagerank.PageRank.__init__", "louvain.Louvain.run"):
+        monkeypatch.setattr(f"knotwork.operators.{algorithm}", None)
+    for query, rows in results.items():
+        assert_rows(query(spark, any_dir, run_dir=finished_job.output_dir), rows)
+    for query, sql in (
+        (queries.fuse_similarity_pagerank, retrieval_sql.CANDIDATES_BY_FUSION),
+        (queries.two_hop_recall, retrieval_sql.ENTITIES_WITHIN_TWO_HOPS),
+    ):
+        assert_matches_sql(query(spark, any_dir, run_dir=finished_job.output_dir), any_dir, sql)
+
+
+def test_a_run_that_is_missing_or_lacks_communities_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="vertices_enriched.jsonl"):
+        read_published_run(spark, str(tmp_path))
+    (tmp_path / "vertices_enriched.jsonl").write_text('{"id": "a", "pagerank": 1.0}')
+    with pytest.raises(InvalidDataError, match="1 without community_id"):
+        read_published_run(spark, str(tmp_path))
+
+
+def test_a_report_lists_the_best_facts_inside_its_community(results, finished_job, vertices, fact_lines):
     summary, inner = finished_job.read_summary(), {row.community_id: [] for row in vertices.values()}
     for src, dst, line in fact_lines:
         if vertices[src].community_id == vertices[dst].community_id:
             inner[vertices[src].community_id].append(line)
     expected = [(*row, "\n".join(inner[row.community_id][:10])) for row in summary.collect() if row.community_id != -1]
-    edges = read_table(spark, any_dir, "edges")
-    assert_rows(contexts.build_community_reports(summary, edges, finished_job.read_enriched()), expected)
+    assert_rows(results[queries.community_reports], expected)
 
 
 def test_two_hop_recall_loses_nothing_when_anchors_crowd_out_a_hubs_best_neighbours(spark, tmp_path):
@@ -104,6 +144,18 @@ def test_two_hop_recall_loses_nothing_when_anchors_crowd_out_a_hubs_best_neighbo
     assert_matches_sql(queries.two_hop_recall(spark, folder), folder, retrieval_sql.ENTITIES_WITHIN_TWO_HOPS)
 
 
+def test_a_question_with_many_anchors_does_not_expand_a_hub_in_full(spark, tmp_path, monkeypatch):
+    def counting(*arguments):
+        offered.append(shortlisted(*arguments).count())
+        return shortlisted(*arguments)
+
+    offered, shortlisted, leaves = [], traversal._shortlisted_nearby, [f"leaf{n:04}" for n in range(9000)]
+    monkeypatch.setattr(traversal, "_shortlisted_nearby", counting)
+    folder = tables_around(tmp_path, [(leaf, "hub") for leaf in leaves], [leaves[::100]])
+    assert_matches_sql(queries.two_hop_recall(spark, folder), folder, retrieval_sql.ENTITIES_WITHIN_TWO_HOPS)
+    assert offered == [90 * 40]
+
+
 def test_the_smallest_of_many_shortest_paths_is_chosen_from_either_end(spark, tmp_path):
     rng, ids = random.Random(4), [f"v{n:02}" for n in range(60)]
     pairs = [(rng.choice(ids), rng.choice(rng.choice([ids, ids[10:13]]))) for _ in range(130)]
@@ -128,3 +180,10 @@ def test_personalized_scores_keep_their_error_bound(spark, any_dir):
 def test_personalized_scores_keep_mass_that_spreads_thin_and_gathers_again(spark, tmp_path):
     pairs = [pair for n in range(3000) for pair in (("list", f"item{n}"), (f"item{n}", "country"))]
     assert_walk_scores(spark, tables_around(tmp_path, [*pairs, ("country", "country")], [["list"], ["item0", "list"]]))
+
+
+def test_a_part_that_no_anchor_reaches_adds_no_walk_scores(spark, tmp_path, staged_rows):
+    upstream = [(f"far{n}", f"far{(n + stride) % 500}") for n in range(500) for stride in (1, 7)]
+    assert_walk_scores(spark, tables_around(tmp_path, [("a", "b"), ("b", "a"), ("far0", "a"), *upstream], [["a"]]))
+    # Only the graph itself, as vertices and as shares, is larger than the scores between `a` and `b`.
+    assert [count for count in staged_rows if count > 4] == [502, 1003]

@@ -3,10 +3,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from knotwork.operators import embeddings
+from knotwork.functions.similarity import promising_cells
+from knotwork.operators import embeddings, vector_search
 from knotwork.operators.vector_search import nearest_neighbors, usable_vectors
 from knotwork.queries import learning, retrieval
-from knotwork.sources.tables import literal_table, read_table
+from knotwork.sources.tables import literal_table
 from tests.support import brute_force
 from tests.support.brute_force import group, unit_vectors
 from tests.support.compare import sql_rows
@@ -14,7 +15,7 @@ from tests.support.datasets import graph_of
 
 
 def assert_good_search(found, queries: dict, items: dict, count: int) -> None:
-    matrix, results, hits = np.stack(list(items.values())), group((row[0], row[1:]) for row in found.collect()), []
+    matrix, results, hits = np.stack(list(items.values())), group((row[0], row[1:]) for row in found), []
     count = min(count, len(items))
     assert results.keys() == queries.keys()
     for query, rows in results.items():
@@ -33,7 +34,8 @@ def question_vectors(folder: str) -> dict:
 def test_nearest_entities_are_mostly_the_true_ones(spark, request, tables):
     folder = request.getfixturevalue(tables)
     entities = unit_vectors(sql_rows(folder, "FROM entity_vectors WHERE entity_id IN (SELECT id FROM vertices)"))
-    assert_good_search(retrieval.nearest_entities_approx(spark, folder), question_vectors(folder), entities, 10)
+    found = retrieval.nearest_entities_approx(spark, folder).collect()
+    assert_good_search(found, question_vectors(folder), entities, 10)
 
 
 def test_search_copes_with_unclustered_vectors_many_copies_and_small_tiles(spark):
@@ -44,29 +46,44 @@ def test_search_copes_with_unclustered_vectors_many_copies_and_small_tiles(spark
         usable_vectors(literal_table(spark, rows, f"{key} bigint, embedding array<double>"), key, "embedding")
         for key, rows in (("asked", queries), ("found", items))
     ]
-    assert_good_search(nearest_neighbors(*frames, 5, tile_side=30), unit_vectors(queries), unit_vectors(items), 5)
+    found = nearest_neighbors(*frames, 5, tile_side=30).collect()
+    assert_good_search(found, unit_vectors(queries), unit_vectors(items), 5)
 
 
-def test_the_community_index_averages_unit_vectors_and_can_be_searched(spark, any_dir, finished_job):
+def test_centroids_are_trained_on_all_items(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "MAX_CELLS", 1)
+    items = np.random.default_rng(7).normal(size=(5000, 32))
+    frame = literal_table(spark, list(enumerate(items.tolist())), "item bigint, vector array<double>")
+    mean = items.mean(axis=0)
+    assert vector_search._train_centroids(frame, len(items))[0] == pytest.approx(mean / np.linalg.norm(mean))
+
+
+def test_a_query_between_cells_probes_more_of_them_than_one_inside_a_cell():
+    axes = np.eye(32)
+    inside, between = promising_cells([axes[0], axes[:4].sum(axis=0) / 2], 0.9 * axes, np.full(32, 100), 10, 0.97)
+    assert list(inside) == [0] and sorted(between) == [0, 1, 2, 3]
+
+
+def test_the_community_index_averages_unit_vectors_and_can_be_searched(run_queries, any_dir, finished_job):
     enriched, vectors = finished_job.read_enriched(), unit_vectors(sql_rows(any_dir, "FROM entity_vectors"))
     members = group(enriched.where("community_id != -1").select("community_id", "id").collect())
-    index = embeddings.community_centroids(enriched, read_table(spark, any_dir, "entity_vectors"))
-    rows = index.collect()
+    index = retrieval.community_vector_index
+    results = run_queries(any_dir, index, retrieval.community_index_search)
+    rows = results[index]
     assert {row.community_id for row in rows} == {label for label, ids in members.items() if ids & vectors.keys()}
     for label, size, num_vectors, centroid in rows:
         own = [vectors[member] for member in members[label] & vectors.keys()]
         assert (size, num_vectors) == (len(members[label]), len(own))
         assert centroid == pytest.approx(np.mean(own, axis=0))
 
-    questions = usable_vectors(read_table(spark, any_dir, "questions"), "question_id", "embedding")
-    found = nearest_neighbors(questions, usable_vectors(index, "community_id", "centroid"), 3)
+    found = results[retrieval.community_index_search]
     assert_good_search(found, question_vectors(any_dir), unit_vectors((row[0], row[3]) for row in rows), 3)
 
 
 @pytest.mark.parametrize("any_dir", ["data_dir"], indirect=True)
-def test_a_members_name_finds_its_communitys_summary(finished_job):
+def test_a_members_name_finds_its_communitys_summary(spark, any_dir, finished_job):
     summary = finished_job.read_summary()
-    embedded = embeddings.embed_summaries(summary)
+    embedded = retrieval.embed_community_summaries(spark, any_dir)
     index = dict(embedded.select("community_id", "embedding").dropna().collect())
     assert np.linalg.norm(list(index.values()), axis=1) == pytest.approx(1, abs=1e-4)
     names = summary.where("community_id != -1").selectExpr("community_id", "get(top_members, 0) AS text")
