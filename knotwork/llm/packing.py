@@ -17,13 +17,17 @@ from knotwork.llm.scratch import scratch_space
 from knotwork.operators.relational import number_rows
 from knotwork.sources.staging import stage, temporary_stages
 
+# Pieces are classed by how many of them fit a sequence: one, two, or more. Finer classes would pack a little tighter,
+# and each would cost about one more round.
+LONG_CLASSES = 2
+
 
 def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add the `sequence_id` of each piece and its `offset` there, so that no sequence holds more than `capacity`.
 
-    Offsets run from 0 without gaps, longest piece first. Every row is a piece of its own, and pieces of equal `length`
-    are placed in the order of the input. A length that is null, below 1 or above `capacity` cannot be placed and gets
-    nulls. Sequence ids need not be consecutive.
+    Offsets run from 0 without gaps, longest piece first. Every row is a piece of its own, and ties in `length` are
+    broken by a hash of the row's place in the input. A length that is null, below 1 or above `capacity` cannot be
+    placed and gets nulls. Sequence ids need not be consecutive.
     """
     serial = spare_name(pieces, "serial")
     with scratch_space(pieces.sparkSession) as keep:
@@ -68,10 +72,15 @@ def _place(state: DataFrame, capacity: int) -> DataFrame:
 
 
 def _sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
-    """How many more sequences it takes at least, by the volume or by the number of the pieces above any size."""
+    """How many more sequences it takes at least, by the volume or by the number of the pieces above any size.
+
+    Only the longest class of waiting pieces counts. Its sequences have gaps that shorter pieces should fill before any
+    is opened for them.
+    """
     capacity, sizes, lengths = len(gaps) - 1, np.arange(len(gaps)), np.flatnonzero(waiting)
-    open_sizes = np.flatnonzero(gaps)
-    volume = _at_or_above((waiting - gaps) * sizes).max()
+    per_sequence = np.minimum(capacity // lengths, LONG_CLASSES + 1)
+    lengths, open_sizes = lengths[per_sequence == per_sequence[-1]], np.flatnonzero(gaps)
+    volume = _at_or_above((waiting - gaps) * sizes)[lengths].max()
     room = np.array([gaps[open_sizes] @ (open_sizes // length) for length in lengths])
     number = _at_or_above(waiting)[lengths] - room
     return int(max(0, -(-volume // capacity), (-(-number // (capacity // lengths))).max()))
@@ -103,8 +112,10 @@ def _match(state: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataFrame
     depth = F.when(F.col("is_gap"), position + 1 - 2 * by_size(_at_or_above(waiting) - waiting))
     depth = depth.otherwise(2 * by_size(_at_or_above(bids)) - position)
     successor = F.lag("id").over(Window.partitionBy(depth).orderBy(position))
+    # A gap's bids stay together and so get pieces of like length. The hash keeps the copies of a document apart.
+    order = [F.desc("size"), F.desc("is_gap"), F.xxhash64("id")]
     with temporary_stages() as keep:
-        swept = number_rows(rows, [F.desc("size"), F.desc("is_gap"), "bid", "id"], "position")
+        swept = number_rows(rows, order, "position")
         sequence_id = F.when(F.col("is_gap"), F.col("id")).otherwise(successor)
         return keep(stage(swept.select(*state.columns, sequence_id.alias("sequence_id"))))
 

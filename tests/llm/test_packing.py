@@ -50,6 +50,8 @@ def count_valid_sequences(packed, capacity: int) -> int:
 @pytest.mark.parametrize("name, by_word", [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
     tricky = ["it's 'll é ́e ΟΔΟΣ İ 12.5%", "a<|endoftext|>b <|ENDOFTEXT|>", "x" * 5000, "the " * 63, "the " * 64]
+    rng, characters = random.Random(1), [*"asÉßÿ'.,!#$1 <|>\u0301\u00a0", "'s", "<|endoftext|>"]
+    tricky += ["".join(rng.choices(characters, k=60)) for _ in range(500)]
     rows = [*ODD_ROWS, *enumerate(tricky), (99, prose(1, 30_000))]
     pieces = tokenize_into_pieces(texts_table(spark, rows), tokenizer_path(name), 64, 0, by_word)
     assert_rows(pieces, expected_pieces(rows, 64, tokenizer_path(name)))
@@ -70,7 +72,7 @@ def test_the_plan_covers_every_piece_and_wastes_little(spark, data_dir):
     assert count_valid_sequences(packed, 2048) <= 1.01 * best_fit_decreasing((row.length for row in packed), 2048)
 
 
-@pytest.mark.parametrize("choices", [[1], [51], [1, 2, 3, 60], range(1, 101)], ids=["tiny", "over half", "mixed", "uniform"])
+@pytest.mark.parametrize("choices", [[1], [51], [1, 2, 3, 60], range(1, 101), range(25, 54)], ids=str)
 def test_many_ties_are_packed_about_as_well_as_one_by_one(spark, settings, choices):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "5"})
     lengths = random.Random(1).choices(choices, k=3000)
