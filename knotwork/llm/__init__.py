@@ -1,5 +1,6 @@
 """Preparing text for training language models: filters, deduplication, mixing, packing, search and archives.
 
 Operators take and return DataFrames. Those that judge rows return every input row, repeats included, with their
-findings in further columns. An input column with the name of a finding is replaced; all others pass through.
+findings in further columns. An input column with the name of a finding is replaced; all others pass through. Several
+operators read their input more than once, so it must give the same rows each time, as a stored table does.
 """

@@ -5,7 +5,7 @@ searched, in tasks that hold one shard of a list and one block of queries.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil, sqrt
 
@@ -79,6 +79,13 @@ class VectorIndex:
             late = self._search_lists(bounded, first, skip_own)
             return keep(stage(self._best(late.unionByName(early.drop("rank")))))
 
+    def recall(self, queries: DataFrame) -> float | None:
+        """The share of the true neighbours that `search` finds, against a search of all lists without any test."""
+        untested = replace(self.scan, plausible_shares=[])
+        truth = replace(self, scan=untested, probes=len(self.centroids)).search(queries)
+        found = self.search(queries).select("query_id", "vec_id", F.lit(1.0).alias("found"))
+        return truth.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("found", F.lit(0.0)))).first()[0]
+
     def _best(self, hits: DataFrame) -> DataFrame:
         ranked = top_per_group(hits, "query_id", [F.desc("score"), F.asc("vec_id")], self.settings.neighbors)
         return ranked.select("query_id", "rank", "vec_id", "score")

@@ -1,6 +1,14 @@
 from knotwork.llm import queries
 from knotwork.llm.licenses import scan_licenses
-from tests.llm.support import ODD_ROWS, assert_native, physical_plan, prose, read_rows, texts_table, with_clashing_columns
+from tests.llm.support import (
+    ODD_ROWS,
+    assert_native,
+    physical_plan,
+    prose,
+    read_rows,
+    texts_table,
+    with_clashing_columns,
+)
 from tests.support.compare import assert_rows
 
 BSD_OPENING = """ * Copyright (c) 2001 A Made-Up Holder. All rights reserved.
@@ -42,7 +50,8 @@ def test_the_most_restrictive_licence_governs_wherever_it_stands(spark):
     text = f"Released under the MIT License. {prose(1, 100_000)}\nLicensed under CC BY-NC 4.0."
     documents = with_clashing_columns(texts_table(spark, [(1, text)]).repartition(1), "license", "category")
     found = scan_licenses(documents).where("category IS NOT NULL").first()
-    assert (found.license, found.category, found.licenses) == ("CC-BY-NC-4.0", "non_commercial", ["CC-BY-NC-4.0", "MIT"])
+    assert (found.license, found.category) == ("CC-BY-NC-4.0", "non_commercial")
+    assert found.licenses == ["CC-BY-NC-4.0", "MIT"]
     assert found.sentence_ids == ["grants_MIT", "grants_CC-BY-NC-4.0"]
 
 

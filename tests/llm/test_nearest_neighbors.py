@@ -27,7 +27,8 @@ def recall_of(found, rows, query_ids) -> float:
         result = sorted(result, key=lambda row: (-row.score, row.vec_id))
         assert [row.rank for row in result] == list(range(1, 21))
         assert [row.score for row in result] == pytest.approx([scores[row.vec_id] for row in result], rel=1e-12)
-        hits += len({row.vec_id for row in result} & set(sorted(scores, key=lambda other: (-scores[other], other))[:20]))
+        nearest = sorted(scores, key=lambda other: (-scores[other], other))[:20]
+        hits += sum(row.vec_id in nearest for row in result)
     return hits / (20 * len(results))
 
 
@@ -39,13 +40,16 @@ def test_recall_against_brute_force(spark, data_dir):
 
 def test_recall_with_a_small_sample_uneven_lengths_and_a_third_of_the_rows_equal(spark):
     rng = np.random.default_rng(1)
-    matrix = (rng.normal(size=(30, 40))[rng.integers(30, size=4500)] + rng.normal(size=(4500, 40)) / 2) * rng.lognormal(0, 0.3, (4500, 1))
+    matrix = rng.normal(size=(30, 40))[rng.integers(30, size=4500)] + rng.normal(size=(4500, 40)) / 2
+    matrix *= rng.lognormal(0, 0.3, (4500, 1))
     matrix[::3] = matrix[0]
     rows = list(enumerate(matrix.tolist()))
     vectors = vectors_table(spark, rows)
     index = build_index(vectors, IndexSettings(sample_size=1500, shard_rows=100, block_width=8))
     assert index.shards_per_list.max() >= 15 and index.shards.selectExpr("sum(length(ids))").first()[0] == 8 * 4500
-    assert recall_of(index.search(vectors.where("vec_id % 10 = 0")).collect(), rows, range(0, 4500, 10)) >= 0.93
+    asked = vectors.where("vec_id % 10 = 0")
+    recall = recall_of(index.search(asked).collect(), rows, range(0, 4500, 10))
+    assert recall >= 0.93 and index.recall(asked) == pytest.approx(recall)
 
 
 def test_the_tests_abandon_most_candidates_early_and_hardly_any_true_neighbour():
@@ -63,9 +67,10 @@ def test_the_tests_abandon_most_candidates_early_and_hardly_any_true_neighbour()
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    unusable = [(10, None), (11, []), (12, [0.0, 0.0]), (13, [1.0, None]), (14, [math.nan, 1.0]), (15, [-math.inf, 1.0])]
+    unusable = enumerate([None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]], 10)
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0]), (2, [5.0, 5.0])]
-    vectors = with_clashing_columns(vectors_table(spark, [*unusable, *usable, (None, [9.0, 9.0])]), "score", "list", "floor")
+    vectors = vectors_table(spark, [*unusable, *usable, (None, [9.0, 9.0])])
+    vectors = with_clashing_columns(vectors, "score", "list", "floor")
     expected = [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (2, 1, 3, 4.0), (2, 2, 1, 2.0), (3, 1, 2, 4.0), (3, 2, 1, 2.0)]
     assert_rows(build_index(vectors).search(vectors), expected)
 

@@ -30,7 +30,8 @@ def test_verdicts_equal_sql_and_agree_with_the_labels(spark, data_dir):
 
 def test_odd_and_highly_repetitive_texts_equal_sql(spark, tmp_path):
     rng, pieces = random.Random(1), ["a", "b", "É#", "the", "😀", " ", " ", " ", "\n", "\r\n", "\t", "\u00a0"]
-    texts = ["".join(rng.choices(pieces, k=rng.randrange(300))) for _ in range(300)] + ["a a a", "a a a a", "x\n\n\nx\n"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(300))) for _ in range(300)]
+    texts += ["a a a", "a a a a", "x\n\n\nx\n"]
     folder = write_table(texts_table(spark, [*enumerate(texts), *ODD_ROWS]), tmp_path, "documents")
     assert_matches_sql(queries.quality_verdicts(spark, folder), folder, "documents", queries_sql.QUALITY_VERDICTS)
 

@@ -30,7 +30,8 @@ def repeated_ranges(texts: list[str | None], window: int) -> list[list[tuple]]:
 def assert_marks_are_exact(spark, rows, window, **options):
     marked = mark_repeats(texts_table(spark, rows), window, **options).collect()
     expected = zip(rows, repeated_ranges([text for _, text in rows], window))
-    assert_rows([(*row[:2], list(map(tuple, row.repeats))) for row in marked], [(*row, spans) for row, spans in expected])
+    found = [(*row[:2], list(map(tuple, row.repeats))) for row in marked]
+    assert_rows(found, [(*row, spans) for row, spans in expected])
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:
@@ -49,7 +50,9 @@ def test_passages_copies_and_periodic_text_at_the_usual_threshold(spark):
     assert_marks_are_exact(spark, [*enumerate(texts), *ODD_ROWS, (7, prose(7, 80)), (7, prose(7, 80))], 400)
 
 
-@pytest.mark.parametrize("window, seed_bytes, alphabet", [(1, 50, "ab"), (13, 2, "ab"), (37, 10, "abc"), (64, 50, "abé ")])
+@pytest.mark.parametrize(
+    "window, seed_bytes, alphabet", [(1, 50, "ab"), (13, 2, "ab"), (37, 10, "abc"), (64, 50, "abé ")]
+)
 def test_tangled_repeats_whose_anchors_span_many_partitions(spark, settings, window, seed_bytes, alphabet):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"})
     rng = random.Random(window)
@@ -62,20 +65,23 @@ def test_a_repeat_is_found_across_the_pieces_of_a_very_long_text(spark):
     long = prose(1, 200_000).encode("ascii", "ignore").decode()
     seam = repeat_candidates._BYTES_AT_ONCE
     rows = [(1, long), (2, f"#{long[seam - 150 : seam + 450]}#"), (3, f"#{long[-400:]}")]
-    found = {row.doc_id: list(map(tuple, row.repeats)) for row in mark_repeats(texts_table(spark, rows)).drop("text").collect()}
+    marked = mark_repeats(texts_table(spark, rows)).drop("text").collect()
+    found = {row.doc_id: list(map(tuple, row.repeats)) for row in marked}
     assert found == {1: [(seam - 150, seam + 450), (len(long) - 400, len(long))], 2: [(1, 601)], 3: [(1, 401)]}
 
 
 def test_doubling_from_single_bytes_ranks_all_positions(spark):
-    text = b"abracadabra abracadabrx"
-    strings = literal_table(spark, [(0, text, list(range(len(text) - 6)), 1)], "string_id long, bytes binary, starts array<int>, copies long")
-    assert sorted(row.position for row in repeated_positions(strings, 7, seed_bytes=1).collect()) == [0, 1, 2, 3, 12, 13, 14, 15]
+    text, schema = b"abracadabra abracadabrx", "string_id long, bytes binary, starts array<int>, copies long"
+    strings = literal_table(spark, [(0, text, list(range(len(text) - 6)), 1)], schema)
+    repeated = repeated_positions(strings, 7, seed_bytes=1).collect()
+    assert sorted(row.position for row in repeated) == [0, 1, 2, 3, 12, 13, 14, 15]
 
 
 def test_removal_keeps_valid_text_and_all_other_columns(spark):
     shared = "0123456789abcdef"
     rows = [(1, f"left é{shared}é right"), (2, f"LEFT ĩ{shared}è RIGHT"), (3, shared), (4, None), (5, ""), (6, "short")]
-    documents = with_clashing_columns(texts_table(spark, rows).selectExpr("*", "-1L AS n_chars"), "key", "repeats", "rest")
+    documents = texts_table(spark, rows).selectExpr("*", "-1L AS n_chars")
+    documents = with_clashing_columns(documents, "key", "repeats", "rest")
     cleaned = remove_repeats(documents, 16, length_column="n_chars")
     assert cleaned.dtypes == documents.dtypes
     expected = [(1, "left  right", 11), (2, "LEFT  RIGHT", 11), (4, None, -1), (5, "", -1), (6, "short", -1)]
