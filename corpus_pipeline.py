@@ -5,15 +5,18 @@ last return the columns of `documents`; further input columns are dropped. Ids m
 in give no rows out.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
-from knotwork.llm.packing import pack_best_fit
+from knotwork.llm.packing import assemble_sequences, pack_best_fit
 from knotwork.llm.quality_rules import apply_quality_rules
 from knotwork.llm.queries import SEQUENCE_TOKENS, TRAINING_MIX, training_pieces
 from knotwork.llm.repeats import remove_repeats
 from knotwork.llm.scratch import scratch_space
 from knotwork.llm.simhash import SimHash
 from knotwork.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
+from knotwork.session import build_session
 from knotwork.sources.staging import discard, stage, temporary_stages
 
 
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             discard(docs)
             docs = result
         return keep_last(docs)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Filter, deduplicate, mix and pack a table of documents, and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--cores", help="run on this many local cores; leave out under spark-submit")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session(args.cores), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
