@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020).
 
-Every node points to whichever of itself and its neighbours draws the lowest number, and merges into the node that a
-few such pointers lead to. That removes a constant share of the nodes whatever the graph's diameter, so long chains
-take a logarithmic number of levels, and every level works on fewer links than the one before.
+Every node points to the neighbour that draws the lowest number, and merges into the lowest node that a few such
+pointers lead to. That removes at least half of the nodes whatever the graph's diameter, so long chains take a
+logarithmic number of levels, a star takes one, and every level works on fewer links than the one before.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,6 @@ from knotwork.graph import Graph
 from knotwork.operators.relational import both_directions, join_both_ends, skew_join
 from knotwork.sources.staging import discard, stage, stage_and_count, temporary_stages
 
-# Each jump doubles the number of pointers followed. Draws fall along a path, so few paths are longer than four.
-POINTER_JUMPS = 2
-
 
 def draw(node: str | Column, *salt: object) -> Column:
     """A repeatable pseudo-random number for a node. With the same salt, no two nodes draw the same one."""
@@ -39,11 +36,11 @@ def component_labels(links: DataFrame) -> DataFrame:
 def _parents(links: DataFrame, level: int) -> DataFrame:
     """(node, parent): the node of the next level into which each node merges."""
     lowest = F.min_by("neighbor", draw("neighbor", level))
-    parent = F.when(draw(lowest, level) < draw("node", level), lowest).otherwise(F.col("node"))
-    parents = both_directions(links).groupBy("node").agg(parent.alias("parent"))
-    for _ in range(POINTER_JUMPS):
-        parents = _compose([parents, parents])
-    return parents
+    pointers = both_directions(links).groupBy("node").agg(lowest.alias("first"))
+    two_steps = skew_join(pointers, pointers.toDF("first", "second"), "first")
+    lower = F.when(draw("first", level) < draw("second", level), F.col("first")).otherwise(F.col("second"))
+    parents = two_steps.select("node", lower.alias("parent"))
+    return _compose([parents, parents])
 
 
 def _compose(steps: list[DataFrame]) -> DataFrame:

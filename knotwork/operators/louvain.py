@@ -4,8 +4,8 @@ The textbook method moves one node at a time. Here all nodes act at once, in two
 
 1. On the way up, nodes gather in stars around the neighbours that raise modularity most, and the stars become the
    nodes of the next level. A star's centre never moves, so two nodes cannot swap places and miss each other.
-2. On the way back down, each level's nodes start in their star's community and move to the neighbouring community
-   that suits them best, which repairs early mistakes.
+2. On the way back down, the nodes of the finer levels start in their star's community and move to the neighbouring
+   community that suits them best, which repairs early mistakes.
 
 Nodes that see the same options would all rush to the one that is slightly lighter, and overfill it. In both phases
 each node therefore weighs the sizes with a pseudo-random jitter of its own, which spreads such a crowd evenly.
@@ -33,7 +33,10 @@ from knotwork.sources.staging import stage, stage_and_count, stage_and_measure,
 SEED = 42
 
 # Contraction stops once further merging cannot add more modularity than this.
-MIN_HEADROOM = 0.001
+MIN_HEADROOM = 0.004
+
+# Nodes move again on this many of the finest levels, where the guesses were blindest. Coarser ones gain little.
+REFINED_LEVELS = 3
 
 
 @dataclass(frozen=True)
@@ -89,20 +92,17 @@ class Louvain:
         return [_numbered(assignment) for assignment in found]
 
     def _solve(self, level: DataFrame, depth: int = 0) -> DataFrame:
-        """The stored (node, community) assignment of the nodes of one level."""
+        """The (node, community) assignment of the nodes of one level, which is stored if the level is refined."""
         placed = stage(_with_totals(self._gather_in_stars(level, depth)))
-        contracted, metrics = stage_and_measure(
-            _contract(level, placed),
-            size=F.count("*"),
-            headroom=stable_sum("2 * penalty * greatest(weight - penalty * a_degree * b_degree, 0)"),
-        )
+        headroom = stable_sum("2 * penalty * greatest(weight - penalty * a_degree * b_degree, 0)")
+        contracted, metrics = stage_and_measure(_contract(level, placed), headroom=headroom)
         if (metrics["headroom"] or 0) > MIN_HEADROOM:
             above = self._solve(contracted, depth + 1)
             merged = skew_join(placed, above.toDF("community", "parent"), "community", "left")
-            placed = _with_totals(
-                merged.selectExpr("node", "degree", "penalty", "coalesce(parent, community) AS community")
-            )
-        return stage(self._move_nodes(level, placed, depth))
+            placed = merged.selectExpr("node", "degree", "penalty", "coalesce(parent, community) AS community")
+        if depth >= REFINED_LEVELS:
+            return placed.select("node", "community")
+        return stage(self._move_nodes(level, stage(_with_totals(placed.drop("total"))), depth))
 
     def _gather_in_stars(self, level: DataFrame, depth: int) -> DataFrame:
         """Each node follows its best neighbour if that one is heavier, unless it has followers itself."""
@@ -146,7 +146,7 @@ class Louvain:
 
     def _jitter(self, depth: int, *nodes: str) -> Column:
         """A repeatable pseudo-random number between 0 and 1."""
-        return F.xxhash64(F.lit(self.seed), F.lit(depth), *nodes) / 2.0**64 + 0.5
+        return draw(F.struct(*nodes), "jitter", self.seed, depth) / 2.0**64 + 0.5
 
 
 def _require_positive(resolutions: Sequence[float]) -> None:
