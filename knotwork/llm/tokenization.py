@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 from pathlib import Path
@@ -22,6 +22,7 @@ ship_with_tasks(__name__)
 # A worker forgets its remembered words when it has this many, about 100 MB of them.
 REMEMBERED_WORDS = 3_000_000
 
+_CLOSING_PUNCTUATION = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?#$%&*]+)$"
 _BYTES_AT_ONCE = 16 * 2**20
 _WORDS_PER_CALL = 1000
 
@@ -35,8 +36,8 @@ def tokenize_into_pieces(
     checksum. `ids` are little-endian and unsigned, of 16 bits if all of the tokenizer's fit and else of 32.
     `ids_crc32` is always that of the 32-bit form.
 
-    Set `by_word` for a tokenizer that drops white space and never merges across it. Each worker then tokenizes a
-    distinct word only once, which gives the same ids several times faster.
+    Set `by_word` for a tokenizer that drops white space, and merges neither across it nor from a letter into
+    punctuation. Each worker then tokenizes a distinct word only once, which gives the same ids several times faster.
 
     A null or empty text is the single id `end_id`. Every row is a document of its own, also with a null or repeated
     `doc_id`. Other columns are ignored. The tokenizer file is read here and sent to the executors.
@@ -63,10 +64,12 @@ class _Encoder:
             yield np.array(self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
 
     def by_word(self, texts: pa.Array) -> list[np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()[1:-1]])
+        ids = _word_by_word(texts.cast(pa.string()), self._look_up_without_punctuation)
+        return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:-1])
+
+    def _look_up_without_punctuation(self, words: pa.Array) -> pa.ListArray:
+        """Take closing punctuation as a word of its own, so that `word,` and `word.` need not be learned as well."""
+        return _word_by_word(pc.replace_substring_regex(words, _CLOSING_PUNCTUATION, r"\1 \2"), self._look_up)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if len(self.words) > REMEMBERED_WORDS:
@@ -74,7 +77,7 @@ class _Encoder:
         places = pc.index_in(words, self.words)
         new_words = words.filter(places.is_null())
         new_places = pa.array(np.arange(len(new_words), dtype=np.int32) + len(self.words))
-        new_ids = map(self._encode_words, batched(new_words.to_pylist(), _WORDS_PER_CALL))
+        new_ids = map(self._encode_words, batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
         self.words, self.ids = pa.concat_arrays([self.words, new_words]), pa.concat_arrays([self.ids, *new_ids])
         return self.ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
 
@@ -84,6 +87,14 @@ class _Encoder:
         return pa.ListArray.from_arrays(offsets_of(counts), pa.array(encoding.ids, pa.uint32()))
 
 
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text's words, end to end. `encode` is given each distinct word once."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.flatten())
+
+
 def _tokenize(
     shared: Broadcast, max_length: int, end_id: int, by_word: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
