@@ -32,10 +32,9 @@ def promising_cells(
     """For each vector, the fewest cells that hold `count` items and are expected to hold `recall` of its nearest.
 
     A cell's cosines with the vector centre on that of the cell's mean, and vary the more the shorter that mean is.
-    Taking them as logistic, bisection finds the cosine that `count` items exceed, and so each cell's share of those.
+    Taking them as normal, bisection finds the cosine that `count` items exceed, and so each cell's share of those.
     """
-    variances = np.maximum(1 - (means**2).sum(axis=1), _MIN_VARIANCE) / means.shape[1]
-    widths = 2 * np.sqrt(3 * variances) / np.pi
+    widths = np.sqrt(np.maximum(1 - (means**2).sum(axis=1), _MIN_VARIANCE) / means.shape[1])
     for centres in _similarities(vectors, means):
         bar, step = np.full((len(centres), 1), -2.0), 2.0
         for _ in range(_BISECTIONS):
@@ -48,7 +47,9 @@ def promising_cells(
 
 
 def _items_above(bar: np.ndarray, centres: np.ndarray, widths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return sizes * (1 + np.tanh((centres - bar) / widths)) / 2
+    """By Page's (1977) approximation of the normal distribution function."""
+    z = (centres - bar) / widths
+    return sizes * (1 + np.tanh(np.sqrt(2 / np.pi) * z * (1 + 0.044715 * z * z))) / 2
 
 
 def best_matches(queries: pd.DataFrame, items: pd.DataFrame, count: int) -> pd.DataFrame:

@@ -4,8 +4,11 @@ Ids are hashes, so those that start with 0 to 3 are a random quarter. Their labe
 serve to measure accuracy.
 """
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ HASHED_FEATURES = 2**18
 # Most hashed features are never seen, so each may claim only a sliver of a count.
 SMOOTHING = 0.02
 
+# Rare words mostly meet a type by chance, so a feature counts half when this many examples have it, and less below.
+HALF_TRUST_EXAMPLES = 10
+
 # Topics compete by strength for this many steps. Further out, a vertex takes its topic from the nearest that have one.
 CONTESTED_STEPS = 4
 
@@ -75,10 +81,13 @@ def refine_types(graph: Graph, labels: DataFrame) -> DataFrame:
     if examples == 0:
         return vertices.withColumn("predicted_type", F.lit(None).cast("string")).select(*columns)
     types = StringIndexer(inputCol="known_type", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(hashing.transform(types.transform(training)))
+    hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=HASHED_FEATURES, binary=True)
+    seen = hashing.transform(training).agg(Summarizer.sum(F.col("hashed"))).first()[0].toArray()
+    trust = Vectors.dense(seen / (seen + HALF_TRUST_EXAMPLES))
+    features = PipelineModel([hashing, ElementwiseProduct(scalingVec=trust, inputCol="hashed", outputCol="features")])
+    model = NaiveBayes(smoothing=SMOOTHING).fit(features.transform(types.transform(training)))
     names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
-    return names.transform(model.transform(hashing.transform(vertices))).select(*columns)
+    return names.transform(model.transform(features.transform(vertices))).select(*columns)
 
 
 def _strongest(votes: DataFrame, key: str, name: str) -> DataFrame:
