@@ -52,10 +52,12 @@ def spare_name(frame: DataFrame, name: str) -> str:
 
 
 def row_fingerprint(frame: DataFrame, seed: int = 0) -> Column:
-    """A 128-bit hash of all columns, as a struct. In practice only equal rows share one."""
+    """A hash of all columns in 16 bytes. In practice only equal rows share one."""
     parts = []
     for field in frame.schema:
         column = F.col(f"`{field.name.replace('`', '``')}`")
         text = column if isinstance(field.dataType, StringType) else F.to_json(F.array(column))
         parts += [column.isNull(), text]
-    return F.struct(*(F.xxhash64(F.lit(f"{seed}{half}"), *parts).alias(half) for half in ("high", "low")))
+    halves = (F.hex(F.xxhash64(F.lit(f"{seed}{half}"), *parts)) for half in ("high", "low"))
+    # The default is never used. It tells Spark that a join need not compute the hash twice, to filter out nulls.
+    return F.coalesce(F.unhex(F.concat(*(F.lpad(half, 16, "0") for half in halves))), F.lit(b""))
