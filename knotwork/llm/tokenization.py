@@ -23,7 +23,7 @@ ship_with_tasks(__name__)
 REMEMBERED_WORDS = 3_000_000
 
 _CLOSING_PUNCTUATION = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?#$%&*]+)$"
-_BYTES_AT_ONCE = 16 * 2**20
+_BYTES_AT_ONCE = 8 * 2**20
 _WORDS_PER_CALL = 1000
 
 
@@ -116,3 +116,5 @@ def _tokenize(
             [batch["doc_id"].take(list(rows)), pa.array(numbers, pa.int32()), *map(pa.array, columns)],
             ["doc_id", "piece", "start", "length", "ids", "ids_crc32"],
         )
+        # Arrow would otherwise hold on to its largest use of memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
