@@ -141,6 +141,7 @@ def recall_community_peers(anchors: DataFrame, enriched: DataFrame, count: int =
 def reached_entities(questions: DataFrame, lookup: DataFrame, candidates: DataFrame, enriched: DataFrame) -> DataFrame:
     """(question_id, id, origin) for a question's anchors, its best candidates and its anchors' community peers."""
     anchors = stage(find_anchors(questions, lookup, enriched.select("id", "community_id")))
+    candidates = skew_join(candidates, questions.select("question_id"), "question_id", "left_semi")
     return (
         anchors.select("question_id", "id", F.lit(ANCHOR).alias("origin"))
         .union(rank_by_fusion(candidates, enriched).select("question_id", "entity_id", F.lit(CANDIDATE)))
