@@ -29,6 +29,9 @@ ITERATIONS_PER_STAGE = 10
 # A vertex that points at more vertices than this is too much for one task.
 HUB_FANOUT = 100_000
 
+# A hash table cannot spill, so one is asked for only if a partition has at most this many ranks, about 64 MB.
+HASHED_RANKS = 1_000_000
+
 
 def transition_shares(edges: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
     """One row per (node, target): the node's `fanout`, and for each weighting the share of its rank sent there."""
@@ -186,6 +189,9 @@ class PageRank:
         fan-out pays for the second shuffle that lets Spark split that vertex's rows.
         """
         inflow = self._partitioned(inflow)
+        partitions = self._num_partitions or int(self.graph.spark.conf.get("spark.sql.shuffle.partitions"))
+        if self.graph.num_vertices * len(self.columns) <= partitions * HASHED_RANKS and not self._is_laid_out:
+            inflow = inflow.hint("shuffle_hash")
         if self._has_hub and not self._is_laid_out:
             return skew_join(self._shares, inflow, "node", "left")
         return self._shares.join(inflow, self._address("node"), "left")

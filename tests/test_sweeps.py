@@ -59,14 +59,29 @@ def test_the_layout_sweep_finds_identical_scores_and_measures_the_balance(sweeps
     assert rows[2][:3] == ("by degree", fullest / len(pairs), crossing / len(pairs))
 
 
-def test_a_layout_partitions_the_iterated_join(spark, awkward_dir, settings, monkeypatch):
+@pytest.fixture
+def plans(settings, monkeypatch):
+    """The physical plans of what PageRank stores during the test, with broadcasts off."""
+
     def recording(frame, **metrics):
-        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        recorded.append(frame._jdf.queryExecution().executedPlan().toString())
         return stage_and_measure(frame, **metrics)
 
-    plans, graph = [], read_graph(spark, awkward_dir, "type")
+    recorded = []
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(pagerank, "stage_and_measure", recording)
+    return recorded
+
+
+def test_too_few_partitions_for_a_hash_table_get_a_join_that_can_spill(spark, awkward_dir, plans, monkeypatch):
+    monkeypatch.setattr(pagerank, "HASHED_RANKS", 2)
+    for partitions, join in ((2, "SortMergeJoin"), (20, "ShuffledHashJoin")):
+        pagerank.PageRank(read_graph(spark, awkward_dir), num_partitions=partitions).run(2)
+        assert join in plans[-1]
+
+
+def test_a_layout_partitions_the_iterated_join(spark, awkward_dir, plans):
+    graph = read_graph(spark, awkward_dir, "type")
     pagerank.PageRank(graph, num_partitions=3, layout=layouts(graph, 3)["by type"]).run(2)
     # The layout places the first iteration's shares and both sides of the join. Only the two sums go by hash.
     exchanges = Counter(re.findall(r"exchange (\w+)", plans[-1].lower()))
