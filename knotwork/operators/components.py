@@ -1,7 +1,7 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020).
 
 Every node points to the neighbour that draws the lowest number, and merges into the lowest node that a few such
-pointers lead to. That removes at least half of the nodes whatever the graph's diameter, so long chains take a
+pointers lead to. That removes a large share of the nodes whatever the graph's diameter, so long chains take a
 logarithmic number of levels, a star takes one, and every level works on fewer links than the one before.
 """
 
