@@ -81,3 +81,11 @@ def test_mixing_takes_odd_rows_and_extra_columns(spark):
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_table(documents_table(spark, []), tmp_path, "documents")).collect() == []
+
+
+def test_the_command_writes_all_tokens_as_whole_sequences(spark, documents, outputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+    corpus_pipeline.main([write_table(documents, tmp_path, "documents"), f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert all(len(row.ids) == 2 * row.length <= 2 * 2048 for row in sequences)
+    assert sum(row.length for row in sequences) == sum(row.length for row in outputs[-1])
