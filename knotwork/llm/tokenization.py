@@ -74,12 +74,14 @@ class _Encoder:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if len(self.words) > REMEMBERED_WORDS:
             self.words, self.ids = self.words[:0], self.ids[:0]
-        places = pc.index_in(words, self.words)
-        new_words = words.filter(places.is_null())
-        new_places = pa.array(np.arange(len(new_words), dtype=np.int32) + len(self.words))
+        # Arrow hashes the second argument anew for each call, so that must be the smaller one.
+        matches, places = pc.index_in(self.words, words), np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new_words))
         new_ids = map(self._encode_words, batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
         self.words, self.ids = pa.concat_arrays([self.words, new_words]), pa.concat_arrays([self.ids, *new_ids])
-        return self.ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+        return self.ids.take(places)
 
     def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
