@@ -4,10 +4,12 @@
 rank at the threshold mark the bytes to remove.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.llm.columns import once, or_empty, row_fingerprint, spare_name, with_fields
+from knotwork.llm.columns import once, or_empty, row_fingerprint, spare_name, with_fields, words
 from knotwork.llm.prefix_doubling import SEED_BYTES, repeated_positions
 from knotwork.llm.repeat_candidates import distinct_segments, suspect_occurrences, with_telling_starts
 from knotwork.llm.scratch import scratch_space
@@ -15,6 +17,10 @@ from knotwork.operators.relational import skew_join
 from knotwork.sources.staging import stage
 
 MIN_REPEAT_BYTES = 400
+MAX_PHRASE_WORDS = 50
+
+# Prose averages at least three letters and a space to a word.
+_MIN_BYTES_PER_WORD = 4
 
 # A UTF-8 character continues in up to three bytes of this range.
 _CONTINUATION_BYTES = (b"\x80", b"\xbf")
@@ -51,22 +57,48 @@ def mark_repeats(
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, length_column: str | None = None
+    documents: DataFrame,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    length_column: str | None = None,
+    should_cut: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Cut what `mark_repeats` finds out of `text`, and drop the documents of which nothing is left.
 
-    A character that a range splits goes too, so that the text stays valid. `length_column` is set to the number of
-    characters left. Documents without repeats, null and empty ones included, pass unchanged.
+    If `should_cut` is given, it sees the text of each range and decides on it. A character that a range splits goes
+    too, so that the text stays valid. `length_column` is set to the number of characters left. Documents with nothing
+    to cut, null and empty ones included, pass unchanged.
     """
     ranges, rest = spare_name(documents, "repeats"), spare_name(documents, "rest")
+    marked = mark_repeats(documents, min_bytes, name=ranges)
+    if should_cut:
+        marked = marked.withColumn(ranges, _ranges_where("text", ranges, should_cut))
     cut = F.when(F.size(ranges) > 0, bytes_outside("text", ranges, whole_characters=True).cast("string"))
-    marked = with_fields(mark_repeats(documents, min_bytes, name=ranges), F.struct(cut.alias(rest)))
+    marked = with_fields(marked, F.struct(cut.alias(rest)))
     changes = {"text": F.coalesce(rest, "text")}
     if length_column:
         changes[length_column] = F.coalesce(F.length(rest), length_column)
     return marked.where(~F.col(rest).eqNullSafe("")).withColumns(changes).drop(ranges, rest)
 
 
+def remove_long_passages(
+    documents: DataFrame,
+    max_words: int = MAX_PHRASE_WORDS,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    length_column: str | None = None,
+) -> DataFrame:
+    """`remove_repeats` for the repeated runs that have over `max_words` words, or `min_bytes` bytes or more.
+
+    A limit in bytes alone either misses passages of short words or cuts stock phrases of long ones, and a limit in
+    words alone misses scripts without spaces. Repeats are therefore searched at the fewest bytes that `max_words`
+    words of prose take, and the runs that are short by both measures stay.
+    """
+
+    def is_long(run: Column) -> Column:
+        return (F.octet_length(run) >= min_bytes) | (F.size(words(run)) > max_words)
+
+    return remove_repeats(documents, min(max_words * _MIN_BYTES_PER_WORD, min_bytes), length_column, is_long)
+
+
 def bytes_outside(text: str, ranges: str, whole_characters: bool = False) -> Column:
     """The UTF-8 bytes of `text` that lie in none of the sorted `ranges`, or only the whole characters among them."""
 
@@ -86,6 +118,18 @@ def _utf8(text: str) -> Column:
     return or_empty(text).cast("binary")
 
 
+def _ranges_where(text: str, ranges: str, condition: Callable[[Column], Column]) -> Column:
+    """Those of the byte `ranges` whose stretch of `text` meets the `condition`."""
+
+    def chosen(data: Column) -> Column:
+        def meets_condition(span: Column) -> Column:
+            return condition(F.substring(data, span["start"] + 1, span["end"] - span["start"]).cast("string"))
+
+        return F.filter(ranges, meets_condition)
+
+    return once(_utf8(text), chosen)
+
+
 def _merge_touching(spans: Column) -> Column:
     """Join overlapping and adjacent spans, of which both the starts and the ends ascend."""
     opening = F.filter(spans, lambda span, i: F.coalesce(F.get(spans, i - 1)["end"] < span["start"], F.lit(True)))

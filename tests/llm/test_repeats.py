@@ -7,7 +7,7 @@ import pytest
 
 from knotwork.llm import queries, repeat_candidates
 from knotwork.llm.prefix_doubling import repeated_positions
-from knotwork.llm.repeats import mark_repeats, remove_repeats
+from knotwork.llm.repeats import mark_repeats, remove_long_passages, remove_repeats
 from knotwork.sources.tables import literal_table
 from tests.llm.support import ODD_ROWS, prose, read_rows, texts_table, with_clashing_columns
 from tests.support.compare import assert_rows
@@ -88,6 +88,25 @@ def test_removal_keeps_valid_text_and_all_other_columns(spark):
     assert_rows(cleaned.select("doc_id", "text", "n_chars", "repeats"), [(*row, "extra") for row in expected])
 
 
+def test_a_passage_is_long_by_its_words_or_by_its_bytes(spark):
+    rng = random.Random(3)
+
+    def passage(count: int, letters: int, alphabet: str = "abcdefgh") -> str:
+        return " ".join("".join(rng.choices(alphabet, k=letters)) for _ in range(count))
+
+    long = [passage(51, 3), passage(10, 40), passage(1, 134, "漢字語文")]
+    short = [passage(50, 4), passage(10, 39), passage(1, 133, "漢字語文")]
+    rows, expected = [*ODD_ROWS], [*ODD_ROWS]
+    for number, shared in enumerate(long + short):
+        for left, right in ("<>", "()"):
+            rows.append((number, left + shared + right))
+            expected.append((number, left + shared * (shared in short) + right))
+    # These letters differ in one of their two bytes, so the repeat starts and ends inside a character.
+    shared = passage(51, 3)
+    rows += [(10, f"a é{shared}é b"), (11, f"c ĩ{shared}è d")]
+    assert_rows(remove_long_passages(texts_table(spark, rows)), [*expected, (10, "a  b"), (11, "c  d")])
+
+
 def test_no_documents_give_no_rows(spark):
     assert mark_repeats(texts_table(spark, [])).collect() == []
 
