@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from knotwork.llm.packing import assemble_sequences, pack_best_fit
 from knotwork.llm.quality_rules import apply_quality_rules
 from knotwork.llm.queries import SEQUENCE_TOKENS, TRAINING_MIX, training_pieces
-from knotwork.llm.repeats import remove_repeats
+from knotwork.llm.repeats import remove_long_passages
 from knotwork.llm.scratch import scratch_space
 from knotwork.llm.simhash import SimHash
 from knotwork.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated passage of 400 bytes, and drop what that empties. Null and empty texts stay."""
-    return remove_repeats(docs.select(*DOCUMENT_COLUMNS), length_column="n_chars")
+    """Cut repeated passages of over 50 words or 400 bytes, and drop what that empties. Null and empty texts stay."""
+    return remove_long_passages(docs.select(*DOCUMENT_COLUMNS), length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
