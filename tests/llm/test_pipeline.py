@@ -55,6 +55,14 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(outputs):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_a_shared_passage_of_just_over_fifty_words_is_cut_and_a_shorter_one_stays(spark):
+    passage, phrase = prose(97, 51), prose(98, 45)
+    assert 200 < len(phrase.encode()) < len(passage.encode()) < 400
+    texts = [f"{CLEAN[0]}<{passage}>", f"({passage}){CLEAN[1]}", f"{CLEAN[2]}<{phrase}>", f"({phrase}){CLEAN[3]}"]
+    trimmed = corpus_pipeline.cut_repeated_passages(spark, documents_table(spark, enumerate(texts)), "unused")
+    assert_rows(trimmed.select("doc_id", "text"), [(n, text.replace(passage, "")) for n, text in enumerate(texts)])
+
+
 def test_a_whole_run_gives_the_same_pieces_even_when_shuffles_are_lost(spark, documents, outputs, tmp_path):
     folder = write_table(documents, tmp_path, "documents")
     with losing_shuffle_output(spark):
