@@ -5,7 +5,8 @@ two fingerprints are at least as far apart as their rows differ in any coordinat
 difference is too large are discarded, and the survivors are verified bit by bit.
 
 So that no task needs the whole table, it is dealt into cells: the bits are cut into blocks, close fingerprints agree
-in all but `max_distance` blocks, and each choice of agreeing blocks is a cell. No close pair is lost at any step.
+in all but `max_distance` blocks, and each choice of agreeing blocks is a cell. A large family of near copies crowds
+a few cells, which are dealt again in the same way by the bits that still vary. No close pair is lost at any step.
 """
 
 from functools import partial
@@ -13,12 +14,12 @@ from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.shipping import ship_with_tasks
 from knotwork.operators.relational import skew_join
-from knotwork.sources.staging import stage_and_count
+from knotwork.sources.staging import stage, stage_and_count, stage_and_measure
 
 ship_with_tasks(__name__)
 
@@ -38,7 +39,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = T
     table, size = stage_and_count(fingerprints.distinct().withColumn("distances", distances))
     masks = _cell_masks(size, max_distance, tile_rows)
     cells = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
-    dealt = _split_crowded_cells(table.withColumn("cell", F.explode(cells)), tile_rows)
+    dealt = _split_crowded_cells(table.withColumn("cell", F.explode(cells)), max_distance, tile_rows)
     bundles = dealt.groupBy(F.pmod("cell", F.lit(size * len(masks) // tile_rows + 1)))
     link = partial(_link_within_cells, max_distance)
     return bundles.applyInArrow(lambda rows: link(rows), "a bigint, b bigint")
@@ -54,10 +55,43 @@ def _cell_masks(size: int, max_distance: int, tile_rows: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _split_crowded_cells(dealt: DataFrame, tile_rows: int) -> DataFrame:
-    """Replace each crowded cell by a cell for every two of its tiles."""
-    crowded = dealt.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles")).where("tiles > 1")
-    tiled = skew_join(dealt, crowded, "cell", "left").withColumn("own", F.expr("pmod(xxhash64(fingerprint), tiles)"))
+def _split_crowded_cells(dealt: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Replace each crowded cell by cells of about two tiles, so that every close pair still shares one.
+
+    Pairing tiles copies a row once per tile, which is quadratic in the size of a cell. Dealing the cell again copies
+    it only once per block, so that is repeated until few tiles are left.
+    """
+    num_blocks = max_distance + 1
+    tiles = F.ceil(F.count("*") / tile_rows).alias("tiles")
+    cells = dealt.groupBy("cell").agg(tiles, F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"))
+    deal_again = (F.col("tiles") > num_blocks**2) & (F.bit_count("varying") >= num_blocks)
+    blocks = F.when(deal_again, _bit_blocks(F.col("varying"), num_blocks)).alias("blocks")
+    crowded = cells.where("tiles > 1").select("cell", "tiles", blocks)
+    crowded, measured = stage_and_measure(crowded, to_deal=F.count("blocks"))
+    marked = skew_join(dealt, crowded, "cell", "left")
+    paired = _pair_tiles(marked.where("blocks IS NULL"))
+    if not measured["to_deal"]:
+        return paired
+    cell = F.expr("explode(transform(blocks, block -> xxhash64(cell, block, fingerprint & block))) AS cell")
+    narrower = stage(marked.select(cell, "fingerprint", "distances"))
+    return paired.union(_split_crowded_cells(narrower, max_distance, tile_rows))
+
+
+def _bit_blocks(mask: Column, num_blocks: int) -> Column:
+    """The set bits of `mask`, dealt in turn into `num_blocks` masks."""
+    all_bits = F.expr(f"transform(sequence(0, {BITS - 1}), place -> shiftleft(1L, place))")
+    set_bits = F.filter(all_bits, lambda bit: mask.bitwiseAND(bit) != 0)
+
+    def block(number: Column) -> Column:
+        own = F.filter(set_bits, lambda _, turn: turn % num_blocks == number)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda merged, bit: merged.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(num_blocks - 1)), block)
+
+
+def _pair_tiles(dealt: DataFrame) -> DataFrame:
+    """Replace each cell that has a number of `tiles` by a cell for every two of them."""
+    tiled = dealt.withColumn("own", F.expr("pmod(xxhash64(fingerprint), tiles)"))
     paired = tiled.withColumn("other", F.expr("explode_outer(array_remove(sequence(0L, tiles - 1), own))"))
     cell = F.expr("xxhash64(cell, least(own, other), greatest(own, other)) AS cell")
     return paired.select(cell, "fingerprint", "distances")
