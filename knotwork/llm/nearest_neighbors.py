@@ -5,18 +5,20 @@ searched, in tasks that hold one shard of a list and one block of queries.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from math import ceil, sqrt
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.functions.shipping import ship_with_tasks
 from knotwork.llm.columns import integer_array
 from knotwork.llm.dimension_scan import DimensionScan, Shard, as_matrix, directions
+from knotwork.llm.parameters import read_parameters, write_parameters
 from knotwork.llm.scratch import scratch_space
 from knotwork.operators.relational import top_per_group
 from knotwork.sources.staging import stage, stage_and_measure
@@ -24,6 +26,7 @@ from knotwork.sources.staging import stage, stage_and_measure
 ship_with_tasks(__name__)
 
 _HITS = "query_id bigint, vec_id bigint, score double"
+_SHARDS = f"list bigint, shard bigint, {Shard.SCHEMA}"
 
 _KMEANS_ROUNDS = 10
 _SAMPLE_PER_LIST = 32
@@ -61,6 +64,26 @@ class VectorIndex:
     shards: DataFrame
     shards_per_list: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that `save` wrote to `folder`. Its shards stay there and are read by each search."""
+        stored = read_parameters(spark, f"{folder}/parameters")
+        return cls(
+            settings=IndexSettings(**stored["settings"]),
+            scan=DimensionScan(np.array(stored["rotation"]), stored["block_ends"], stored["plausible_shares"]),
+            centroids=np.array(stored["centroids"]),
+            probes=stored["probes"],
+            shards=spark.read.schema(_SHARDS).parquet(f"{folder}/shards"),
+            shards_per_list=np.array(stored["shards_per_list"]),
+        )
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, for other applications to search. An unfinished write cannot be loaded."""
+        self.shards.write.parquet(f"{folder}/shards")
+        routing = {"centroids": self.centroids, "probes": self.probes, "shards_per_list": self.shards_per_list}
+        parameters = {"settings": asdict(self.settings)} | asdict(self.scan) | routing
+        write_parameters(self.shards.sparkSession, parameters, f"{folder}/parameters")
+
     def search(self, queries: DataFrame, skip_own: bool = True) -> DataFrame:
         """(query_id, rank, vec_id, score): the nearest vectors found for each of the `usable_vectors` of `queries`.
 
@@ -128,8 +151,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
         assigned = stage(assigned.selectExpr("vec_id", "embedding", "lists[0] AS list"))
         shards_per_list = _parts_per_list(assigned, len(centroids), settings.shard_rows)
         groups = assigned.withColumn("shard", _own_part(shards_per_list)).groupBy("list", "shard")
-        packed = groups.applyInArrow(lambda rows: _pack_shard(scan, rows), f"list bigint, shard bigint, {Shard.SCHEMA}")
-        shards = keep(stage(packed))
+        shards = keep(stage(groups.applyInArrow(lambda rows: _pack_shard(scan, rows), _SHARDS)))
     return VectorIndex(settings, scan, centroids, _probes_needed(sample, centroids, settings), shards, shards_per_list)
 
 

@@ -7,16 +7,18 @@ travel with the tasks that score all documents.
 import string
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import asdict
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.functions.shipping import ship_with_tasks
 from knotwork.llm.boosting import Boosting, Forest
 from knotwork.llm.columns import or_empty
+from knotwork.llm.parameters import read_parameters, write_parameters
 from knotwork.llm.quality_rules import STOP_WORDS
 from knotwork.operators.relational import skew_join
 from knotwork.sources.staging import stage, stage_and_count, temporary_stages
@@ -83,6 +85,19 @@ def fit_quality_model(
     return boosting.fit(_matrix(sample["statistics"].combine_chunks()), sample["label"].to_numpy())
 
 
+def save_quality_model(spark: SparkSession, model: Forest, folder: str) -> None:
+    """Write the model to a new folder, so that later deliveries are scored alike without the labels."""
+    write_parameters(spark, asdict(model) | {"statistics": Statistics._fields}, folder)
+
+
+def load_quality_model(spark: SparkSession, folder: str) -> Forest:
+    """The model saved in `folder`. One that was fitted on other `Statistics` than the present ones is refused."""
+    stored = read_parameters(spark, folder)
+    if tuple(stored["statistics"]) != Statistics._fields:
+        raise ValueError(f"The model in {folder} was fitted on other statistics: {', '.join(stored['statistics'])}")
+    return Forest(stored["bias"], *(np.array(stored[name]) for name in ("features", "thresholds", "leaves")))
+
+
 def score_quality(statistics: DataFrame, model: Forest) -> DataFrame:
     """(doc_id, score) for every row, where the score is the chance of quality 1. Equal texts get equal scores."""
 

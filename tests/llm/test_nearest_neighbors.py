@@ -2,10 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from knotwork.llm import queries
 from knotwork.llm.dimension_scan import DimensionScan
-from knotwork.llm.nearest_neighbors import IndexSettings, build_index
+from knotwork.llm.nearest_neighbors import IndexSettings, VectorIndex, build_index
 from knotwork.sources.tables import literal_table
 from tests.llm.support import read_rows, with_clashing_columns
 from tests.support.brute_force import group
@@ -75,5 +76,14 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_rows(build_index(vectors).search(vectors), expected)
 
 
+def test_a_saved_index_finds_the_same_neighbours_and_is_never_overwritten(spark, tmp_path):
+    vectors = vectors_table(spark, list(enumerate(np.random.default_rng(3).normal(size=(600, 24)).tolist())))
+    index, asked = build_index(vectors, IndexSettings(neighbors=5, shard_rows=50)), vectors.where("vec_id < 30")
+    index.save(f"{tmp_path}/index")
+    assert_rows(VectorIndex.load(spark, f"{tmp_path}/index").search(asked), index.search(asked).collect())
+    with pytest.raises(AnalysisException, match="already exists"):
+        index.save(f"{tmp_path}/index")
+
+
 def test_an_empty_index_finds_nothing(spark):
     assert build_index(vectors_table(spark, [])).search(vectors_table(spark, [(1, [1.0, 2.0])])).collect() == []
