@@ -17,9 +17,13 @@ COLLISION_BITS = 12
 
 def distinct_vertices(vertices: DataFrame) -> DataFrame:
     """One row per non-null id, with the smallest non-null value of each other column."""
-    known = vertices.where(F.col("id").isNotNull())
-    attributes = [F.min(name).alias(name) for name in vertices.columns if name != "id"]
-    return known.groupBy("id").agg(*attributes) if attributes else known.distinct()
+    return fold_vertex_rows(vertices.where(F.col("id").isNotNull()))
+
+
+def fold_vertex_rows(vertices: DataFrame, *aggregates: Column) -> DataFrame:
+    """Like `distinct_vertices`, but with a row for the null id too, and with further `aggregates`."""
+    columns = [*(F.min(name).alias(name) for name in vertices.columns if name != "id"), *aggregates]
+    return vertices.groupBy("id").agg(*columns) if columns else vertices.distinct()
 
 
 def with_node_numbers(vertices: DataFrame, collision_bits: int = COLLISION_BITS) -> DataFrame:
@@ -35,8 +39,8 @@ def with_end_values(edges: DataFrame, vertices: DataFrame, column: str, how: str
     return join_both_ends(edges, vertices.select("id", column), EDGE_ENDS, how)
 
 
-def with_end_nodes(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The edges between `vertices`, with the `src_node` and `dst_node` numbers of their ends.
+def with_end_nodes(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
+    """The edges between `vertices`, with the `src_node` and `dst_node` numbers of their ends. A left join keeps all.
 
     This is the largest join of most jobs, so ids are matched by a 128-bit fingerprint that is taken during the scan,
     and are shuffled only for jobs that use them. The chance that any two of 10^11 ids share one is about 10^-17.
@@ -45,11 +49,13 @@ def with_end_nodes(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     def fingerprint(column: str) -> dict[str, Column]:
         return {f"{column}_hash{half}": F.xxhash64(F.lit(half), column) for half in range(2)}
 
-    edges = edges.dropna(subset=EDGE_ENDS).withColumns(fingerprint("src") | fingerprint("dst"))
+    if how == "inner":
+        edges = edges.dropna(subset=EDGE_ENDS)
+    edges = edges.withColumns(fingerprint("src") | fingerprint("dst"))
     nodes = vertices.select(*fingerprint("id").values(), "node")
     for end in EDGE_ENDS:
         keys = list(fingerprint(end))
-        edges = skew_join(edges, nodes.toDF(*keys, f"{end}_node"), keys).drop(*keys)
+        edges = skew_join(edges, nodes.toDF(*keys, f"{end}_node"), keys, how).drop(*keys)
     return edges
 
 

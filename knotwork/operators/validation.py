@@ -1,15 +1,17 @@
 """Checks and defect reports for vertex and edge tables as they were delivered."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from knotwork.concurrency import concurrently
 from knotwork.functions.text import entity_id
-from knotwork.graph import Graph, distinct_facts, with_end_values
+from knotwork.graph import Graph, distinct_facts, fold_vertex_rows, with_end_nodes, with_end_values, with_node_numbers
 from knotwork.operators.relational import skew_join
 from knotwork.schemas import EDGE_COLUMNS, EXTRACTED, SEED, VERTEX_COLUMNS
+from knotwork.sources.staging import stage
 
 # The checks whose violations change which rows form the graph.
 KEY_CHECKS = ("null_id", "repeated_id", "null_end", "dangling")
@@ -22,6 +24,13 @@ class InvalidDataError(ValueError):
     """A table or file breaks a rule that the job was asked to enforce."""
 
 
+class CheckedGraph(NamedTuple):
+    """A graph, and how often the rows that it was built from violate some of the `KEY_CHECKS`."""
+
+    graph: Graph
+    defects: dict[str, int]
+
+
 def require_string_columns(table: DataFrame, name: str, columns: Sequence[str]) -> None:
     """Fail, naming them, if any of `columns` is missing or not a string."""
     types = dict(table.dtypes)
@@ -79,16 +88,46 @@ def check_graph_tables(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return _tally(ids, vertex_checks).union(_tally(distinct_edges, edge_checks))
 
 
-def count_key_defects(vertices: DataFrame, edges: DataFrame, graph: Graph) -> dict[str, int]:
-    """The `KEY_CHECKS` alone, as the difference between the tables and the `graph` built from them. Needs no join."""
-    (vertex_rows, with_id), (edge_rows, null_ends), kept_edges = concurrently(
-        graph.spark,
-        vertices.selectExpr("count(*)", "count(id)").first,
-        edges.selectExpr("count(*)", "count_if(src IS NULL OR dst IS NULL)").first,
-        graph.edges.count,
+def checked_graph(vertices: DataFrame, edges: DataFrame) -> CheckedGraph:
+    """`Graph.from_tables`, counting the null and repeated vertex ids in the same pass."""
+    ids = with_node_numbers(fold_vertex_rows(vertices, F.count("*").alias("_copies")))
+    stored, counts = _stage_complete_rows(
+        ids,
+        required=["id"],
+        columns=[*vertices.columns, "node"],
+        null_id="sum(if(id IS NULL, _copies, 0))",
+        repeated_id="sum(if(id IS NULL, 0, _copies - 1))",
+        vertices="count(id)",
+    )
+    num_vertices = counts.pop("vertices")
+    return CheckedGraph(Graph(stored, with_end_nodes(edges, stored), num_vertices), counts)
+
+
+def checked_topology(graph: Graph, edges: DataFrame) -> CheckedGraph:
+    """The `topology` of `edges` over the graph's vertices, counting the null and dangling ends in the same pass."""
+    marked = edges.selectExpr("src", "dst", "src IS NULL OR dst IS NULL AS null_end")
+    stored, counts = _stage_complete_rows(
+        with_end_nodes(marked, graph.vertices, "left"),
+        required=["src_node", "dst_node"],
+        columns=["src_node", "dst_node"],
+        null_end="count_if(null_end)",
+        dangling="count_if(src_node IS NULL OR dst_node IS NULL)",
     )
-    counts = vertex_rows - with_id, with_id - graph.num_vertices, null_ends, edge_rows - kept_edges
-    return dict(zip(KEY_CHECKS, counts))
+    return CheckedGraph(replace(graph, edges=stored), counts)
+
+
+def _stage_complete_rows(
+    rows: DataFrame, required: Sequence[str], columns: Sequence[str], **counts: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """Stage the `columns` of the rows that have all `required` values, and evaluate `counts` over all rows.
+
+    The other rows are carried as far as the write, because a count taken before a shuffle would grow each time that
+    a lost executor's tasks run again.
+    """
+    observation = Observation()
+    counted = rows.observe(observation, *(F.expr(count).alias(name) for name, count in counts.items()))
+    stored = stage(counted.dropna(subset=required).select(*columns))
+    return stored, {name: observation.get[name] or 0 for name in counts}
 
 
 def require_sound_keys(violations: Mapping[str, int]) -> None:

@@ -16,7 +16,13 @@ from knotwork.operators.distributions import score_histogram, size_histogram
 from knotwork.operators.louvain import Louvain
 from knotwork.operators.pagerank import ITERATIONS, RESET_PROBABILITY, PageRank
 from knotwork.operators.score_reports import TOP_COUNT, top_vertices
-from knotwork.operators.validation import InvalidDataError, count_key_defects, require_sound_keys
+from knotwork.operators.validation import (
+    CheckedGraph,
+    InvalidDataError,
+    checked_graph,
+    checked_topology,
+    require_sound_keys,
+)
 from knotwork.sources.files import publish_csv, publish_file, publish_json_lines, read_json_lines, write_json_lines
 from knotwork.sources.filesystem import is_committed
 from knotwork.sources.graph_files import read_graph_tables
@@ -83,15 +89,15 @@ class EnrichmentJob:
     def summary_path(self) -> str:
         return f"{self.output_dir}/community_summary.jsonl"
 
-    @cached_property
+    @property
     def graph(self) -> Graph:
         """The input graph, loaded on first use."""
-        return Graph.from_tables(*self._tables())
+        return self._loaded.graph
 
-    @cached_property
+    @property
     def topology(self) -> Graph:
         """The graph with its edges resolved and stored, for the steps that share them."""
-        return self.graph.topology()
+        return self._resolved.graph
 
     def run(self) -> DataFrame:
         """Do every step and return the enriched vertices."""
@@ -124,7 +130,7 @@ class EnrichmentJob:
 
     def check_input(self) -> dict[str, int]:
         """Report the rows that the graph folds or leaves out. A strict job fails on them instead."""
-        defects = count_key_defects(*self._tables(), self.topology)
+        defects = self._loaded.defects | self._resolved.defects
         log.log(logging.WARNING if any(defects.values()) else logging.INFO, "Input key defects: %s", defects)
         if self.strict:
             require_sound_keys(defects)
@@ -220,6 +226,15 @@ class EnrichmentJob:
         """The published community summary."""
         return self._read(self.summary_path, schemas.COMMUNITY_SUMMARY)
 
+    @cached_property
+    def _loaded(self) -> CheckedGraph:
+        return checked_graph(*self._tables())
+
+    @cached_property
+    def _resolved(self) -> CheckedGraph:
+        _, edges = self._tables()
+        return checked_topology(self.graph, edges)
+
     def _tables(self) -> tuple[DataFrame, DataFrame]:
         return read_graph_tables(self.spark, self.vertices_path, self.edges_path, self.input_format)
 

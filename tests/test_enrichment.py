@@ -7,8 +7,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from knotwork.operators.validation import InvalidDataError
+from knotwork.operators.validation import KEY_CHECKS, InvalidDataError, check_graph_tables
 from knotwork.queries import enrichment, enrichment_sql
+from knotwork.sources.tables import read_tables
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.datasets import read_records
@@ -125,6 +126,15 @@ def test_a_strict_job_refuses_broken_keys(spark, awkward_dir, tmp_path):
         replace(enrichment.job_on_tables(spark, awkward_dir, str(tmp_path)), strict=True).run()
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_key_defects_are_counted_while_the_graph_is_loaded(spark, scrambled_dir, settings, tmp_path, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    checks = check_graph_tables(*read_tables(spark, scrambled_dir, "vertices", "edges")).collect()
+    expected = {row.check_name: row.violations for row in checks if row.check_name in KEY_CHECKS}
+    assert all(expected.values())
+    assert enrichment.job_on_json_lines(spark, scrambled_dir, str(tmp_path)).check_input() == expected
+
+
 def test_a_restart_after_scoring_equals_an_uninterrupted_run(spark, awkward_dir):
     whole = enrichment.enrich_graph(spark, awkward_dir).drop("name", "type").selectExpr("*", "community_id >= 0")
     assert sorted(enrichment.community_step(spark, awkward_dir).collect()) == sorted(whole.collect())

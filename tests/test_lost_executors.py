@@ -34,5 +34,6 @@ def test_the_main_job_publishes_the_same_rows_when_its_shuffles_are_lost(spark,
     job = job_on_tables(spark, any_dir, str(tmp_path))
     with losing_shuffle_output(spark):
         job.run()
+    assert job.check_input() == finished_job.check_input()
     assert sorted(job.read_enriched().collect()) == sorted(finished_job.read_enriched().collect())
     assert sorted(job.read_summary().collect()) == sorted(finished_job.read_summary().collect())
