@@ -1,5 +1,7 @@
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 
@@ -106,6 +108,32 @@ def staged_rows(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def shuffled_bytes(spark, settings):
+    """A function that runs an action with broadcasts off, and returns the size of the shuffle files that it wrote."""
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    def measure(action) -> int:
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        earlier, seen = sizes(), {}
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(action)
+            # Spark deletes a shuffle's files once it is no longer referenced, so they are counted on the way.
+            while wait([running], timeout=0.2).not_done:
+                seen |= sizes()
+        running.result()
+        return sum(size for path, size in (seen | sizes()).items() if path not in earlier)
+
+    return measure
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the length of one test."""

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from knotwork.operators import keyword_search
 from knotwork.operators.aliases import suggest_aliases
 from knotwork.operators.evidence import fact_evidence
 from knotwork.operators.keyword_search import search_articles
@@ -25,6 +26,17 @@ def test_keyword_search_is_exact_when_the_best_articles_lead_for_no_single_word(
     assert_matches_sql(found, folder, text_sql.KEYWORD_MATCHES)
 
 
+def test_keyword_search_is_exact_across_many_tiles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyword_search, "SHARD_POSTINGS", 400)
+    monkeypatch.setattr(keyword_search, "BLOCK_SEARCHES", 50)
+    rng, vocabulary = random.Random(15), [f"w{n}" for n in range(40)]
+    articles = [(n, None, " ".join(rng.choices(vocabulary, k=rng.randrange(7)))) for n in range(-300, 300)]
+    questions = [(n, at(0), " ".join(rng.sample(vocabulary, rng.randrange(6))), None, None) for n in range(200)]
+    folder = write_tables(tmp_path, articles=articles, questions=questions)
+    found = search_articles(*read_tables(spark, folder, "articles", "questions"))
+    assert_matches_sql(found, folder, text_sql.KEYWORD_MATCHES)
+
+
 def test_no_alias_within_one_edit_is_missed_whatever_the_width_of_its_characters(spark):
     rng, letters = random.Random(13), "aé東😀"
     names = sorted({"".join(rng.choices(letters, k=rng.randrange(6))) for _ in range(400)})
