@@ -82,27 +82,23 @@ def resolve_mentions(questions: DataFrame, lookup: DataFrame, vertices: DataFram
 def _spellings_within_one_edit(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """Hashes (unknown_hash, known_hash) of all pairs of distinct `spelling`s that are at most one edit apart.
 
-    A known spelling is filed under each text that one deletion leaves of it, together with the position deleted
-    (0 for none). An unknown one looks up exactly the entries that a match would have. Because the position is part
-    of the key, everything found is a match, however many names share a prefix or a suffix.
+    A spelling is filed under each text that one deletion leaves of it, together with the position deleted (0 for
+    none). Two entries of a text match if their positions agree or either is 0, so everything found is a match,
+    however many names share a prefix or a suffix.
     """
     without = "if(position = 0, spelling, overlay(spelling, '', position, 1))"
 
-    def at_each_position(names: DataFrame) -> DataFrame:
-        return names.selectExpr("spelling", "xxhash64(spelling) AS hash").selectExpr(
-            "*", "explode(sequence(0, length(spelling))) AS position"
+    def entries(names: DataFrame, side: str) -> DataFrame:
+        hashed = names.selectExpr("spelling", f"xxhash64(spelling) AS {side}_hash")
+        filed = hashed.selectExpr("*", "explode(sequence(0, length(spelling))) AS position").selectExpr(
+            f"xxhash64({without}) AS key", f"position AS {side}_position", f"{side}_hash"
         )
+        # Spark sizes the entries like the names that they come from, and would broadcast many times its limit.
+        return filed.hint("merge")
 
-    entries = at_each_position(known).selectExpr(f"xxhash64({without}, position) AS key", "hash AS known_hash")
-    same_or_substituted, one_longer, one_shorter = (
-        f"xxhash64({without}, position)",
-        f"xxhash64({without}, 0)",
-        "xxhash64(spelling, position + 1)",
-    )
-    probes = at_each_position(unknown).selectExpr(
-        f"explode(array({same_or_substituted}, {one_longer}, {one_shorter})) AS key", "hash AS unknown_hash"
-    )
-    return skew_join(probes, entries, "key").drop("key").distinct()
+    met = skew_join(entries(unknown, "unknown"), entries(known, "known"), "key")
+    matches = met.where("unknown_position = known_position OR unknown_position = 0 OR known_position = 0")
+    return matches.select("unknown_hash", "known_hash").distinct()
 
 
 def suggest_aliases(triples: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """How much data the larger jobs move. All rows are made up for these tests."""
 
 import random
+import re
 
 from knotwork.queries import text
 from tests.support.datasets import at, write_tables
@@ -14,3 +15,15 @@ def test_keyword_search_shuffles_no_pairs_of_questions_and_articles(spark, tmp_p
         questions=[(n, at(0), " ".join(rng.sample(vocabulary, 4)), None, None) for n in range(1000)],
     )
     assert shuffled_bytes(lambda: text.article_keyword_search(spark, folder).collect()) < 10_000_000
+
+
+def test_the_variants_of_names_are_never_broadcast(spark, tmp_path, capsys):
+    folder = write_tables(
+        tmp_path,
+        extracted_triples=[(1, "Ada Vael", "knows", "Ada Val", "extracted")],
+        entity_lookup=[("ada", "Ada Vale", "Ada Vale")],
+    )
+    found = text.suggest_aliases(spark, folder)
+    assert found.collect() == [("Ada Val", "ada", 1)]
+    found.explain()
+    assert set(re.findall(r"(\w+Join) \[greatest\(key#", capsys.readouterr().out)) == {"SortMergeJoin"}
