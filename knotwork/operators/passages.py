@@ -1,13 +1,13 @@
 """Overlapping passages of the articles, found by the entities that they name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.scores import best_first, stable_sum
+from knotwork.functions.scores import best_first
 from knotwork.functions.text import words
 from knotwork.operators.aliases import alias_pairs
 from knotwork.operators.articles import find_names, name_phrases
-from knotwork.operators.relational import skew_join, top_per_group
+from knotwork.operators.relational import number_rows, skew_join, top_per_group
 from knotwork.sources.staging import stage
 
 PASSAGE_TOKENS = 100
@@ -37,23 +37,37 @@ def best_passages(
 ) -> DataFrame:
     """Each question's `count` best passages, by the summed rarity of the question's entities that they name.
 
-    Questions with the same mentions are answered once. Of the passages that name only their commonest entity, just the
-    first few can win, so that entity's other passages are never listed for them, only checked.
+    A passage is scored through the rarest of the question's entities that it names, so only the commoner ones matter
+    beside that one. Questions that agree on those share the work, and of the passages that agree on them just the
+    first few can win. A popular entity has few commoner ones, so its many passages are not listed per question.
     """
     asked = questions.select("question_id", F.sort_array(F.array_distinct(F.array_compact("mentions"))).alias("names"))
     mentions = asked.select("names").distinct().withColumn("raw_name", F.explode("names"))
+    used = skew_join(lookup, mentions.select("raw_name").distinct(), "raw_name", "left_semi")
+    named = skew_join(mentions, alias_pairs(used), "raw_name").selectExpr("names", "id AS entity_id")
+    named = stage(named.distinct())
+    index = skew_join(index, named.select("entity_id").distinct(), "entity_id", "left_semi")
     rarities = index.groupBy("entity_id").agg(F.log1p(passages.count() / F.count("*")).alias("rarity"))
-    named = skew_join(mentions, alias_pairs(lookup), "raw_name").selectExpr("names", "id AS entity_id").distinct()
-    wanted = stage(skew_join(named, rarities, "entity_id"))
-    commonest = wanted.groupBy("names").agg(F.min(F.struct("rarity", "entity_id")).alias("it")).select("names", "it.*")
-
-    rarer = wanted.join(commonest, ["names", "entity_id"], "left_anti")
-    openings = top_per_group(index, "entity_id", list(map(F.col, KEY)), count)
-    listed = skew_join(index, rarer, "entity_id").select("names", *KEY, "rarity")
-    listed = listed.union(skew_join(commonest, openings, "entity_id").select("names", *KEY, F.lit(0.0)))
-    contenders = skew_join(listed.groupBy("names", *KEY).agg(stable_sum("rarity").alias("partial")), commonest, "names")
-    checked = skew_join(contenders, index.withColumn("is_named", F.lit(True)), [*KEY, "entity_id"], "left")
-    scored = checked.selectExpr("names", *KEY, "partial + if(is_named, rarity, 0) AS score")
-
-    best = skew_join(top_per_group(scored, "names", best_first("score", *KEY), count), passages, KEY)
+    entities = number_rows(rarities, ["rarity", "entity_id"], "entity")
+
+    wanted = _with_commoner(skew_join(named, entities, "entity_id"), ["names"], F.struct("entity", "rarity"))
+    wanted = stage(wanted.selectExpr("names", "last.entity", "so_far AS terms"))
+    offered = _with_commoner(skew_join(index, entities, "entity_id"), KEY, F.col("entity"))
+    offered = offered.selectExpr(*KEY, "last AS entity", "so_far AS held")
+    offered = stage(top_per_group(offered, "held", list(map(F.col, KEY)), count).drop("rank"))
+
+    score = "aggregate(terms, 0D, (total, term) -> total + if(array_contains(held, term.entity), term.rarity, 0))"
+    order = best_first("score", *KEY)
+    met = skew_join(offered, wanted.drop("names").distinct(), "entity")
+    leaders = top_per_group(met.selectExpr("terms", *KEY, f"{score} AS score"), "terms", order, count)
+    scored = skew_join(wanted, leaders, "terms").groupBy("names", *KEY).agg(F.max("score").alias("score"))
+
+    best = skew_join(top_per_group(scored, "names", order, count), passages, KEY)
     return skew_join(asked, best, "names").select("question_id", "rank", *KEY, "passage", "score")
+
+
+def _with_commoner(rows: DataFrame, owner: list[str], entity: Column) -> DataFrame:
+    """A row for each `entity` of an `owner`, as `last`, with the owner's sorted entities up to it as `so_far`."""
+    lists = rows.groupBy(*owner).agg(F.sort_array(F.collect_list(entity)).alias("entities"))
+    each = lists.selectExpr("*", "posexplode(entities) AS (ahead, last)")
+    return each.selectExpr(*owner, "last", "slice(entities, 1, ahead + 1) AS so_far")

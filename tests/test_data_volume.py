@@ -3,8 +3,10 @@
 import random
 import re
 
+from knotwork.operators.passages import best_passages
 from knotwork.queries import text
-from tests.support.datasets import at, write_tables
+from knotwork.sources.tables import literal_table
+from tests.support.datasets import at, table, write_tables
 
 
 def test_keyword_search_shuffles_no_pairs_of_questions_and_articles(spark, tmp_path, shuffled_bytes):
@@ -27,3 +29,16 @@ def test_the_variants_of_names_are_never_broadcast(spark, tmp_path, capsys):
     assert found.collect() == [("Ada Val", "ada", 1)]
     found.explain()
     assert set(re.findall(r"(\w+Join) \[greatest\(key#", capsys.readouterr().out)) == {"SortMergeJoin"}
+
+
+def test_the_passages_of_popular_entities_are_not_listed_per_question(spark, shuffled_bytes):
+    popular, rare = ["north", "south"], [f"village{n}" for n in range(500)]
+    lookup = table(spark, "entity_lookup", [(name, name, name) for name in [*popular, *rare]])
+    questions = table(spark, "questions", [(n, at(0), None, [*popular, name], None) for n, name in enumerate(rare)])
+    key = "doc_id bigint, passage_no int"
+    passages = literal_table(spark, [(n, 1, "text") for n in range(3000)], f"{key}, passage string")
+    named = [(n, 1, name) for n in range(3000) for name in popular] + [(n + 9, 1, name) for n, name in enumerate(rare)]
+    index, found = literal_table(spark, named, f"{key}, entity_id string"), []
+    assert shuffled_bytes(lambda: found.extend(best_passages(questions, lookup, passages, index).collect())) < 3_000_000
+    expected = [(n, rank, doc_id) for n in range(500) for rank, doc_id in enumerate([n + 9, 0, 1, 2, 3], 1)]
+    assert sorted(row[:3] for row in found) == expected
