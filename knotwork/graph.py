@@ -39,26 +39,33 @@ def with_end_values(edges: DataFrame, vertices: DataFrame, column: str, how: str
     return join_both_ends(edges, vertices.select("id", column), EDGE_ENDS, how)
 
 
+def _fingerprint(column: str) -> dict[str, Column]:
+    return {f"{column}_hash{half}": F.xxhash64(F.lit(half), column) for half in range(2)}
+
+
 def with_end_nodes(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
     """The edges between `vertices`, with the `src_node` and `dst_node` numbers of their ends. A left join keeps all.
 
     This is the largest join of most jobs, so ids are matched by a 128-bit fingerprint that is taken during the scan,
     and are shuffled only for jobs that use them. The chance that any two of 10^11 ids share one is about 10^-17.
     """
-
-    def fingerprint(column: str) -> dict[str, Column]:
-        return {f"{column}_hash{half}": F.xxhash64(F.lit(half), column) for half in range(2)}
-
     if how == "inner":
         edges = edges.dropna(subset=EDGE_ENDS)
-    edges = edges.withColumns(fingerprint("src") | fingerprint("dst"))
-    nodes = vertices.select(*fingerprint("id").values(), "node")
+    edges = edges.withColumns(_fingerprint("src") | _fingerprint("dst"))
+    nodes = vertices.select(*_fingerprint("id").values(), "node")
     for end in EDGE_ENDS:
-        keys = list(fingerprint(end))
+        keys = list(_fingerprint(end))
         edges = skew_join(edges, nodes.toDF(*keys, f"{end}_node"), keys, how).drop(*keys)
     return edges
 
 
+def join_by_id(rows: DataFrame, vertices: DataFrame, column: str = "id", how: str = "inner") -> DataFrame:
+    """Join `rows` by the id in their `column` to the other columns of `vertices`, shuffling only its fingerprint."""
+    keys = _fingerprint(column)
+    vertices = vertices.dropna(subset="id").withColumnRenamed("id", column).withColumns(keys).drop(column)
+    return skew_join(rows.withColumns(keys), vertices, list(keys), how).drop(*keys)
+
+
 def distinct_facts(edges: DataFrame) -> DataFrame:
     """The distinct (src, relation, dst) statements that have no null part."""
     return edges.select(*FACT_COLUMNS).dropna().distinct()

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.scores import best_first, comparable
+from knotwork.graph import join_by_id, with_end_nodes
 from knotwork.operators.communities import assigned
-from knotwork.operators.relational import join_both_ends, ranked_list, skew_join, top_per_group
+from knotwork.operators.relational import join_both_ends, number_rows, ranked_list, skew_join, top_per_group
 from knotwork.operators.retrieval import ANCHOR, reached_entities
-from knotwork.schemas import EDGE_ENDS, FACT_COLUMNS
+from knotwork.schemas import EDGE_ENDS, FACT_COLUMNS, NODE_ENDS, NODE_FACT_COLUMNS
 from knotwork.sources.staging import stage
 
 REPORT_FACTS = 10
@@ -21,21 +22,41 @@ def _worded_facts(edges: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(entities: DataFrame) -> DataFrame:
+    """The stored `entities`, each with a name and a `node` number that sorts like its much longer id."""
+    return number_rows(entities.withColumn("name", F.coalesce("name", "id")), ["id"], "node")
+
+
+def _worded(facts: DataFrame, entities: DataFrame) -> DataFrame:
+    """Add to facts between `_numbered` entities their ends' ids and summed `score`, and a `line` of text."""
+    return join_both_ends(facts, entities.select("node", "id", "name", "pagerank"), NODE_ENDS).selectExpr(
+        *facts.columns,
+        "src_node_id AS src",
+        "dst_node_id AS dst",
+        "src_node_pagerank + dst_node_pagerank AS score",
+        "concat_ws(' | ', src_node_name, relation, dst_node_name) AS line",
+    )
+
+
 def facts_among(members: DataFrame, edges: DataFrame, scored: DataFrame) -> DataFrame:
     """(question_id, src, relation, dst, score, line) for the facts with both ends among a question's `members`.
 
     A fact is fetched through whichever end has fewer facts and then checked at the other, so naming a hub does not
-    pull in the hub's edges.
+    pull in the hub's edges. Until it is worded it travels as `src_node` and `dst_node`, which sort like the ids.
     """
-    entities = scored.select("id", "name", "pagerank").join(members.select("id").distinct(), "id", "left_semi")
-    facts = stage(_worded_facts(edges, stage(entities)).select(*FACT_COLUMNS, "score", "line").distinct())
-    degrees = facts.selectExpr("explode(array(src, dst)) AS id").groupBy("id").count()
-    filed = join_both_ends(facts, degrees, EDGE_ENDS).selectExpr(
-        *facts.columns, "if(src_count <= dst_count, src, dst) AS id", "if(src_count <= dst_count, dst, src) AS other"
+    entities = scored.select("id", "name", "pagerank")
+    entities = _numbered(join_by_id(entities, members.select("id").distinct(), how="left_semi"))
+    members = stage(join_by_id(members, entities).select("question_id", "node"))
+    facts = stage(with_end_nodes(edges.dropna(subset="relation"), entities).select(*NODE_FACT_COLUMNS).distinct())
+    degrees = facts.select(F.explode(F.array(*NODE_ENDS)).alias("node")).groupBy("node").count()
+    filed = join_both_ends(facts, degrees, NODE_ENDS).selectExpr(
+        *facts.columns,
+        "if(src_node_count <= dst_node_count, src_node, dst_node) AS node",
+        "if(src_node_count <= dst_node_count, dst_node, src_node) AS other",
     )
-    fetched = skew_join(members, filed, "id")
-    both_ends = skew_join(fetched, members.withColumnRenamed("id", "other"), ["question_id", "other"], "left_semi")
-    return both_ends.drop("id", "other")
+    fetched = skew_join(members, filed, "node")
+    both_ends = skew_join(fetched, members.withColumnRenamed("node", "other"), ["question_id", "other"], "left_semi")
+    return _worded(both_ends.drop("node", "other"), entities)
 
 
 def build_contexts(
@@ -47,7 +68,7 @@ def build_contexts(
         F.count_if(F.col("origin") == ANCHOR).alias("num_anchors"),
         F.sort_array(F.collect_list("id")).alias("entity_ids"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct(-comparable("score"), *FACT_COLUMNS, "line")))
+    in_order = F.sort_array(F.collect_list(F.struct(-comparable("score"), *NODE_FACT_COLUMNS, "line")))
     facts = (
         facts_among(members.drop("origin"), edges, enriched)
         .groupBy("question_id")

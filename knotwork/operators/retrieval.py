@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.scores import best_first, stable_sum
 from knotwork.functions.vectors import is_finite
-from knotwork.operators.aliases import question_mentions, vertices_by_alias
+from knotwork.graph import join_by_id
+from knotwork.operators.aliases import alias_pairs, question_mentions, vertices_by_alias
 from knotwork.operators.communities import assigned
 from knotwork.operators.relational import number_rows_per_group, ranked_list, skew_join, top_per_group
 from knotwork.schemas import FACT_COLUMNS
@@ -29,7 +30,9 @@ ANCHOR, CANDIDATE, COMMUNITY = "anchor", "candidate", "community"
 
 def find_anchors(questions: DataFrame, lookup: DataFrame, vertices: DataFrame) -> DataFrame:
     """Each `question_id` with every row of the distinct `vertices` that one of its mentions names exactly."""
-    named = skew_join(question_mentions(questions), vertices_by_alias(lookup, vertices), "raw_name")
+    mentions = question_mentions(questions)
+    asked = skew_join(lookup, mentions.select("raw_name").distinct(), "raw_name", "left_semi")
+    named = skew_join(mentions, join_by_id(alias_pairs(asked), vertices), "raw_name")
     return named.drop("raw_name").distinct()
 
 
@@ -39,7 +42,7 @@ def candidate_pairs(candidates: DataFrame, vertices: DataFrame) -> DataFrame:
     pairs = candidates.groupBy("question_id", "entity_id").agg(
         F.max(F.when(is_finite(similarity), similarity)).alias("similarity"), F.bool_or("relevant").alias("relevant")
     )
-    return skew_join(pairs, vertices.withColumnRenamed("id", "entity_id"), "entity_id")
+    return join_by_id(pairs, vertices, "entity_id")
 
 
 def rank_by_importance(candidates: DataFrame, scored: DataFrame, count: int = CANDIDATES) -> DataFrame:

@@ -3,11 +3,41 @@
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from knotwork.operators import contexts
 from knotwork.operators.passages import best_passages
 from knotwork.queries import text
-from knotwork.sources.tables import literal_table
+from knotwork.sources.tables import literal_table, read_table, read_tables
 from tests.support.datasets import at, table, write_tables
 
+ID_BYTES, EDGES = 2000, 8000
+
+# One shuffle of the edges with their ids moves up to this much.
+EDGE_ID_BYTES = 2 * ID_BYTES * EDGES
+
+
+@pytest.fixture(scope="module")
+def long_ids(tmp_path_factory):
+    """A dense graph whose ids are so long and random that it shows wherever edges are shuffled with them."""
+    rng = random.Random(2)
+    ids = [rng.randbytes(ID_BYTES // 2).hex() for _ in range(300)]
+    edges = [(*rng.sample(ids, 2), rng.choice("ab"), rng.choice(["seed", "extracted"])) for _ in range(EDGES)]
+    return write_tables(
+        tmp_path_factory.mktemp("long_ids"),
+        vertices=[(vertex, f"name{n}", "entity") for n, vertex in enumerate(ids)],
+        edges=edges,
+        edge_changes=[(n, at(n), at(n), "remove", *edge) for n, edge in enumerate(edges[:10])],
+        entity_lookup=[(vertex, None, f"name{n}") for n, vertex in enumerate(ids)],
+        questions=[(n, at(0), None, [f"name{n + k}" for k in range(5)], None) for n in range(0, 300, 5)],
+    )
+
+
+@pytest.fixture
+def enriched(spark, long_ids):
+    return read_table(spark, long_ids, "vertices").withColumns({"pagerank": F.lit(1.0), "community_id": F.lit(0)})
+
 
 def test_keyword_search_shuffles_no_pairs_of_questions_and_articles(spark, tmp_path, shuffled_bytes):
     rng, vocabulary = random.Random(1), [f"w{n}" for n in range(200)]
@@ -42,3 +72,8 @@ def test_the_passages_of_popular_entities_are_not_listed_per_question(spark, shu
     assert shuffled_bytes(lambda: found.extend(best_passages(questions, lookup, passages, index).collect())) < 3_000_000
     expected = [(n, rank, doc_id) for n in range(500) for rank, doc_id in enumerate([n + 9, 0, 1, 2, 3], 1)]
     assert sorted(row[:3] for row in found) == expected
+
+
+def test_contexts_shuffle_facts_without_their_ids(spark, long_ids, enriched, shuffled_bytes):
+    tables = read_tables(spark, long_ids, "questions", "entity_lookup", "candidates", "edges")
+    assert shuffled_bytes(lambda: contexts.build_contexts(*tables, enriched).collect()) < EDGE_ID_BYTES / 2
