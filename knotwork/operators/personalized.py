@@ -7,13 +7,15 @@ enlarges such an error, so the bound holds on any graph, and as a vertex's score
 `steps / max_error` of them.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.scores import stable_sum
 from knotwork.graph import Graph
-from knotwork.operators.pagerank import RESET_PROBABILITY, transition_shares
-from knotwork.operators.relational import skew_join
+from knotwork.operators.pagerank import ITERATIONS_PER_STAGE, RESET_PROBABILITY, transition_shares
+from knotwork.operators.relational import number_rows, skew_join
 from knotwork.sources.staging import discard, stage, stage_and_measure, temporary_stages
 
 STEPS = 10
@@ -23,6 +25,12 @@ MAX_ERROR = 0.0049
 # Each edge into a vertex is joined to all its scores, so a hub's edges are split into lanes of about this many.
 LANE_EDGES = 2000
 
+# A task sums the scores that arrive along about this many edges.
+TASK_EDGES = 40_000
+
+# A vertex that points at more vertices than this is too much for one task.
+MAX_TASK_FANOUT = 1_000_000
+
 
 def personalized_pagerank(
     anchors: DataFrame,
@@ -49,25 +57,59 @@ def personalized_pagerank(
 def _visits(graph: Graph, starts: DataFrame, reset_probability: float, steps: int, step_error: float) -> DataFrame:
     """(node, seen, score): the score that walks from each of the `starts` give to each vertex they see."""
     damping = 1 - reset_probability
-    shares = stage(transition_shares(graph.edges, {"share": F.lit(1.0)}).drop("fanout"))
+    shares = stage(transition_shares(graph.edges, {"share": F.lit(1.0)}))
     distances = _distances(shares, starts, steps)
     shares = stage(skew_join(shares, distances.where(F.col("distance") < steps), "node", "left_semi"))
-    nodes = stage(_with_lanes(distances, shares))
-    into = nodes.selectExpr("node AS target", "lanes AS target_lanes")
-    shares = skew_join(skew_join(shares, into, "target"), nodes, "node")
-    shares = stage(shares.withColumn("lane", F.expr("pmod(xxhash64(node), target_lanes)")).drop("target_lanes"))
-    stays = nodes.selectExpr("node", "lanes", "node AS seen", f"{reset_probability}D AS score", "distance")
-    visits = stays
+    nodes = number_rows(_with_lanes(distances, shares), ["node"], "number")
+    nodes = nodes.withColumn("number", F.col("number").cast("int" if graph.num_vertices < 2**31 else "bigint"))
+    into = nodes.selectExpr("node AS target", "number AS sender", "lanes AS sender_lanes")
+    shares = skew_join(skew_join(shares, into, "target"), nodes, "node").selectExpr(
+        "number", "lanes", "distance", "fanout", "share", "sender", "pmod(xxhash64(node), sender_lanes) AS lane"
+    )
+    shares, sizes = stage_and_measure(shares, edges=F.count("*"), copies=F.sum("lanes"), fanout=F.max("fanout"))
+    partitions = max(graph.spark.sparkContext.defaultParallelism, math.ceil(sizes["edges"] / TASK_EDGES))
+    if sizes["edges"] and (sizes["fanout"] > MAX_TASK_FANOUT or sizes["copies"] > 2 * sizes["edges"]):
+        partitions = None
+
+    receiver = "number", "lanes", "distance"
+    stays = nodes.selectExpr(
+        *receiver, "1D AS weight", "array(number) AS seen", f"array({reset_probability}D) AS scores"
+    )
+    visits = _summed(stays, 0.0, partitions)
     for distance in reversed(range(steps)):
-        sent = visits.selectExpr("node AS target", "explode(sequence(0L, lanes - 1)) AS lane", "seen", "score")
-        onward = skew_join(shares, sent, ["target", "lane"]).selectExpr(
-            "node", "lanes", "seen", f"{damping}D * share * score", "distance"
-        )
+        # Broadcasting the shares would leave all lanes of a hub to whichever task holds its scores.
+        sent = visits.withColumnRenamed("number", "sender").hint("merge")
+        onward = shares.join(sent, ["sender", "lane"]).selectExpr(*receiver, f"{damping}D * share", "seen", "scores")
         terms = stays.union(onward).where(f"distance <= {distance}")
-        summed = terms.groupBy("node", "lanes", "seen").agg(stable_sum("score").alias("score"))
-        earlier, visits = visits, stage(summed.where(f"score * {damping**distance}D >= {step_error}D"))
-        discard(earlier)
-    return visits
+        visits = _summed(terms, step_error, partitions, damping**distance)
+        if distance and distance % ITERATIONS_PER_STAGE == 0:
+            visits = stage(visits)
+    scores = stage(visits.where("lane = 0").selectExpr("number", "inline(arrays_zip(seen, scores)) AS (at, score)"))
+    scores = skew_join(scores, nodes.select("number", "node"), "number")
+    return skew_join(scores, nodes.selectExpr("number AS at", "node AS seen"), "at").select("node", "seen", "score")
+
+
+def _summed(terms: DataFrame, step_error: float, partitions: int | None, reach: float = 1.0) -> DataFrame:
+    """(number, lane, seen, scores): the weighted sum of each node's `terms`, once for each of its lanes.
+
+    A score is left out if it is below `step_error` when only the share `reach` of a walk gets to the node. The terms
+    travel as whole arrays to each lane, and its sum is then already where the next step needs it. Without
+    `partitions`, for graphs in which that would overload a task, single scores are summed across tasks instead.
+    """
+
+    def in_lanes(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))")).drop("lanes")
+
+    def add_up(rows: DataFrame, *key: str) -> DataFrame:
+        entries = rows.selectExpr(*key, "weight", "inline(arrays_zip(seen, scores)) AS (at, score)")
+        sums = entries.groupBy(*key, "at").agg(stable_sum("weight * score").alias("score"))
+        kept = sums.where(f"score * {reach}D >= {step_error}D").groupBy(*key)
+        packed = kept.agg(F.collect_list(F.struct("at", "score")).alias("entries"))
+        return packed.selectExpr(*key, "entries.at AS seen", "entries.score AS scores")
+
+    if partitions:
+        return add_up(in_lanes(terms).repartition(partitions, "number", "lane"), "number", "lane")
+    return in_lanes(add_up(terms, "number", "lanes"))
 
 
 def _distances(shares: DataFrame, starts: DataFrame, steps: int) -> DataFrame:

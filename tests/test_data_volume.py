@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from knotwork.operators import contexts
 from knotwork.operators.passages import best_passages
-from knotwork.queries import text
+from knotwork.queries import retrieval, text
 from knotwork.sources.tables import literal_table, read_table, read_tables
 from tests.support.datasets import at, table, write_tables
 
@@ -77,3 +77,16 @@ def test_the_passages_of_popular_entities_are_not_listed_per_question(spark, shu
 def test_contexts_shuffle_facts_without_their_ids(spark, long_ids, enriched, shuffled_bytes):
     tables = read_tables(spark, long_ids, "questions", "entity_lookup", "candidates", "edges")
     assert shuffled_bytes(lambda: contexts.build_contexts(*tables, enriched).collect()) < EDGE_ID_BYTES / 2
+
+
+def test_walk_scores_are_not_stored_after_every_step(spark, tmp_path, staged_rows):
+    ids = [f"v{n}" for n in range(200)]
+    folder = write_tables(
+        tmp_path,
+        vertices=[(vertex, vertex, "entity") for vertex in ids],
+        edges=[(ids[n - 1], vertex, "a", "seed") for n, vertex in enumerate(ids)],
+        entity_lookup=[(vertex, None, vertex) for vertex in ids],
+        questions=[(n, at(0), None, [vertex], None) for n, vertex in enumerate(ids)],
+    )
+    scores = retrieval.personalized_pagerank(spark, folder).count()
+    assert scores == 200 * 11 and sum(staged_rows) < 4 * scores

@@ -3,11 +3,10 @@ from itertools import combinations
 
 import pytest
 
-from knotwork.operators import traversal
+from knotwork.operators import personalized, traversal
 from knotwork.operators.validation import InvalidDataError
 from knotwork.plans.enrichment import read_published_run
-from knotwork.queries import retrieval as queries
-from knotwork.queries import retrieval_sql
+from knotwork.queries import retrieval as queries, retrieval_sql
 from knotwork.queries.shared_sql import GRAPH
 from tests.support import brute_force
 from tests.support.brute_force import group
@@ -187,3 +186,11 @@ def test_a_part_that_no_anchor_reaches_adds_no_walk_scores(spark, tmp_path, stag
     assert_walk_scores(spark, tables_around(tmp_path, [("a", "b"), ("b", "a"), ("far0", "a"), *upstream], [["a"]]))
     # Only the graph itself, as vertices and as shares, is larger than the scores between `a` and `b`.
     assert [count for count in staged_rows if count > 4] == [502, 1003]
+
+
+@pytest.mark.parametrize("max_task_fanout", [1, 1000], ids=["summed across tasks", "summed in each lane"])
+def test_personalized_scores_are_right_around_hubs(spark, tmp_path, monkeypatch, max_task_fanout):
+    monkeypatch.setattr(personalized, "MAX_TASK_FANOUT", max_task_fanout)
+    monkeypatch.setattr(personalized, "LANE_EDGES", 4)
+    pairs = [pair for n in range(12) for pair in (("list", f"item{n}"), (f"item{n}", "country"))]
+    assert_walk_scores(spark, tables_around(tmp_path, [*pairs, ("country", "list")], [["country"], ["item0", "list"]]))
