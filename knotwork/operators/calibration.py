@@ -12,11 +12,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.graph import Graph, with_end_values
+from knotwork.graph import Graph
 from knotwork.operators.labeling import is_held_out
-from knotwork.operators.relational import null_safe_join
+from knotwork.operators.relational import join_both_ends, null_safe_join
 from knotwork.operators.retrieval import candidate_pairs
-from knotwork.schemas import EXTRACTED, FACT_COLUMNS, SEED
+from knotwork.schemas import EXTRACTED, NODE_ENDS, NODE_FACT_COLUMNS, SEED
 from knotwork.sources.staging import stage, stage_and_measure
 from knotwork.sources.tables import literal_table
 
@@ -88,46 +88,60 @@ def ranker_examples(candidates: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def fact_examples(graph: Graph) -> DataFrame:
+def _with_ids(facts: DataFrame, graph: Graph) -> DataFrame:
+    """The `facts` with the ids of their ends in place of the node numbers."""
+    others = [name for name in facts.columns if name not in NODE_FACT_COLUMNS]
+    named = join_both_ends(facts, graph.vertices.select("node", "id"), NODE_ENDS)
+    return named.selectExpr("src_node_id AS src", "relation", "dst_node_id AS dst", *others)
+
+
+def fact_examples(graph: Graph, by_node: bool = False) -> DataFrame:
     """The distinct extracted facts with `FACT_FEATURES`, and whether a curated edge has `confirmed` each.
 
-    Curated edges enter the features only as the labels of facts that are not held out.
+    Curated edges enter the features only as the labels of facts that are not held out. With `by_node`, a fact's ends
+    are left as the node numbers on which the work is done.
     """
     source, label = F.col("source"), F.when(~F.col("held_out"), F.col("confirmed").cast("int"))
-    stated = graph.edges.where("relation IS NOT NULL").groupBy(*FACT_COLUMNS)
+    stated = graph.edges.where("relation IS NOT NULL").groupBy(*NODE_FACT_COLUMNS)
     facts = stated.agg(F.count_if(source == EXTRACTED).alias("copies"), F.count_if(source == SEED).alias("curated"))
-    facts = with_end_values(facts.where("copies > 0"), graph.vertices, "type")
+    ends = graph.vertices.select("node", "type", is_held_out("id").alias("held_out"))
+    facts = join_both_ends(facts.where("copies > 0"), ends, NODE_ENDS).drop("dst_node_held_out")
     facts, metrics = stage_and_measure(
-        facts.withColumns({"confirmed": F.col("curated") > 0, "held_out": is_held_out("src")}),
+        facts.withColumn("confirmed", F.col("curated") > 0).withColumnRenamed("src_node_held_out", "held_out"),
         rate=(F.count_if(label == 1) + 1) / (F.count(label) + 2),
     )
     rate = (F.count_if(label == 1) + PRIOR_EXAMPLES * metrics["rate"]) / (F.count(label) + PRIOR_EXAMPLES)
     statistics = {
         "relation_odds": (["relation"], F.log(rate / (1 - rate))),
-        "types_odds": (["src_type", "dst_type"], F.log(rate / (1 - rate))),
-        "src_facts": (["src"], F.count("*")),
-        "dst_facts": (["dst"], F.count("*")),
-        "like_facts": (["dst", "relation"], F.count("*")),
+        "types_odds": (["src_node_type", "dst_node_type"], F.log(rate / (1 - rate))),
+        "src_facts": (["src_node"], F.count("*")),
+        "dst_facts": (["dst_node"], F.count("*")),
+        "like_facts": (["dst_node", "relation"], F.count("*")),
     }
     examples = facts
     for name, (keys, value) in statistics.items():
         examples = null_safe_join(examples, facts.groupBy(*keys).agg(value.alias(name)), keys)
-    return examples.selectExpr(
-        *FACT_COLUMNS,
+    examples = examples.selectExpr(
+        *NODE_FACT_COLUMNS,
         "confirmed",
         "held_out",
         "relation_odds",
         "types_odds",
         "ln(copies) AS log_rows",
-        "double(src = dst) AS is_loop",
+        "double(src_node = dst_node) AS is_loop",
         "ln(src_facts) AS log_src_facts",
         "ln(dst_facts) AS log_dst_facts",
         "like_facts / (dst_facts + 2) AS typicality",
     )
+    return examples if by_node else _with_ids(examples, graph)
 
 
-def fact_confidences(graph: Graph) -> DataFrame:
-    """The distinct extracted facts with their `confidence`, the learned chance that a curated edge confirms them."""
-    examples = stage(fact_examples(graph))
+def fact_confidences(graph: Graph, by_node: bool = False) -> DataFrame:
+    """The distinct extracted facts with their `confidence`, the learned chance that a curated edge confirms them.
+
+    With `by_node`, a fact's ends are the graph's node numbers instead of ids.
+    """
+    examples = stage(fact_examples(graph, by_node=True))
     model = LogisticModel.fit(examples.where("NOT held_out"), FACT_FEATURES, "confirmed")
-    return examples.select(*FACT_COLUMNS, "confirmed", "held_out", model.probability().alias("confidence"))
+    facts = examples.select(*NODE_FACT_COLUMNS, "confirmed", "held_out", model.probability().alias("confidence"))
+    return facts if by_node else _with_ids(facts, graph)

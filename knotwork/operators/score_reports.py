@@ -9,7 +9,7 @@ from knotwork.functions.scores import best_first, comparable, stable_sum
 from knotwork.graph import Graph
 from knotwork.operators.pagerank import PageRank, transition_shares
 from knotwork.operators.relational import skew_join, top_per_group, top_rows
-from knotwork.schemas import EXTRACTED, FACT_COLUMNS, SEED
+from knotwork.schemas import EXTRACTED, FACT_COLUMNS, NODE_FACT_COLUMNS, SEED
 from knotwork.sources.staging import stage
 
 TOP_COUNT = 100
@@ -42,11 +42,13 @@ def source_weighted_scores(graph: Graph, uncurated_weight: float = UNCURATED_WEI
 def confidence_weighted_scores(graph: Graph, confidences: DataFrame) -> DataFrame:
     """Plain scores beside `pagerank_trusted`, in which an edge that is not curated weighs its fact's `confidence`.
 
-    `confidences` has at most one row per (src, relation, dst). A fact without one weighs their mean.
+    `confidences` has at most one row per (src, relation, dst), or per (src_node, relation, dst_node) if it has the
+    graph's node numbers, which spares shuffling the ids. A fact without one weighs their mean.
     """
     mean = F.try_divide(stable_sum("confidence"), F.count("confidence"))
     usual = confidences.agg(F.coalesce(mean, F.lit(UNCURATED_WEIGHT))).first()[0]
-    edges = skew_join(graph.edges, confidences.select(*FACT_COLUMNS, "confidence"), FACT_COLUMNS, "left")
+    key = NODE_FACT_COLUMNS if set(NODE_FACT_COLUMNS) <= set(confidences.columns) else FACT_COLUMNS
+    edges = skew_join(graph.edges, confidences.select(*key, "confidence"), key, "left")
     trust = F.when(_from_source(SEED), 1.0).otherwise(F.coalesce("confidence", F.lit(usual)))
     weights = {"pagerank": F.lit(1.0), "pagerank_trusted": trust}
     return PageRank(replace(graph, edges=edges), weights=weights).run().select("id", *weights)

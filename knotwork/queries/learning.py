@@ -53,7 +53,7 @@ def learn_edge_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagerank_confidence_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain scores beside those in which each extracted edge weighs what it has been learned to deserve."""
     graph = read_graph(spark, data_dir, "type")
-    return confidence_weighted_scores(graph, calibration.fact_confidences(graph))
+    return confidence_weighted_scores(graph, calibration.fact_confidences(graph, by_node=True))
 
 
 def learn_vertex_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

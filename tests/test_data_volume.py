@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from knotwork.operators import contexts
 from knotwork.operators.passages import best_passages
-from knotwork.queries import retrieval, text
+from knotwork.queries import learning, retrieval, text
 from knotwork.sources.tables import literal_table, read_table, read_tables
 from tests.support.datasets import at, table, write_tables
 
@@ -90,3 +90,7 @@ def test_walk_scores_are_not_stored_after_every_step(spark, tmp_path, staged_row
     )
     scores = retrieval.personalized_pagerank(spark, folder).count()
     assert scores == 200 * 11 and sum(staged_rows) < 4 * scores
+
+
+def test_confidences_are_learned_and_applied_without_shuffling_edge_ids(spark, long_ids, shuffled_bytes):
+    assert shuffled_bytes(lambda: learning.pagerank_confidence_weighted(spark, long_ids).collect()) < EDGE_ID_BYTES / 2
