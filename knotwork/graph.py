@@ -43,15 +43,20 @@ def _fingerprint(column: str) -> dict[str, Column]:
     return {f"{column}_hash{half}": F.xxhash64(F.lit(half), column) for half in range(2)}
 
 
-def with_end_nodes(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
+def with_end_nodes(
+    edges: DataFrame, vertices: DataFrame, how: str = "inner", num_partitions: int | None = None
+) -> DataFrame:
     """The edges between `vertices`, with the `src_node` and `dst_node` numbers of their ends. A left join keeps all.
 
     This is the largest join of most jobs, so ids are matched by a 128-bit fingerprint that is taken during the scan,
     and are shuffled only for jobs that use them. The chance that any two of 10^11 ids share one is about 10^-17.
+    For the same reason the edges are split into `num_partitions`, if given, only once they have their fingerprints.
     """
     if how == "inner":
         edges = edges.dropna(subset=EDGE_ENDS)
     edges = edges.withColumns(_fingerprint("src") | _fingerprint("dst"))
+    if num_partitions:
+        edges = edges.repartition(num_partitions)
     nodes = vertices.select(*_fingerprint("id").values(), "node")
     for end in EDGE_ENDS:
         keys = list(_fingerprint(end))
@@ -84,10 +89,15 @@ class Graph:
     num_vertices: int
 
     @classmethod
-    def from_tables(cls, vertices: DataFrame, edges: DataFrame) -> Graph:
-        """Fold repeated vertex ids, and leave out null ids and the edges with an end that is no vertex."""
+    def from_tables(cls, vertices: DataFrame, edges: DataFrame, num_partitions: int | None = None) -> Graph:
+        """Fold repeated vertex ids, and leave out null ids and the edges with an end that is no vertex.
+
+        With `num_partitions`, both tables are first split into that many partitions.
+        """
+        if num_partitions is not None:
+            vertices = vertices.repartition(num_partitions)
         vertices, count = stage_and_count(with_node_numbers(distinct_vertices(vertices)))
-        return cls(vertices, with_end_nodes(edges, vertices), count)
+        return cls(vertices, with_end_nodes(edges, vertices, num_partitions=num_partitions), count)
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> Graph:

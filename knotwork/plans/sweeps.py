@@ -62,7 +62,7 @@ class Sweeps:
         """Run PageRank from the raw tables once per partition count, recording checksums of the scores and the time."""
 
         def score(partitions: int) -> Row:
-            graph = Graph.from_tables(vertices.select("id").repartition(partitions), edges.repartition(partitions))
+            graph = Graph.from_tables(vertices.select("id"), edges, partitions)
             return self._score_checksums(graph, partitions)
 
         def measure(partitions: int) -> tuple:

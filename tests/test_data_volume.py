@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from knotwork.operators import contexts
 from knotwork.operators.passages import best_passages
-from knotwork.queries import learning, retrieval, text
+from knotwork.queries import enrichment, learning, retrieval, text
 from knotwork.sources.tables import literal_table, read_table, read_tables
 from tests.support.datasets import at, table, write_tables
 
@@ -94,3 +94,8 @@ def test_walk_scores_are_not_stored_after_every_step(spark, tmp_path, staged_row
 
 def test_confidences_are_learned_and_applied_without_shuffling_edge_ids(spark, long_ids, shuffled_bytes):
     assert shuffled_bytes(lambda: learning.pagerank_confidence_weighted(spark, long_ids).collect()) < EDGE_ID_BYTES / 2
+
+
+def test_the_partition_sweep_splits_the_edges_without_their_ids(spark, long_ids, shuffled_bytes):
+    moved = shuffled_bytes(lambda: enrichment.partition_sweep(spark, long_ids, counts=[20], iterations=2))
+    assert moved < EDGE_ID_BYTES / 2
