@@ -26,14 +26,29 @@ def fold_vertex_rows(vertices: DataFrame, *aggregates: Column) -> DataFrame:
     return vertices.groupBy("id").agg(*columns) if columns else vertices.distinct()
 
 
+def usual_node(column: str, collision_bits: int = COLLISION_BITS) -> Column:
+    """The node number of the id in `column`, unless a smaller id has the same hash."""
+    return F.xxhash64(column).bitwiseAND(-1 << collision_bits)
+
+
 def with_node_numbers(vertices: DataFrame, collision_bits: int = COLLISION_BITS) -> DataFrame:
     """Give each distinct `id` a unique 64-bit `node` that does not depend on row order or partitioning."""
-    prefix = F.xxhash64("id").bitwiseAND(-1 << collision_bits)
+    prefix = usual_node("id", collision_bits)
     slot = F.row_number().over(Window.partitionBy(prefix).orderBy("id")) - 1
     too_many = F.raise_error(F.lit("Too many vertex ids share one hash"))
     return vertices.withColumn("node", F.when(slot < 1 << collision_bits, prefix + slot).otherwise(too_many))
 
 
+def with_unique_nodes(stored: DataFrame, collision_bits: int = COLLISION_BITS) -> DataFrame:
+    """`with_node_numbers` for stored vertices that have their `usual_node`. Only ids that share one are shuffled."""
+    shared = stored.groupBy("node").count().where("count > 1")
+    if shared.isEmpty():
+        return stored
+    shared = stage(shared)
+    alone, clashing = (skew_join(stored, shared, "node", how) for how in ("left_anti", "left_semi"))
+    return stage(alone.unionByName(with_node_numbers(clashing, collision_bits)))
+
+
 def with_end_values(edges: DataFrame, vertices: DataFrame, column: str, how: str = "inner") -> DataFrame:
     """Add a vertex column for both ends of each edge, as `src_<column>` and `dst_<column>`."""
     return join_both_ends(edges, vertices.select("id", column), EDGE_ENDS, how)
@@ -96,7 +111,8 @@ class Graph:
         """
         if num_partitions is not None:
             vertices = vertices.repartition(num_partitions)
-        vertices, count = stage_and_count(with_node_numbers(distinct_vertices(vertices)))
+        vertices, count = stage_and_count(distinct_vertices(vertices).withColumn("node", usual_node("id")))
+        vertices = with_unique_nodes(vertices)
         return cls(vertices, with_end_nodes(edges, vertices, num_partitions=num_partitions), count)
 
     @classmethod

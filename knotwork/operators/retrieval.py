@@ -156,7 +156,7 @@ def reached_entities(questions: DataFrame, lookup: DataFrame, candidates: DataFr
 
 def retrieve_entities(questions: DataFrame, lookup: DataFrame, candidates: DataFrame, enriched: DataFrame) -> DataFrame:
     """The `reached_entities` with their enriched columns, ranked within each question by importance."""
-    reached = stage(skew_join(reached_entities(questions, lookup, candidates, enriched), enriched, "id"))
+    reached = join_by_id(reached_entities(questions, lookup, candidates, enriched), enriched)
     return number_rows_per_group(reached, "question_id", best_first("pagerank", "id"), "ahead").selectExpr(
         "question_id", "id AS entity_id", "origin", "int(ahead + 1) AS rank", "name", "pagerank", "community_id"
     )

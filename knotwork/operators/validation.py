@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from knotwork.functions.text import entity_id
-from knotwork.graph import Graph, distinct_facts, fold_vertex_rows, with_end_nodes, with_end_values, with_node_numbers
+from knotwork.graph import (
+    Graph,
+    distinct_facts,
+    fold_vertex_rows,
+    usual_node,
+    with_end_nodes,
+    with_end_values,
+    with_unique_nodes,
+)
 from knotwork.operators.relational import skew_join
 from knotwork.schemas import EDGE_COLUMNS, EXTRACTED, SEED, VERTEX_COLUMNS
 from knotwork.sources.staging import stage
@@ -90,7 +98,7 @@ def check_graph_tables(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def checked_graph(vertices: DataFrame, edges: DataFrame) -> CheckedGraph:
     """`Graph.from_tables`, counting the null and repeated vertex ids in the same pass."""
-    ids = with_node_numbers(fold_vertex_rows(vertices, F.count("*").alias("_copies")))
+    ids = fold_vertex_rows(vertices, F.count("*").alias("_copies")).withColumn("node", usual_node("id"))
     stored, counts = _stage_complete_rows(
         ids,
         required=["id"],
@@ -99,7 +107,7 @@ def checked_graph(vertices: DataFrame, edges: DataFrame) -> CheckedGraph:
         repeated_id="sum(if(id IS NULL, 0, _copies - 1))",
         vertices="count(id)",
     )
-    num_vertices = counts.pop("vertices")
+    stored, num_vertices = with_unique_nodes(stored), counts.pop("vertices")
     return CheckedGraph(Graph(stored, with_end_nodes(edges, stored), num_vertices), counts)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from knotwork import schemas
 from knotwork.concurrency import concurrently
 from knotwork.functions.vectors import is_finite
-from knotwork.graph import Graph
+from knotwork.graph import Graph, join_by_id
 from knotwork.operators.communities import assigned, summarize_communities
 from knotwork.operators.distributions import score_histogram, size_histogram
 from knotwork.operators.louvain import Louvain
@@ -148,10 +148,8 @@ class EnrichmentJob:
 
     def score(self, graph: Graph | None = None) -> DataFrame:
         """Compute PageRank, on the job's own graph by default, and publish the scored vertices and the top list."""
-        scored = self._scores(graph or self.graph)
-        published, _ = concurrently(
-            self.spark, lambda: publish_json_lines(scored, self.scored_path), lambda: self._publish_top(scored)
-        )
+        published = publish_json_lines(self._scores(graph or self.graph), self.scored_path)
+        self._publish_top(published)
         return published
 
     def score_top(self) -> DataFrame:
@@ -249,7 +247,7 @@ class EnrichmentJob:
         return top
 
     def _publish_enriched(self, scored: DataFrame, communities: DataFrame) -> DataFrame:
-        merged = scored.join(communities.select("id", "community_id"), "id", "left")
+        merged = join_by_id(scored, communities.select("id", "community_id"), how="left")
         found = Observation()
         merged = merged.observe(found, F.expr("coalesce(max(community_id) + 1, 0) AS communities"))
         rows = write_json_lines(merged.fillna({"community_id": schemas.UNASSIGNED}), self.enriched_path)

@@ -6,10 +6,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from knotwork.graph import usual_node, with_node_numbers, with_unique_nodes
 from knotwork.operators import contexts
 from knotwork.operators.passages import best_passages
 from knotwork.queries import enrichment, learning, retrieval, text
+from knotwork.sources.staging import stage
 from knotwork.sources.tables import literal_table, read_table, read_tables
+from tests.support.compare import assert_rows
 from tests.support.datasets import at, table, write_tables
 
 ID_BYTES, EDGES = 2000, 8000
@@ -99,3 +102,14 @@ def test_confidences_are_learned_and_applied_without_shuffling_edge_ids(spark, l
 def test_the_partition_sweep_splits_the_edges_without_their_ids(spark, long_ids, shuffled_bytes):
     moved = shuffled_bytes(lambda: enrichment.partition_sweep(spark, long_ids, counts=[20], iterations=2))
     assert moved < EDGE_ID_BYTES / 2
+
+
+def test_loading_a_graph_shuffles_its_vertex_ids_once(spark, long_ids, shuffled_bytes):
+    job = enrichment.job_on_tables(spark, long_ids, None)
+    assert shuffled_bytes(lambda: job.graph) < 1.5 * ID_BYTES * job.graph.num_vertices
+
+
+def test_renumbering_only_the_ids_that_share_a_hash_gives_the_same_nodes(spark):
+    ids = spark.range(500).selectExpr("string(id) AS id")
+    stored = stage(ids.withColumn("node", usual_node("id", collision_bits=55)))
+    assert_rows(with_unique_nodes(stored, collision_bits=55), with_node_numbers(ids, collision_bits=55).collect())
