@@ -79,6 +79,26 @@ def with_end_nodes(
     return edges
 
 
+def with_end_nodes_in_place(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """`with_end_nodes` for jobs that need whole edge rows, which are costly to shuffle.
+
+    Nearly every end is a vertex with its `usual_node`. Only the others are looked up, and Spark broadcasts them if
+    they are few.
+    """
+    edges, keys = edges.dropna(subset=EDGE_ENDS), list(_fingerprint("id"))
+    ends = edges.select(F.explode(F.array(*EDGE_ENDS)).alias("id")).withColumns(_fingerprint("id")).select(*keys)
+    nodes = vertices.withColumns(_fingerprint("id"))
+    unknown = ends.distinct().join(nodes, keys, "left_anti")
+    moved = nodes.where(F.col("node") != usual_node("id")).select(*keys, "node")
+    unusual = stage(moved.unionByName(unknown, allowMissingColumns=True).withColumn("is_unusual", F.lit(True)))
+    for end in EDGE_ENDS:
+        keys, node = list(_fingerprint(end)), f"{end}_node"
+        edges = skew_join(edges.withColumns(_fingerprint(end)), unusual.toDF(*keys, node, "_is_unusual"), keys, "left")
+        edges = edges.withColumn(node, F.when(F.col("_is_unusual"), F.col(node)).otherwise(usual_node(end)))
+        edges = edges.dropna(subset=node).drop(*keys, "_is_unusual")
+    return edges
+
+
 def join_by_id(rows: DataFrame, vertices: DataFrame, column: str = "id", how: str = "inner") -> DataFrame:
     """Join `rows` by the id in their `column` to the other columns of `vertices`, shuffling only its fingerprint."""
     keys = _fingerprint(column)

@@ -4,10 +4,12 @@ import math
 from bisect import bisect_right
 from itertools import accumulate
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from knotwork.graph import Graph
 from knotwork.operators.relational import number_rows
+from knotwork.schemas import EDGE_ENDS
 
 SEED = 42
 FRACTIONS = (0.25, 0.5, 1.0)
@@ -20,13 +22,14 @@ class VertexSampler:
     """Orders the vertices by a seeded hash of their ids; a sample is the start of that order.
 
     A sample therefore depends only on the seed, the fraction and the set of ids, and holds every smaller sample. A
-    histogram of the hashes tells in which bin a sample ends, and only that bin is sorted.
+    histogram of the hashes tells in which bin a sample ends, and only that bin is sorted. An id alone then tells
+    whether it is drawn, so edges that have their ids are filtered without a join.
     """
 
     def __init__(self, graph: Graph, seed: int = SEED):
         self._graph = graph
-        self._hash = F.xxhash64(F.lit(seed), "id")
-        self._bin = F.shiftright(self._hash, 64 - HISTOGRAM_BITS)
+        self._seed = seed
+        self._bin = F.shiftright(self._hash("id"), 64 - HISTOGRAM_BITS)
         self._histogram = sorted(graph.vertices.groupBy(self._bin).count().collect())
 
     def sample(self, fraction: float) -> Graph:
@@ -39,6 +42,16 @@ class VertexSampler:
         bins, counts = zip(*self._histogram)
         starts = list(accumulate(counts, initial=0))
         last = bisect_right(starts, size) - 1
-        border = number_rows(vertices.where(self._bin == bins[last]), [self._hash, "id"], "position")
-        taken = border.where(F.col("position") < size - starts[last]).drop("position")
-        return self._graph.induced(vertices.where(self._bin < bins[last]).union(taken))
+        border = number_rows(vertices.select("id").where(self._bin == bins[last]), [self._hash("id"), "id"], "position")
+        end_hash, end_id = border.where(F.col("position") == size - starts[last]).select(self._hash("id"), "id").first()
+
+        def is_drawn(column: str) -> Column:
+            return (self._hash(column) < end_hash) | ((self._hash(column) == end_hash) & (F.col(column) < end_id))
+
+        vertices, edges = vertices.where(is_drawn("id")), self._graph.edges
+        if not set(EDGE_ENDS) <= set(edges.columns):
+            return self._graph.induced(vertices)
+        return Graph(vertices, edges.where(is_drawn("src") & is_drawn("dst")), size)
+
+    def _hash(self, column: str) -> Column:
+        return F.xxhash64(F.lit(self._seed), column)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.concurrency import concurrently
+from knotwork.graph import with_end_nodes_in_place
 from knotwork.operators import structure, validation
 from knotwork.operators.sampling import FRACTIONS, SEED, VertexSampler
 from knotwork.plans import exports
@@ -100,13 +101,13 @@ def sample_subgraph(
 ) -> DataFrame:
     """Published vertex samples of exact size with the edges they induce, as each drawn vertex's edge counts."""
     folder, graph = output_folder(spark, output_dir), read_graph(spark, data_dir, "name", "type")
-    sampler = VertexSampler(replace(graph, edges=stage(graph.edges)), seed)
+    edges = stage(with_end_nodes_in_place(read_table(spark, data_dir, "edges"), graph.vertices))
+    sampler = VertexSampler(replace(graph, edges=edges), seed)
 
     def publish(fraction: float) -> DataFrame:
         sample = sampler.sample(fraction)
-        edges = stage(sample.edges) if fraction < 1 else sample.edges
-        write_graph_tables(sample.vertices, edges, f"{folder}/sample_{fraction}")
-        counted = structure.with_edge_counts(sample.vertices, edges)
+        write_graph_tables(sample.vertices, sample.edges, f"{folder}/sample_{fraction}")
+        counted = structure.with_edge_counts(sample.vertices, sample.edges)
         return counted.select(F.lit(fraction).alias("fraction"), "id", "out_edges", "in_edges")
 
     return reduce(DataFrame.union, concurrently(spark, *(partial(publish, fraction) for fraction in fractions)))

@@ -2,16 +2,18 @@
 
 import random
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from knotwork.graph import usual_node, with_node_numbers, with_unique_nodes
+from knotwork.graph import usual_node, with_end_nodes, with_end_nodes_in_place, with_node_numbers, with_unique_nodes
 from knotwork.operators import contexts
 from knotwork.operators.passages import best_passages
+from knotwork.operators.sampling import VertexSampler
 from knotwork.queries import enrichment, learning, retrieval, text
 from knotwork.sources.staging import stage
-from knotwork.sources.tables import literal_table, read_table, read_tables
+from knotwork.sources.tables import literal_table, read_graph, read_table, read_tables
 from tests.support.compare import assert_rows
 from tests.support.datasets import at, table, write_tables
 
@@ -113,3 +115,18 @@ def test_renumbering_only_the_ids_that_share_a_hash_gives_the_same_nodes(spark):
     ids = spark.range(500).selectExpr("string(id) AS id")
     stored = stage(ids.withColumn("node", usual_node("id", collision_bits=55)))
     assert_rows(with_unique_nodes(stored, collision_bits=55), with_node_numbers(ids, collision_bits=55).collect())
+
+
+def test_a_sample_takes_its_edges_without_shuffling_them(spark, long_ids, shuffled_bytes):
+    graph = read_graph(spark, long_ids)
+    sampler, found = VertexSampler(replace(graph, edges=stage(graph.edges))), []
+    assert shuffled_bytes(lambda: found.extend(sampler.sample(0.25).edges.collect())) < EDGE_ID_BYTES / 100
+    assert_rows([row[-2:] for row in found], VertexSampler(graph.topology()).sample(0.25).edges.collect())
+
+
+def test_ends_resolved_in_place_equal_those_that_are_joined(spark):
+    vertices = with_node_numbers(spark.range(4).selectExpr("string(id) AS id"))
+    vertices = vertices.withColumn("node", F.expr("if(id = '2', node + 1, node)"))
+    ends = ["0", "1", "2", "unknown", None]
+    edges = table(spark, "edges", [(src, dst, None, "seed") for src in ends for dst in ends] * 2)
+    assert_rows(with_end_nodes_in_place(edges, vertices), with_end_nodes(edges, vertices).collect())
