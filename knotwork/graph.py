@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -59,23 +60,29 @@ def _fingerprint(column: str) -> dict[str, Column]:
 
 
 def with_end_nodes(
-    edges: DataFrame, vertices: DataFrame, how: str = "inner", num_partitions: int | None = None
+    edges: DataFrame,
+    vertices: DataFrame,
+    how: str = "inner",
+    num_partitions: int | None = None,
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
     """The edges between `vertices`, with the `src_node` and `dst_node` numbers of their ends. A left join keeps all.
 
     This is the largest join of most jobs, so ids are matched by a 128-bit fingerprint that is taken during the scan,
     and are shuffled only for jobs that use them. The chance that any two of 10^11 ids share one is about 10^-17.
     For the same reason the edges are split into `num_partitions`, if given, only once they have their fingerprints.
+    Further vertex `attributes` are added for both ends like the node numbers.
     """
     if how == "inner":
         edges = edges.dropna(subset=EDGE_ENDS)
     edges = edges.withColumns(_fingerprint("src") | _fingerprint("dst"))
     if num_partitions:
         edges = edges.repartition(num_partitions)
-    nodes = vertices.select(*_fingerprint("id").values(), "node")
+    columns = "node", *attributes
+    nodes = vertices.select(*_fingerprint("id").values(), *columns)
     for end in EDGE_ENDS:
         keys = list(_fingerprint(end))
-        edges = skew_join(edges, nodes.toDF(*keys, f"{end}_node"), keys, how).drop(*keys)
+        edges = skew_join(edges, nodes.toDF(*keys, *(f"{end}_{name}" for name in columns)), keys, how).drop(*keys)
     return edges
 
 

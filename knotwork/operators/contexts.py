@@ -8,20 +8,12 @@ from knotwork.graph import join_by_id, with_end_nodes
 from knotwork.operators.communities import assigned
 from knotwork.operators.relational import join_both_ends, number_rows, ranked_list, skew_join, top_per_group
 from knotwork.operators.retrieval import ANCHOR, reached_entities
-from knotwork.schemas import EDGE_ENDS, FACT_COLUMNS, NODE_ENDS, NODE_FACT_COLUMNS
+from knotwork.schemas import NODE_ENDS, NODE_FACT_COLUMNS
 from knotwork.sources.staging import stage
 
 REPORT_FACTS = 10
 
 
-def _worded_facts(edges: DataFrame, entities: DataFrame) -> DataFrame:
-    """The fact of each edge row between scored `entities`, as a `line` of text with its ends' summed `score`."""
-    named = entities.withColumn("name", F.coalesce("name", "id"))
-    return join_both_ends(edges.select(*FACT_COLUMNS).dropna(), named, EDGE_ENDS).selectExpr(
-        "*", "src_pagerank + dst_pagerank AS score", "concat_ws(' | ', src_name, relation, dst_name) AS line"
-    )
-
-
 def _numbered(entities: DataFrame) -> DataFrame:
     """The stored `entities`, each with a name and a `node` number that sorts like its much longer id."""
     return number_rows(entities.withColumn("name", F.coalesce("name", "id")), ["id"], "node")
@@ -83,10 +75,12 @@ def build_community_reports(
     summary: DataFrame, edges: DataFrame, enriched: DataFrame, count: int = REPORT_FACTS
 ) -> DataFrame:
     """Add to each community's summary a `report`: its `count` most important inner facts, one per line."""
-    facts = _worded_facts(edges, enriched.select("id", "name", "pagerank", "community_id"))
+    entities = _numbered(assigned(enriched).select("id", "name", "pagerank", "community_id"))
+    facts = with_end_nodes(edges.dropna(subset="relation"), entities, attributes=["pagerank", "community_id"])
     inner = facts.where("src_community_id = dst_community_id").selectExpr(
-        "src_community_id AS community_id", *FACT_COLUMNS, "score", "line"
+        "src_community_id AS community_id", *NODE_FACT_COLUMNS, "src_pagerank + dst_pagerank AS score"
     )
-    best = top_per_group(inner.distinct(), "community_id", best_first("score", *FACT_COLUMNS), count)
+    best = top_per_group(inner.distinct(), "community_id", best_first("score", *NODE_FACT_COLUMNS), count)
+    best = _worded(best.drop("score"), entities)
     reports = best.groupBy("community_id").agg(F.array_join(ranked_list("line"), "\n").alias("report"))
     return assigned(summary).join(reports, "community_id", "left").fillna({"report": ""})

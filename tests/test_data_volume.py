@@ -130,3 +130,9 @@ def test_ends_resolved_in_place_equal_those_that_are_joined(spark):
     ends = ["0", "1", "2", "unknown", None]
     edges = table(spark, "edges", [(src, dst, None, "seed") for src in ends for dst in ends] * 2)
     assert_rows(with_end_nodes_in_place(edges, vertices), with_end_nodes(edges, vertices).collect())
+
+
+def test_reports_rank_facts_without_shuffling_their_ids(spark, long_ids, enriched, shuffled_bytes):
+    summary, edges = literal_table(spark, [(0,)], "community_id bigint"), read_table(spark, long_ids, "edges")
+    moved = shuffled_bytes(lambda: contexts.build_community_reports(summary, edges, enriched).collect())
+    assert moved < EDGE_ID_BYTES / 4
