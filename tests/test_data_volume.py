@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from knotwork.graph import usual_node, with_end_nodes, with_end_nodes_in_place, with_node_numbers, with_unique_nodes
 from knotwork.operators import contexts
+from knotwork.operators.components import name_components
 from knotwork.operators.passages import best_passages
 from knotwork.operators.sampling import VertexSampler
 from knotwork.queries import enrichment, learning, retrieval, text
@@ -136,3 +138,12 @@ def test_reports_rank_facts_without_shuffling_their_ids(spark, long_ids, enriche
     summary, edges = literal_table(spark, [(0,)], "community_id bigint"), read_table(spark, long_ids, "edges")
     moved = shuffled_bytes(lambda: contexts.build_community_reports(summary, edges, enriched).collect())
     assert moved < EDGE_ID_BYTES / 4
+
+
+def test_a_giant_component_is_named_by_many_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    vertices = spark.range(4000).selectExpr("string(id) AS id", "id AS node")
+    named = name_components(vertices, spark.range(4000).selectExpr("id AS node", "id DIV 3990 AS component"))
+    rows = named.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.component_id, row.component_size) for row in rows) == {("0", 3990): 3990, ("3990", 10): 10}
+    assert max(Counter(row.task for row in rows).values()) < 1000
