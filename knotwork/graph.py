@@ -161,9 +161,9 @@ class Graph:
         edges = join_both_ends(self.edges, vertices.select("node"), ("src_node", "dst_node"), "left_semi")
         return Graph(vertices, edges, count)
 
-    def topology(self) -> Graph:
-        """The same graph with its edges stored as bare node pairs, for jobs that run several algorithms on it."""
-        return replace(self, edges=stage(self.edges.select("src_node", "dst_node")))
+    def topology(self, *attributes: str) -> Graph:
+        """The same graph with its edges stored as node pairs and `attributes`, for jobs that use them repeatedly."""
+        return replace(self, edges=stage(self.edges.select("src_node", "dst_node", *attributes)))
 
     def links(self) -> DataFrame:
         """The simple undirected graph: distinct node pairs `a <= b`, loops included."""

@@ -4,11 +4,15 @@ A state row is an edge with `last_changed_at`, `last_change_id` and `present`. R
 an older change that arrives late cannot bring them back.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.graph import Graph, with_end_nodes
 from knotwork.operators.relational import null_safe_join
-from knotwork.schemas import EDGE_COLUMNS, EDGES
+from knotwork.schemas import EDGE_COLUMNS, EDGE_ENDS, EDGES, NODE_EDGE_COLUMNS, NODE_ENDS
+from knotwork.sources.staging import stage
 
 ADD = "add"
 EDGE_STATES = f"{EDGES}, last_changed_at timestamp, last_change_id bigint, present boolean"
@@ -50,6 +54,16 @@ def edges_after(edges: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.union(latest.where("present").select(*EDGE_COLUMNS))
 
 
+def graph_after(graph: Graph, changes: DataFrame) -> Graph:
+    """The graph with its `edges_after` the feed. They are matched and returned by node numbers, without their ids."""
+
+    def by_node(rows: DataFrame) -> DataFrame:
+        return rows.drop(*EDGE_ENDS).withColumnsRenamed(dict(zip(NODE_ENDS, EDGE_ENDS)))
+
+    edges = edges_after(by_node(graph.edges), stage(by_node(with_end_nodes(changes, graph.vertices))))
+    return replace(graph, edges=edges.toDF(*NODE_EDGE_COLUMNS))
+
+
 def degree_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """(id, in_degree, out_degree) amounts by which the `incoming` states move the counts of present edges."""
     touched = null_safe_join(stored, incoming.select(*EDGE_COLUMNS).distinct(), EDGE_COLUMNS, "left_semi")

@@ -113,11 +113,11 @@ class CommunityStore:
 
     def refresh(self, graph: Graph) -> DataFrame:
         """Cluster the changed graph, store the vertices that moved, and return (id, old_community_id, community_id)."""
-        old = self.read().toDF("id", "old_community_id")
+        old = self.read().toDF("id", "old_community_id").withColumn("is_stored", F.lit(True))
         new = self._louvain.run(graph).select("id", "community_id")
         both = stage(carry_over_ids(stage(old.join(new, "id", "full").fillna(schemas.UNASSIGNED))))
-        self._store(both.join(self.read(), ["id", "community_id"], "left_anti"))
-        return both.drop("community_id").join(self.read(), "id")
+        self._store(both.where("is_stored IS NULL OR community_id != old_community_id"))
+        return both.select("id", "old_community_id").join(self.read(), "id")
 
     def _store(self, vertices: DataFrame) -> None:
         self._table.merge(vertices.select("id", "community_id", F.lit(self._table.next_version()).alias("version")))

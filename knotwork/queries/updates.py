@@ -6,7 +6,7 @@ The streaming queries backfill their job from a stored table in several deliveri
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.graph import Graph
-from knotwork.operators.changes import edges_after
+from knotwork.operators.changes import graph_after
 from knotwork.plans.updates import ChangingEdges, CommunityStore
 from knotwork.queries.enrichment import job_on_tables
 from knotwork.sources.staging import output_folder, stage
@@ -21,7 +21,7 @@ ARRIVAL_COLUMNS = {"graph_lines": "line_no", "edge_changes": "logged_at", "quest
 
 
 def _after_changes(graph: Graph, data_dir: str) -> Graph:
-    return graph.with_edges(edges_after(*read_tables(graph.spark, data_dir, "edges", "edge_changes")))
+    return graph_after(graph, read_table(graph.spark, data_dir, "edge_changes"))
 
 
 def _backfill(spark: SparkSession, data_dir: str, output_dir: str | None, job: type[StreamJob]) -> DataFrame:
@@ -50,7 +50,8 @@ def pagerank_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def community_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each vertex's community before and after the edge changes, with surviving communities keeping their ids."""
-    graph, store = read_graph(spark, data_dir), CommunityStore(spark, f"{output_folder(spark, output_dir)}/communities")
+    graph = read_graph(spark, data_dir).topology("relation", "source")
+    store = CommunityStore(spark, f"{output_folder(spark, output_dir)}/communities")
     store.load(graph)
     return store.refresh(_after_changes(graph, data_dir))
 

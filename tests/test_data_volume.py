@@ -13,7 +13,7 @@ from knotwork.operators import contexts
 from knotwork.operators.components import name_components
 from knotwork.operators.passages import best_passages
 from knotwork.operators.sampling import VertexSampler
-from knotwork.queries import enrichment, learning, retrieval, text
+from knotwork.queries import enrichment, learning, retrieval, text, updates
 from knotwork.sources.staging import stage
 from knotwork.sources.tables import literal_table, read_graph, read_table, read_tables
 from tests.support.compare import assert_rows
@@ -147,3 +147,7 @@ def test_a_giant_component_is_named_by_many_tasks(spark, settings):
     rows = named.withColumn("task", F.spark_partition_id()).collect()
     assert Counter((row.component_id, row.component_size) for row in rows) == {("0", 3990): 3990, ("3990", 10): 10}
     assert max(Counter(row.task for row in rows).values()) < 1000
+
+
+def test_changes_are_applied_to_a_graph_without_shuffling_edge_ids(spark, long_ids, shuffled_bytes):
+    assert shuffled_bytes(lambda: updates.community_refresh(spark, long_ids).collect()) < EDGE_ID_BYTES / 2
