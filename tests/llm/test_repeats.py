@@ -1,8 +1,10 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from knotwork.llm import queries, repeat_candidates
@@ -41,6 +43,20 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return text
 
 
+def peak_bytes_of_cutting(text: bytes, window: int = 400) -> int:
+    """The most that a task allocates at once to cut `text` into segments, which must hold every window."""
+    batch, windows = pa.record_batch({"key": [1], "text": [text]}), 0
+    tracemalloc.start()
+    try:
+        for found in repeat_candidates._cut_into_segments(window, [batch]):
+            windows += found["copies"].to_numpy() @ (found["length"].to_numpy() - window + 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert windows == len(text) - window + 1
+    return peak
+
+
 def test_passages_copies_and_periodic_text_at_the_usual_threshold(spark):
     rng, passage = random.Random(1), "".join(random.Random(2).choices("abcdefgh ", k=401))
     texts = [f"{n}{passage[:length]}{n}" for n, length in enumerate((399, 400, 401, 401))]
@@ -70,6 +86,16 @@ def test_a_repeat_is_found_across_the_pieces_of_a_very_long_text(spark):
     assert found == {1: [(seam - 150, seam + 450), (len(long) - 400, len(long))], 2: [(1, 601)], 3: [(1, 401)]}
 
 
+def test_a_longer_text_takes_no_more_memory_to_cut():
+    rng, piece = random.Random(4), repeat_candidates._BYTES_AT_ONCE
+    assert peak_bytes_of_cutting(rng.randbytes(24 * piece)) < 1.1 * peak_bytes_of_cutting(rng.randbytes(3 * piece))
+
+
+def test_a_segment_at_every_byte_takes_little_more_memory_to_cut():
+    piece = repeat_candidates._BYTES_AT_ONCE
+    assert peak_bytes_of_cutting(b"-" * piece) < 2.5 * peak_bytes_of_cutting(random.Random(5).randbytes(piece))
+
+
 def test_doubling_from_single_bytes_ranks_all_positions(spark):
     text, schema = b"abracadabra abracadabrx", "string_id long, bytes binary, starts array<int>, copies long"
     strings = literal_table(spark, [(0, text, list(range(len(text) - 6)), 1)], schema)
