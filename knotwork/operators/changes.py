@@ -64,11 +64,16 @@ def graph_after(graph: Graph, changes: DataFrame) -> Graph:
     return replace(graph, edges=edges.toDF(*NODE_EDGE_COLUMNS))
 
 
+def end_degrees(edges: DataFrame, amount: str = "1L") -> DataFrame:
+    """An (id, in_degree, out_degree) row for both ends of each edge, which counts as the SQL expression `amount`."""
+    return edges.selectExpr(f"stack(2, dst, {amount}, 0L, src, 0L, {amount}) AS (id, in_degree, out_degree)")
+
+
 def degree_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """(id, in_degree, out_degree) amounts by which the `incoming` states move the counts of present edges."""
-    touched = null_safe_join(stored, incoming.select(*EDGE_COLUMNS).distinct(), EDGE_COLUMNS, "left_semi")
+    touched = null_safe_join(stored, incoming.select(*EDGE_COLUMNS), EDGE_COLUMNS, "left_semi")
     both = touched.withColumn("is_stored", F.lit(True)).unionByName(incoming, allowMissingColumns=True)
     before = F.coalesce(F.max(F.when(F.col("is_stored"), state()))["present"], F.lit(False))
     step = F.max(state())["present"].cast("bigint") - before.cast("bigint")
     steps = both.groupBy(*EDGE_COLUMNS).agg(step.alias("step")).where("step != 0")
-    return steps.selectExpr("stack(2, dst, step, 0L, src, 0L, step) AS (id, in_degree, out_degree)")
+    return end_degrees(steps, "step")

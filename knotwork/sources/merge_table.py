@@ -70,6 +70,12 @@ class MergeTable:
         rows.write.parquet(folder, mode="overwrite")
         self._written.add(folder)
 
+    def merge_and_read(self, rows: DataFrame, version: int) -> DataFrame:
+        """`merge`, and return `rows` folded. They are read back from their folder, unless that took in older ones."""
+        self.merge(rows, version)
+        own = range(version, version + 1)
+        return self._scan([own]) if own in self._live_ranges() else self.fold(rows)
+
     def superseded_folders(self) -> list[str]:
         """The folders that neither a reader nor a replay of the latest merge needs any more."""
         needed = {*self._live_ranges(), *self._live_ranges(before=self.next_version() - 1)}

@@ -52,7 +52,8 @@ class LiveDegrees(StreamJob):
         schema = "id string, in_degree bigint, out_degree bigint"
         self._degrees = self.table("degrees", schema, self._fold)
         if self._degrees.next_version() == 0:
-            self._merge(changes.initial_states(edges), version=0)
+            present = self._edges.merge_and_read(changes.initial_states(edges), version=0)
+            self._degrees.merge(changes.end_degrees(present), version=0)
 
     @staticmethod
     def _fold(rows: DataFrame) -> DataFrame:
@@ -60,15 +61,12 @@ class LiveDegrees(StreamJob):
         return sums.where("in_degree != 0 OR out_degree != 0")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self._merge(changes.changed_states(batch), version)
+        latest = self._edges.merge_and_read(changes.changed_states(batch), version)
+        self._degrees.merge(changes.degree_changes(self._edges.look_up(latest, before=version), latest), version)
 
     def result(self) -> DataFrame:
         return self._degrees.read()
 
-    def _merge(self, states: DataFrame, version: int) -> None:
-        self._edges.merge(states, version)
-        self._degrees.merge(changes.degree_changes(self._edges.look_up(states, before=version), states), version)
-
 
 class LiveComponents(StreamJob):
     """Keeps each vertex's connected component as edges are added. Removals wait for the next full run.

@@ -4,6 +4,7 @@ from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from knotwork.queries.enrichment import job_on_json_lines
 from knotwork.session import build_session
@@ -108,6 +109,23 @@ def staged_rows(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def count_reads(spark):
+    """A function that returns a frame's rows, and an accumulator that grows by one whenever one of them is read."""
+
+    def watch(frame):
+        reads = spark.sparkContext.accumulator(0)
+
+        @F.udf("boolean")
+        def is_counted(_):
+            reads.add(1)
+            return True
+
+        return frame.where(is_counted(frame.columns[0])), reads
+
+    return watch
+
+
 @pytest.fixture
 def shuffled_bytes(spark, settings):
     """A function that runs an action with broadcasts off, and returns the size of the shuffle files that it wrote."""

@@ -40,6 +40,13 @@ def test_merges_fold_across_folders_and_ignore_repeated_versions(spark, tmp_path
     assert_rows(add_up(counts.unfolded(before=2)), [("all", 2), ("v0", 1), ("v1", 1)])
 
 
+def test_a_merge_gives_back_only_its_own_rows_even_when_repeated_or_taking_in_older_ones(spark, tmp_path):
+    counts = MergeTable(spark, str(tmp_path), COUNTS, add_up, max_folders=2)
+    for version in (0, 1, 1, 2, 2):
+        rows = literal_table(spark, [("all", 1), ("all", 1), (f"v{version}", 1)], COUNTS)
+        assert_rows(counts.merge_and_read(rows, version), [("all", 2), (f"v{version}", 1)])
+
+
 def test_small_merges_leave_the_bulk_of_a_table_alone(spark, tmp_path):
     counts = MergeTable(spark, str(tmp_path), COUNTS, add_up, max_folders=3)
     counts.merge(spark.range(20_000).selectExpr("string(id) AS key", "1L AS n"))
@@ -118,6 +125,27 @@ def test_applying_a_feed_twice_equals_applying_it_once(spark, awkward_dir, tmp_p
     assert [len(read_records(tmp_path / "quarantine" / f"version={version}")) for version in (0, 1)] == [2, 1]
 
 
+def test_live_degrees_read_the_starting_edges_and_each_batch_once(spark, tmp_path, count_reads):
+    edges, edge_reads = count_reads(table(spark, "edges", [(src, "hub", "related_to", "extracted") for src in "aab"]))
+    batch, batch_reads = count_reads(table(spark, "edge_changes", [change(1, 1, "remove"), change(2, 2, src="c")]))
+    job = LiveDegrees(spark, str(tmp_path), edges)
+    job.process(batch, version=1)
+    assert_rows(job.result(), [("b", 0, 1), ("c", 0, 1), ("hub", 2, 0)])
+    assert (edge_reads.value, batch_reads.value) == (3, 2)
+
+
+def test_live_degrees_count_distinct_edges_whatever_their_nulls_and_repeats(spark, tmp_path):
+    loop, unnamed, unsourced = ("a", "a", None, None), ("a", "", None, "x"), ("a", "", "x", None)
+    endless = [(None, "a", "x", "x"), ("a", None, "x", "x")]
+    job = LiveDegrees(spark, str(tmp_path), table(spark, "edges", [loop, unnamed, unsourced, *endless] * 2))
+    assert_rows(job.result(), [("a", 1, 3), ("", 2, 0)])
+    feed = [("add", loop), ("add", unnamed), ("unknown", unnamed), *(("add", edge) for edge in endless)]
+    deliver(job, [(n, at(5), at(5), op, *edge) for n, (op, edge) in enumerate(feed)] * 2)
+    deliver(job, [])
+    deliver(job, [(9, at(1), at(9), "add", *unnamed)])
+    assert_rows(job.result(), [("a", 1, 2), ("", 1, 0)])
+
+
 def test_a_crash_between_two_tables_is_repaired_by_the_replayed_batch(spark, tmp_path, monkeypatch):
     def new_job():
         return LiveDegrees(spark, str(tmp_path), table(spark, "edges", [("a", "hub", "related_to", "extracted")]))
