Reuse the results of earlier steps in build_graph_from_triples

Symptom: build_graph_from_triples parsed and joined the written edges and vertices once to check for dangling ends and again to name them, and deduplicated all triple ends once for the name assignments and again for the vertices.
Evidence: On 0.03 GB, the 295,912 written edges and 214,214 written vertices were each scanned twice, and the 301,623 resolved triples three times.
Fix: Let each step start from the one before: the dangling check keeps the names that its joins find, so build_graph returns named edges, and vertices_of now takes the name assignments.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 460 -> 403 s, shuffle 3.93 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.37 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 1488 -> 1219 s, shuffle 23.67 -> 16.56 GB, spill 0.00 -> 0.00 GB, read 18.82 -> 14.19 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 505 -> 539 MB; with hot keys, at 1 GB of input CPU 475 -> 388 s, shuffle 3.88 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.36 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 185 -> 218 MB.

@@ -50,9 +50,11 @@ def with_unique_nodes(stored: DataFrame, collision_bits: int = COLLISION_BITS) -
     return stage(alone.unionByName(with_node_numbers(clashing, collision_bits)))
 
 
-def with_end_values(edges: DataFrame, vertices: DataFrame, column: str, how: str = "inner") -> DataFrame:
-    """Add a vertex column for both ends of each edge, as `src_<column>` and `dst_<column>`."""
-    return join_both_ends(edges, vertices.select("id", column), EDGE_ENDS, how)
+def with_end_values(
+    edges: DataFrame, vertices: DataFrame, column: str, how: str = "inner", attributes: Sequence[str] = ()
+) -> DataFrame:
+    """Add a vertex column and further `attributes` for both ends of each edge, as `src_<column>` and `dst_<column>`."""
+    return join_both_ends(edges, vertices.select("id", column, *attributes), EDGE_ENDS, how)
 
 
 def _fingerprint(column: str) -> dict[str, Column]:

@@ -44,9 +44,9 @@ def name_assignments(resolved: DataFrame) -> DataFrame:
     return resolved.selectExpr(ends).distinct()
 
 
-def vertices_of(resolved: DataFrame) -> DataFrame:
-    """One (id, name, type) row for each entity in the resolved triples."""
-    entities = resolved.selectExpr("stack(2, src, src_name, dst, dst_name) AS (id, name)").distinct()
+def vertices_of(assignments: DataFrame) -> DataFrame:
+    """One (id, name, type) row for each entity in the `name_assignments`."""
+    entities = assignments.selectExpr("entity_id AS id", "canonical_name AS name").distinct()
     return entities.withColumn("type", F.lit(DEFAULT_TYPE))
 
 

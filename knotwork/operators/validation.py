@@ -11,6 +11,7 @@ from knotwork.functions.text import entity_id
 from knotwork.graph import (
     Graph,
     distinct_facts,
+    distinct_vertices,
     fold_vertex_rows,
     usual_node,
     with_end_nodes,
@@ -47,10 +48,13 @@ def require_string_columns(table: DataFrame, name: str, columns: Sequence[str])
         raise InvalidDataError(f"The {name} table needs string columns, but {', '.join(wrong)}")
 
 
-def with_known_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Add `src_known` and `dst_known`, and `dangling` for an edge with an end that is null or no vertex id."""
-    ids = vertices.select("id").dropna().distinct().withColumn("known", F.lit(True))
-    marked = with_end_values(edges, ids, "known", "left").fillna(False, ["src_known", "dst_known"])
+def with_known_ends(edges: DataFrame, vertices: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """Add `src_known` and `dst_known`, and `dangling` for an edge with an end that is null or no vertex id.
+
+    The same joins add the `attributes` of the `distinct_vertices` for both ends.
+    """
+    ids = distinct_vertices(vertices.select("id", *attributes)).withColumn("known", F.lit(True))
+    marked = with_end_values(edges, ids, "known", "left", attributes).fillna(False, ["src_known", "dst_known"])
     return marked.withColumn("dangling", ~(F.col("src_known") & F.col("dst_known")))
 
 

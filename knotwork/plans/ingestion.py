@@ -12,7 +12,7 @@ from knotwork.operators.validation import InvalidDataError, count_copies, with_k
 from knotwork.sources.files import publish_json_lines, publish_parquet, write_json_lines
 from knotwork.sources.filesystem import is_same_path
 from knotwork.sources.line_files import read_lines, with_line_numbers
-from knotwork.sources.staging import stage, stage_and_count
+from knotwork.sources.staging import stage, stage_and_count, stage_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -59,13 +59,17 @@ def merge_folders(lines: DataFrame, path: str, folders: Sequence[str] = ()) -> D
 
 
 def build_graph(triples: DataFrame, lookup: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Publish the vertices and edges that `triples` describe, with the rejected triples and each name's id."""
+    """Publish the vertices and edges that `triples` describe, with the rejected triples and each name's id.
+
+    The written vertices and edges are returned, the edges with the `src_name` and `dst_name` that checking them found.
+    """
     accepted, rejected = screen_triples(triples)
     write_json_lines(rejected, f"{output_dir}/quarantine")
     resolved = stage(resolve_triples(accepted, lookup))
-    write_json_lines(name_assignments(resolved), f"{output_dir}/entity_lookup")
-    vertices = publish_json_lines(vertices_of(resolved), f"{output_dir}/vertices")
+    assignments = publish_json_lines(name_assignments(resolved), f"{output_dir}/entity_lookup")
+    vertices = publish_json_lines(vertices_of(assignments), f"{output_dir}/vertices")
     edges = publish_json_lines(edges_of(resolved), f"{output_dir}/edges")
-    if dangling := with_known_ends(edges, vertices).where("dangling").count():
+    named, metrics = stage_and_measure(with_known_ends(edges, vertices, ["name"]), dangling=F.count_if("dangling"))
+    if dangling := metrics["dangling"]:
         raise InvalidDataError(f"{dangling} edges written to {output_dir} point at no written vertex")
-    return vertices, edges
+    return vertices, named.select(*edges.columns, "src_name", "dst_name")

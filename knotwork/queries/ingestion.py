@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knotwork.graph import with_end_values
 from knotwork.operators import deliveries
-from knotwork.operators.triples import edges_of, resolve_triples, screen_triples, vertices_of
+from knotwork.operators.triples import edges_of, name_assignments, resolve_triples, screen_triples, vertices_of
 from knotwork.plans import ingestion
 from knotwork.plans.updates import EdgeStore, VertexStore
 from knotwork.schemas import EDGE_COLUMNS
@@ -67,15 +66,15 @@ def merge_json_files(
 def build_graph_from_triples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The edges of a graph built and published from all triples, with the names of their ends."""
     lookup = read_table(spark, data_dir, "entity_lookup")
-    vertices, edges = ingestion.build_graph(_all_triples(spark, data_dir), lookup, output_folder(spark, output_dir))
-    return with_end_values(edges, vertices, "name").select(*EDGE_COLUMNS, "src_name", "dst_name", "num_triples")
+    _, edges = ingestion.build_graph(_all_triples(spark, data_dir), lookup, output_folder(spark, output_dir))
+    return edges.select(*EDGE_COLUMNS, "src_name", "dst_name", "num_triples")
 
 
 def upsert_vertices_from_triples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored vertex table after merging in the entities of the new triples."""
     store = VertexStore(spark, f"{output_folder(spark, output_dir)}/vertex_store")
     store.upsert(read_table(spark, data_dir, "vertices"), batch=0)
-    store.upsert(vertices_of(_resolved_batch(spark, data_dir)), batch=1)
+    store.upsert(vertices_of(name_assignments(_resolved_batch(spark, data_dir))), batch=1)
     return store.read(batch=1)
 
 
