Count the mentions of link_article_mentions in one shuffle

Symptom: link_article_mentions shuffled every match twice, entity id included, to count it.
Evidence: On 0.03 GB, the distinct count took two exchanges of 26 MB each, and the first reduced 384,072 rows only to 364,834.
Fix: Collect the end positions of an article and entity in a set and take its size. A set cannot outgrow the words of one article.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 425 -> 355 s, shuffle 2.38 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.90 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 512 -> 277 MB; at 6 GB of input CPU 1426 -> 1064 s, shuffle 14.78 -> 9.80 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 5.35 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 573 -> 541 MB; with hot keys, at 1 GB of input CPU 434 -> 358 s, shuffle 2.38 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.91 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 512 -> 277 MB.

@@ -70,6 +70,8 @@ def find_names(documents: DataFrame, names: DataFrame, key: Sequence[str] = ("do
 def link_mentions(articles: DataFrame, lookup: DataFrame) -> DataFrame:
     """(doc_id, entity_id, num_mentions, first_word). Matches that end at the same word are one mention."""
     matches = find_names(stage(article_words(articles)), name_phrases(lookup))
+    # A distinct count would shuffle the matches twice. A set holds at most the word positions of one article.
+    mentions = F.size(F.collect_set("last_word")).cast("bigint")
     return matches.groupBy("doc_id", F.col("id").alias("entity_id")).agg(
-        F.count_distinct("last_word").alias("num_mentions"), F.min("first_word").alias("first_word")
+        mentions.alias("num_mentions"), F.min("first_word").alias("first_word")
     )

@@ -1,9 +1,11 @@
 import random
+import re
 
 import pytest
 
 from knotwork.operators import keyword_search
 from knotwork.operators.aliases import suggest_aliases
+from knotwork.operators.articles import link_mentions
 from knotwork.operators.evidence import fact_evidence
 from knotwork.operators.keyword_search import search_articles
 from knotwork.queries import text_sql
@@ -63,3 +65,21 @@ def test_evidence_counts_each_article_once_however_ambiguous_the_names(spark, tm
     )
     tables = read_tables(spark, folder, "edges", "extracted_triples", "entity_lookup", "articles")
     assert_matches_sql(fact_evidence(*tables, spelled_out_entities), folder, text_sql.FACT_EVIDENCE)
+
+
+def test_mentions_cope_with_nulls_repeats_overlaps_and_names_without_words(spark):
+    # Made-up articles and names, some of them empty or incomplete on purpose.
+    texts = [(1, "Ada Vale met Vale, then ADA-vale"), (1, "Bo"), (2, None), (3, ""), (4, "?!"), (5, "Bo"), (6, "Ada")]
+    texts += [(7, "la la la la"), (None, "Ada Vale")]
+    names = [("ada", "Ada Vale"), ("ada", "ada_vale"), ("ada", "Vale"), ("valley", "Vale"), ("junior", "Ada Vale Jr.")]
+    names += [("bo", "Bo"), ("song", "La La La"), ("blank", ""), ("blank", "?!"), ("blank", None), (None, "met")]
+    articles = table(spark, "articles", [(doc_id, None, text) for doc_id, text in texts] * 2)
+    lookup = table(spark, "entity_lookup", [(entity, None, name) for entity, name in names] * 2)
+    expected = [(1, "ada", 3, 1), (1, "valley", 3, 2), (5, "bo", 1, 1), (7, "song", 2, 1)]
+    assert_rows(link_mentions(articles, lookup), expected)
+
+
+def test_mentions_are_counted_with_one_shuffle_of_the_matches(spark, awkward_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    link_mentions(*read_tables(spark, awkward_dir, "articles", "entity_lookup")).explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(doc_id#\w+, id#", capsys.readouterr().out)) == 1
