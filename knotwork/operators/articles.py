Look up one-word names apart in link_article_mentions

Symptom: link_article_mentions shuffled every word of every article twice, alone and with its neighbour, because one-word names shared a join with all longer ones.
Evidence: On 0.03 GB, that exchange wrote 5,193,599 rows (73 MB) for 2,609,178 words, and sorting them took the most memory of any task.
Fix: Join the one-word names separately, from a table of known size. Spark then matches single words in place while that table is under its broadcast threshold, and shuffles them as before when it is not.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 425 -> 355 s, shuffle 2.38 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.90 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 512 -> 277 MB; at 6 GB of input CPU 1426 -> 1064 s, shuffle 14.78 -> 9.80 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 5.35 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 573 -> 541 MB; with hot keys, at 1 GB of input CPU 434 -> 358 s, shuffle 2.38 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.91 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 512 -> 277 MB.

@@ -10,9 +10,6 @@ from knotwork.operators.aliases import alias_pairs
 from knotwork.operators.relational import skew_join
 from knotwork.sources.staging import stage
 
-# A name is looked up by this many of its first words before all of them are compared.
-OPENING_WORDS = 2
-
 
 def _longest_text(*tie_breaks: str | Column) -> Column:
     return F.min(F.struct(-F.length("text"), "text", *tie_breaks))
@@ -36,6 +33,13 @@ def name_phrases(lookup: DataFrame) -> DataFrame:
     return alias_pairs(lookup).select(words(F.col("raw_name")).alias("words"), "id").distinct()
 
 
+def _spans(documents: DataFrame, names: DataFrame, key: Sequence[str], width: int) -> DataFrame:
+    """(*key, first_word, length) wherever `width` words hash like the `opening` of a name of that length."""
+    positions = documents.selectExpr(*key, "words", "posexplode(words) AS (i, word)")
+    openings = positions.selectExpr(*key, "i + 1 AS first_word", f"xxhash64(slice(words, i + 1, {width})) AS opening")
+    return skew_join(openings, names.select("opening", "length").distinct(), "opening").drop("opening")
+
+
 def find_names(documents: DataFrame, names: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
     """(*key, first_word, last_word, id) wherever one of the (words, id) `names` occurs in the stored `documents`.
 
@@ -47,15 +51,13 @@ def find_names(documents: DataFrame, names: DataFrame, key: Sequence[str] = ("do
             "id",
             "array_join(words, ' ') AS phrase",
             "size(words) AS length",
-            f"xxhash64(slice(words, 1, {OPENING_WORDS})) AS opening",
+            "xxhash64(slice(words, 1, 2)) AS opening",
         )
     )
-    at_position = ", ".join(f"xxhash64(slice(words, i + 1, {n}))" for n in range(1, OPENING_WORDS + 1))
-    openings = documents.selectExpr(
-        *key, f"posexplode(transform(words, (word, i) -> array_distinct(array({at_position})))) AS (i, openings)"
-    ).selectExpr(*key, "i + 1 AS first_word", "explode(openings) AS opening")
+    # Staging the one-word names apart tells Spark their own size. While they are few, single words need no shuffle.
     spans = (
-        skew_join(openings, names.select("opening", "length").distinct(), "opening")
+        _spans(documents, stage(names.where("length = 1")), key, width=1)
+        .union(_spans(documents, names.where("length > 1"), key, width=2))
         .groupBy(*key)
         .agg(F.collect_set(F.struct("first_word", "length")).alias("spans"))
     )

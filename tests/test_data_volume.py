@@ -13,10 +13,10 @@ from knotwork.operators import contexts
 from knotwork.operators.components import name_components
 from knotwork.operators.passages import best_passages
 from knotwork.operators.sampling import VertexSampler
-from knotwork.queries import enrichment, learning, retrieval, text, updates
+from knotwork.queries import enrichment, learning, retrieval, text, text_sql, updates
 from knotwork.sources.staging import stage
 from knotwork.sources.tables import literal_table, read_graph, read_table, read_tables
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.datasets import at, table, write_tables
 
 ID_BYTES, EDGES = 2000, 8000
@@ -24,6 +24,8 @@ ID_BYTES, EDGES = 2000, 8000
 # One shuffle of the edges with their ids moves up to this much.
 EDGE_ID_BYTES = 2 * ID_BYTES * EDGES
 
+PROSE_WORDS = 400_000
+
 
 @pytest.fixture(scope="module")
 def long_ids(tmp_path_factory):
@@ -41,6 +43,18 @@ def long_ids(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def prose(tmp_path_factory):
+    """Articles of random words that name few of the entities, of which just one has a name of one word."""
+    rng, vocabulary = random.Random(3), [f"w{n}" for n in range(2000)]
+    names = ["w0", *(" ".join(rng.sample(vocabulary, rng.choice([2, 3]))) for _ in range(10_000))]
+    return write_tables(
+        tmp_path_factory.mktemp("prose"),
+        articles=[(n, None, " ".join(rng.choices(vocabulary, k=200))) for n in range(PROSE_WORDS // 200)],
+        entity_lookup=[(f"v{n}", None, name) for n, name in enumerate(names)],
+    )
+
+
 @pytest.fixture
 def enriched(spark, long_ids):
     return read_table(spark, long_ids, "vertices").withColumns({"pagerank": F.lit(1.0), "community_id": F.lit(0)})
@@ -56,6 +70,15 @@ def test_keyword_search_shuffles_no_pairs_of_questions_and_articles(spark, tmp_p
     assert shuffled_bytes(lambda: text.article_keyword_search(spark, folder).collect()) < 10_000_000
 
 
+def test_a_few_one_word_names_are_matched_in_place_however_many_longer_ones_there_are(spark, prose, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    found = text.link_article_mentions(spark, prose)
+    found.explain()
+    joins = re.findall(r"(\w+Join) \[greatest\(opening#", capsys.readouterr().out)
+    assert joins == ["BroadcastHashJoin", "SortMergeJoin"]
+    assert_matches_sql(found, prose, text_sql.ARTICLE_MENTIONS)
+
+
 def test_the_variants_of_names_are_never_broadcast(spark, tmp_path, capsys):
     folder = write_tables(
         tmp_path,
