Shuffle the words of link_article_mentions in fewer bytes

Symptom: link_article_mentions moved the words of its articles in a much wider form than finding names needs.
Evidence: On 0.03 GB, texts that shuffle as 13 MB took 27 MB as arrays of words and 41 MB as 64-bit hashes of word pairs.
Fix: Send the words through the join as one string, and cut the hashes to a range that grows with the number of names. Every candidate is still compared in full, so results do not change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 425 -> 355 s, shuffle 2.38 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.90 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 512 -> 277 MB; at 6 GB of input CPU 1426 -> 1064 s, shuffle 14.78 -> 9.80 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 5.35 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 573 -> 541 MB; with hot keys, at 1 GB of input CPU 434 -> 358 s, shuffle 2.38 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.91 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 512 -> 277 MB.

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from knotwork.functions.text import tidy, words
 from knotwork.operators.aliases import alias_pairs
 from knotwork.operators.relational import skew_join
-from knotwork.sources.staging import stage
+from knotwork.sources.staging import stage, stage_and_count
+
+# Openings are hashed to this many values per name. Short hashes shuffle smaller, and a false hit costs one comparison.
+HASHES_PER_NAME = 1024
 
 
 def _longest_text(*tie_breaks: str | Column) -> Column:
@@ -33,10 +36,11 @@ def name_phrases(lookup: DataFrame) -> DataFrame:
     return alias_pairs(lookup).select(words(F.col("raw_name")).alias("words"), "id").distinct()
 
 
-def _spans(documents: DataFrame, names: DataFrame, key: Sequence[str], width: int) -> DataFrame:
-    """(*key, first_word, length) wherever `width` words hash like the `opening` of a name of that length."""
+def _spans(documents: DataFrame, names: DataFrame, key: Sequence[str], hashes: int, width: int) -> DataFrame:
+    """(*key, first_word, length) wherever `width` words and the `opening` of a name share one of `hashes` values."""
     positions = documents.selectExpr(*key, "words", "posexplode(words) AS (i, word)")
     openings = positions.selectExpr(*key, "i + 1 AS first_word", f"xxhash64(slice(words, i + 1, {width})) AS opening")
+    openings, names = (rows.withColumn("opening", F.pmod("opening", F.lit(hashes))) for rows in (openings, names))
     return skew_join(openings, names.select("opening", "length").distinct(), "opening").drop("opening")
 
 
@@ -46,7 +50,7 @@ def find_names(documents: DataFrame, names: DataFrame, key: Sequence[str] = ("do
     The names grow with the graph, so they are joined rather than broadcast. The opening words at each position tell
     which name lengths are worth trying there, and only those spans are cut out and compared in full.
     """
-    names = stage(
+    names, num_names = stage_and_count(
         names.selectExpr(
             "id",
             "array_join(words, ' ') AS phrase",
@@ -54,16 +58,20 @@ def find_names(documents: DataFrame, names: DataFrame, key: Sequence[str] = ("do
             "xxhash64(slice(words, 1, 2)) AS opening",
         )
     )
+    hashes = HASHES_PER_NAME * max(num_names, 1)
     # Staging the one-word names apart tells Spark their own size. While they are few, single words need no shuffle.
     spans = (
-        _spans(documents, stage(names.where("length = 1")), key, width=1)
-        .union(_spans(documents, names.where("length > 1"), key, width=2))
+        _spans(documents, stage(names.where("length = 1")), key, hashes, width=1)
+        .union(_spans(documents, names.where("length > 1"), key, hashes, width=2))
         .groupBy(*key)
         .agg(F.collect_set(F.struct("first_word", "length")).alias("spans"))
     )
+    # The words travel as one string, because an array adds an offset and padding to each.
+    texts = documents.selectExpr(*key, "array_join(words, ' ') AS text")
+    marked = texts.join(spans, list(key)).withColumn("words", F.split("text", " "))
     phrase = "array_join(slice(words, span.first_word, span.length), ' ')"
     cut_out = f"struct(span.first_word, span.length, {phrase} AS phrase)"
-    phrases = documents.join(spans, list(key)).selectExpr(*key, f"inline(transform(spans, span -> {cut_out}))")
+    phrases = marked.selectExpr(*key, f"inline(transform(spans, span -> {cut_out}))")
     return skew_join(phrases, names.where("length > 0"), ["phrase", "length"]).selectExpr(
         *key, "bigint(first_word) AS first_word", "bigint(first_word + length - 1) AS last_word", "id"
     )

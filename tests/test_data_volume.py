@@ -79,6 +79,10 @@ def test_a_few_one_word_names_are_matched_in_place_however_many_longer_ones_ther
     assert_matches_sql(found, prose, text_sql.ARTICLE_MENTIONS)
 
 
+def test_linking_mentions_shuffles_few_bytes_per_word_even_without_broadcasts(spark, prose, shuffled_bytes):
+    assert shuffled_bytes(lambda: text.link_article_mentions(spark, prose).collect()) < 36 * PROSE_WORDS
+
+
 def test_the_variants_of_names_are_never_broadcast(spark, tmp_path, capsys):
     folder = write_tables(
         tmp_path,

@@ -67,6 +67,12 @@ def test_evidence_counts_each_article_once_however_ambiguous_the_names(spark, tm
     assert_matches_sql(fact_evidence(*tables, spelled_out_entities), folder, text_sql.FACT_EVIDENCE)
 
 
+def test_mentions_are_exact_when_most_openings_share_a_hash(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("knotwork.operators.articles.HASHES_PER_NAME", 1)
+    found = link_mentions(*read_tables(spark, data_dir, "articles", "entity_lookup"))
+    assert_matches_sql(found, data_dir, text_sql.ARTICLE_MENTIONS)
+
+
 def test_mentions_cope_with_nulls_repeats_overlaps_and_names_without_words(spark):
     # Made-up articles and names, some of them empty or incomplete on purpose.
     texts = [(1, "Ada Vale met Vale, then ADA-vale"), (1, "Bo"), (2, None), (3, ""), (4, "?!"), (5, "Bo"), (6, "Ada")]
