Hash names after their shuffles in build_graph_from_triples

Symptom: build_graph_from_triples carried 64-character ids through shuffles that only compare names.
Evidence: On 0.03 GB, the triples grew from 19 to 41 MB between the two alias joins, and deduplicating the name assignments wrote 39 MB.
Fix: Compute the ids once both ends are resolved, and those of the name assignments once they are distinct.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 460 -> 403 s, shuffle 3.93 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.37 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 1488 -> 1219 s, shuffle 23.67 -> 16.56 GB, spill 0.00 -> 0.00 GB, read 18.82 -> 14.19 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 505 -> 539 MB; with hot keys, at 1 GB of input CPU 475 -> 388 s, shuffle 3.88 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.36 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 185 -> 218 MB.

@@ -32,16 +32,15 @@ def resolve_triples(accepted: DataFrame, lookup: DataFrame) -> DataFrame:
         F.count("*").alias("num_triples")
     )
     for part, end in ENDS.items():
-        name = F.coalesce(f"{end}_name", part)
         triples = skew_join(triples, canonical.toDF(part, f"{end}_name"), part, "left")
-        triples = triples.withColumns({f"{end}_name": name, end: entity_id(name)})
-    return triples
+        triples = triples.withColumn(f"{end}_name", F.coalesce(f"{end}_name", part))
+    return triples.withColumns({end: entity_id(f"{end}_name") for end in ENDS.values()})
 
 
 def name_assignments(resolved: DataFrame) -> DataFrame:
     """Which id each raw name went to, in the shape of the entity lookup."""
-    ends = "stack(2, src, src_name, subject, dst, dst_name, object) AS (entity_id, canonical_name, raw_name)"
-    return resolved.selectExpr(ends).distinct()
+    ends = resolved.selectExpr("stack(2, src_name, subject, dst_name, object) AS (canonical_name, raw_name)")
+    return ends.distinct().select(entity_id("canonical_name").alias("entity_id"), "*")
 
 
 def vertices_of(assignments: DataFrame) -> DataFrame:

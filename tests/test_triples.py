@@ -2,7 +2,7 @@
 
 import pytest
 
-from knotwork.operators.triples import vertices_of
+from knotwork.operators.triples import name_assignments, resolve_triples, vertices_of
 from knotwork.operators.validation import InvalidDataError, with_known_ends
 from knotwork.plans import ingestion
 from knotwork.queries.ingestion import build_graph_from_triples
@@ -47,6 +47,14 @@ def test_a_build_reads_its_written_edges_back_once(spark, triples_dir, tmp_path,
     assert reads[f"{tmp_path}/edges"].value == len(edges) == 2
 
 
+def test_names_are_resolved_and_assigned_without_shuffling_their_ids(spark, shuffled_bytes):
+    count, id_bytes = 20_000, len(sha(""))
+    ends = spark.range(count).selectExpr("'s' || id AS subject", "'o' || id AS object")
+    triples = ends.selectExpr("*", "'knows' AS predicate", "'seed' AS source")
+    assignments = name_assignments(resolve_triples(triples, table(spark, "entity_lookup", [("1", "Ada", "s1")])))
+    assert shuffled_bytes(assignments.collect) < 2 * id_bytes * count
+
+
 def test_a_build_fails_at_once_if_a_written_edge_dangles(spark, triples_dir, monkeypatch):
     monkeypatch.setattr(ingestion, "vertices_of", lambda rows: vertices_of(rows).where("name != 'Ada'"))
     with pytest.raises(InvalidDataError, match="^1 edges written"):
